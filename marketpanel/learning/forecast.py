@@ -19,6 +19,7 @@ RECENT_ROWS = 5
 # for a reporting error and not followed.
 LARGEST_STEP = 0.15
 LARGEST_DEVIATION = 0.3
+_LARGEST_CHANGE = f"ahead * {LARGEST_STEP}D"
 
 FEATURES = {
     "own_trend": "ahead * trust * rate",
@@ -40,7 +41,7 @@ def backtest_forecasts(per_person: DataFrame) -> DataFrame:
     cutoff = (history.selectExpr("max(year)").first()[0] or model.FIRST_YEAR) - model.HORIZON
     examples = materialize(_examples(history.where("kg > 0"), cutoff))
 
-    training = examples.where(f"market_year <= {cutoff}")
+    training = examples.where(f"market_year <= {cutoff} AND abs(change) <= {_LARGEST_CHANGE}")
     if training.isEmpty():
         change = "own_trend"
     else:
@@ -51,14 +52,10 @@ def backtest_forecasts(per_person: DataFrame) -> DataFrame:
         "market_year",
         "base_kg",
         "actual_kg",
-        f"exp(start + {_clipped(change, f'ahead * {LARGEST_STEP}D')}) AS forecast_kg",
+        f"exp(start + least(greatest({change}, -{_LARGEST_CHANGE}), {_LARGEST_CHANGE})) forecast_kg",
     )
 
 
-def _clipped(value: str, bound: object) -> str:
-    return f"if(abs({value}) > {bound}, sign({value}) * {bound}, {value})"
-
-
 def _examples(history: DataFrame, last_origin: int) -> DataFrame:
     """One row per origin and later year, with the features and the logarithmic ``change``."""
     in_order = "PARTITION BY iso3 ORDER BY year"
@@ -67,7 +64,8 @@ def _examples(history: DataFrame, last_origin: int) -> DataFrame:
     future = f"OVER ({in_order} RANGE BETWEEN 1 FOLLOWING AND {model.HORIZON} FOLLOWING)"
 
     def yearly_step(level: str) -> str:
-        return f"({level} - lag({level}) OVER ({in_order})) / (year - lag(year) OVER ({in_order}))"
+        step = f"({level} - lag({level}) OVER ({in_order})) / (year - lag(year) OVER ({in_order}))"
+        return f"if(abs({step}) <= {LARGEST_STEP}, {step}, NULL)"
 
     # The recent years, each carried forward at the market's rate, vote on the present level.
     carried = "sort_array(transform(recent, r -> r.level + rate * (year - r.year)))"
@@ -76,8 +74,8 @@ def _examples(history: DataFrame, last_origin: int) -> DataFrame:
         .selectExpr("*", f"{yearly_step('level')} AS step", f"{yearly_step('people')} AS people_step")
         .selectExpr(
             "*",
-            f"coalesce(avg({_clipped('step', LARGEST_STEP)}) {past}, 0) AS rate",
-            f"coalesce(avg({_clipped('people_step', LARGEST_STEP)}) {past}, 0) AS population_rate",
+            f"coalesce(avg(step) {past}, 0) AS rate",
+            f"coalesce(avg(people_step) {past}, 0) AS population_rate",
             f"1 - 1 / (1 + count(step) {past}) AS trust",
             f"collect_list(struct(year, level)) {recent} AS recent",
             f"collect_list(struct(year AS market_year, kg AS actual_kg)) {future} AS future",
@@ -94,7 +92,7 @@ def _examples(history: DataFrame, last_origin: int) -> DataFrame:
             "kg AS base_kg",
             "actual_kg",
             "start",
-            f"{_clipped('ln(actual_kg) - start', f'ahead * {LARGEST_STEP}D')} AS change",
+            "ln(actual_kg) - start AS change",
             *(f"{value} AS {name}" for name, value in FEATURES.items()),
         )
     )

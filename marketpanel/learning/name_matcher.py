@@ -1,7 +1,7 @@
 """Learning from the curator's mappings which label an unmatched name stands for.
 
-Names and labels differ by typos and by stock words such as "Republic of" or "(North)". The latter
-are recognised by their frequency, and what is left of a text is its *core*. A label is a candidate
+Names and labels differ by typos and by stock words such as "Republic of" or "(North)". Stock words
+are common or short, so a text's longest rare word is taken as its *core*. A label is a candidate
 for a name if their keys or cores are within two edits, and a logistic regression over several
 measures of likeness chooses among the candidates.
 """
@@ -24,7 +24,7 @@ from marketpanel.runtime.threads import run_together
 
 FOLDS = 4
 
-# A word belongs to a text's core unless it is this many times as common as the text's rarest word.
+# A word counts as rare unless it is this many times as common as the text's rarest word.
 STOCK_WORD_FACTOR = 3
 
 # Each lies between 0 (nothing in common) and 1 (equal).
@@ -57,14 +57,14 @@ def cross_validated_matches(resolution: DataFrame, register: DataFrame) -> DataF
 
 
 def text_cores(keys: DataFrame) -> DataFrame:
-    """Each distinct ``match_key`` with its ``core``: its rare words, in order and without spaces."""
-    uses = keys.dropna().distinct().selectExpr("*", "posexplode(split(match_key, ' ')) (place, word)")
-    rare = f"filter(sort_array(words), w -> w.count < {STOCK_WORD_FACTOR} * array_min(words.count))"
+    """Each distinct ``match_key`` with its ``core``."""
+    uses = keys.dropna().distinct().withColumn("word", F.explode(words("match_key")))
+    rare = f"filter(words, w -> w.count < {STOCK_WORD_FACTOR} * array_min(words.count))"
     return (
         lookup_join(uses, uses.groupBy("word").count(), "word")
         .groupBy("match_key")
-        .agg(F.expr("collect_list(struct(place, word, count)) AS words"))
-        .selectExpr("match_key", f"array_join({rare}.word, '') AS core")
+        .agg(F.expr("collect_list(struct(length(word), word, count)) AS words"))
+        .selectExpr("match_key", f"array_max({rare}).word AS core")
     )
 
 

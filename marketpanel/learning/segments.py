@@ -1,19 +1,22 @@
 """Segments of the market landscape, learned by k-means."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
 from marketpanel.runtime.scratch import materialize
+from marketpanel.runtime.threads import run_together
 
 SEGMENTS = 4
 AXES = {"level_z": "kg_per_capita", "growth_z": "per_capita_growth_5y"}
 
-# A start that leaves a segment empty is rare; the next seed is tried then.
-SEEDS = range(20)
+# A single start often spends its segments on outliers, so the best of several is kept.
+STARTS = 5
 
-POINTS_PER_TASK = 500_000
-FEWEST_TASKS = 4
+POINTS_PER_TASK = 100_000
+FEWEST_TASKS = 2
 
 
 def market_segments(landscape: DataFrame, segments: int = SEGMENTS) -> DataFrame:
@@ -22,27 +25,27 @@ def market_segments(landscape: DataFrame, segments: int = SEGMENTS) -> DataFrame
     Segments are numbered from 0 by rising consumption per person.
     """
     markets = materialize(landscape.select("iso3", *AXES.values()).dropna())
-    moments = markets.selectExpr(
-        "count(*) AS markets",
-        *(f"struct(avg({x}) mean, if(min({x}) < max({x}), stddev_pop({x}), 0) spread) {z}" for z, x in AXES.items()),
+    count, *moments = markets.selectExpr(
+        "count(*)",
+        *(f"struct(avg({x}), if(min({x}) < max({x}), stddev_pop({x}), 0))" for x in AXES.values()),
     ).first()
     standardised = [
-        f"({x} - {moments[z].mean!r}D) / {moments[z].spread!r}D AS {z}" if moments[z].spread else f"0D AS {z}"
-        for z, x in AXES.items()
+        f"({x} - {mean!r}D) / {spread!r}D AS {z}" if spread else f"0D AS {z}"
+        for (z, x), (mean, spread) in zip(AXES.items(), moments)
     ]
-    # The random start depends on the layout, so that is made a function of the data alone.
+    # A random start depends on the layout, so that is made a function of the data alone.
     points = (
         markets.groupBy(*AXES.values())
         .count()
-        .repartition(max(FEWEST_TASKS, moments.markets // POINTS_PER_TASK), *AXES.values())
+        .repartition(max(FEWEST_TASKS, count // POINTS_PER_TASK), *AXES.values())
         .sortWithinPartitions(*AXES.values())
         .selectExpr(*standardised, "count")
     )
-    distances = (
-        f"struct(pow(level_z - {level!r}D, 2) + pow(growth_z - {growth!r}D, 2) AS distance, {n} AS n)"
+    distances = ", ".join(
+        f"struct(pow(level_z - {level!r}D, 2) + pow(growth_z - {growth!r}D, 2), {n} AS segment)"
         for n, (level, growth) in enumerate(_centres(points, segments))
     )
-    nearest = f"array_min(array({', '.join(distances)})).n AS segment"
+    nearest = f"array_min(array({distances})).segment AS segment"
     return markets.selectExpr("iso3", *standardised).selectExpr("*", nearest)
 
 
@@ -52,9 +55,13 @@ def _centres(points: DataFrame, segments: int) -> list[list[float]]:
     if len(few) <= segments:
         return sorted(map(list, few)) or [[0.0, 0.0]]
     vectors = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(points)
-    for seed in SEEDS:
-        learner = KMeans(k=segments, weightCol="count", seed=seed, initSteps=5, maxIter=200, tol=1e-6)
+
+    def start(seed: int) -> tuple:
+        learner = KMeans(k=segments, weightCol="count", seed=seed, initSteps=4, maxIter=200, tol=1e-3)
         fitted = learner.fit(vectors)
-        if len(fitted.clusterCenters()) == segments and all(fitted.summary.clusterSizes):
-            break
-    return sorted(centre.tolist() for centre in fitted.clusterCenters())
+        unused = segments - sum(size > 0 for size in fitted.summary.clusterSizes)
+        centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
+        return unused, fitted.summary.trainingCost, centres
+
+    *_, best = min(run_together(points.sparkSession, *(partial(start, n) for n in range(STARTS))))
+    return best

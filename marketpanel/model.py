@@ -86,7 +86,10 @@ APPLIED_REVISIONS = Table(
     {**CELL_COLUMNS, "revision_id": "bigint", "published_at": "timestamp_ntz", "value": VALUE},
     key=CELL,
     partition=decade_of("market_year"),
-    reject_columns=REASON,
+)
+
+UNRESOLVED_REVISIONS = Table(
+    "rejects.revisions", {**APPLIED_REVISIONS.columns, **REASON}, key=("revision_id",)
 )
 
 DIM_COUNTRY = Table(
@@ -137,6 +140,7 @@ CONSUMPTION_PER_CAPITA = Table(
         "kg_per_capita": "double",
     },
     key=("iso3", "year"),
+    partition=decade_of("year"),
 )
 
 MARKET_GROWTH = Table(
@@ -149,6 +153,7 @@ MARKET_GROWTH = Table(
         "cagr_5y": "double",
     },
     key=("iso3", "year"),
+    partition=decade_of("year"),
 )
 
 MARKET_SCORECARD = Table(
@@ -185,6 +190,6 @@ PER_CAPITA_GROWTH = Table(
     key=("iso3",),
 )
 
-STAGING = (NAMES, REPORTED, APPLIED_REVISIONS)
+STAGING = (NAMES, REPORTED, APPLIED_REVISIONS, UNRESOLVED_REVISIONS)
 CORE = (DIM_COUNTRY, FACT_COFFEE, FACT_POPULATION)
 MARTS = (CONSUMPTION_PER_CAPITA, MARKET_GROWTH, MARKET_SCORECARD, GLOBAL_TREND, PER_CAPITA_GROWTH)

@@ -37,11 +37,23 @@ def latest_per_entity(df: DataFrame, key: str = "iso3", period: str = "year") ->
     return df.withColumn("_successor", successor).where("_successor IS NULL").drop("_successor")
 
 
+def with_series(df: DataFrame, series: DataFrame, key: str = "iso3") -> DataFrame:
+    """Add the entity's ``series``, a map from period to value, or null if it has none."""
+    # Spark's size estimate takes a map for a single entry, so a broadcast has to be ruled out.
+    return df.join(series.hint("merge"), key, "left")
+
+
 def align_periods(
-    left: DataFrame, right: DataFrame, key: str = "iso3", period: str = "year"
+    left: DataFrame, right: DataFrame, value: str, key: str = "iso3", period: str = "year"
 ) -> DataFrame:
-    """Add the right panel's values of the same entity and period; no other period stands in."""
-    return left.join(right, [key, period], "left")
+    """Add the right side's ``value`` for the same entity and period; no other period stands in.
+
+    The right side is a panel, or has one ``series`` per entity.
+    """
+    if "series" not in right.columns:
+        return left.join(right.select(key, period, value), [key, period], "left")
+    found = F.expr(f"try_element_at(series, {period})")
+    return with_series(left, right, key).withColumn(value, found).drop("series")
 
 
 def period_totals(df: DataFrame, period: str, measures: Mapping[str, str]) -> DataFrame:

@@ -54,21 +54,23 @@ def pivot_measures(
     return filter_attributes(df, attribute, names).groupBy(*keys).agg(*exprs(*sums))
 
 
-def unpivot_years(df: DataFrame, ids: Sequence[str], value_name: str, kind: str) -> DataFrame:
-    """Wide to long: a ``year`` and a value of type ``kind`` for each non-null year cell.
+def gather_years(df: DataFrame, ids: Sequence[str], kind: str) -> DataFrame:
+    """The ``ids`` and a ``series``: a map from year to that year's column, cast to ``kind``.
 
     Year columns are found by name: ``2019`` or ``y2019``.
     """
     years = {name: int(m[1]) for name in df.columns if (m := _YEAR_COLUMN.fullmatch(name))}
-    if not years:
-        raise ValueError(f"no year column among {', '.join(df.columns)}")
-    cells = (f"CAST({identifier(name)} AS {kind}) AS `{year}`" for name, year in years.items())
-    return (
-        df.selectExpr(*ids, *cells)
-        .unpivot(list(ids), None, "year", value_name)
-        .where(f"{value_name} IS NOT NULL")
-        .selectExpr(*ids, "int(year) AS year", value_name)
-    )
+    entries = ", ".join(f"{year}, CAST({identifier(name)} AS {kind})" for name, year in years.items())
+    return df.selectExpr(*ids, f"CAST(map({entries}) AS map<int, {kind}>) AS series")
+
+
+def unpivot_years(df: DataFrame, value_name: str) -> DataFrame:
+    """Wide to long: one row with a ``year`` and a value for each non-null entry of ``series``.
+
+    Do this as late as possible, since a series is much cheaper to shuffle than its rows.
+    """
+    cells = df.selectExpr("* EXCEPT (series)", f"explode_outer(series) AS (year, {value_name})")
+    return cells.where(f"{value_name} IS NOT NULL")
 
 
 def convert_units(df: DataFrame, columns: Iterable[str], factor: int) -> DataFrame:

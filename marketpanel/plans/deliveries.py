@@ -1,8 +1,10 @@
 """The strict rebuild from a delivery of CSV files: publish everything, or stop and say why."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,16 +15,18 @@ from marketpanel.operators.constraints import CheckFailed, enforce, table_counts
 from marketpanel.operators.joins import union_all
 from marketpanel.plans import load
 from marketpanel.plans.star import Sources
-from marketpanel.runtime.files import Folder, OwnedFolder
+from marketpanel.runtime.files import OwnedFolder
 from marketpanel.runtime.scratch import materialize, scratch_path, scratch_scope
 from marketpanel.runtime.threads import run_together
 from marketpanel.sources import csv_files, exports
-from marketpanel.sources.warehouse import Edition, Warehouse
+from marketpanel.sources.warehouse import Edition, Release, Warehouse
 
 log = logging.getLogger(__name__)
 
 PUBLISHED = "published"
 
+PREPARED_AT_ONCE = 8
+
 REPORTED_COUNTS = {
     "dim_rows": model.DIM_COUNTRY,
     "coffee_rows": model.FACT_COFFEE,
@@ -68,7 +72,7 @@ def read_delivery(spark: SparkSession, source_dir: str) -> Sources:
         observations,
         register=codes.select(file_order.alias("line_no"), *exports.CODES.columns),
         rules=overrides.select(file_order.alias("line_no"), *exports.OVERRIDES.columns),
-        population=materialize(population.selectExpr("country_code AS iso3", "year", "population")),
+        population=population.selectExpr("country_code AS iso3", "series"),
     )
 
 
@@ -77,32 +81,57 @@ def rebuild_from_folder(spark: SparkSession, source_dir: str, warehouse_dir: str
 
     A stopped run changes no table and leaves its findings under ``stopped/`` in the warehouse.
     """
+    return rebuild_from_folders(spark, [source_dir], warehouse_dir)[0]
+
+
+def rebuild_from_folders(
+    spark: SparkSession, source_dirs: Sequence[str], warehouse_dir: str
+) -> list[Run]:
+    """One rebuild per folder, published in the order given.
+
+    A rebuild reads nothing of the tables that it replaces, so several are prepared side by side.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.release() as release:
         release.create(*model.CORE, *model.MARTS)
-    with warehouse.release() as release:
+    runs = []
+    for folders in batched(source_dirs, PREPARED_AT_ONCE):
+        prepared = run_together(spark, *(partial(_prepare, warehouse, f) for f in folders))
+        for release, outcome, findings in prepared:
+            if outcome == PUBLISHED:
+                release.publish()
+            runs.append(Run(outcome, warehouse.current(), findings))
+    return runs
+
+
+def _prepare(warehouse: Warehouse, source_dir: str) -> tuple[Release, str, str | None]:
+    spark = warehouse.spark
+    with warehouse.draft() as release:
         try:
             load.stage_rebuild(release, read_delivery(spark, source_dir), strict=True)
-            outcome, findings = PUBLISHED, None
+            return release, PUBLISHED, None
         except CheckFailed as stop:
-            outcome = stop.check
-            findings = OwnedFolder(spark, warehouse.root.path("stopped"), f"{outcome}-").uri
+            findings = OwnedFolder(spark, warehouse.root.path("stopped"), f"{stop.check}-").uri
             stop.violations.write.parquet(findings)
             release.abandon()
-            log.warning("%s was not published (%s); see %s", source_dir, outcome, findings)
-    return Run(outcome, warehouse.current(), findings)
+            log.warning("%s was not published (%s); see %s", source_dir, stop.check, findings)
+            return release, stop.check, findings
 
 
 def replay_archive(lines: DataFrame, warehouse_dir: str) -> DataFrame:
-    """Rebuild once per archived delivery, oldest first, and report each run by ``snapshot_date``."""
+    """Rebuild once per archived delivery, oldest first, and report each by ``snapshot_date``."""
     spark = lines.sparkSession
-    columns = {"snapshot_date": "date", "outcome": "string"} | dict.fromkeys(REPORTED_COUNTS, "bigint")
-    reports = [spark.sql(no_rows(columns))]
     with scratch_scope(spark):
-        restored = Folder(spark, scratch_path(spark, "deliveries"))
-        csv_files.restore_files(lines, restored.uri)
-        for day in exports.delivery_dates(lines):
-            source_dir = restored.path(f"snapshot_date={day}")
-            run = rebuild_from_folder(spark, source_dir, warehouse_dir)
-            reports.append(run.report().selectExpr(f"DATE '{day}' AS snapshot_date", "*"))
+        restored = scratch_path(spark, "deliveries")
+        days, _ = run_together(
+            spark,
+            lambda: exports.delivery_dates(lines),
+            lambda: csv_files.restore_files(lines, restored),
+        )
+        folders = [f"{restored}/snapshot_date={day}" for day in days]
+        runs = rebuild_from_folders(spark, folders, warehouse_dir)
+    columns = {"snapshot_date": "date", "outcome": "string"}
+    reports = [spark.sql(no_rows(columns | dict.fromkeys(REPORTED_COUNTS, "bigint")))]
+    for day, run in zip(days, runs):
+        reports.append(run.report().selectExpr(f"DATE '{day}' AS snapshot_date", "*"))
     return union_all(reports)

@@ -115,7 +115,8 @@ def audit_core(edition: Edition) -> None:
             constraints.check_rules(rows, table.rules).selectExpr("iso3", "rule AS problem"),
         ]
         if table.parent:
-            orphans = constraints.check_foreign_key(rows, edition.read(table.parent), "iso3")
+            keys = rows.select("iso3").distinct()
+            orphans = constraints.check_foreign_key(keys, edition.read(table.parent), "iso3")
             found.append(orphans.selectExpr("iso3", f"'{star.KNOWN_COUNTRY.name}' AS problem"))
         return union_all(found)
 

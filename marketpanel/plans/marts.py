@@ -32,7 +32,7 @@ def consumption_per_capita(coffee: DataFrame, countries: DataFrame, population:
     """Kilograms per person for every fact row; a market year stands for the calendar year."""
     consumption = coffee.selectExpr("iso3", "market_year AS year", "domestic_consumption_kg")
     return (
-        align_periods(consumption, population)
+        align_periods(consumption, population, "population")
         .join(countries, "iso3")
         .withColumn("kg_per_capita", per_capita("domestic_consumption_kg"))
         .select(*model.CONSUMPTION_PER_CAPITA.columns)

@@ -9,10 +9,11 @@ from marketpanel.functions.sql import exprs, literals
 from marketpanel.operators.constraints import check_foreign_key, check_primary_key, check_rules
 from marketpanel.operators.joins import allowlist, stack
 from marketpanel.operators.panel import period_gaps
-from marketpanel.operators.reshape import filter_attributes
+from marketpanel.operators.reshape import filter_attributes, unpivot_years
 from marketpanel.operators.resolution import IS_RESOLVED, STOPS_GATE, crosswalk
 from marketpanel.plans import star
 from marketpanel.plans.star import Sources
+from marketpanel.runtime.scratch import materialize
 from marketpanel.schema import Table
 
 FATES = ("excluded", "unresolved", "other_attribute", "no_year", "rejected", "loaded")
@@ -24,14 +25,20 @@ EXPECTED_KG_PER_PERSON = 1.25
 MAGNITUDE_TOLERANCE = 10
 
 
-def broken_source_keys(observations: DataFrame, register: DataFrame, cells: DataFrame) -> DataFrame:
+def broken_source_keys(
+    observations: DataFrame, register: DataFrame, population: DataFrame
+) -> DataFrame:
     """The repeated and the incomplete natural keys of the three sources."""
+    # The cells of a code with a single line are sound, which spares shuffling nearly all of them.
+    suspects = allowlist(population, check_primary_key(population, ["iso3"]), "iso3")
+    cells = unpivot_years(suspects.union(population.where("iso3 IS NULL")), "population")
     keys = {
         "coffee_observations": observations.select(*model.CELL).toDF("entity", "year", "attribute"),
         "country_codes": register.selectExpr("iso3 AS entity"),
         "population_wide": cells.selectExpr("iso3 AS entity", "year"),
     }
-    return stack({name: check_primary_key(df, df.columns) for name, df in keys.items()}, "table_name")
+    broken = {name: check_primary_key(df, df.columns) for name, df in keys.items()}
+    return stack(broken, "table_name")
 
 
 def refused_register_lines(register: DataFrame) -> DataFrame:
@@ -39,21 +46,20 @@ def refused_register_lines(register: DataFrame) -> DataFrame:
     return check_rules(register, model.DIM_COUNTRY.rules).select("line_no", "rule", "found")
 
 
-def _unjudged_facts(sources: Sources, resolution: DataFrame) -> dict[Table, DataFrame]:
-    """The would-be rows of both facts before any rejection, each with a ``year``."""
-    coffee = star.country_quantities(star.reported_quantities(sources.observations), resolution)
-    return {
-        model.FACT_COFFEE: coffee.selectExpr("*", "market_year AS year"),
-        model.FACT_POPULATION: allowlist(sources.population, crosswalk(resolution), "iso3"),
-    }
+def _unjudged_coffee(observations: DataFrame, resolution: DataFrame) -> DataFrame:
+    quantities = star.country_quantities(star.reported_quantities(observations), resolution)
+    return quantities.selectExpr("*", "market_year AS year")
 
 
 def orphaned_facts(sources: Sources, resolution: DataFrame, countries: DataFrame) -> DataFrame:
     """Per fact table, the resolved keys whose rows have no row in the dimension to refer to."""
-    orphans = check_foreign_key(resolution, countries, "iso3")
-    facts = _unjudged_facts(sources, orphans)
+    orphans = materialize(check_foreign_key(resolution, countries, "iso3"))
+    facts = {
+        "fact_coffee": _unjudged_coffee(sources.observations, orphans),
+        "fact_population": unpivot_years(allowlist(sources.population, orphans, "iso3"), "people"),
+    }
     return (
-        stack({t.short_name: df.select("iso3", "year") for t, df in facts.items()}, "table_name")
+        stack(facts, "table_name")
         .groupBy("table_name", "iso3")
         .agg(*exprs("count(*) AS row_count", "min(year) AS first_year", "max(year) AS last_year"))
     )
@@ -61,15 +67,19 @@ def orphaned_facts(sources: Sources, resolution: DataFrame, countries: DataFrame
 
 def facts_out_of_range(sources: Sources, resolution: DataFrame) -> DataFrame:
     """Each range rule that a would-be fact row breaks, with the least offending value."""
-    broken = {
-        table.short_name: check_rules(rows, table.rules, model.QUANTITY)
-        for table, rows in _unjudged_facts(sources, resolution).items()
+
+    def broken(rows: DataFrame, table: Table) -> DataFrame:
+        findings = check_rules(rows, table.rules, model.QUANTITY)
+        return findings.groupBy("iso3", "year", "rule").agg(F.expr("min(found) AS found"))
+
+    cells = unpivot_years(sources.population, "population")
+    findings = {
+        "fact_coffee": broken(_unjudged_coffee(sources.observations, resolution), model.FACT_COFFEE),
+        "fact_population": allowlist(
+            broken(cells, model.FACT_POPULATION), crosswalk(resolution), "iso3"
+        ),
     }
-    return (
-        stack(broken, "table_name")
-        .groupBy("table_name", "iso3", "year", "rule")
-        .agg(F.expr("min(found) AS found"))
-    )
+    return stack(findings, "table_name")
 
 
 def row_accounting(observations: DataFrame, resolution: DataFrame, countries: DataFrame) -> DataFrame:
@@ -104,7 +114,7 @@ def row_accounting(observations: DataFrame, resolution: DataFrame, countries: Da
         .groupBy(F.expr(f"{dropped_for} AS fate"), "iso3", "market_year")
         .agg(*exprs(*(f"sum({c}) AS {c}" for c in ("row_count", "units", *checked.values()))))
     )
-    fates = star.judge_facts(by_country, countries, *model.FACT_COFFEE.rules).selectExpr(
+    fates = star.judge_quantities(by_country, countries).selectExpr(
         "coalesce(fate, if(reason IS NULL, 'loaded', 'rejected')) AS fate", "row_count", "units"
     )
     zeros = observations.sparkSession.sql(f"SELECT explode(array({literals(FATES)})), 0, 0")

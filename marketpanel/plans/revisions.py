@@ -5,11 +5,13 @@ name reported and the revision in force for each cell, so a merge recomputes onl
 that it touches. Merges may repeat revisions and come in any order.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from marketpanel import model
 from marketpanel.functions.sql import exprs
-from marketpanel.operators.joins import stack
+from marketpanel.operators.joins import stack, union_all
 from marketpanel.operators.reshape import dedupe_last, filter_attributes
 from marketpanel.operators.resolution import attach_key, crosswalk, resolve_entities
 from marketpanel.plans import load, marts, star
@@ -62,109 +64,132 @@ def revise(
         refresh_marts(release, merge_revisions(release, revisions, register, rules, population))
 
 
+@dataclass(frozen=True)
+class Touched:
+    """The ``keys`` of the fact rows that a merge recomputed, and the ``decades`` they lie in."""
+
+    keys: DataFrame
+    decades: set[int]
+
+
 def merge_revisions(
     release: Release,
     revisions: DataFrame,
     register: DataFrame,
     rules: DataFrame,
     population: DataFrame | None = None,
-) -> DataFrame:
-    """Merge revisions into the stored star schema and return the country-years that they touch.
+) -> Touched:
+    """Merge revisions into the stored star schema.
 
     New names are resolved first and their countries added to the dimension, and also to the
-    population fact if its cells are given. Revisions of unresolved names, and country-years that
+    population fact if its lines are given. Revisions of unresolved names, and country-years that
     now break a constraint, are set aside. The result is valid until the release ends.
     """
-    incoming = materialize(current_revisions(revisions), release.spark)
-    _admit_names(release, incoming, register, rules, population)
-    names = release.read_with_rejects(model.NAMES)
-    partitions = partitions_of(model.APPLIED_REVISIONS, incoming)
-
-    def record_revisions() -> None:
-        stored = release.read_with_rejects(model.APPLIED_REVISIONS, partitions).drop("reason")
-        reasons = names.selectExpr("source_name AS country_name", "reason").dropna()
-        current = current_revisions(stored.unionByName(incoming))
-        release.replace_partitions(
-            model.APPLIED_REVISIONS, current.join(reasons, "country_name", "left"), partitions
-        )
+    incoming = revisions.where(NAMES_A_CELL).selectExpr("*", "country_name AS source_name")
+    known = release.read_with_rejects(model.NAMES)
+    unseen = incoming.select("source_name").distinct().join(known, "source_name", "left_anti")
+    decades, new_names = run_together(
+        release.spark,
+        lambda: _record_revisions(release, incoming),
+        lambda: materialize(load.with_gate_reason(resolve_entities(unseen, register, rules))),
+    )
 
-    def find_touched() -> DataFrame:
-        loaded = filter_attributes(incoming, "attribute_description", model.MEASURES)
-        keyed = attach_key(loaded.withColumnRenamed("country_name", "source_name"), names)
-        return materialize(keyed.select(*model.FACT_COFFEE.key).distinct())
+    names = union_all([known, new_names])
+    newcomers = new_names.join(crosswalk(known), "iso3", "left_anti")
+    loaded = filter_attributes(incoming, "attribute_description", model.MEASURES)
+    revised_keys = attach_key(loaded.select(*model.REPORTED.key).distinct(), names)
+    keys, *_ = run_together(
+        release.spark,
+        lambda: materialize(revised_keys.select(*model.FACT_COFFEE.key).distinct()),
+        lambda: release.append(model.NAMES, new_names),
+        lambda: release.append(model.DIM_COUNTRY, star.country_candidates(register, newcomers)),
+    )
 
-    _, touched = run_together(release.spark, record_revisions, find_touched)
+    countries = release.read(model.DIM_COUNTRY)
+    touched = Touched(keys, decades)
 
-    def within_touched(rows: DataFrame, name: str) -> DataFrame:
-        keyed = rows.join(crosswalk(names).withColumnRenamed("source_name", name), name)
-        return keyed.join(touched, touched.columns, "left_semi").drop("iso3")
+    def set_unresolved_aside() -> None:
+        held = names.where("reason IS NOT NULL").select("source_name", "reason")
+        unresolved = incoming.join(held, "source_name").dropDuplicates(["revision_id"])
+        release.upsert(model.UNRESOLVED_REVISIONS, unresolved)
 
-    revised = apply_revisions(
-        within_touched(release.read(model.REPORTED, partitions), "source_name"),
-        within_touched(release.read(model.APPLIED_REVISIONS, partitions), "country_name"),
+    def extend_population() -> None:
+        if population is not None:
+            added = star.population_candidates(population, newcomers, countries)
+            release.append(model.FACT_POPULATION, added)
+
+    run_together(
+        release.spark,
+        lambda: _recompute_facts(release, touched, names, countries),
+        set_unresolved_aside,
+        extend_population,
     )
-    candidates = star.coffee_candidates(revised, names, release.read(model.DIM_COUNTRY))
-    release.upsert(model.FACT_COFFEE, candidates, replacing=touched)
     return touched
 
 
-def _admit_names(
-    release: Release,
-    incoming: DataFrame,
-    register: DataFrame,
-    rules: DataFrame,
-    population: DataFrame | None,
+def _record_revisions(release: Release, incoming: DataFrame) -> set[int]:
+    """Update each cell's revision in force, and return the decades concerned."""
+    decades = partitions_of(model.APPLIED_REVISIONS, incoming)
+    contenders = union_all([release.read(model.APPLIED_REVISIONS, decades), incoming])
+    release.replace_partitions(model.APPLIED_REVISIONS, current_revisions(contenders), decades)
+    return decades
+
+
+def _recompute_facts(
+    release: Release, touched: Touched, names: DataFrame, countries: DataFrame
 ) -> None:
-    known = release.read_with_rejects(model.NAMES)
-    unseen = (
-        incoming.selectExpr("country_name AS source_name")
-        .distinct()
-        .join(known, "source_name", "left_anti")
-    )
-    resolution = materialize(resolve_entities(unseen, register, rules))
-    newcomers = resolution.join(crosswalk(known), "iso3", "left_anti")
-    run_together(
-        release.spark,
-        lambda: release.append(model.NAMES, load.with_gate_reason(resolution)),
-        lambda: release.append(model.DIM_COUNTRY, star.country_candidates(register, newcomers)),
+    """Sum the touched country-years anew over all their names, revised or not."""
+    name_years = touched.keys.join(crosswalk(names), "iso3").select(*model.REPORTED.key)
+
+    def feeding(table: Table, name: str) -> DataFrame:
+        on = [name, "market_year"]
+        return release.read(table, touched.decades).join(name_years.toDF(*on), on, "left_semi")
+
+    revised = apply_revisions(
+        feeding(model.REPORTED, "source_name"), feeding(model.APPLIED_REVISIONS, "country_name")
     )
-    if population is not None:
-        cells = population.join(crosswalk(newcomers), "iso3", "left_semi")
-        countries = release.read(model.DIM_COUNTRY)
-        release.append(model.FACT_POPULATION, star.population_candidates(cells, newcomers, countries))
+    candidates = star.coffee_candidates(revised, names, countries)
+    release.upsert(model.FACT_COFFEE, candidates, touched.keys, touched.decades)
 
 
-def refresh_global_trend(release: Release, touched: DataFrame) -> None:
-    """Total the touched years anew, reading only their partitions of the fact table."""
-    years = touched.select("market_year").distinct()
-    facts = release.read(model.FACT_COFFEE, partitions_of(model.FACT_COFFEE, touched))
-    totals = marts.global_trend(facts.join(years, "market_year", "left_semi"))
+def refresh_global_trend(release: Release, touched: Touched) -> None:
+    """Total the touched years anew, reading only their decades of the fact table."""
+    years = touched.keys.select("market_year").distinct()
+    facts = release.read(model.FACT_COFFEE, touched.decades)
+    totals = marts.global_trend(facts).join(years.toDF("year"), "year", "left_semi")
     release.upsert(model.GLOBAL_TREND, totals, replacing=years.toDF("year"))
 
 
-def refresh_marts(release: Release, touched: DataFrame) -> None:
+def refresh_marts(release: Release, touched: Touched) -> None:
     """Bring the five marts up to date after a merge, recomputing only the touched countries.
 
     The scorecard's bounds cover all countries, so all its rows are scored again.
     """
-    countries = materialize(touched.select("iso3").distinct())
+    if not touched.decades:
+        return
+    countries = materialize(touched.keys.select("iso3").distinct())
 
     def rows_of(table: Table, how: str = "left_semi") -> DataFrame:
         return release.read(table).join(countries, "iso3", how)
 
+    def upsert_years(mart: Table, rows: DataFrame) -> None:
+        """A revision can affect later years, but never earlier ones."""
+        since = min(touched.decades)
+        later = rows.where(f"{mart.partition} >= {since}")
+        release.upsert(mart, later, countries, partitions=range(since, model.LAST_YEAR + 1))
+
     coffee = rows_of(model.FACT_COFFEE)
 
     def per_person_marts() -> None:
-        per_person = materialize(
-            marts.consumption_per_capita(coffee, rows_of(model.DIM_COUNTRY), rows_of(model.FACT_POPULATION))
-        )
+        dimension, population = release.read(model.DIM_COUNTRY), rows_of(model.FACT_POPULATION)
+        per_person = materialize(marts.consumption_per_capita(coffee, dimension, population))
         standings = materialize(marts.latest_standings(per_person))
         others = rows_of(model.MARKET_SCORECARD, "left_anti").drop(*marts.SCORECARD_SCORES)
         scorecard = marts.market_scorecard(others.unionByName(standings.select(*others.columns)))
         growth = marts.per_capita_growth(standings)
         run_together(
             release.spark,
-            lambda: release.upsert(model.CONSUMPTION_PER_CAPITA, per_person, replacing=countries),
+            lambda: upsert_years(model.CONSUMPTION_PER_CAPITA, per_person),
             lambda: release.upsert(model.PER_CAPITA_GROWTH, growth, replacing=countries),
             lambda: release.replace(model.MARKET_SCORECARD, scorecard),
         )
@@ -172,7 +197,7 @@ def refresh_marts(release: Release, touched: DataFrame) -> None:
     run_together(
         release.spark,
         per_person_marts,
-        lambda: release.upsert(model.MARKET_GROWTH, marts.market_growth(coffee), replacing=countries),
+        lambda: upsert_years(model.MARKET_GROWTH, marts.market_growth(coffee)),
         lambda: refresh_global_trend(release, touched),
     )
 

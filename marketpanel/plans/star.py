@@ -8,22 +8,23 @@ caller chooses whether a rejected row is set aside or stops the run.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketpanel import model
 from marketpanel.functions.sql import exprs
 from marketpanel.operators.constraints import first_broken
-from marketpanel.operators.joins import allowlist, lookup_join
-from marketpanel.operators.reshape import convert_units, dedupe_first, pivot_measures
+from marketpanel.operators.joins import allowlist, lookup_join, union_all
+from marketpanel.operators.reshape import convert_units, dedupe_first, pivot_measures, unpivot_years
 from marketpanel.operators.resolution import attach_key, crosswalk, resolve_entities
 from marketpanel.schema import Rule
 
 KNOWN_COUNTRY = Rule("unknown_country", "iso3", "is_country IS NOT NULL")
-ONE_POPULATION = Rule("conflicting_values", "population", "population = highest")
+ONE_POPULATION = Rule("conflicting_values", "population", "variants = 1")
 
 
 @dataclass(frozen=True)
 class Sources:
-    """The four inputs of a load. ``population`` is long: ``iso3``, ``year``, ``population``."""
+    """The four inputs of a load. ``population`` has each line's ``iso3`` and ``series``."""
 
     observations: DataFrame
     register: DataFrame
@@ -82,13 +83,14 @@ def country_candidates(register: DataFrame, resolution: DataFrame) -> DataFrame:
     return allowlist(register_entries(register), crosswalk(resolution), "iso3")
 
 
-def judge_facts(candidates: DataFrame, countries: DataFrame, *rules: Rule) -> DataFrame:
+def _mark_countries(df: DataFrame, countries: DataFrame) -> DataFrame:
+    return df.join(countries.selectExpr("iso3", "true AS is_country"), "iso3", "left")
+
+
+def judge_quantities(quantities: DataFrame, countries: DataFrame) -> DataFrame:
     """Add the ``reason``: a key that is not among ``countries``, or else the first broken rule."""
-    return (
-        candidates.join(countries.selectExpr("iso3", "true AS is_country"), "iso3", "left")
-        .withColumn("reason", first_broken((KNOWN_COUNTRY, *rules)))
-        .drop("is_country")
-    )
+    reason = first_broken((KNOWN_COUNTRY, *model.FACT_COFFEE.rules))
+    return _mark_countries(quantities, countries).withColumn("reason", reason).drop("is_country")
 
 
 def country_quantities(reported: DataFrame, resolution: DataFrame) -> DataFrame:
@@ -99,38 +101,56 @@ def country_quantities(reported: DataFrame, resolution: DataFrame) -> DataFrame:
 
 def coffee_candidates(reported: DataFrame, resolution: DataFrame, countries: DataFrame) -> DataFrame:
     """The would-be rows of the supply and demand fact. Sums are judged, not single observations."""
-    quantities = country_quantities(reported, resolution)
-    return judge_facts(quantities, countries, *model.FACT_COFFEE.rules)
+    return judge_quantities(country_quantities(reported, resolution), countries)
 
 
-def _judged_country_years(cells: DataFrame, countries: DataFrame) -> DataFrame:
-    country_years = cells.groupBy(*model.FACT_POPULATION.key).agg(
-        *exprs("min(population) AS population", "max(population) AS highest", "count(*) AS copies")
-    )
-    return judge_facts(country_years, countries, ONE_POPULATION, *model.FACT_POPULATION.rules)
-
+def _single_and_repeated(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The population lines that are their code's only one, and the cells of all other lines.
 
-def population_facts(cells: DataFrame, countries: DataFrame) -> DataFrame:
-    """Only the accepted population rows, for callers that don't account for the others."""
-    return accepted(_judged_country_years(cells, countries)).select(*model.FACT_POPULATION.columns)
+    Only the latter can repeat or contradict each other, so only they are shuffled cell by cell.
+    Equal cells make one row that counts its ``copies``.
+    """
+    repeated = lines.groupBy("iso3").count().where("count > 1")
+    cells = unpivot_years(lookup_join(lines, repeated, "iso3", "left_semi"), "population")
+    return (
+        lookup_join(lines, repeated, "iso3", "left_anti"),
+        cells.groupBy(*cells.columns).agg(F.expr("count(*) AS copies")),
+    )
 
 
-def population_candidates(cells: DataFrame, resolution: DataFrame, countries: DataFrame) -> DataFrame:
+def population_candidates(lines: DataFrame, resolution: DataFrame, countries: DataFrame) -> DataFrame:
     """The would-be population rows of the resolved keys, which leaves out groups such as 'World'.
 
     Of equal cells one is accepted and the others are spare. If the cells of a country and year
-    disagree, all are rejected. Equal rejected cells make one row that counts its ``copies``.
+    disagree, all are rejected.
     """
     key = model.FACT_POPULATION.key
-    judged = allowlist(_judged_country_years(cells, countries), crosswalk(resolution), "iso3")
+    resolved = _mark_countries(crosswalk(resolution).select("iso3").distinct(), countries)
+    single, repeated = _single_and_repeated(lookup_join(lines, resolved, "iso3"))
+    disputes = repeated.groupBy(*key).agg(F.expr("count(*) AS variants")).hint("merge")
+    cells = union_all([unpivot_years(single, "population"), lookup_join(repeated, disputes, key)])
     verdicts = """inline(array(
-        struct(if(reason IS NULL, 1L, copies) AS copies, reason),
+        struct(if(reason IS NULL, 1L, coalesce(copies, 1)) AS copies, reason),
         struct(if(reason IS NULL, copies - 1, 0L) AS copies, 'spare_copy' AS reason)))"""
-    agreeing = judged.where(ONE_POPULATION.condition).selectExpr(*key, "population", verdicts)
-    disputed = judged.where(f"NOT ({ONE_POPULATION.condition})").select(*key, "reason")
-    conflicting = (
-        lookup_join(cells, disputed, key)
-        .groupBy(*key, "population", "reason")
-        .agg(*exprs("count(*) AS copies"))
+    rules = (KNOWN_COUNTRY, ONE_POPULATION, *model.FACT_POPULATION.rules)
+    return (
+        cells.withColumn("reason", first_broken(rules))
+        .selectExpr(*key, "population", verdicts)
+        .where("copies > 0")
+    )
+
+
+def population_series(lines: DataFrame) -> DataFrame:
+    """Per code, the ``series`` of the populations that a load accepts if the code is a country."""
+    single, repeated = _single_and_repeated(lines.where("iso3 IS NOT NULL"))
+    undisputed = (
+        repeated.groupBy(*model.FACT_POPULATION.key)
+        .agg(*exprs("count(*) AS variants", "min(population) AS population"))
+        .where(ONE_POPULATION.condition)
+        .groupBy("iso3")
+        .agg(F.expr("map_from_entries(collect_list(struct(year, population))) AS series"))
+    )
+    is_sound = " AND ".join(rule.condition for rule in model.FACT_POPULATION.rules)
+    return single.unionByName(undisputed).withColumn(
+        "series", F.expr(f"map_filter(series, (year, population) -> {is_sound})")
     )
-    return agreeing.where("copies > 0").unionByName(conflicting)

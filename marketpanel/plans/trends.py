@@ -7,7 +7,7 @@ from marketpanel import model
 from marketpanel.functions.measures import cagr, per_capita, ratio
 from marketpanel.functions.sql import exprs
 from marketpanel.operators.ordering import top_k
-from marketpanel.operators.panel import lag_rows, last_known, latest_per_entity, value_at_offset
+from marketpanel.operators.panel import lag_rows, latest_per_entity, value_at_offset, with_series
 from marketpanel.plans import marts
 from marketpanel.runtime.scratch import materialize
 
@@ -55,23 +55,22 @@ def growth_decomposition(per_person: DataFrame) -> DataFrame:
     )
 
 
-def missing_population_estimates(coffee: DataFrame, population: DataFrame) -> DataFrame:
+def missing_population_estimates(coffee: DataFrame, population_series: DataFrame) -> DataFrame:
     """The fact rows without a usable population, estimated from the last one known before."""
-    facts = marts.consumption_series(coffee).selectExpr("*", "year AS fact_year")
-    looking_back = {
-        "known": last_known("if(population IS NULL, NULL, struct(year, population))"),
-        "is_latest": F.expr("year = max(fact_year) OVER (PARTITION BY iso3)"),
-    }
+    earlier_years = "map_keys(map_filter(series, (known, people) -> known < year AND people > 0))"
     return (
-        facts.join(population.where("population > 0"), ["iso3", "year"], "full")
-        .withColumns(looking_back)
-        .where("population IS NULL")
-        .withColumn("estimated_kg_per_capita", per_capita("consumption", "known.population"))
-        .selectExpr(
+        with_series(marts.consumption_series(coffee), population_series)
+        .selectExpr("*", "coalesce(try_element_at(series, year), 0) = 0 AS is_lacking")
+        .selectExpr("*", f"if(is_lacking, array_max({earlier_years}), NULL) AS population_year")
+        .selectExpr("* EXCEPT (series)", "try_element_at(series, population_year) known_population")
+        .selectExpr("*", "year = max(year) OVER (PARTITION BY iso3) AS is_latest")
+        .where("is_lacking")
+        .withColumn("estimated_kg_per_capita", per_capita("consumption", "known_population"))
+        .select(
             "iso3",
             "year",
-            "known.year AS population_year",
-            "known.population AS known_population",
+            "population_year",
+            "known_population",
             "estimated_kg_per_capita",
             "is_latest",
         )

@@ -49,7 +49,7 @@ class Dataset:
     @cached_property
     def sources(self) -> star.Sources:
         *others, wide = self.open(*tables.LOADED)
-        return star.Sources(*others, tables.population_cells(wide))
+        return star.Sources(*others, tables.population_lines(wide))
 
     @cached_property
     def resolution(self) -> DataFrame:
@@ -70,12 +70,12 @@ class Dataset:
 
     @cached_property
     def population(self) -> DataFrame:
-        return star.population_facts(self.sources.population, self.countries)
+        return star.population_series(self.sources.population)
 
     @cached_property
     def per_person(self) -> DataFrame:
-        population = self.population
-        return marts.consumption_per_capita(self.coffee, self.countries, population)
+        self.open(*tables.LOADED)
+        return marts.consumption_per_capita(self.coffee, self.countries, self.population)
 
     @cached_property
     def standings(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketpanel.operators.reshape import unpivot_years
 from marketpanel.operators.resolution import rules_in_force
 from marketpanel.plans import snapshots
 from marketpanel.queries.dataset import Dataset
@@ -39,7 +40,7 @@ def read_code_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_population_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide population files, read past their preamble, with one row per filled year."""
-    return _records(spark, data_dir, exports.POPULATION).select(
+    return unpivot_years(_records(spark, data_dir, exports.POPULATION), "population").select(
         "snapshot_date", "file_no", "line_no", "year", "country_name", "country_code", "population"
     )
 

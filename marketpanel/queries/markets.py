@@ -79,7 +79,7 @@ def growth_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_population_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country-years without a usable population, estimated from the last known one."""
     data = Dataset(spark, data_dir)
-    return trends.missing_population_estimates(population=data.population, coffee=data.coffee)
+    return trends.missing_population_estimates(data.coffee, data.population)
 
 
 def import_dependence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketpanel.plans import quality
 from marketpanel.queries.dataset import Dataset
-from marketpanel.sources.tables import OBSERVATIONS, POPULATION, REGISTER, population_cells
+from marketpanel.sources.tables import OBSERVATIONS, POPULATION, REGISTER, population_lines
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated and the incomplete natural keys in the three sources."""
     observations, register, wide = Dataset(spark, data_dir).open(OBSERVATIONS, REGISTER, POPULATION)
-    return quality.broken_source_keys(observations, register, population_cells(wide))
+    return quality.broken_source_keys(observations, register, population_lines(wide))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

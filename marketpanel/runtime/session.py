@@ -9,6 +9,9 @@ SETTINGS = {
     # Split a hot join key even when the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # The jobs share most of their steps, so compiled code is worth keeping and reusing.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of each expression costs more than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

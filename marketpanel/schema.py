@@ -35,7 +35,7 @@ class Table:
     key: tuple[str, ...] = ()
     rules: tuple[Rule, ...] = ()
     parent: Table | None = None
-    partition: str = "0"
+    partition: str | None = None
     reject_columns: Mapping[str, str] | None = None
 
     @property

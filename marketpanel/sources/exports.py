@@ -157,20 +157,23 @@ class Exports:
         return named.withColumn("problems", F.expr(problems))
 
     def files(self) -> DataFrame:
-        """One row per file of a known source, with the array of its header's ``problems``."""
-        files = self.lines.where(f"source IN ({_SOURCE_NAMES})").select(*self.file_key).distinct()
+        """One row per file, with the array of its header's ``problems``; null for unknown sources."""
+        files = self.lines.select(*self.file_key).distinct()
         checked = self._with_problems(files.join(self._headers, self.file_key, "left"))
         return checked.select(*self.file_key, "problems")
 
     def column_problems(self) -> DataFrame:
         """Each missing or repeated column of a file, and each source that a delivery lacks."""
-        files = self.files()
+        absent = f"explode(array_except(array({_SOURCE_NAMES}), present)) AS source"
         missing_sources = (
-            files.groupBy(*self.delivery_key)
-            .agg(F.expr(f"array_except(array({_SOURCE_NAMES}), collect_set(source)) AS absent"))
-            .selectExpr(*self.delivery_key, "explode(absent) AS source", "'missing_file' AS problem")
+            self.lines.select(*self.file_key)
+            .distinct()
+            .groupBy(*self.delivery_key)
+            .agg(F.expr("collect_set(source) AS present"))
+            .selectExpr(*self.delivery_key, absent, "'missing_file' AS problem")
         )
-        return union_all([files.selectExpr(*self.file_key, "inline(problems)"), missing_sources])
+        wrong_headers = self.files().selectExpr(*self.file_key, "inline(problems)")
+        return union_all([wrong_headers, missing_sources])
 
     @cached_property
     def _layouts(self) -> DataFrame:
@@ -181,7 +184,7 @@ class Exports:
         """Each data line of the source's accepted files, with its typed columns.
 
         A malformed line has a ``reason`` and keeps its ``line_text``; both are null otherwise.
-        Year columns become one array, ``cells``. Pass the result to :func:`records` and
+        Year columns become one map, ``series``. Pass the result to :func:`records` and
         :func:`malformed`, after materializing it if both are needed.
         """
         of_source = f"source = {literal(dialect.source)}"
@@ -203,8 +206,8 @@ class Exports:
         if dialect.has_year_columns:
             cell = field_at("fields", "y.position")
             bad_numbers.append(f"exists(years, y -> {is_bad_number(cell, NUMBER_FORMAT)})")
-            typed["cells"] = f"""transform(years, y -> struct(
-                int(y.column_name) AS year, bigint(try_cast({cell} AS {model.VALUE})) AS population))"""
+            people = f"bigint(try_cast({cell} AS {model.VALUE}))"
+            typed["series"] = f"map_from_entries(transform(years, y -> (int(y.column_name), {people})))"
         reason = f"""
             CASE WHEN fields IS NULL THEN 'quoting'
                  WHEN size(fields) > width THEN 'too_many_fields'
@@ -228,11 +231,8 @@ class Exports:
 
 
 def records(parsed: DataFrame) -> DataFrame:
-    """The sound lines as typed rows; a line with year columns gives one row per filled year."""
-    sound = parsed.where("reason IS NULL").drop("source", "reason", "line_text")
-    if "cells" not in sound.columns:
-        return sound
-    return sound.selectExpr("* EXCEPT (cells)", "inline_outer(cells)").where("population IS NOT NULL")
+    """The sound lines as typed rows."""
+    return parsed.where("reason IS NULL").drop("source", "reason", "line_text")
 
 
 def malformed(*parsed: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketpanel import model
 from marketpanel.operators.constraints import check_columns
-from marketpanel.operators.reshape import canonicalize_headers, conform_columns, unpivot_years
+from marketpanel.operators.reshape import canonicalize_headers, conform_columns, gather_years
 
 OBSERVATIONS = "coffee_observations"
 REGISTER = "country_codes"
@@ -51,7 +51,6 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform_columns(df, {"line_no": "bigint", **model.DIM_COUNTRY.columns})
 
 
-def population_cells(wide: DataFrame) -> DataFrame:
-    """``iso3``, ``year`` and ``population``, cut to whole people, of each filled year cell."""
-    coded = wide.withColumnRenamed("country_code", "iso3")
-    return unpivot_years(coded, ["iso3"], "population", "bigint")
+def population_lines(wide: DataFrame) -> DataFrame:
+    """Each line's code as ``iso3`` and its year cells, cut to whole people, as a ``series``."""
+    return gather_years(wide, ["country_code AS iso3"], "bigint")

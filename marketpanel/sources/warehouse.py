@@ -9,6 +9,7 @@ from any crash is to run the job again.
 
 import json
 import logging
+import threading
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
@@ -24,21 +25,29 @@ from marketpanel.schema import Table
 
 log = logging.getLogger(__name__)
 
+_publishing = threading.Lock()
+
 
 class TableNotFound(LookupError):
     """The warehouse has no such table."""
 
 
 class ConcurrentRelease(RuntimeError):
-    """Another job published first. Nothing of this job was published; run it again."""
+    """Another job changed what this one built on. Nothing was published; run it again."""
 
 
 def _partition_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
+def _targets(table: Table) -> dict[str, Table]:
+    return {"accepted": table} | ({"rejected": table.rejects} if table.reject_columns else {})
+
+
 def partitions_of(table: Table, rows: DataFrame) -> set[int]:
     """The partitions of ``table`` that the rows fall into; few, by the table's declaration."""
+    if table.partition is None:
+        return {0}
     return {row[0] for row in rows.selectExpr(table.partition).distinct().collect()}
 
 
@@ -60,13 +69,16 @@ class Edition:
     def has(self, table: Table) -> bool:
         return table.name in self._tables
 
+    def _stored(self, name: str) -> list[str]:
+        return self._tables[name]["folders"] if name in self._tables else []
+
     def folders(self, table: Table, partitions: Collection[int] | None = None) -> list[str]:
         """The paths of the folders that hold the table, or some of its partitions."""
         if not self.has(table):
             raise TableNotFound(f"{table.name} has not been created in {self._root.uri}")
         return [
             self._root.path(folder)
-            for folder in self._tables[table.name]["folders"]
+            for folder in self._stored(table.name)
             if partitions is None or _partition_of(folder) in partitions
         ]
 
@@ -98,9 +110,10 @@ class Edition:
             if not self.has(table):
                 self.spark.sql(f"DROP VIEW IF EXISTS {table.name}")
                 continue
-            columns = ", ".join(map(identifier, table.columns))
-            scans = [f"SELECT {columns} FROM parquet.{identifier(f)}" for f in self.folders(table)]
-            query = " UNION ALL ".join(scans) or no_rows(table.columns)
+            query = no_rows(table.columns)
+            if folders := self._stored(table.name):
+                files = identifier(self._root.path("{" + ",".join(folders) + "}"))
+                query = f"SELECT {', '.join(map(identifier, table.columns))} FROM parquet.{files}"
             self.spark.sql(f"CREATE OR REPLACE VIEW {table.name} AS {query}")
 
     def superseded_folders(self) -> list[str]:
@@ -120,56 +133,47 @@ class Release(Edition):
 
     def __init__(self, spark: SparkSession, root: Folder):
         super().__init__(spark, root)
+        self._initial_notes = dict(self.notes)
+        self._changed: set[str] = set()
+        self._relied_on: dict[str, list[str]] = {}
         self._written: list[OwnedFolder] = []
-        self._initial_state = self._state()
-        self._abandoned = False
+
+    def _stored(self, name: str) -> list[str]:
+        folders = super()._stored(name)
+        if name not in self._changed:
+            self._relied_on[name] = folders
+        return folders
+
+    def _store(self, table: Table, folders: list[str]) -> None:
+        self._changed.add(table.name)
+        self._tables[table.name] = {"schema": table.ddl, "folders": folders}
 
     def create(self, *tables: Table) -> None:
         """Create those of the tables that don't exist yet, typed and empty."""
-        self.truncate(*(table for table in tables if not self.has(table)))
+        for table in tables:
+            for target in _targets(table).values():
+                if not self.has(target):
+                    self._store(target, self._stored(target.name))
 
     def truncate(self, *tables: Table) -> None:
         for table in tables:
-            for target in self._targets(table).values():
-                self._tables[target.name] = {"schema": target.ddl, "folders": []}
+            for target in _targets(table).values():
+                self._store(target, [])
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         self.truncate(table)
-        self._write(table, rows)
+        self.append(table, rows)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self.create(table)
-        self._write(table, rows)
+        self.replace_partitions(table, rows, ())
 
     def replace_partitions(
         self, table: Table, rows: DataFrame, partitions: Collection[int]
     ) -> None:
-        """Replace the given partitions by ``rows``, leaving the files of all others in place."""
-        self.create(table)
-        self._write(table, rows, replacing=partitions)
-
-    def upsert(self, table: Table, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Insert the rows in place of the stored ones with the same key.
+        """Replace the given partitions by ``rows``, leaving the files of all others in place.
 
-        With ``replacing``, the stored rows that match it on all its columns go instead, which can
-        also delete. Only the partitions concerned are read and rewritten.
+        Accepted and rejected rows are written in one pass, each to folders of their own.
         """
-        self.create(table)
-        if replacing is None:
-            replacing = rows.select(*table.key)
-        if partitions := partitions_of(table, replacing):
-            read = self.read_with_rejects if table.reject_columns else self.read
-            kept = read(table, partitions).join(replacing, replacing.columns, "left_anti")
-            self.replace_partitions(table, union_all([kept, rows]), partitions)
-
-    @staticmethod
-    def _targets(table: Table) -> dict[str, Table]:
-        if table.reject_columns:
-            return {"accepted": table, "rejected": table.rejects}
-        return {"accepted": table}
-
-    def _write(self, table: Table, rows: DataFrame, replacing: Collection[int] = ()) -> None:
-        """Write accepted and rejected rows in one pass, each to their own folders."""
         parent = f"{table.layer}/{table.short_name}"
         folder = OwnedFolder(self.spark, self._root.path(parent))
         self._written.append(folder)
@@ -179,36 +183,63 @@ class Release(Edition):
             columns, verdict = table.columns, "'accepted'"
         (
             conform_columns(rows, columns)
-            .selectExpr("*", f"{verdict} AS rows", f"{table.partition} AS part")
+            .selectExpr("*", f"{verdict} AS rows", f"{table.partition or 0} AS part")
             .write.partitionBy("rows", "part")
             .parquet(folder.uri)
         )
-        for label, target in self._targets(table).items():
-            entry = self._tables[target.name]
-            kept = [name for name in entry["folders"] if _partition_of(name) not in replacing]
+        for label, target in _targets(table).items():
+            kept = [f for f in self._stored(target.name) if _partition_of(f) not in partitions]
             added = [f"{parent}/{folder.name}/{name}" for name in folder.glob(f"rows={label}/*")]
-            entry["folders"] = kept + added
+            self._store(target, kept + added)
         log.info("staged %s", table.name)
 
-    def _state(self) -> str:
-        state = {"number": self.number + 1, "notes": self.notes, "tables": self._tables}
-        return json.dumps(state, indent=1, sort_keys=True)
+    def upsert(
+        self,
+        table: Table,
+        rows: DataFrame,
+        replacing: DataFrame | None = None,
+        partitions: Collection[int] | None = None,
+    ) -> None:
+        """Insert the rows in place of the stored ones with the same key.
+
+        With ``replacing``, the stored rows that match it on all its columns go instead, which can
+        also delete. Only the ``partitions`` concerned are rewritten; they are looked up if the
+        caller doesn't know them.
+        """
+        self.create(table)
+        if replacing is None:
+            replacing = rows.select(*table.key)
+        if partitions is None:
+            partitions = partitions_of(table, replacing)
+        if partitions:
+            read = self.read_with_rejects if table.reject_columns else self.read
+            kept = read(table, partitions).join(replacing, replacing.columns, "left_anti")
+            self.replace_partitions(table, union_all([kept, rows]), partitions)
+
+    def publish(self) -> None:
+        """Make all staged changes visible at once.
 
-    def _publish(self) -> None:
-        state = self._state()
-        if self._abandoned or state == self._initial_state:
+        Others may have published meanwhile, as long as they left alone what this release built on.
+        """
+        notes = dict(self.notes.items() - self._initial_notes.items())
+        if not self._changed and not notes:
             return
-        draft = f"releases/{uuid.uuid4().hex}.draft"
-        self._root.write_text(draft, state)
-        try:
-            self._root.rename(draft, f"releases/{self.number + 1:012d}.json")
-        except FileExistsError as taken:
-            raise ConcurrentRelease(f"{taken} was published by another job") from None
-        log.info("published release %d of %s", self.number + 1, self._root.uri)
+        with _publishing:
+            latest = Edition(self.spark, self._root)
+            if stale := [n for n, used in self._relied_on.items() if latest._stored(n) != used]:
+                raise ConcurrentRelease(f"another job has changed {', '.join(stale)}")
+            state = {
+                "number": latest.number + 1,
+                "notes": latest.notes | notes,
+                "tables": latest._tables | {name: self._tables[name] for name in self._changed},
+            }
+            draft = f"releases/{uuid.uuid4().hex}.draft"
+            self._root.write_text(draft, json.dumps(state, indent=1, sort_keys=True))
+            self._root.rename(draft, f"releases/{state['number']:012d}.json")
+        log.info("published release %d of %s", state["number"], self._root.uri)
 
     def abandon(self) -> None:
-        """Publish nothing, and remove what this release has written."""
-        self._abandoned = True
+        """Remove what this release has written. It must not be published afterwards."""
         for folder in self._written:
             folder.remove()
 
@@ -227,8 +258,8 @@ class Warehouse:
         return self.current().read(table)
 
     @contextmanager
-    def release(self) -> Iterator[Release]:
-        """Publish all that the block stages if it ends normally, and nothing otherwise."""
+    def draft(self) -> Iterator[Release]:
+        """A release for the caller to publish later. It is abandoned if the block fails."""
         release = Release(self.spark, self.root)
         try:
             with scratch_scope(self.spark):
@@ -236,4 +267,10 @@ class Warehouse:
         except Exception:
             release.abandon()
             raise
-        release._publish()
+
+    @contextmanager
+    def release(self) -> Iterator[Release]:
+        """Publish all that the block stages if it ends normally, and nothing otherwise."""
+        with self.draft() as release:
+            yield release
+        release.publish()

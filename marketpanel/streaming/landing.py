@@ -50,19 +50,20 @@ def stage_observations(spark: SparkSession, landing_dir: str, files_per_batch: i
 
 
 def _stage(release: Release, lines: DataFrame) -> None:
-    source = f"'{exports.OBSERVATIONS.source}' AS source"
-    landed = exports.Exports(lines.selectExpr("*", source, f"{_SNAPSHOT_DATE} AS snapshot_date"))
+    landed = exports.Exports(lines.selectExpr("*", f"'{exports.OBSERVATIONS.source}' AS source"))
+
+    def append(table: Table, rows: DataFrame) -> None:
+        release.append(table, rows.selectExpr("*", f"{_SNAPSHOT_DATE} AS snapshot_date"))
 
     def record_files() -> None:
         files = materialize(landed.files())
-        refused = landed.lines.join(files.where("size(problems) > 0"), "file_path", "left_semi")
-        release.append(LANDED_FILES, files)
-        release.append(REFUSED_LINES, refused)
+        append(LANDED_FILES, files)
+        append(REFUSED_LINES, lines.join(files.where("size(problems) > 0"), "file_path", "semi"))
 
     run_together(
         release.spark,
         record_files,
-        lambda: release.append(STAGED_OBSERVATIONS, landed.parse(exports.OBSERVATIONS)),
+        lambda: append(STAGED_OBSERVATIONS, landed.parse(exports.OBSERVATIONS)),
     )
 
 

@@ -51,6 +51,8 @@ def _land_in_waves(
     """Move the folders in ``waiting`` to ``landing``. The job catches up and stops after each wave."""
     folder.make("landing")
     job = watch(folder.path("landing"))
+    if job.name in warehouse.current().notes:
+        raise ValueError(f"{job.name} has already run in {warehouse.root.uri}")
     waiting = folder.glob("waiting/*=*")
     per_wave = max(1, math.ceil(len(waiting) / waves))
     for first in range(0, max(1, len(waiting)), per_wave):

@@ -1,5 +1,6 @@
 """Feeding a stream into the warehouse, one release per batch, exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -49,7 +52,7 @@ class StreamJob:
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(lambda batch, number: self.publish(warehouse, batch, number))
         )
-        with _defaults(warehouse.spark, STATE_SETTINGS):
+        with _starting, _defaults(warehouse.spark, STATE_SETTINGS):
             return writer.start()
 
     def publish(self, warehouse: Warehouse, batch: DataFrame, number: int) -> None:

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from marketpanel.runtime.session import build_session
+from marketpanel.sources.warehouse import Warehouse
+from tests.odd_tables import odd_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -24,3 +26,29 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> Path:
+    return data_root / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def data_dir(request) -> Path:
+    """Each set of source tables in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -66,11 +66,11 @@ def _duckdb(data_dir: Path) -> duckdb.DuckDBPyConnection:
 
 
 def run_sql(data_dir: Path, sql: str) -> pa.Table:
-    return _duckdb(data_dir).sql(sql).to_arrow_table()
+    return _duckdb(data_dir).cursor().sql(sql).to_arrow_table()
 
 
 def sql_rows(data_dir: Path, sql: str) -> list[tuple]:
-    return _duckdb(data_dir).sql(sql).fetchall()
+    return _duckdb(data_dir).cursor().sql(sql).fetchall()
 
 
 def assert_as_specified(df: DataFrame, data_dir: Path, name: str) -> None:

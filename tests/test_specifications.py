@@ -1,4 +1,6 @@
-"""Every job that has a SQL specification returns exactly its rows on the sample tables."""
+"""Every job that has a SQL specification returns exactly its columns, types and rows."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,7 +10,20 @@ from tests.support import SPECIFICATIONS, assert_as_specified
 SPECIFIED = [name for name in jobs() if name in SPECIFICATIONS]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, started side by side because small jobs mostly wait."""
+
+    def compare(name: str) -> None:
+        assert_as_specified(jobs()[name](spark, str(data_dir)), data_dir, name)
+
+    items = (item for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(item.callspec.params["name"] for item in items)
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(compare, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_on_the_sample_tables(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
-    assert_as_specified(jobs()[name](spark, str(data_dir)), data_dir, name)
+def test_job_matches_its_specification(comparisons, name):
+    comparisons[name].result()
