@@ -5,36 +5,48 @@ header. A load that must account for each line can afford none of that. Here a f
 quote and no separator, or is quoted whole with its inner quotes doubled.
 """
 
+from marketpanel.functions.sql import literals
+
 # Texts that stand for a missing number. In a text column they are ordinary values.
 MISSING_NUMBERS = ("NA", "N/A", "NaN", "null")
 
 YEAR_FORMAT = "[0-9]{1,4}"
 NUMBER_FORMAT = r"-?[0-9]{1,15}(\.[0-9]{1,4})?"
 
+# Possessive repeats keep a match linear, and off the stack, in cells of any length.
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+
 
 def split_fields(line: str, separator: str) -> str:
-    """The line's fields with their quotes still on; null if the line is badly quoted."""
-    # Possessive repeats keep the match linear, and off the stack, in cells of any length.
-    field = f'"(?:[^"]++|"")*+"|[^"{separator}]*+'
+    """The line's fields without their outer quotes; null if the line is badly quoted."""
+    bare = f'[^"{separator}]*+'
+    whole_line = rf'\A(?:(?:"{_QUOTED_TEXT}"|{bare}){separator})*+\z'
+    content = f'"?+((?<="){_QUOTED_TEXT}|{bare})"?{separator}'
     closed = f"concat({line}, '{separator}')"
-    return rf"""
+    return f"""
         CASE WHEN NOT contains({line}, '"') THEN split({line}, '{separator}')
-             WHEN {closed} RLIKE r'\A(?:(?:{field}){separator})*+\z'
-             THEN regexp_extract_all({closed}, r'({field}){separator}', 1) END"""
+             WHEN {closed} RLIKE r'{whole_line}' THEN regexp_extract_all({closed}, r'{content}', 1)
+        END"""
 
 
-def unquote(field: str) -> str:
-    inner = f"substr({field}, 2, length({field}) - 2)"
-    return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
+def field_at(fields: str, position: str) -> str:
+    """The field at a position counted from 1; null if it is absent."""
+    return f"get({fields}, {position} - 1)"
 
 
-def field_at(fields: str, position: str) -> str:
-    """The unquoted field at a position counted from 1; null if it is empty or absent."""
-    field = f"get({fields}, {position} - 1)"
-    return f"""if({field} IN ('', '""'), NULL, {unquote(field)})"""
+def as_text(field: str) -> str:
+    """The field with single inner quotes; null if it is empty."""
+    return f"""if({field} = '', NULL, replace({field}, '""', '"'))"""
+
+
+def _is_missing_number(field: str) -> str:
+    return f"coalesce({field}, '') IN ('', {literals(MISSING_NUMBERS)})"
+
+
+def as_number(field: str, kind: str) -> str:
+    return f"if({_is_missing_number(field)}, NULL, try_cast({field} AS {kind}))"
 
 
-def is_bad_number(text: str, number_format: str) -> str:
+def is_bad_number(field: str, number_format: str) -> str:
     """Whether a field is neither missing nor a number of the given format."""
-    accepted = "|".join((number_format, *MISSING_NUMBERS))
-    return rf"coalesce({text} NOT RLIKE r'\A({accepted})\z', false)"
+    return rf"NOT ({_is_missing_number(field)} OR {field} RLIKE r'\A{number_format}\z')"

@@ -56,11 +56,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Distribute rows over all cores ahead of a step that multiplies them.
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Distribute rows by ``key`` over all cores, ahead of a step that multiplies them.
 
     Adaptive execution sizes partitions by the bytes going in, which is too few for such a step.
     """
     spark = df.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return df.repartition(max(configured, spark.sparkContext.defaultParallelism), key)

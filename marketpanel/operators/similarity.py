@@ -5,6 +5,7 @@ the measure. The inputs are read more than once, so they should be materialized.
 pair is verified on its whole texts, so no false pair is returned.
 """
 
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,7 @@ MOST_PIECES = 32
 # one of 0.6 with 99.99 percent.
 BANDS = 64
 HASHES_PER_BAND = 4
+BANDS_PER_ROW = 8
 
 
 def within_two_edits(keys: DataFrame, others: DataFrame | None = None) -> DataFrame:
@@ -35,20 +37,23 @@ def within_two_edits(keys: DataFrame, others: DataFrame | None = None) -> DataFr
     one. So both keys read the same once those pieces are blanked out. A signature is nearly the
     whole text, which means that a shared title such as "Republic of" makes no candidates.
     """
-    among_themselves = others is None
-    others = keys if among_themselves else others
-    stretches = [pair for pair in product((-1, 0, 1), repeat=2) if sum(pair) >= 0 or not among_themselves]
-    pairs = _sharing_a_signature(keys, _blanked(keys, stretches), others, _blanked(others, [(0, 0)]))
-    if among_themselves:
+    stretches = list(product((-1, 0, 1), repeat=2))
+    if others is None:
+        from_longer = [(first, second) for first, second in stretches if first + second >= 0]
+        ids = _sharing_a_signature(_blanked(keys, from_longer), _blanked(keys))
         pairs = (
-            pairs.where("struct(length(key), key) > struct(length(other_key), other_key)")
+            _with_keys(ids, keys, keys)
+            .where("struct(length(key), key) > struct(length(other_key), other_key)")
             .selectExpr("least(key, other_key) AS key", "greatest(key, other_key) AS other_key")
         )
+    else:
+        ids = _sharing_a_signature(_blanked(keys, stretches), _blanked(others))
+        pairs = _with_keys(ids, keys, others)
     distance = f"levenshtein(key, other_key, {MAX_EDITS}) AS distance"
-    return pairs.selectExpr("*", distance).where("distance >= 0")
+    return pairs.selectExpr("key", "other_key", distance).where("distance >= 0")
 
 
-def _blanked(keys: DataFrame, stretches: list[tuple[int, int]]) -> DataFrame:
+def _blanked(keys: DataFrame, stretches: Sequence[tuple[int, int]] = ((0, 0),)) -> DataFrame:
     """Signatures of each key with two pieces left out.
 
     The pieces are those of a partner of length ``n``; ``first`` and ``second`` say by how many
@@ -59,13 +64,13 @@ def _blanked(keys: DataFrame, stretches: list[tuple[int, int]]) -> DataFrame:
     def cut(piece: str) -> str:
         return f"int(bigint({piece}) * n div pieces)"
 
-    head = f"substr(match_key, 1, {cut('i')})"
-    middle = f"substr(match_key, {cut('i + 1')} + first + 1, {cut('j')} - {cut('i + 1')})"
-    tail = f"substr(match_key, {cut('j + 1')} + first + second + 1)"
+    head = f"substr(key, 1, {cut('i')})"
+    middle = f"substr(key, {cut('i + 1')} + first + 1, {cut('j')} - {cut('i + 1')})"
+    tail = f"substr(key, {cut('j + 1')} + first + second + 1)"
     return (
-        spread(keys, "match_key")
-        .selectExpr("match_key", "xxhash64(match_key) AS id", f"inline(array({variants}))")
-        .selectExpr("*", "length(match_key) - first - second AS n")
+        spread(_with_id(keys), "id")
+        .selectExpr("*", f"inline(array({variants}))")
+        .selectExpr("*", "length(key) - first - second AS n")
         .where("n > 0")
         .selectExpr("*", f"int(least(greatest(n div 2, {FEWEST_PIECES}), {MOST_PIECES})) AS pieces")
         .selectExpr("*", "explode(sequence(0, pieces - 2)) AS i")
@@ -79,43 +84,62 @@ def similar_trigrams(keys: DataFrame, others: DataFrame, threshold: float = 0.5)
 
     Candidates come from MinHash bands, which are tuned for thresholds of 0.5 and above.
     """
+    grams, other_grams = _hashed_trigrams(keys), _hashed_trigrams(others)
     return (
-        _sharing_a_signature(keys, _minhash_bands(keys), others, _minhash_bands(others))
-        .withColumns({"grams": trigrams("key"), "other_grams": trigrams("other_key")})
+        _sharing_a_signature(_minhash_bands(grams), _minhash_bands(other_grams))
+        .distinct()
+        .join(grams, "id")
+        .join(other_grams.toDF("other_id", "other_key", "other_grams"), "other_id")
         .withColumn("similarity", jaccard("grams", "other_grams"))
         .where(f"similarity >= {threshold}")
         .select("key", "other_key", "similarity")
     )
 
 
-def _minhash_bands(keys: DataFrame) -> DataFrame:
-    least_hashes = ", ".join(
-        f"array_min(transform(grams, gram -> xxhash64(band * {HASHES_PER_BAND} + {row}, gram)))"
-        for row in range(HASHES_PER_BAND)
+def _hashed_trigrams(keys: DataFrame) -> DataFrame:
+    """Each key's trigrams as numbers, which are far quicker to compare. No two share a number."""
+    return (
+        _with_id(keys)
+        .withColumn("grams", trigrams("key"))
+        .selectExpr("id", "key", "transform(grams, gram -> int(conv(hex(gram), 16, 10))) AS grams")
+    )
+
+
+def _minhash_bands(grams: DataFrame) -> DataFrame:
+    """The bands' signatures, worked out a few at a time to stay within generated code."""
+    bands = ", ".join(
+        f"xxhash64({', '.join(f'min(hash(salted, {band}, {n}))' for n in range(HASHES_PER_BAND))})"
+        for band in range(BANDS_PER_ROW)
     )
     return (
-        spread(keys.where("length(match_key) >= 3"), "match_key")
-        .withColumn("grams", trigrams("match_key"))
-        .selectExpr("xxhash64(match_key) AS id", "grams", f"explode(sequence(1, {BANDS})) AS band")
-        .selectExpr("id", f"xxhash64({least_hashes}) AS signature")
+        spread(grams, "id")
+        .selectExpr("id", "grams", f"explode(sequence(1, {BANDS // BANDS_PER_ROW})) AS salt")
+        .selectExpr("id", "salt", "explode(grams) AS gram")
+        .selectExpr("id", "salt", "xxhash64(salt, gram) AS salted")
+        .groupBy("id", "salt")
+        .agg(F.expr(f"array({bands}) AS signatures"))
+        .selectExpr("id", "explode_outer(signatures) AS signature")
     )
 
 
-def _sharing_a_signature(
-    keys: DataFrame, signatures: DataFrame, others: DataFrame, other_signatures: DataFrame
-) -> DataFrame:
-    """The distinct pairs of keys with a common signature.
+def _with_id(keys: DataFrame) -> DataFrame:
+    return keys.selectExpr("xxhash64(match_key) AS id", "match_key AS key")
 
-    Only hashes are shuffled with the signatures; a collision merely adds a candidate. Spark's size
-    estimate overlooks how many signatures a key has, so a broadcast of them is ruled out.
+
+def _sharing_a_signature(signatures: DataFrame, other_signatures: DataFrame) -> DataFrame:
+    """``id`` and ``other_id`` for each common signature; the texts stay out of this shuffle.
+
+    Spark's size estimate overlooks how many signatures a key has, so a broadcast is ruled out.
     """
+    others = other_signatures.toDF("other_id", "signature").hint("merge")
+    return signatures.join(others, "signature").select("id", "other_id")
+
+
+def _with_keys(ids: DataFrame, keys: DataFrame, others: DataFrame) -> DataFrame:
     return (
-        signatures.join(other_signatures.toDF("other_id", "signature").hint("merge"), "signature")
-        .select("id", "other_id")
-        .distinct()
-        .join(keys.selectExpr("xxhash64(match_key) AS id", "match_key AS key"), "id")
-        .join(others.selectExpr("xxhash64(match_key) AS other_id", "match_key AS other_key"), "other_id")
-        .select("key", "other_key")
+        ids.distinct()
+        .join(_with_id(keys), "id")
+        .join(_with_id(others).toDF("other_id", "other_key"), "other_id")
     )
 
 

@@ -7,7 +7,6 @@ from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketpanel import model
 from marketpanel.functions.sql import exprs, literal, no_rows
@@ -67,11 +66,11 @@ def read_delivery(spark: SparkSession, source_dir: str) -> Sources:
     parsed = run_together(spark, *(partial(materialize, files.parse(d)) for d in exports.DIALECTS))
     enforce("malformed", exports.malformed(*parsed))
     observations, codes, population, overrides = map(exports.records, parsed)
-    file_order = F.expr("struct(file_no, file_path, line_no)")
+    file_order = f"{csv_files.FILE_ORDER} AS line_no"
     return Sources(
         observations,
-        register=codes.select(file_order.alias("line_no"), *exports.CODES.columns),
-        rules=overrides.select(file_order.alias("line_no"), *exports.OVERRIDES.columns),
+        register=codes.selectExpr(file_order, *exports.CODES.columns),
+        rules=overrides.selectExpr(file_order, *exports.OVERRIDES.columns),
         population=population.selectExpr("country_code AS iso3", "series"),
     )
 

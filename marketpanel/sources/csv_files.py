@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from marketpanel.operators.joins import stack
@@ -14,10 +13,11 @@ from marketpanel.sources.exports import DIALECTS, HEADER_LINE
 LINES_PER_PIECE = 2_000_000
 
 # A file's place among those of its source: a folder "file_no=3", or the last number in its name.
-_FILE_NO = r"""coalesce(
+FILE_NO = r"""coalesce(
     try_cast(regexp_extract(file_path, r'/file_no=(-?[0-9]+)/', 1) AS bigint),
     try_cast(regexp_extract(file_path, r'([0-9]+)[^/0-9]*\z', 1) AS bigint),
     0)"""
+FILE_ORDER = f"struct({FILE_NO}, file_path, line_no)"
 
 
 def find_sources(spark: SparkSession, source_dir: str) -> dict[str, list[str]]:
@@ -48,12 +48,12 @@ def scan_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]
 
 
 def number_lines(text: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Add ``file_no`` and ``line_no`` to lines just as :func:`scan_text` delivered them.
+    """Add ``line_no`` to lines just as :func:`scan_text` delivered them.
 
     A large file is read by many tasks and still numbered exactly.
     """
     numbered = number_across_blocks(text, "file_block_start", "line_no", ["file_path"], spark)
-    return numbered.drop("file_block_start").withColumn("file_no", F.expr(_FILE_NO))
+    return numbered.drop("file_block_start")
 
 
 def read_lines(spark: SparkSession, paths: Mapping[str, list[str]]) -> DataFrame:

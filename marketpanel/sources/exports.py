@@ -16,10 +16,11 @@ from marketpanel import model
 from marketpanel.functions.csv_fields import (
     NUMBER_FORMAT,
     YEAR_FORMAT,
+    as_number,
+    as_text,
     field_at,
     is_bad_number,
     split_fields,
-    unquote,
 )
 from marketpanel.functions.sql import literal, literals
 from marketpanel.operators.joins import union_all
@@ -105,11 +106,30 @@ def _canonical_name(dialect: Dialect, header: str) -> str:
     return f"CASE {' '.join(cases)} ELSE {header} END"
 
 
+def _once(*named: str) -> str:
+    """Select the named expressions so that each is evaluated once per row.
+
+    Spark copies a plain column's expression into every later filter that mentions it.
+    """
+    return f"inline(array(struct({', '.join(named)})))"
+
+
+def _problems(names: str) -> str:
+    """What is wrong with a header that has these column names, as an array."""
+    required = _by_source(lambda dialect: f"array({literals(dialect.required)})")
+    repeated = f"filter({names}, (name, i) -> name <> '' AND array_position({names}, name) <= i)"
+    return f"""concat(
+        transform(array_except({required}, {names}),
+                  name -> struct(name AS column_name, 'missing_column' AS problem)),
+        transform(array_distinct({repeated}),
+                  name -> struct(name AS column_name, 'repeated_column' AS problem)))"""
+
+
 class Exports:
     """CSV files given as ``lines``: ``source``, ``line_no`` from 1 and ``line_text``.
 
-    All further columns, together with ``source``, tell the files apart. If ``snapshot_date`` is
-    among them, each of its values is a delivery; otherwise all lines are one delivery.
+    All further columns, together with ``source``, tell the files apart and must not be null. If
+    ``snapshot_date`` is among them, each of its values is a delivery; otherwise there is just one.
     """
 
     def __init__(self, lines: DataFrame):
@@ -117,56 +137,49 @@ class Exports:
         self.file_key = [name for name in lines.columns if name not in ("line_no", "line_text")]
         self.delivery_key = [name for name in self.file_key if name == "snapshot_date"]
 
-    @cached_property
-    def _headers(self) -> DataFrame:
+    def _header_columns(self) -> DataFrame:
         """One row per file with a usable header: its ``columns`` as an array."""
+        header_lines = ", ".join(sorted({str(dialect.header_line) for dialect in DIALECTS}))
+        header = r"regexp_replace(line_text, r'\A\x{FEFF}', '') AS header"
         fields = _by_source(lambda dialect: split_fields("header", dialect.separator))
         column = f"""struct(
-            h AS raw_header,
-            {_by_source(lambda dialect: _canonical_name(dialect, "h"))} AS column_name,
-            {_by_source(lambda dialect: _is_year(dialect, "h"))} AS is_year,
-            i + 1 AS position)"""
-        header_lines = ", ".join(sorted({str(dialect.header_line) for dialect in DIALECTS}))
+            i + 1 AS position,
+            text AS raw_header,
+            {_by_source(lambda dialect: _canonical_name(dialect, "text"))} AS column_name,
+            {_by_source(lambda dialect: _is_year(dialect, "text"))} AS is_year)"""
+        texts = f"transform({fields}, field -> coalesce({as_text('field')}, ''))"
         return (
             self.lines.where(f"line_no IN ({header_lines}) AND line_no = {HEADER_LINE}")
-            .withColumn("header", F.expr(r"regexp_replace(line_text, r'\A\x{FEFF}', '')"))
-            .withColumn("fields", F.expr(fields))
-            .where("header <> '' AND fields IS NOT NULL")
-            .selectExpr(
-                *self.file_key,
-                f"transform(transform(fields, f -> {unquote('f')}), (h, i) -> {column}) AS columns",
-            )
+            .selectExpr(*self.file_key, _once(header))
+            .where("header <> ''")
+            .selectExpr(*self.file_key, _once(f"transform({texts}, (text, i) -> {column}) columns"))
+            .where("columns IS NOT NULL")
         )
 
     def headers(self) -> DataFrame:
         """One row per header field: its ``position``, its text and its canonical name."""
-        return self._headers.selectExpr(*self.file_key, "inline(columns)").select(
-            *self.file_key, "position", "raw_header", "column_name", "is_year"
-        )
+        return self._header_columns().selectExpr(*self.file_key, "inline(columns)")
 
-    @staticmethod
-    def _with_problems(files: DataFrame) -> DataFrame:
-        required = _by_source(lambda dialect: f"array({literals(dialect.required)})")
-        repeated = "filter(names, (name, i) -> name <> '' AND array_position(names, name) <= i)"
-        problems = f"""concat(
-            transform(array_except({required}, names),
-                      name -> struct(name AS column_name, 'missing_column' AS problem)),
-            transform(array_distinct({repeated}),
-                      name -> struct(name AS column_name, 'repeated_column' AS problem)))"""
-        named = files.withColumn("names", F.expr("coalesce(columns.column_name, array())"))
-        return named.withColumn("problems", F.expr(problems))
+    @cached_property
+    def _layouts(self) -> DataFrame:
+        problems = f"{_problems('columns.column_name')} AS problems"
+        return materialize(self._header_columns().selectExpr("*", problems))
 
     def files(self) -> DataFrame:
-        """One row per file, with the array of its header's ``problems``; null for unknown sources."""
-        files = self.lines.select(*self.file_key).distinct()
-        checked = self._with_problems(files.join(self._headers, self.file_key, "left"))
-        return checked.select(*self.file_key, "problems")
+        """One row per file with the array of its ``problems``, which is null for other sources."""
+        problems = f"coalesce(problems, {_problems('CAST(array() AS array<string>)')}) AS problems"
+        return (
+            self.lines.select(*self.file_key)
+            .distinct()
+            .join(self._layouts, self.file_key, "left")
+            .selectExpr(*self.file_key, problems)
+        )
 
     def column_problems(self) -> DataFrame:
         """Each missing or repeated column of a file, and each source that a delivery lacks."""
         absent = f"explode(array_except(array({_SOURCE_NAMES}), present)) AS source"
         missing_sources = (
-            self.lines.select(*self.file_key)
+            self.lines.select(*self.delivery_key, "source")
             .distinct()
             .groupBy(*self.delivery_key)
             .agg(F.expr("collect_set(source) AS present"))
@@ -175,11 +188,6 @@ class Exports:
         wrong_headers = self.files().selectExpr(*self.file_key, "inline(problems)")
         return union_all([wrong_headers, missing_sources])
 
-    @cached_property
-    def _layouts(self) -> DataFrame:
-        """The headers of the files that are not refused."""
-        return materialize(self._with_problems(self._headers).where("size(problems) = 0"))
-
     def parse(self, dialect: Dialect) -> DataFrame:
         """Each data line of the source's accepted files, with its typed columns.
 
@@ -188,48 +196,54 @@ class Exports:
         :func:`malformed`, after materializing it if both are needed.
         """
         of_source = f"source = {literal(dialect.source)}"
-        layouts = self._layouts.where(of_source).selectExpr(
+        layouts = self._layouts.where(f"{of_source} AND size(problems) = 0").selectExpr(
             *self.file_key,
-            "size(names) AS width",
+            "size(columns) AS width",
             "filter(columns, c -> c.is_year) AS years",
             *(
-                f"int(array_position(names, {literal(header)})) AS {name}_at"
+                f"int(array_position(columns.column_name, {literal(header)})) AS {name}_at"
                 for name, header in dialect.columns.items()
             ),
         )
-        texts = {name: field_at("fields", f"{name}_at") for name in dialect.columns}
-        typed = dict(texts)
-        bad_numbers = ["false"]
-        for name, (number_format, kind) in dialect.numbers.items():
-            bad_numbers.append(is_bad_number(texts[name], number_format))
-            typed[name] = f"try_cast({texts[name]} AS {kind})"
-        if dialect.has_year_columns:
-            cell = field_at("fields", "y.position")
-            bad_numbers.append(f"exists(years, y -> {is_bad_number(cell, NUMBER_FORMAT)})")
-            people = f"bigint(try_cast({cell} AS {model.VALUE}))"
-            typed["series"] = f"map_from_entries(transform(years, y -> (int(y.column_name), {people})))"
+        values, has_bad_number = _read_fields(dialect)
         reason = f"""
             CASE WHEN fields IS NULL THEN 'quoting'
                  WHEN size(fields) > width THEN 'too_many_fields'
-                 WHEN {" OR ".join(bad_numbers)} THEN 'bad_number' END"""
-        # Exploding a one-element array splits each line once. A plain column would be copied into
-        # every later filter that mentions a field.
-        fields = f"explode(array({split_fields('line_text', dialect.separator)})) AS fields"
+                 WHEN {has_bad_number} THEN 'bad_number' END AS reason"""
         return (
             self.lines.where(f"{of_source} AND line_no > {dialect.header_line} AND line_text <> ''")
             .join(layouts, self.file_key)
-            .selectExpr("*", fields)
-            .withColumn("reason", F.expr(reason))
+            .selectExpr("*", _once(f"{split_fields('line_text', dialect.separator)} AS fields"))
+            .selectExpr("*", _once(reason))
             .selectExpr(
                 *self.file_key,
                 "line_no",
                 "reason",
                 "if(reason IS NULL, NULL, line_text) AS line_text",
-                *(f"{value} AS {name}" for name, value in typed.items()),
+                *values,
             )
         )
 
 
+def _read_fields(dialect: Dialect) -> tuple[list[str], str]:
+    """The typed columns of a line that is joined to its layout, and whether a number is bad."""
+    values, bad_numbers = [], ["false"]
+    for name in dialect.columns:
+        text = field_at("fields", f"{name}_at")
+        if name in dialect.numbers:
+            number_format, kind = dialect.numbers[name]
+            values.append(f"{as_number(text, kind)} AS {name}")
+            bad_numbers.append(is_bad_number(text, number_format))
+        else:
+            values.append(f"{as_text(text)} AS {name}")
+    if dialect.has_year_columns:
+        cell = field_at("fields", "y.position")
+        entry = f"(int(y.column_name), bigint({as_number(cell, model.VALUE)}))"
+        values.append(f"map_from_entries(transform(years, y -> {entry})) AS series")
+        bad_numbers.append(f"exists(years, y -> {is_bad_number(cell, NUMBER_FORMAT)})")
+    return values, " OR ".join(bad_numbers)
+
+
 def records(parsed: DataFrame) -> DataFrame:
     """The sound lines as typed rows."""
     return parsed.where("reason IS NULL").drop("source", "reason", "line_text")

@@ -51,19 +51,15 @@ def stage_observations(spark: SparkSession, landing_dir: str, files_per_batch: i
 
 def _stage(release: Release, lines: DataFrame) -> None:
     landed = exports.Exports(lines.selectExpr("*", f"'{exports.OBSERVATIONS.source}' AS source"))
-
-    def append(table: Table, rows: DataFrame) -> None:
-        release.append(table, rows.selectExpr("*", f"{_SNAPSHOT_DATE} AS snapshot_date"))
-
-    def record_files() -> None:
-        files = materialize(landed.files())
-        append(LANDED_FILES, files)
-        append(REFUSED_LINES, lines.join(files.where("size(problems) > 0"), "file_path", "semi"))
-
+    origin = (f"{_SNAPSHOT_DATE} AS snapshot_date", f"{csv_files.FILE_NO} AS file_no")
+    files = materialize(landed.files().selectExpr("file_path", "problems", *origin))
+    refused = lines.join(files.where("size(problems) > 0"), "file_path")
+    parsed = landed.parse(exports.OBSERVATIONS).join(files, "file_path")
     run_together(
         release.spark,
-        record_files,
-        lambda: append(STAGED_OBSERVATIONS, landed.parse(exports.OBSERVATIONS)),
+        lambda: release.append(LANDED_FILES, files),
+        lambda: release.append(REFUSED_LINES, refused),
+        lambda: release.append(STAGED_OBSERVATIONS, parsed),
     )
 
 

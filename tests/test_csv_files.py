@@ -2,6 +2,8 @@ import csv
 import io
 import random
 
+from pyspark.sql import functions as F
+
 from marketpanel.sources import csv_files, exports, tables
 from tests.support import assert_rows, rows_of, settings
 
@@ -17,7 +19,7 @@ def test_lines_are_numbered_exactly_across_splits(spark, tmp_path):
     (tmp_path / "codes-12.csv").write_bytes("".join(f"{text}\r\n" for text in texts).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         lines = csv_files.read_lines(spark, csv_files.find_sources(spark, str(tmp_path)))
-    assert rows_of(lines.select("source", "file_no", "line_no", "line_text")) == [
+    assert rows_of(lines.selectExpr("source", csv_files.FILE_NO, "line_no", "line_text")) == [
         ("codes", 12, number, text) for number, text in enumerate(texts, start=1)
     ]
 
@@ -42,10 +44,10 @@ def test_files_restored_in_pieces_hold_the_archive_s_records_in_order(spark, sam
     csv_files.restore_files(archive, f"{tmp_path}/files", lines_per_piece=7)
     assert len(list(tmp_path.rglob("part-*"))) > 10
 
-    columns = ["file_no", "country_name", "country_code", "series"]
+    columns = ["country_name", "country_code", "series"]
     restored = read_records(spark, exports.POPULATION, tmp_path / "files")
     original = exports.records(exports.Exports(archive).parse(exports.POPULATION))
     assert (
-        restored.orderBy("file_no", "file_path", "line_no").select(columns).collect()
+        restored.orderBy(F.expr(csv_files.FILE_ORDER)).select(columns).collect()
         == original.orderBy("file_no", "line_no").select(columns).collect()
     )
