@@ -172,7 +172,9 @@ def _parser() -> ArgumentParser:
     ranker.add_argument("--length", type=int, default=ranking.SHORTLIST_LENGTH)
     for field in fields(ranking.Strategy):
         flag = "--" + field.name.replace("_", "-")
-        ranker.add_argument(flag, type=field.type, default=field.default, help="default %(default)s")
+        ranker.add_argument(
+            flag, type=field.type, default=field.default, help="default %(default)s"
+        )
 
     query = command("sql", sql, "warehouse")
     query.add_argument("query")

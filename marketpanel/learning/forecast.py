@@ -47,12 +47,13 @@ def backtest_forecasts(per_person: DataFrame) -> DataFrame:
     else:
         learner = LinearRegression(solver="normal", regParam=1e-4)
         change = fit_linear(learner, training, list(FEATURES), "change")
+    bounded = f"least(greatest({change}, -{_LARGEST_CHANGE}), {_LARGEST_CHANGE})"
     return examples.where(f"market_year - ahead = {cutoff}").selectExpr(
         "iso3",
         "market_year",
         "base_kg",
         "actual_kg",
-        f"exp(start + least(greatest({change}, -{_LARGEST_CHANGE}), {_LARGEST_CHANGE})) forecast_kg",
+        f"exp(start + {bounded}) AS forecast_kg",
     )
 
 
@@ -71,7 +72,9 @@ def _examples(history: DataFrame, last_origin: int) -> DataFrame:
     carried = "sort_array(transform(recent, r -> r.level + rate * (year - r.year)))"
     return (
         history.selectExpr("iso3", "year", "kg", "ln(kg) AS level", "ln(population) AS people")
-        .selectExpr("*", f"{yearly_step('level')} AS step", f"{yearly_step('people')} AS people_step")
+        .selectExpr(
+            "*", f"{yearly_step('level')} AS step", f"{yearly_step('people')} AS people_step"
+        )
         .selectExpr(
             "*",
             f"coalesce(avg(step) {past}, 0) AS rate",
@@ -82,7 +85,9 @@ def _examples(history: DataFrame, last_origin: int) -> DataFrame:
         )
         .where(f"year <= {last_origin}")
         .selectExpr("*", f"{carried}[size(recent) div 2] AS trend_level")
-        .selectExpr("*", f"if(abs(level - trend_level) > {LARGEST_DEVIATION}, trend_level, level) start")
+        .selectExpr(
+            "*", f"if(abs(level - trend_level) > {LARGEST_DEVIATION}, trend_level, level) start"
+        )
         .selectExpr("*", "inline(future)")
         .selectExpr("*", "market_year - year AS ahead")
         .selectExpr(

@@ -6,7 +6,7 @@ from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
-# Tasks finish in any order, which stirs the last digits of a fit. Dropping those makes reruns agree.
+# Tasks finish in any order, which stirs the last digits of a fit. Without those, reruns agree.
 DECIMALS = 6
 
 
@@ -15,5 +15,7 @@ def fit_linear(estimator: Estimator, rows: DataFrame, features: Sequence[str], l
     training = rows.selectExpr(*features, f"double({label}) AS label")
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
     fitted = estimator.fit(vectors)
-    terms = (f"{weight:.{DECIMALS}f}D * {name}" for name, weight in zip(features, fitted.coefficients))
+    terms = (
+        f"{weight:.{DECIMALS}f}D * {name}" for name, weight in zip(features, fitted.coefficients)
+    )
     return f"({fitted.intercept:.{DECIMALS}f}D + {' + '.join(terms)})"

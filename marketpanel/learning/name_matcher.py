@@ -44,12 +44,17 @@ def cross_validated_matches(resolution: DataFrame, register: DataFrame) -> DataF
         lambda: materialize(keyed_labels(register)),
     )
     examples = names.where("status = 'override'").selectExpr(
-        "source_name", "match_key", "iso3 AS curated_iso3", f"pmod(xxhash64(match_key), {FOLDS}) fold"
+        "source_name",
+        "match_key",
+        "iso3 AS curated_iso3",
+        f"pmod(xxhash64(match_key), {FOLDS}) AS fold",
     )
     cores = materialize(text_cores(names.select("match_key").union(labels.select("match_key"))))
     pairs = materialize(examples.join(_candidates(examples, labels, cores), "match_key"))
 
-    scores = run_together(spark, *(partial(_fit, pairs.where(f"fold <> {n}")) for n in range(FOLDS)))
+    scores = run_together(
+        spark, *(partial(_fit, pairs.where(f"fold <> {n}")) for n in range(FOLDS))
+    )
     confidence = f"1 / (1 + exp(-array({', '.join(scores)})[int(fold)])) AS confidence"
     scored = pairs.selectExpr("source_name", "iso3 AS suggested_iso3", confidence)
     best = dedupe_first(scored, ["source_name"], "struct(-confidence, suggested_iso3)")
@@ -73,7 +78,9 @@ def _candidates(examples: DataFrame, labels: DataFrame, cores: DataFrame) -> Dat
 
     def forms(texts: DataFrame, side: str, form: str) -> DataFrame:
         return cores.join(texts, "match_key", "left_semi").selectExpr(
-            f"match_key AS {side}_key", f"core AS {side}_core", f"explode(array(match_key, core)) {form}"
+            f"match_key AS {side}_key",
+            f"core AS {side}_core",
+            f"explode(array_distinct(array(match_key, core))) AS {form}",
         )
 
     def closeness(part: str) -> Column:

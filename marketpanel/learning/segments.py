@@ -57,7 +57,9 @@ def _centres(points: DataFrame, segments: int) -> list[list[float]]:
     vectors = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(points)
 
     def start(seed: int) -> tuple:
-        learner = KMeans(k=segments, weightCol="count", seed=seed, initSteps=4, maxIter=200, tol=1e-3)
+        learner = KMeans(
+            k=segments, weightCol="count", seed=seed, initSteps=4, maxIter=200, tol=1e-3
+        )
         fitted = learner.fit(vectors)
         unused = segments - sum(size > 0 for size in fitted.summary.clusterSizes)
         centres = sorted(centre.tolist() for centre in fitted.clusterCenters())

@@ -3,6 +3,7 @@
 from marketpanel.schema import Rule, Table
 
 # Quantities are published in thousands of 60 kg bags.
+UNIT = "1000 60 KG BAGS"
 KG_PER_UNIT = 60_000
 
 # The attributes that are loaded, with their fact columns. All others are components or totals

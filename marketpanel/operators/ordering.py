@@ -10,7 +10,9 @@ from marketpanel.operators.scoring import with_summary
 from marketpanel.runtime.scratch import materialize
 
 
-def top_k(df: DataFrame, order: Sequence[Column | str], k: int, by: Sequence[str] = ()) -> DataFrame:
+def top_k(
+    df: DataFrame, order: Sequence[Column | str], k: int, by: Sequence[str] = ()
+) -> DataFrame:
     """The first ``k`` rows of the table or of each group, with their ``rank`` from 1.
 
     Every task keeps its own best ``k`` before anything is shuffled.

@@ -21,7 +21,11 @@ def profile_columns(df: DataFrame) -> DataFrame:
     fields = df.schema.fields
     cells = ", ".join(f"string({identifier(field.name)})" for field in fields)
     numeric = ", ".join(str(isinstance(field.dataType, NumericType)) for field in fields)
-    values = df.selectExpr(f"posexplode(array({cells})) AS (index, text)").groupBy("index", "text").count()
+    values = (
+        df.selectExpr(f"posexplode(array({cells})) AS (index, text)")
+        .groupBy("index", "text")
+        .count()
+    )
     # A row of no weight for each column, so that an empty table is described too.
     blanks = df.sparkSession.sql(f"SELECT explode(sequence(0, {len(fields) - 1})), NULL, 0")
     return (
@@ -47,8 +51,10 @@ def profile_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def estimate_distinct(value: str) -> Column:
-    """An aggregate that estimates the number of distinct non-null strings or integers."""
+def estimate_distinct(*columns: str) -> Column:
+    """An aggregate that estimates the number of distinct combinations without a null."""
+    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in columns)
+    value = f"if({is_complete}, xxhash64({', '.join(columns)}), NULL)"
     sketch = f"hll_sketch_agg({value}, {SKETCH_PRECISION})"
     # The union of a sketch with itself forgets the order in which the values came, which
     # would otherwise sway the estimate.

@@ -60,7 +60,9 @@ def gather_years(df: DataFrame, ids: Sequence[str], kind: str) -> DataFrame:
     Year columns are found by name: ``2019`` or ``y2019``.
     """
     years = {name: int(m[1]) for name in df.columns if (m := _YEAR_COLUMN.fullmatch(name))}
-    entries = ", ".join(f"{year}, CAST({identifier(name)} AS {kind})" for name, year in years.items())
+    entries = ", ".join(
+        f"{year}, CAST({identifier(name)} AS {kind})" for name, year in years.items()
+    )
     return df.selectExpr(*ids, f"CAST(map({entries}) AS map<int, {kind}>) AS series")
 
 

@@ -148,7 +148,9 @@ def containing_all_words(keys: DataFrame, others: DataFrame) -> DataFrame:
 
     Such a partner has the key's rarest word in particular, so that word alone is joined on.
     """
-    titles = others.select(F.expr("match_key AS other_key"), words("match_key").alias("other_words"))
+    titles = others.select(
+        F.expr("match_key AS other_key"), words("match_key").alias("other_words")
+    )
     postings = titles.selectExpr("*", "explode(other_words) AS word")
     wanted = keys.select(F.expr("match_key AS key"), F.explode(words("match_key")).alias("word"))
     rarest = (

@@ -14,7 +14,11 @@ from marketpanel.operators import resolution as resolve
 from marketpanel.operators.components import connected_components
 from marketpanel.operators.joins import lookup_join, stack
 from marketpanel.operators.ordering import top_k
-from marketpanel.operators.similarity import containing_all_words, similar_trigrams, within_two_edits
+from marketpanel.operators.similarity import (
+    containing_all_words,
+    similar_trigrams,
+    within_two_edits,
+)
 from marketpanel.runtime.scratch import materialize
 from marketpanel.runtime.threads import run_together
 from marketpanel.schema import Table
@@ -36,16 +40,30 @@ RECONCILIATION = Table(
 EXCLUDED_NAMES = Table("reports.excluded_names", {"source_name": "string", "row_count": "bigint"})
 
 
+def excluded_names(resolution: DataFrame) -> DataFrame:
+    return resolution.where("status = 'excluded'").select(*EXCLUDED_NAMES.columns)
+
+
 def write_reconciliation(release: Release, resolution: DataFrame) -> None:
     """Store the counts of the resolution and, beside them, every excluded name."""
     resolution = materialize(resolution)
     run_together(
         release.spark,
         lambda: release.replace(RECONCILIATION, resolve.reconciliation_report(resolution)),
-        lambda: release.replace(EXCLUDED_NAMES, resolution.where("status = 'excluded'")),
+        lambda: release.replace(EXCLUDED_NAMES, excluded_names(resolution)),
     )
 
 
+def ambiguous_names(resolution: DataFrame, register: DataFrame) -> DataFrame:
+    """The names whose label several keys share, so that only the register's order chose theirs."""
+    contested = resolve.name_lookup(register).where("key_count > 1")
+    return lookup_join(
+        resolve.normalize_names(resolution.where("status = 'exact'"), "source_name"),
+        contested.select("match_key", "line_no", "key_count"),
+        "match_key",
+    ).select("source_name", "iso3", "line_no", "key_count", "row_count")
+
+
 def rule_effects(rules: DataFrame, coverage: DataFrame, register: DataFrame) -> DataFrame:
     """Whether each rule takes effect, and if not, why. ``coverage`` has the reported names."""
     in_force = resolve.rules_in_force(rules).selectExpr(
@@ -69,16 +87,22 @@ def rule_effects(rules: DataFrame, coverage: DataFrame, register: DataFrame) ->
 
 def keyed_labels(register: DataFrame) -> DataFrame:
     """The labels that a name can be mapped to: ``match_key``, ``iso3`` and ``label_en``."""
-    return resolve.name_lookup(register).where("iso3 IS NOT NULL").select("match_key", "iso3", "label_en")
+    return (
+        resolve.name_lookup(register)
+        .where("iso3 IS NOT NULL")
+        .select("match_key", "iso3", "label_en")
+    )
 
 
 def _match(
     names: DataFrame, register: DataFrame, find_pairs: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
-    """The pairs that ``find_pairs`` finds between the names' and the labels' distinct match keys."""
+    """The pairs that ``find_pairs`` finds between the match keys of names and labels."""
     names, labels = run_together(
         names.sparkSession,
-        lambda: materialize(names.where("match_key IS NOT NULL").select("source_name", "match_key")),
+        lambda: materialize(
+            names.where("match_key IS NOT NULL").select("source_name", "match_key")
+        ),
         lambda: materialize(keyed_labels(register)),
     )
     return (
@@ -95,10 +119,14 @@ def _suggest(
     cost: str,
 ) -> DataFrame:
     def cheapest(keys: DataFrame, labels: DataFrame) -> DataFrame:
-        return top_k(find_pairs(keys, labels), [cost, "other_key"], SUGGESTIONS_PER_NAME, by=["key"])
+        return top_k(
+            find_pairs(keys, labels), [cost, "other_key"], SUGGESTIONS_PER_NAME, by=["key"]
+        )
 
     blocked = resolve.normalize_names(resolve.unresolved_gate(resolution), "source_name")
-    return _match(blocked, register, cheapest).select("source_name", "rank", "iso3", "label_en", cost)
+    return _match(blocked, register, cheapest).select(
+        "source_name", "rank", "iso3", "label_en", cost
+    )
 
 
 def suggest_by_spelling(resolution: DataFrame, register: DataFrame) -> DataFrame:
@@ -152,7 +180,7 @@ def confusable_labels(register: DataFrame) -> DataFrame:
 def name_lineages(observations: DataFrame, register: DataFrame, rules: DataFrame) -> DataFrame:
     """Group the names that are linked, through any chain, by a shared code or a shared key.
 
-    A ``lineage`` is called by its least name, and has a ``lineage_iso3`` if its resolved names agree.
+    A ``lineage`` goes by its least name, and has a ``lineage_iso3`` if its resolved names agree.
     """
     coded = materialize(
         observations.where("country_name IS NOT NULL")

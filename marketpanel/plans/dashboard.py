@@ -24,11 +24,10 @@ MARKETS_ABOVE_FLOOR = """
 
 def market_landscape(markets: DataFrame, above: int = LANDSCAPE_FLOOR) -> DataFrame:
     """Consumption per person against its growth, for the sizeable markets whose growth is known."""
+    axes = ("kg_per_capita", "population", "per_capita_growth_5y")
     return (
         markets.where(f"population > {above:d} AND per_capita_growth_5y IS NOT NULL")
-        .select(
-            "iso3", "country_name", "continent", "kg_per_capita", "population", "per_capita_growth_5y"
-        )
+        .select("iso3", "country_name", "continent", *axes)
         .withColumn("growth_pct", scale_round("per_capita_growth_5y", 1, multiply=100))
     )
 

@@ -99,10 +99,19 @@ def load_core(
 
 
 def rejected_rows(edition: Edition, tables: Sequence[Table] = model.CORE) -> DataFrame:
-    """What a load set aside: ``table_name``, ``reason`` and the ``candidate`` as JSON."""
-    candidate = "to_json(struct(* EXCEPT (reason))) AS candidate"
-    rejects = {t.name: edition.read(t.rejects).selectExpr("reason", candidate) for t in tables}
-    return stack(rejects, "table_name")
+    """What a load set aside: each row's key and ``reason``, and the ``candidate`` as JSON."""
+
+    def listed(table: Table) -> DataFrame:
+        _, *year = table.key
+        return edition.read(table.rejects).selectExpr(
+            "iso3",
+            f"int({year[0] if year else 'NULL'}) AS year",
+            "reason",
+            "copies" if "copies" in table.reject_columns else "1L AS copies",
+            f"to_json(struct({', '.join(table.columns)})) AS candidate",
+        )
+
+    return stack({table.short_name: listed(table) for table in tables}, "table_name")
 
 
 def audit_core(edition: Edition) -> None:

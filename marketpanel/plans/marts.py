@@ -28,7 +28,9 @@ SCORECARD_SCORES = {
 }
 
 
-def consumption_per_capita(coffee: DataFrame, countries: DataFrame, population: DataFrame) -> DataFrame:
+def consumption_per_capita(
+    coffee: DataFrame, countries: DataFrame, population: DataFrame
+) -> DataFrame:
     """Kilograms per person for every fact row; a market year stands for the calendar year."""
     consumption = coffee.selectExpr("iso3", "market_year AS year", "domestic_consumption_kg")
     return (
@@ -46,7 +48,9 @@ def with_row_growth(panel: DataFrame, consumption: str) -> DataFrame:
 
 
 def consumption_series(coffee: DataFrame) -> DataFrame:
-    return coffee.selectExpr("iso3", "market_year AS year", "domestic_consumption_kg AS consumption")
+    return coffee.selectExpr(
+        "iso3", "market_year AS year", "domestic_consumption_kg AS consumption"
+    )
 
 
 def market_growth(coffee: DataFrame) -> DataFrame:

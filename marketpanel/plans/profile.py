@@ -20,7 +20,9 @@ WRONG_CODE_MATCHES = Table(
     {"country_code": "string", "country_name": "string", "line_no": "bigint", "label_en": "string"},
 )
 MISSED_NAMES = Table("reports.missed_names", {"source_name": "string", "match_key": "string"})
-AGGREGATE_ROWS = Table("reports.aggregate_rows", {"country_name": "string", "country_code": "string"})
+AGGREGATE_ROWS = Table(
+    "reports.aggregate_rows", {"country_name": "string", "country_code": "string"}
+)
 
 
 def attribute_catalog(observations: DataFrame) -> DataFrame:
@@ -35,17 +37,18 @@ def attribute_catalog(observations: DataFrame) -> DataFrame:
                 "max(market_year) AS last_year",
             )
         )
-        .selectExpr("*", f"(attribute_description IN ({literals(model.MEASURES)})) IS TRUE is_loaded")
+        .selectExpr(
+            "*", f"(attribute_description IN ({literals(model.MEASURES)})) IS TRUE is_loaded"
+        )
     )
 
 
 def estimated_coverage(observations: DataFrame) -> DataFrame:
     """Per attribute, about how many names and name-years it covers. Only sketches are shuffled."""
-    name_year = "if(country_name IS NULL OR market_year IS NULL, NULL, xxhash64(country_name, market_year))"
     return observations.groupBy("attribute_description").agg(
         F.expr("count(*) AS row_count"),
-        estimate_distinct("if(country_name IS NULL, NULL, xxhash64(country_name))").alias("name_estimate"),
-        estimate_distinct(name_year).alias("name_year_estimate"),
+        estimate_distinct("country_name").alias("name_estimate"),
+        estimate_distinct("country_name", "market_year").alias("name_year_estimate"),
     )
 
 
@@ -122,8 +125,12 @@ def write_profile(
     The observations are read once, into a digest with one row per name, code, attribute and unit.
     """
     digest = materialize(
-        observations.groupBy("country_code", "country_name", "attribute_description", "unit_description")
-        .agg(*exprs("count(*) AS rows", "min(market_year) market_year", "max(market_year) last_year"))
+        observations.groupBy(
+            "country_code", "country_name", "attribute_description", "unit_description"
+        )
+        .agg(
+            *exprs("count(*) AS rows", "min(market_year) market_year", "max(market_year) last_year")
+        )
     )
     audit, coverage, _ = run_together(
         release.spark,

@@ -10,7 +10,7 @@ from marketpanel.operators.constraints import check_foreign_key, check_primary_k
 from marketpanel.operators.joins import allowlist, stack
 from marketpanel.operators.panel import period_gaps
 from marketpanel.operators.reshape import filter_attributes, unpivot_years
-from marketpanel.operators.resolution import IS_RESOLVED, STOPS_GATE, crosswalk
+from marketpanel.operators.resolution import IS_RESOLVED, STOPS_GATE, attach_key, crosswalk
 from marketpanel.plans import star
 from marketpanel.plans.star import Sources
 from marketpanel.runtime.scratch import materialize
@@ -74,7 +74,9 @@ def facts_out_of_range(sources: Sources, resolution: DataFrame) -> DataFrame:
 
     cells = unpivot_years(sources.population, "population")
     findings = {
-        "fact_coffee": broken(_unjudged_coffee(sources.observations, resolution), model.FACT_COFFEE),
+        "fact_coffee": broken(
+            _unjudged_coffee(sources.observations, resolution), model.FACT_COFFEE
+        ),
         "fact_population": allowlist(
             broken(cells, model.FACT_POPULATION), crosswalk(resolution), "iso3"
         ),
@@ -82,7 +84,9 @@ def facts_out_of_range(sources: Sources, resolution: DataFrame) -> DataFrame:
     return stack(findings, "table_name")
 
 
-def row_accounting(observations: DataFrame, resolution: DataFrame, countries: DataFrame) -> DataFrame:
+def row_accounting(
+    observations: DataFrame, resolution: DataFrame, countries: DataFrame
+) -> DataFrame:
     """Rows and kilograms by what the load does with them. The rows add up to the source's."""
     checked = {
         attribute: measure
@@ -126,7 +130,7 @@ def row_accounting(observations: DataFrame, resolution: DataFrame, countries: Da
 
 
 def excluded_share(observations: DataFrame, resolution: DataFrame) -> DataFrame:
-    """Per year, the consumption of resolved, excluded and unresolved names, and the share left out."""
+    """Yearly consumption of resolved, excluded and unresolved names, and the share left out."""
     groups = {
         "resolved_kg": IS_RESOLVED,
         "excluded_kg": "status = 'excluded'",
@@ -162,20 +166,26 @@ def magnitude_check(per_person: DataFrame, expected: float = EXPECTED_KG_PER_PER
     return (
         per_person.where("kg_per_capita IS NOT NULL")
         .groupBy("year")
-        .agg(*exprs("sum(domestic_consumption_kg) AS consumption_kg", "sum(population) AS population"))
-        .withColumns({"kg_per_person": per_capita("consumption_kg"), "is_plausible": F.expr(plausible)})
+        .agg(
+            *exprs(
+                "sum(domestic_consumption_kg) AS consumption_kg", "sum(population) AS population"
+            )
+        )
+        .withColumns(
+            {"kg_per_person": per_capita("consumption_kg"), "is_plausible": F.expr(plausible)}
+        )
     )
 
 
 def unit_slips(coffee: DataFrame) -> DataFrame:
-    """The country-years whose consumption is off from the country's median by about the bag factor."""
+    """The years whose consumption is off from the country's median by about the bag factor."""
     # A series has at most one entry per plausible year. Doubling the median keeps it exact.
-    series = "sort_array(collect_list(struct(domestic_consumption_kg AS kg, market_year))) AS series"
+    series = "sort_array(collect_list(struct(domestic_consumption_kg AS kg, market_year)))"
     twice_median = "series[(size(series) - 1) div 2].kg + series[size(series) div 2].kg"
     return (
         coffee.where("domestic_consumption_kg > 0")
         .groupBy("iso3")
-        .agg(F.expr(series))
+        .agg(F.expr(f"{series} AS series"))
         .selectExpr("iso3", "series", f"{twice_median} AS twice_median")
         .selectExpr("iso3", "twice_median", "inline(series)")
         .where(is_slip("kg * 2", "twice_median", model.SLIP_FACTOR))
@@ -189,14 +199,34 @@ def unit_slips(coffee: DataFrame) -> DataFrame:
     )
 
 
+def foreign_units(observations: DataFrame, resolution: DataFrame) -> DataFrame:
+    """Per country and year, the loaded attributes' rows that state another unit, or none.
+
+    The load converts every value as thousands of bags, so ``kg`` is what they would contribute.
+    """
+    by_name = (
+        filter_attributes(observations, "attribute_description", model.MEASURES)
+        .where(f"unit_description IS DISTINCT FROM '{model.UNIT}' AND market_year IS NOT NULL")
+        .groupBy(F.expr("country_name AS source_name"), "market_year", "unit_description")
+        .agg(*exprs("count(*) AS row_count", f"sum(value) * {model.KG_PER_UNIT} AS kg"))
+    )
+    return (
+        attach_key(by_name, resolution)
+        .groupBy("iso3", "market_year", "unit_description")
+        .agg(*exprs("sum(row_count) AS row_count", "sum(kg) AS kg"))
+    )
+
+
 def component_mismatches(observations: DataFrame) -> DataFrame:
     """The names and years whose reported production is not the sum of its reported components."""
     sums = (
-        f"CAST(sum(value) FILTER (WHERE attribute_description {test}) AS {model.QUANTITY}) AS {name}"
+        f"CAST(sum(if(attribute_description {test}, value, NULL)) AS {model.QUANTITY}) AS {name}"
         for name, test in {"total": "= 'Production'", "components": "<> 'Production'"}.items()
     )
     return (
-        filter_attributes(observations, "attribute_description", ("Production", *PRODUCTION_COMPONENTS))
+        filter_attributes(
+            observations, "attribute_description", ("Production", *PRODUCTION_COMPONENTS)
+        )
         .where("country_name IS NOT NULL AND market_year IS NOT NULL")
         .groupBy("country_name", "market_year")
         .agg(*exprs(*sums))
@@ -206,7 +236,7 @@ def component_mismatches(observations: DataFrame) -> DataFrame:
 
 
 def supply_imbalances(coffee: DataFrame) -> DataFrame:
-    """The fact rows whose consumption is not what supply leaves after exports and closing stocks."""
+    """The rows whose consumption is not what supply leaves after exports and closing stocks."""
     signs = {
         "beginning_stocks_kg": "+",
         "production_kg": "+",

@@ -51,7 +51,7 @@ def best_first() -> list[Column]:
 
 
 def join_metrics(scorecard: DataFrame, per_capita_growth: DataFrame) -> DataFrame:
-    """The *markets* that rankings start from: the scorecard with each country's growth per person."""
+    """The *markets* that rankings start from: the scorecard with the growth per person."""
     return scorecard.join(per_capita_growth.select("iso3", "per_capita_growth_5y"), "iso3", "left")
 
 

@@ -47,7 +47,9 @@ def revised_facts(sources: star.Sources, revisions: DataFrame, countries: DataFr
     """The supply and demand fact as it would be after the revisions, without storing anything."""
     current = current_revisions(revisions)
     names = sources.observations.select("country_name").union(current.select("country_name"))
-    resolution = resolve_entities(names.toDF("source_name").distinct(), sources.register, sources.rules)
+    resolution = resolve_entities(
+        names.toDF("source_name").distinct(), sources.register, sources.rules
+    )
     revised = apply_revisions(star.reported_quantities(sources.observations), current)
     return star.accepted(star.coffee_candidates(revised, resolution, countries))
 

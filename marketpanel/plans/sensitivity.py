@@ -30,7 +30,7 @@ from marketpanel.runtime.scratch import materialize
 
 
 def strategy_scores(markets: DataFrame, strategies: DataFrame) -> DataFrame:
-    """Each saved strategy's cohort with its ``composite``. Strategies with one floor share scores."""
+    """Each strategy's cohort with its ``composite``. Strategies with one floor share scores."""
     floors = strategies.selectExpr("collect_set(min_population)").scalar()
     cohorts = (
         markets.withColumn("floors", floors)
@@ -72,7 +72,9 @@ def rank_stability(markets: DataFrame, strategies: DataFrame) -> DataFrame:
 
 def undominated_markets(markets: DataFrame, strategy: Strategy = HOUSE_VIEW) -> DataFrame:
     """The cohort's markets that no other one dominates. Only the strategy's floor matters."""
-    return undominated(materialize(cohort_scores(markets, strategy).select("iso3", *SCORES)), SCORES)
+    return undominated(
+        materialize(cohort_scores(markets, strategy).select("iso3", *SCORES)), SCORES
+    )
 
 
 def hedged_shortlist(markets: DataFrame, strategies: DataFrame) -> DataFrame:
@@ -93,7 +95,9 @@ def hedged_shortlist(markets: DataFrame, strategies: DataFrame) -> DataFrame:
         .agg(F.expr("min(strategy_id) AS strategy_id"))
         .selectExpr("*", f"int({lean} >= 0) AS size_led", f"int({lean} <= 0) AS growth_led")
     )
-    votes = with_summary(settings, "camps", "struct(sum(size_led) AS size, sum(growth_led) AS growth)")
+    votes = with_summary(
+        settings, "camps", "struct(sum(size_led) AS size, sum(growth_led) AS growth)"
+    )
     scores = strategy_scores(markets, materialize(votes))
     fits = materialize(
         with_summary(scores, "winner", "max(composite)", by=["strategy_id"])
@@ -153,11 +157,15 @@ def rank_history(
     as_of = (
         with_summary(standings, "fact_years", "collect_set(latest_year)")
         .where(f"coalesce(next_year - 1, {model.LAST_YEAR}) >= {since:d}")
-        .selectExpr("* EXCEPT (fact_years)", f"explode(array_intersect({years}, fact_years)) as_of_year")
+        .selectExpr(
+            "* EXCEPT (fact_years)", f"explode(array_intersect({years}, fact_years)) as_of_year"
+        )
     )
     by = ["as_of_year"]
     scores = cohort_scores(minmax_scores(as_of, SCORECARD_SCORES, by), strategy, by)
-    return top_k(scores, best_first(), length, by).select(*by, "rank", "iso3", "latest_year", "composite")
+    return top_k(scores, best_first(), length, by).select(
+        *by, "rank", "iso3", "latest_year", "composite"
+    )
 
 
 def rank_changes(

@@ -35,10 +35,11 @@ def snapshot_changes(records: DataFrame) -> DataFrame:
     """The cells that each snapshot 'added', 'removed' or 'revised' against the one before it."""
     cells = materialize(snapshot_cells(records))
     # A cell is the new value in its own snapshot and the old value in the following one.
-    roles = """inline(array(
-        struct(if(snapshot_date > dates[0], snapshot_date, NULL) AS compared, NULL AS old, value AS new),
-        struct(get(dates, int(array_position(dates, snapshot_date))) AS compared, value AS old, NULL AS new)
-    ))"""
+    own = "if(snapshot_date > dates[0], snapshot_date, NULL)"
+    following = "get(dates, int(array_position(dates, snapshot_date)))"
+    roles = f"""inline(array(
+        struct({own} AS compared, NULL AS old, value AS new),
+        struct({following} AS compared, value AS old, NULL AS new)))"""
     change = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'revised' END"
     return (
         with_summary(cells, "dates", "sort_array(collect_set(snapshot_date))")
@@ -65,9 +66,8 @@ def load_snapshot(warehouse: Warehouse, cells: DataFrame, day: date) -> None:
     """
     with warehouse.release() as release:
         watermark = release.notes.get("watermark", model.FIRST_YEAR)
-        open_cells = cells.where(
-            f"snapshot_date = DATE '{day}' AND market_year BETWEEN {watermark} AND {model.LAST_YEAR}"
-        )
+        is_open = f"market_year BETWEEN {watermark} AND {model.LAST_YEAR}"
+        open_cells = cells.where(f"snapshot_date = DATE '{day}' AND {is_open}")
         release.upsert(LOADED_CELLS, open_cells.withColumnRenamed("snapshot_date", "loaded_from"))
         release.notes["watermark"] = max(release.partitions(LOADED_CELLS), default=watermark)
 

@@ -99,7 +99,9 @@ def country_quantities(reported: DataFrame, resolution: DataFrame) -> DataFrame:
     return attach_key(reported, resolution).groupBy(*model.FACT_COFFEE.key).agg(*exprs(*sums))
 
 
-def coffee_candidates(reported: DataFrame, resolution: DataFrame, countries: DataFrame) -> DataFrame:
+def coffee_candidates(
+    reported: DataFrame, resolution: DataFrame, countries: DataFrame
+) -> DataFrame:
     """The would-be rows of the supply and demand fact. Sums are judged, not single observations."""
     return judge_quantities(country_quantities(reported, resolution), countries)
 
@@ -118,7 +120,9 @@ def _single_and_repeated(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def population_candidates(lines: DataFrame, resolution: DataFrame, countries: DataFrame) -> DataFrame:
+def population_candidates(
+    lines: DataFrame, resolution: DataFrame, countries: DataFrame
+) -> DataFrame:
     """The would-be population rows of the resolved keys, which leaves out groups such as 'World'.
 
     Of equal cells one is accepted and the others are spare. If the cells of a country and year

@@ -18,7 +18,7 @@ QUANTILE_ACCURACY = 1_000
 
 
 def calendar_cagr(coffee: DataFrame) -> DataFrame:
-    """Compound growth over five calendar years, beside that over five rows and the latter's span."""
+    """Compound growth over five calendar years, beside that over five rows and their span."""
     earlier = {
         "base_consumption": value_at_offset("consumption", model.HORIZON),
         "row_year": lag_rows("year", model.HORIZON),
@@ -78,7 +78,7 @@ def missing_population_estimates(coffee: DataFrame, population_series: DataFrame
 
 
 def import_dependence(coffee: DataFrame) -> DataFrame:
-    """Gross and net imports as multiples of consumption: negative for exporters, above 1 in transit."""
+    """Gross and net imports over consumption: negative for exporters, above 1 in transit."""
     ratios = {
         "import_ratio": ratio("imports_kg", "domestic_consumption_kg"),
         "net_import_ratio": ratio("net_imports_kg", "domestic_consumption_kg"),

@@ -39,7 +39,12 @@ def cohort_scores(spark: SparkSession, data_dir: str, strategy: Strategy = HOUSE
     return scores.select("iso3", *ranking.SCORES, "composite")
 
 
-def rank_markets(spark: SparkSession, data_dir: str, strategy: Strategy = HOUSE_VIEW, length: int = SHORTLIST_LENGTH) -> DataFrame:
+def rank_markets(
+    spark: SparkSession,
+    data_dir: str,
+    strategy: Strategy = HOUSE_VIEW,
+    length: int = SHORTLIST_LENGTH,
+) -> DataFrame:
     """The market entry shortlist."""
     return ranking.rank_markets(Dataset(spark, data_dir).markets, strategy, length)
 
@@ -54,7 +59,9 @@ def consumption_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.consumption_trend(global_trend(spark, data_dir))
 
 
-def query_marts_by_floor(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def query_marts_by_floor(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Publish the two country marts and fetch the scorecard by SQL at each population floor."""
     warehouse = open_warehouse(spark, warehouse_dir)
     with warehouse.release() as release:

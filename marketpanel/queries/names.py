@@ -26,7 +26,9 @@ def resolve_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).resolution.select("source_name", "iso3", "status")
 
 
-def reconciliation_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def reconciliation_report(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Count the names by how they were resolved; the excluded ones are stored beside the counts."""
     warehouse = open_warehouse(spark, warehouse_dir)
     with warehouse.release() as release:
@@ -34,10 +36,23 @@ def reconciliation_report(spark: SparkSession, data_dir: str, warehouse_dir: str
     return warehouse.read(curation.RECONCILIATION)
 
 
+def excluded_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names that a rule leaves out on purpose, such as trade blocs, with their rows."""
+    return curation.excluded_names(Dataset(spark, data_dir).resolution)
+
+
+def ambiguous_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names that pass the gate although several countries have their label."""
+    data = Dataset(spark, data_dir)
+    return curation.ambiguous_names(data.resolution, data.table(REGISTER))
+
+
 def unresolved_names_gate(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every name that would stop a strict load. With ``strict``, any such name raises."""
     blocked = resolution.unresolved_gate(Dataset(spark, data_dir).resolution, strict)
-    return blocked.select("source_name", "status", "bad_target", "row_count", "first_year", "last_year")
+    return blocked.select(
+        "source_name", "status", "bad_target", "row_count", "first_year", "last_year"
+    )
 
 
 def invalid_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +66,9 @@ def override_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.rule_effects(rules, profile.match_coverage(observations, register), register)
 
 
-def suggest_overrides(spark: SparkSession, data_dir: str, draft_dir: str | None = None) -> DataFrame:
+def suggest_overrides(
+    spark: SparkSession, data_dir: str, draft_dir: str | None = None
+) -> DataFrame:
     """Closely spelt labels for each name that stops the gate, also written as a draft rule file."""
     data = Dataset(spark, data_dir)
     suggestions = materialize(curation.suggest_by_spelling(data.resolution, data.table(REGISTER)))

@@ -12,7 +12,9 @@ from marketpanel.runtime.threads import run_together
 from marketpanel.sources.tables import LOADED, OBSERVATIONS, POPULATION, REGISTER, read_as_stored
 
 
-def profile_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def profile_report(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The sources' sizes and disagreements. The rows behind the latter are stored beside them."""
     sources = Dataset(spark, data_dir).open(OBSERVATIONS, REGISTER, POPULATION)
     warehouse = open_warehouse(spark, warehouse_dir)
@@ -23,7 +25,9 @@ def profile_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 def profile_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column of the four sources: how full, how varied and over what range."""
-    stored = run_together(spark, *(partial(read_as_stored, spark, data_dir, name) for name in LOADED))
+    stored = run_together(
+        spark, *(partial(read_as_stored, spark, data_dir, name) for name in LOADED)
+    )
     return stack(dict(zip(LOADED, map(profile_columns, stored))), "table_name")
 
 

@@ -20,7 +20,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The register lines that the dimension would refuse for a missing field or an overlong code."""
+    """The register lines that the dimension would refuse: a missing field or a long code."""
     return quality.refused_register_lines(Dataset(spark, data_dir).table(REGISTER))
 
 
@@ -52,6 +52,12 @@ def unit_slips(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unit_slips(Dataset(spark, data_dir).coffee)
 
 
+def foreign_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country-years that are converted as bags although their rows state another unit."""
+    data = Dataset(spark, data_dir)
+    return quality.foreign_units(data.coffee_sources.observations, data.resolution)
+
+
 def component_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where reported production differs from the sum of its components."""
     return quality.component_mismatches(Dataset(spark, data_dir).table(OBSERVATIONS))

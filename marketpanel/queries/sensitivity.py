@@ -48,4 +48,6 @@ def rank_changes_after_revisions(spark: SparkSession, data_dir: str) -> DataFram
     data = Dataset(spark, data_dir)
     revised = revisions.revised_facts(data.sources, data.table(tables.REVISIONS), data.countries)
     after = marts.consumption_per_capita(revised, data.countries, data.population)
-    return sensitivity.rank_changes(marts.latest_standings(data.per_person), marts.latest_standings(after))
+    return sensitivity.rank_changes(
+        marts.latest_standings(data.per_person), marts.latest_standings(after)
+    )

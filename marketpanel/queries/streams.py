@@ -12,22 +12,30 @@ from marketpanel.streaming import landing, revisions
 from marketpanel.streaming.replay import replay_observation_files, replay_revisions
 
 
-def stream_latest_values(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_latest_values(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The current value of every revised cell."""
     warehouse = open_warehouse(spark, warehouse_dir)
     replay_revisions(Dataset(spark, data_dir).table(REVISIONS), revisions.latest_values, warehouse)
     return warehouse.read(revisions.CURRENT_VALUES)
 
 
-def stream_name_gate(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_name_gate(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each name of the feed, after passing known countries on and holding unknown names back."""
     archive, register, rules = Dataset(spark, data_dir).open(REVISIONS, REGISTER, RULES)
     warehouse = open_warehouse(spark, warehouse_dir)
-    replay_revisions(archive, partial(revisions.name_gate, register=register, rules=rules), warehouse)
+    replay_revisions(
+        archive, partial(revisions.name_gate, register=register, rules=rules), warehouse
+    )
     return revisions.gate_report(warehouse.current())
 
 
-def stream_global_trend(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_global_trend(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The world totals per year, kept current while revisions replace earlier figures."""
     data = Dataset(spark, data_dir)
     sources = data.coffee_sources
@@ -40,21 +48,29 @@ def stream_global_trend(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return warehouse.read(model.GLOBAL_TREND)
 
 
-def stream_release_activity(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_release_activity(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Per day of publication, how many revisions were issued and how many came late or twice."""
     warehouse = open_warehouse(spark, warehouse_dir)
-    replay_revisions(Dataset(spark, data_dir).table(REVISIONS), revisions.release_activity, warehouse)
+    replay_revisions(
+        Dataset(spark, data_dir).table(REVISIONS), revisions.release_activity, warehouse
+    )
     return revisions.activity_report(warehouse.current())
 
 
-def stream_revision_jumps(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_revision_jumps(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The revisions that move a figure by about the bag factor of 60."""
     warehouse = open_warehouse(spark, warehouse_dir)
     replay_revisions(Dataset(spark, data_dir).table(REVISIONS), revisions.revision_jumps, warehouse)
     return warehouse.read(revisions.OPEN_FLAGS)
 
 
-def stream_export_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_export_files(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each observation file that landed, with what was staged from it."""
     warehouse = open_warehouse(spark, warehouse_dir)
     replay_observation_files(Dataset(spark, data_dir).table(EXPORT_LINES), warehouse)

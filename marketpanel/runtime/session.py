@@ -17,7 +17,9 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Without ``master``, spark-submit's choice applies."""
     builder = SparkSession.builder.appName("marketpanel").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

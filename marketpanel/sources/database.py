@@ -76,8 +76,12 @@ class Database:
 
     def _fill(self, name: str, table: Table, rows: DataFrame) -> None:
         columns = {column: self._spark_type(kind) for column, kind in table.columns.items()}
-        writer = conform_columns(rows, columns).write.options(numPartitions=WRITERS, batchsize=BATCH_SIZE)
-        text_keys = [f"{column} {DERBY_TEXT}" for column in table.key if columns[column] == "string"]
+        writer = conform_columns(rows, columns).write.options(
+            numPartitions=WRITERS, batchsize=BATCH_SIZE
+        )
+        text_keys = [
+            f"{column} {DERBY_TEXT}" for column in table.key if columns[column] == "string"
+        ]
         if self._is_derby and text_keys:
             # Spark would otherwise store every key as a large object.
             writer = writer.option("createTableColumnTypes", ", ".join(text_keys))
@@ -98,7 +102,9 @@ class Database:
         return f"CREATE TABLE {table.short_name} ({', '.join(parts)})"
 
     def _insert_sql(self, table: Table, staging: str) -> str:
-        values = (f'CAST("{name}" AS {self._sql_type(kind)})' for name, kind in table.columns.items())
+        values = (
+            f'CAST("{name}" AS {self._sql_type(kind)})' for name, kind in table.columns.items()
+        )
         return (
             f"INSERT INTO {table.short_name} ({_quoted(table.columns)})"
             f" SELECT DISTINCT {', '.join(values)} FROM {staging}"

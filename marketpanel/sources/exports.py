@@ -252,7 +252,9 @@ def records(parsed: DataFrame) -> DataFrame:
 def malformed(*parsed: DataFrame) -> DataFrame:
     """The lines that can't be read as their header promises, each with its ``reason``."""
     return union_all(
-        lines.where("reason IS NOT NULL").select(lines.columns[: lines.columns.index("line_text") + 1])
+        lines.where("reason IS NOT NULL").select(
+            lines.columns[: lines.columns.index("line_text") + 1]
+        )
         for lines in parsed
     )
 

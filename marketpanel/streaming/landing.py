@@ -14,7 +14,9 @@ from marketpanel.streaming.sink import StreamJob
 
 _FILE = {"snapshot_date": "date", "file_no": "bigint", "file_path": "string"}
 
-LANDED_FILES = Table("landing.files", {**_FILE, "problems": "array<struct<column_name: string, problem: string>>"})
+LANDED_FILES = Table(
+    "landing.files", {**_FILE, "problems": "array<struct<column_name: string, problem: string>>"}
+)
 STAGED_OBSERVATIONS = Table(
     "landing.observations",
     {
@@ -27,13 +29,17 @@ STAGED_OBSERVATIONS = Table(
     },
     reject_columns={"line_text": "string", **model.REASON},
 )
-REFUSED_LINES = Table("rejects.refused_files", {**_FILE, "line_no": "bigint", "line_text": "string"})
+REFUSED_LINES = Table(
+    "rejects.refused_files", {**_FILE, "line_no": "bigint", "line_text": "string"}
+)
 
 # A file belongs to the delivery of the last date in its path.
 _SNAPSHOT_DATE = r"try_cast(regexp_extract(file_path, r'.*(\d{4}-\d\d-\d\d)', 1) AS date)"
 
 
-def stage_observations(spark: SparkSession, landing_dir: str, files_per_batch: int = 1_000) -> StreamJob:
+def stage_observations(
+    spark: SparkSession, landing_dir: str, files_per_batch: int = 1_000
+) -> StreamJob:
     """Watch ``landing_dir`` for observation files, which must appear whole, as by a rename.
 
     Sound lines are appended to ``STAGED_OBSERVATIONS`` and malformed ones to its rejects. A file

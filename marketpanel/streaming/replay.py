@@ -48,7 +48,7 @@ def replay_observation_files(lines: DataFrame, warehouse: Warehouse, waves: int
 def _land_in_waves(
     folder: Folder, watch: Callable[[str], StreamJob], warehouse: Warehouse, waves: int
 ) -> None:
-    """Move the folders in ``waiting`` to ``landing``. The job catches up and stops after each wave."""
+    """Move what is ``waiting`` to ``landing``. The job catches up and stops after each wave."""
     folder.make("landing")
     job = watch(folder.path("landing"))
     if job.name in warehouse.current().notes:

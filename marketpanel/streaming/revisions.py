@@ -140,7 +140,9 @@ def name_gate(feed: DataFrame, register: DataFrame, rules: DataFrame) -> StreamJ
 
 def gate_report(edition: Edition) -> DataFrame:
     """Each name that the gate has seen: what became of it, how often, and since when."""
-    seen = union_all([edition.read_with_rejects(RESOLVED_REVISIONS), edition.read(EXCLUDED_REVISIONS)])
+    seen = union_all(
+        [edition.read_with_rejects(RESOLVED_REVISIONS), edition.read(EXCLUDED_REVISIONS)]
+    )
     return seen.groupBy(F.expr("country_name AS source_name"), "status", "iso3").agg(
         *exprs("count(*) AS revision_count", "min(received_at) AS first_received")
     )
@@ -159,7 +161,12 @@ def release_activity(feed: DataFrame) -> StreamJob:
     """Keep ``ACTIVITY``: the rows, revisions and late revisions per day of publication and name."""
     is_late = f"received_at > published_at + INTERVAL {LATE_AFTER_HOURS} HOURS"
     activity = (
-        union_all([feed.selectExpr("*", "false AS is_first"), _distinct(feed).selectExpr("*", "true AS is_first")])
+        union_all(
+            [
+                feed.selectExpr("*", "false AS is_first"),
+                _distinct(feed).selectExpr("*", "true AS is_first"),
+            ]
+        )
         .groupBy(
             *exprs(
                 "date(published_at) AS published_on",
@@ -207,7 +214,9 @@ def find_jumps(history: DataFrame) -> DataFrame:
         *model.CELL, "rank + 1 AS rank", "revision_id AS previous_id", "value AS previous_value"
     )
     pairs = ranked.join(previous, [*model.CELL, "rank"])
-    return pairs.where(is_slip("value", "previous_value", model.SLIP_FACTOR)).select(*OPEN_FLAGS.columns)
+    return pairs.where(is_slip("value", "previous_value", model.SLIP_FACTOR)).select(
+        *OPEN_FLAGS.columns
+    )
 
 
 def revision_jumps(feed: DataFrame) -> StreamJob:

@@ -34,7 +34,9 @@ SCHEMAS = {
     " min_population bigint",
 }
 
-LABELS = [first + last for first in ("Al", "Bor", "Ced", "Dorn") for last in "a ia ea land o".split()]
+LABELS = [
+    first + last for first in ("Al", "Bor", "Ced", "Dorn") for last in "a ia ea land o".split()
+]
 LABELS += [f"Republic of {label}mark" for label in LABELS[:10]]
 KEYS = {label: f"K{number:02}" for number, label in enumerate(LABELS)}
 ODD_NAMES = [None, "", " ", "NA", "Шец", "?!", " (North)", "Alla", "Alamark", "of Republic", "Bloc"]
@@ -44,12 +46,25 @@ VALUES = [None, *map(Decimal, ("0", "1", "30", "60", "900", "-1", "0.0001", "1e1
 
 
 def _spellings(label: str) -> list[str]:
-    return [label.upper(), label.replace("a", "á"), f"{label}.", f"{label} (North)", f"{label} (a) (b)"]
+    return [
+        label.upper(),
+        label.replace("a", "á"),
+        f"{label}.",
+        f"{label} (North)",
+        f"{label} (a) (b)",
+    ]
 
 
 def _observations(rng: random.Random) -> list[tuple]:
     rows = [
-        (KEYS[label][1:], label, year, "Domestic Consumption", "BAGS", Decimal(rng.choice([1, 2, 60])))
+        (
+            KEYS[label][1:],
+            label,
+            year,
+            "Domestic Consumption",
+            "BAGS",
+            Decimal(rng.choice([1, 2, 60])),
+        )
         for label in LABELS[:-4]
         for year in range(1985, rng.randint(1992, 2000))
         if year != 1994 and rng.random() < 0.85
@@ -95,7 +110,12 @@ def _population(rng: random.Random) -> list[tuple]:
 
 def _revisions(rng: random.Random) -> list[tuple]:
     names = LABELS[6:9] + LABELS[-3:] + _spellings(LABELS[7])[:2] + [None, "", "Bloc", "Newland"]
-    choices = (names, [None, 1959, 1989, 1998, 1999, 2035], [*ATTRIBUTES[:4:3], "Other", None], VALUES)
+    choices = (
+        names,
+        [None, 1959, 1989, 1998, 1999, 2035],
+        [*ATTRIBUTES[:4:3], "Other", None],
+        VALUES,
+    )
     rows = []
     for revision_id in rng.sample(range(-50, 1000), 400):
         published = datetime(2025, 3, 29, 23, 30) + timedelta(hours=rng.choice([0, 1, 3, 60, 2400]))

@@ -81,7 +81,9 @@ def assert_as_specified(df: DataFrame, data_dir: Path, name: str) -> None:
 def assert_equals_sql(df: DataFrame, data_dir: Path, sql: str) -> None:
     expected = run_sql(data_dir, sql)
     found = to_arrow_schema(df.schema)
-    assert list(zip(found.names, found.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert list(zip(found.names, found.types)) == list(
+        zip(expected.schema.names, expected.schema.types)
+    )
     assert_rows(df, zip(*expected.to_pydict().values()))
 
 

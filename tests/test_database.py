@@ -11,8 +11,13 @@ from marketpanel.sources.database import Database
 from tests.support import assert_rows, frame, rows_of
 
 SOUND = {
-    model.DIM_COUNTRY: [("AAA", "Côte d'Alba Шец", "NA", None, ""), ("BBB", "Borea", None, "W", None)],
-    model.FACT_COFFEE: [("AAA", 2020, Decimal("123456789012345678901.0001"), Decimal(-1), *[None] * 4)],
+    model.DIM_COUNTRY: [
+        ("AAA", "Côte d'Alba Шец", "NA", None, ""),
+        ("BBB", "Borea", None, "W", None),
+    ],
+    model.FACT_COFFEE: [
+        ("AAA", 2020, Decimal("123456789012345678901.0001"), Decimal(-1), *[None] * 4)
+    ],
     model.FACT_POPULATION: [("AAA", 2020, 7_000_000_000)],
 }
 
@@ -24,7 +29,9 @@ def publish(database, rows):
 def assert_holds(database, rows):
     for table in model.CORE:
         assert_rows(database.query(f"SELECT * FROM {table.short_name}"), rows[table])
-    assert rows_of(database.query("SELECT count(*) n FROM sys.systables WHERE tabletype = 'T'")) == [(3,)]
+    assert rows_of(
+        database.query("SELECT count(*) n FROM sys.systables WHERE tabletype = 'T'")
+    ) == [(3,)]
 
 
 @pytest.fixture
@@ -45,7 +52,9 @@ def test_earlier_contents_do_not_survive(database):
     assert_holds(database, empty)
 
 
-@pytest.mark.parametrize("row", [("AAA", 2020, 1), ("ZZZ", 2020, 1), ("AAA", 1959, 1), ("BBB", 2020, -1)])
+@pytest.mark.parametrize(
+    "row", [("AAA", 2020, 1), ("ZZZ", 2020, 1), ("AAA", 1959, 1), ("BBB", 2020, -1)]
+)
 def test_the_database_refuses_bad_rows_and_keeps_its_tables(database, row):
     with pytest.raises(Py4JJavaError, match="constraint"):
         publish(database, SOUND | {model.FACT_POPULATION: [*SOUND[model.FACT_POPULATION], row]})

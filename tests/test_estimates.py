@@ -33,7 +33,8 @@ def test_distinct_counts_ignore_repeats_and_order(spark, data_root):
 def test_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
     exact = f"""
         SELECT year, list(kg_per_capita ORDER BY kg_per_capita)
-        FROM ({SPECIFICATIONS["consumption_per_capita"]}) WHERE kg_per_capita IS NOT NULL GROUP BY year"""
+        FROM ({SPECIFICATIONS["consumption_per_capita"]})
+        WHERE kg_per_capita IS NOT NULL GROUP BY year"""
     truth = dict(sql_rows(data_dir, exact))
     estimates = markets.approx_per_capita_quantiles(spark, str(data_dir)).collect()
     assert len(estimates) == len(truth)

@@ -26,7 +26,9 @@ def value_of(spark, column):
     ],
 )
 def test_match_key(spark, name, key):
-    assert rows_of(frame(spark, "name string", [(name,)]).select(text.match_key("name"))) == [(key,)]
+    assert rows_of(
+        frame(spark, "name string", [(name,)]).select(text.match_key("name"))
+    ) == [(key,)]
 
 
 def test_match_key_agrees_with_python_on_every_assigned_character(spark):

@@ -23,7 +23,9 @@ def test_merges_in_any_order_and_with_repeats_equal_a_rebuild(spark, odd_dir, wa
     first = warehouse.current()
 
     def merge(condition: str) -> None:
-        revisions.revise(warehouse, feed.where(condition), sources.register, sources.rules, sources.population)
+        revisions.revise(
+            warehouse, feed.where(condition), sources.register, sources.rules, sources.population
+        )
 
     merge("market_year >= 1990 AND published_at >= '2025-04-01'")
     for table in (model.FACT_COFFEE, model.MARKET_GROWTH):
@@ -40,14 +42,25 @@ def test_merges_in_any_order_and_with_repeats_equal_a_rebuild(spark, odd_dir, wa
         merged.read(model.UNRESOLVED_REVISIONS).select("revision_id", "reason"),
         odd_dir,
         f"""SELECT revision_id, status AS reason FROM ({SPECIFICATIONS["cell_revisions"]})
-            JOIN ({on_revised_observations("unresolved_names_gate")}) ON source_name = country_name""",
+            JOIN ({on_revised_observations("unresolved_names_gate")})
+            ON source_name = country_name""",
     )
 
 
 def test_watermark_is_kept_between_loads_and_spares_settled_years(spark, warehouse):
     july, august = date(2024, 7, 1), date(2024, 8, 1)
-    values = [(july, "A", 2022, 1), (july, "A", 2023, 2), (july, "B", 2023, 3), (july, "A", 2205, 9)]
-    values += [(august, "A", 2022, 5), (august, "C", 2022, 6), (august, "A", 2023, 7), (august, "A", 2024, 8)]
+    values = [
+        (july, "A", 2022, 1),
+        (july, "A", 2023, 2),
+        (july, "B", 2023, 3),
+        (july, "A", 2205, 9),
+    ]
+    values += [
+        (august, "A", 2022, 5),
+        (august, "C", 2022, 6),
+        (august, "A", 2023, 7),
+        (august, "A", 2024, 8),
+    ]
     cells = frame(
         spark,
         f"snapshot_date date, {snapshots.LOADED_CELLS.ddl}",
@@ -63,5 +76,10 @@ def test_watermark_is_kept_between_loads_and_spares_settled_years(spark, warehou
         assert stored.folders(snapshots.LOADED_CELLS, [2022]) == settled
         assert_rows(
             stored.read(snapshots.LOADED_CELLS).drop("attribute_description"),
-            [("A", 2022, 1, july), ("B", 2023, 3, july), ("A", 2023, 7, august), ("A", 2024, 8, august)],
+            [
+                ("A", 2022, 1, july),
+                ("B", 2023, 3, july),
+                ("A", 2023, 7, august),
+                ("A", 2024, 8, august),
+            ],
         )

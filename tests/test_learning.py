@@ -41,7 +41,8 @@ def test_forecasts_cover_the_last_five_years(spark, data_dir, sample_dir):
     forecasts = learning.consumption_forecast(spark, str(data_dir))
     wanted = f"""
         WITH facts AS ({SPECIFICATIONS["market_growth"]})
-        SELECT iso3, later.year AS market_year, base.consumption AS base_kg, later.consumption AS actual_kg
+        SELECT iso3, later.year AS market_year,
+               base.consumption AS base_kg, later.consumption AS actual_kg
         FROM facts base JOIN facts later USING (iso3)
         WHERE base.year = (SELECT max(year) - 5 FROM facts) AND later.year > base.year
           AND base_kg > 0 AND actual_kg > 0"""
@@ -56,7 +57,10 @@ def test_forecasts_cover_the_last_five_years(spark, data_dir, sample_dir):
 def test_later_years_do_not_reach_a_forecast(spark, sample_dir):
     per_person = Dataset(spark, str(sample_dir)).per_person
     tampered = per_person.withColumns(
-        {x: F.expr(f"{x} * if(year > 2020, 3, 1)") for x in ("domestic_consumption_kg", "population")}
+        {
+            x: F.expr(f"{x} * if(year > 2020, 3, 1)")
+            for x in ("domestic_consumption_kg", "population")
+        }
     )
     honest = rows_of(forecast.backtest_forecasts(per_person).drop("actual_kg"))
     assert rows_of(forecast.backtest_forecasts(tampered.repartition(5)).drop("actual_kg")) == honest
@@ -64,7 +68,9 @@ def test_later_years_do_not_reach_a_forecast(spark, sample_dir):
 
 def test_a_forecast_ignores_a_unit_slip_in_its_base_year(spark):
     rows = [("AAA", 2000 + n, 100 * 1.02**n * (60 if n == 15 else 1), 1000) for n in range(21)]
-    panel = frame(spark, "iso3 string, year int, domestic_consumption_kg double, population int", rows)
+    panel = frame(
+        spark, "iso3 string, year int, domestic_consumption_kg double, population int", rows
+    )
     for row in forecast.backtest_forecasts(panel).collect():
         assert row.forecast_kg == pytest.approx(row.actual_kg, rel=0.1)
 
@@ -91,7 +97,13 @@ def test_segments_are_tight_and_settled(spark, data_dir, sample_dir):
 
 
 def test_fewer_distinct_points_than_segments(spark):
-    rows = [("AAA", 0.1, 1.0), ("BBB", 0.1, 1.0), ("CCC", 0.1, 3.0), ("DDD", 0.1, 3.0), ("EEE", None, 9.0)]
+    rows = [
+        ("AAA", 0.1, 1.0),
+        ("BBB", 0.1, 1.0),
+        ("CCC", 0.1, 3.0),
+        ("DDD", 0.1, 3.0),
+        ("EEE", None, 9.0),
+    ]
     landscape = frame(spark, "iso3 string, kg_per_capita double, per_capita_growth_5y double", rows)
     assert_rows(
         segments.market_segments(landscape),

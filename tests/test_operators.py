@@ -74,7 +74,10 @@ def test_word_containment_misses_no_pair(spark):
         for key, title in product(keys, titles)
         if set(key.split()) <= set(title.split())
     ]
-    assert_rows(similarity.containing_all_words(keys_frame(spark, keys), keys_frame(spark, titles)), expected)
+    assert_rows(
+        similarity.containing_all_words(keys_frame(spark, keys), keys_frame(spark, titles)),
+        expected,
+    )
 
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
@@ -84,7 +87,12 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     groups = connected_components(frame(spark, "a int, b int", edges)).groupBy("component")
     found = groups.agg(F.sort_array(F.collect_list("node"))).collect()
     assert all(component in nodes for component, nodes in found)
-    assert sorted(nodes for _, nodes in found) == [[-9], [-3, -2, -1], [*range(300)], [*range(1000, 1200)]]
+    assert sorted(nodes for _, nodes in found) == [
+        [-9],
+        [-3, -2, -1],
+        [*range(300)],
+        [*range(1000, 1200)],
+    ]
 
 
 @pytest.mark.parametrize("few_points", [10, 10_000])
@@ -111,7 +119,9 @@ def test_ranks_of_a_hot_group_with_large_ties(spark):
     expected = [
         (*row, rank)
         for group in "habc"
-        for rank, row in enumerate(sorted((r for r in rows if r[0] == group), key=lambda r: -r[1]), 1)
+        for rank, row in enumerate(
+            sorted((r for r in rows if r[0] == group), key=lambda r: -r[1]), 1
+        )
     ]
     df, order = frame(spark, "g string, score int, id int", rows), [F.desc("score"), "id"]
     assert_rows(ordering.rank_rows(df, order, by=["g"]), expected)
@@ -122,7 +132,9 @@ def test_ranks_of_a_hot_group_with_large_ties(spark):
 def test_exact_median(spark, count):
     values = [float(number**2 % 37) for number in range(count)]
     df = frame(spark, "id int, x double", enumerate([*values, None]))
-    assert rows_of(ordering.exact_median(df, "x", "id")) == [(statistics.median(values) if values else None,)]
+    assert rows_of(ordering.exact_median(df, "x", "id")) == [
+        (statistics.median(values) if values else None,)
+    ]
 
 
 def test_scores_skip_nulls_and_fall_back_when_flat(spark):

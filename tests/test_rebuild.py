@@ -41,8 +41,11 @@ def test_dimension_keeps_the_code_na_and_lacks_absent_columns(run):
 
 
 def test_blank_measures_are_zero_absent_ones_null_and_repeats_added(run):
-    facts = run.edition.read(model.FACT_COFFEE).where("iso3 IN ('AAA', 'CCC') AND market_year > 2018")
-    assert rows_of(facts.select("iso3", "market_year", "production_kg", "domestic_consumption_kg")) == [
+    facts = run.edition.read(model.FACT_COFFEE).where(
+        "iso3 IN ('AAA', 'CCC') AND market_year > 2018"
+    )
+    columns = ("iso3", "market_year", "production_kg", "domestic_consumption_kg")
+    assert rows_of(facts.select(*columns)) == [
         ("AAA", 2019, None, 10_800_000),
         ("AAA", 2020, 0, 12_000_000),
         ("CCC", 2020, 30_000_000, 6_000_000),
@@ -81,7 +84,11 @@ def test_world_totals_leave_out_the_excluded_bloc(run):
         (2020, 40_200_000, 30_000_000),
     ]
     chart = dashboard.consumption_trend(trend, since=2019).collect()
-    assert [(row.year, row.million_tonnes) for row in chart] == [(2019, 0.03), (2020, 0.04), (2021, 0.02)]
+    assert [(row.year, row.million_tonnes) for row in chart] == [
+        (2019, 0.03),
+        (2020, 0.04),
+        (2021, 0.02),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -95,7 +102,9 @@ def test_world_totals_leave_out_the_excluded_bloc(run):
     ],
 )
 def test_shortlist(markets, strategy, expected):
-    assert_rows(ranking.rank_markets(markets, strategy).select("rank", "iso3", "composite"), expected)
+    assert_rows(
+        ranking.rank_markets(markets, strategy).select("rank", "iso3", "composite"), expected
+    )
 
 
 def test_weights_must_lie_between_zero_and_one():
@@ -130,7 +139,9 @@ FAULTS = {
 
 def test_a_faulty_delivery_changes_nothing_and_says_why(spark, run, warehouse_dir, tmp_path):
     folders = [
-        write_delivery(tmp_path / name, **{source: [*FILES[source], new] if isinstance(new, str) else new})
+        write_delivery(
+            tmp_path / name, **{source: [*FILES[source], new] if isinstance(new, str) else new}
+        )
         for name, (source, new, _, _) in FAULTS.items()
     ]
     *stopped, repeated = deliveries.rebuild_from_folders(

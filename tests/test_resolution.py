@@ -55,7 +55,9 @@ def register(spark):
 @pytest.fixture(scope="module")
 def resolved(spark, register):
     rules = frame(spark, "line_no bigint, source_name string, iso3 string, action string", RULES)
-    return resolution.resolve_entities(frame(spark, "source_name string", EXPECTED), register, rules)
+    return resolution.resolve_entities(
+        frame(spark, "source_name string", EXPECTED), register, rules
+    )
 
 
 def test_exclusion_beats_label_and_label_beats_mapping(resolved):
@@ -76,14 +78,21 @@ def test_strict_gate_raises_with_every_blocked_name(resolved):
 def test_dimension_takes_each_key_s_first_line(register, resolved):
     assert_rows(
         star.country_candidates(register, resolved).select("iso3", "country_name", "reason"),
-        [("AAA", "Alba", None), ("B22", "BOREA", None), ("DDD", "Dorna", None), ("NNN", None, "name_missing")],
+        [
+            ("AAA", "Alba", None),
+            ("B22", "BOREA", None),
+            ("DDD", "Dorna", None),
+            ("NNN", None, "name_missing"),
+        ],
     )
 
 
 def test_population_candidates_account_for_every_cell(spark, register, resolved):
     cells = [("AAA", 5.9, 1.0), ("AAA", 5.1, -1.0), ("AAA", 5.0, 1.0), ("DDD", 0.0, -2.0)]
     cells += [("NNN", 3.0), ("WLD", 9.0), (None, 9.0)]
-    lines = gather_years(frame(spark, "iso3 string, y2000 double, ` 2001` double", cells), ["iso3"], "bigint")
+    lines = gather_years(
+        frame(spark, "iso3 string, y2000 double, ` 2001` double", cells), ["iso3"], "bigint"
+    )
     countries = star.accepted(star.country_candidates(register, resolved))
     assert_rows(
         star.population_candidates(lines, resolved, countries),

@@ -58,7 +58,9 @@ def test_all_feed_jobs_share_a_warehouse_and_survive_stops(spark, odd_dir, wareh
     ]
 
     def stop_each(stopping) -> None:
-        run_together(spark, *(partial(run_until_it_stops, stopping(job), warehouse) for job in jobs))
+        run_together(
+            spark, *(partial(run_until_it_stops, stopping(job), warehouse) for job in jobs)
+        )
 
     pq.write_table(shuffled[:250], folder / "1.parquet")
     stop_each(lambda job: StopsAfterPublishing(**vars(job)))
@@ -86,7 +88,15 @@ def test_a_late_revision_withdraws_a_flag(spark, warehouse, tmp_path):
 
     def flags_after(values_by_day: dict[int, int]) -> list[tuple]:
         rows = [
-            (day, datetime(2025, 1, day), datetime(2025, 2, 1), "Alba", 2024, "Imports", Decimal(value))
+            (
+                day,
+                datetime(2025, 1, day),
+                datetime(2025, 2, 1),
+                "Alba",
+                2024,
+                "Imports",
+                Decimal(value),
+            )
             for day, value in values_by_day.items()
         ]
         pq.write_table(arrow_table(revisions.FEED.ddl, rows), folder / f"{rows[0][0]}.parquet")
@@ -122,5 +132,7 @@ def test_each_landed_file_is_staged_once(spark, warehouse, tmp_path):
         ],
     )
     quarantined = stored.read(landing.STAGED_OBSERVATIONS.rejects)
-    assert_rows(quarantined.select("line_no", "line_text", "reason"), [(3, "A,20x0", "bad_number")] * 3)
+    assert_rows(
+        quarantined.select("line_no", "line_text", "reason"), [(3, "A,20x0", "bad_number")] * 3
+    )
     assert stored.read(landing.REFUSED_LINES).count() == 3

@@ -72,13 +72,17 @@ def test_a_write_that_fails_midway_publishes_nothing_and_can_be_run_again(spark,
 def test_upsert_moves_rows_between_verdicts_and_spares_other_partitions(spark, stocked):
     before = stocked.current()
     with stocked.release() as release:
-        release.upsert(SALES, sales(spark, ("c", 2021, 5), ("b", 2021, -2, "negative"), ("a", 2022, 7)))
+        release.upsert(
+            SALES, sales(spark, ("c", 2021, 5), ("b", 2021, -2, "negative"), ("a", 2022, 7))
+        )
     after = stocked.current()
     assert_rows(after.read(SALES), [*FIRST_SALES[:2], ("c", 2021, 5), ("a", 2022, 7)])
     assert_rows(after.read(SALES.rejects), [("b", 2021, -2, "negative")])
     assert after.folders(SALES, [2020]) == before.folders(SALES, [2020])
     assert_rows(before.read(SALES), FIRST_SALES)
-    assert after.superseded_folders() == before.folders(SALES, [2021]) + before.folders(SALES.rejects)
+    assert after.superseded_folders() == before.folders(SALES, [2021]) + before.folders(
+        SALES.rejects
+    )
 
 
 def test_jobs_on_different_tables_may_overlap(spark, stocked):
