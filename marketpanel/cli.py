@@ -59,6 +59,11 @@ def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     return run.report()
 
 
+def convert(spark: SparkSession, args: Namespace) -> None:
+    """Store a delivery's CSV files as source tables, to profile or check them with 'run'."""
+    deliveries.convert_delivery(spark, args.files, args.tables)
+
+
 def rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the stages schema, load and marts on the source tables, as one release."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -160,6 +165,7 @@ def _parser() -> ArgumentParser:
     job.add_argument("--warehouse", metavar="DIR", help="keep the tables that the job stores here")
 
     command("ingest", ingest, "files", "warehouse")
+    command("convert", convert, "files", "tables")
     for name, action in (("rebuild", rebuild), ("load", load_stage)):
         command(name, action, "tables", "warehouse").add_argument(
             "--strict", action="store_true", help="stop instead of setting anything aside"

@@ -66,6 +66,13 @@ def gather_years(df: DataFrame, ids: Sequence[str], kind: str) -> DataFrame:
     return df.selectExpr(*ids, f"CAST(map({entries}) AS map<int, {kind}>) AS series")
 
 
+def scatter_years(df: DataFrame) -> DataFrame:
+    """The reverse of :func:`gather_years`: a column such as ``y2019`` per year of ``series``."""
+    years = df.selectExpr("explode(map_keys(series)) AS year").selectExpr("collect_set(year)")
+    cells = (f"try_element_at(series, {year}) AS y{year}" for year in sorted(years.first()[0]))
+    return df.selectExpr("* EXCEPT (series)", *cells)
+
+
 def unpivot_years(df: DataFrame, value_name: str) -> DataFrame:
     """Wide to long: one row with a ``year`` and a value for each non-null entry of ``series``.
 

@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketpanel import model
 from marketpanel.functions.sql import exprs, literal, no_rows
-from marketpanel.operators.constraints import CheckFailed, enforce, table_counts
+from marketpanel.operators.constraints import CheckFailed, table_counts
 from marketpanel.operators.joins import union_all
+from marketpanel.operators.ordering import rank_rows
+from marketpanel.operators.reshape import scatter_years
 from marketpanel.plans import load
 from marketpanel.plans.star import Sources
 from marketpanel.runtime.files import OwnedFolder
-from marketpanel.runtime.scratch import materialize, scratch_path, scratch_scope
+from marketpanel.runtime.scratch import scratch_path, scratch_scope
 from marketpanel.runtime.threads import run_together
-from marketpanel.sources import csv_files, exports
+from marketpanel.sources import csv_files, exports, tables
 from marketpanel.sources.warehouse import Edition, Release, Warehouse
 
 log = logging.getLogger(__name__)
@@ -57,24 +59,43 @@ class Run:
 
 
 def read_delivery(spark: SparkSession, source_dir: str) -> Sources:
-    """The typed contents of a delivery folder.
+    """A delivery folder as the input of a load. Raises ``CheckFailed`` if it can't be read."""
+    records = csv_files.scan_delivery(spark, source_dir)
+
+    def in_file_order(dialect: exports.Dialect) -> DataFrame:
+        return records[dialect].selectExpr(f"{csv_files.FILE_ORDER} AS line_no", *dialect.columns)
 
-    Raises ``CheckFailed`` for a missing source, a wrong header or a malformed line.
-    """
-    files = exports.Exports(csv_files.read_lines(spark, csv_files.find_sources(spark, source_dir)))
-    enforce("bad_header", files.column_problems())
-    parsed = run_together(spark, *(partial(materialize, files.parse(d)) for d in exports.DIALECTS))
-    enforce("malformed", exports.malformed(*parsed))
-    observations, codes, population, overrides = map(exports.records, parsed)
-    file_order = f"{csv_files.FILE_ORDER} AS line_no"
     return Sources(
-        observations,
-        register=codes.selectExpr(file_order, *exports.CODES.columns),
-        rules=overrides.selectExpr(file_order, *exports.OVERRIDES.columns),
-        population=population.selectExpr("country_code AS iso3", "series"),
+        records[exports.OBSERVATIONS],
+        register=in_file_order(exports.CODES),
+        rules=in_file_order(exports.OVERRIDES),
+        population=records[exports.POPULATION].selectExpr("country_code AS iso3", "series"),
     )
 
 
+def convert_delivery(spark: SparkSession, source_dir: str, data_dir: str) -> None:
+    """Store a delivery as the four Parquet source tables, so that any job can be run on it."""
+    records = csv_files.scan_delivery(spark, source_dir)
+
+    def numbered(dialect: exports.Dialect, **stored_as: str) -> DataFrame:
+        lines = rank_rows(
+            records[dialect].selectExpr("*", f"{csv_files.FILE_ORDER} place"), ["place"]
+        )
+        return lines.selectExpr("rank AS line_no", *dialect.columns).withColumnsRenamed(stored_as)
+
+    population = records[exports.POPULATION].select(*exports.POPULATION.columns, "series")
+    contents = {
+        tables.OBSERVATIONS: records[exports.OBSERVATIONS].select(*exports.OBSERVATIONS.columns),
+        tables.REGISTER: numbered(
+            exports.CODES, iso3="iso3_code", iso2="iso2_code", country_name="label_en"
+        ),
+        tables.RULES: numbered(exports.OVERRIDES),
+        tables.POPULATION: scatter_years(population),
+    }
+    for name, rows in contents.items():
+        rows.write.parquet(tables.path_of(data_dir, name))
+
+
 def rebuild_from_folder(spark: SparkSession, source_dir: str, warehouse_dir: str) -> Run:
     """Rebuild the warehouse from the CSV files in ``source_dir``, unless any check fails.
 

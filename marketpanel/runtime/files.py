@@ -23,10 +23,17 @@ class Folder:
     def make(self, name: str = "") -> None:
         self._fs.mkdirs(self._at(name))
 
+    def _name_of(self, status) -> str:
+        return status.getPath().toString()[len(self.uri) + 1 :]
+
     def glob(self, pattern: str) -> list[str]:
-        """Sorted relative names of the files and folders that match ``pattern``."""
-        found = self._fs.globStatus(self._at(pattern)) or []
-        return sorted(status.getPath().toString()[len(self.uri) + 1 :] for status in found)
+        """The names of the files and folders that match ``pattern``, sorted."""
+        return [self._name_of(status) for status in self._fs.globStatus(self._at(pattern)) or []]
+
+    def last(self, pattern: str) -> str | None:
+        """The greatest name that matches ``pattern``, without fetching all the others."""
+        found = self._fs.globStatus(self._at(pattern))
+        return self._name_of(found[-1]) if found else None
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))

@@ -20,7 +20,7 @@ from marketpanel.runtime.files import OwnedFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _lock = threading.Lock()
-_application_folders: dict[str, OwnedFolder] = {}
+_application_folders: dict[tuple[str, str], OwnedFolder] = {}
 _scope: ContextVar[OwnedFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -44,10 +44,11 @@ def _current_folder(spark: SparkSession) -> OwnedFolder:
         return scope
     with _lock:
         root = _shared_root(spark)
-        if root not in _application_folders:
-            _application_folders[root] = OwnedFolder(spark, root, "marketpanel-")
-            _application_folders[root].remove_at_exit()
-        return _application_folders[root]
+        key = (spark.sparkContext.applicationId, root)
+        if key not in _application_folders:
+            _application_folders[key] = OwnedFolder(spark, root, "marketpanel-")
+            _application_folders[key].remove_at_exit()
+        return _application_folders[key]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -1,14 +1,19 @@
 """Between CSV files on shared storage and the table of numbered lines that ``Exports`` reads."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from marketpanel.functions.sql import literals
+from marketpanel.operators.constraints import enforce
 from marketpanel.operators.joins import stack
 from marketpanel.operators.ordering import number_across_blocks
 from marketpanel.runtime.files import Folder
-from marketpanel.sources.exports import DIALECTS, HEADER_LINE
+from marketpanel.runtime.scratch import materialize
+from marketpanel.runtime.threads import run_together
+from marketpanel.sources.exports import DIALECTS, HEADER_LINE, Dialect, Exports, malformed, records
 
 LINES_PER_PIECE = 2_000_000
 
@@ -62,6 +67,29 @@ def read_lines(spark: SparkSession, paths: Mapping[str, list[str]]) -> DataFrame
     return number_lines(stack(texts, "source"))
 
 
+def scan_delivery(spark: SparkSession, source_dir: str) -> dict[Dialect, DataFrame]:
+    """The typed records of the four sources in a delivery folder.
+
+    Raises ``CheckFailed`` for a missing source, a wrong header or a malformed line.
+    """
+    return _scan(spark, find_sources(spark, source_dir), DIALECTS)
+
+
+def scan_csv(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
+    """The typed records of one source's file or folder, checked like those of a delivery."""
+    return _scan(spark, {dialect.source: [path]}, [dialect])[dialect]
+
+
+def _scan(
+    spark: SparkSession, paths: Mapping[str, list[str]], dialects: Sequence[Dialect]
+) -> dict[Dialect, DataFrame]:
+    files = Exports(read_lines(spark, paths))
+    enforce("bad_header", files.column_problems().where(f"source IN ({literals(paths)})"))
+    parsed = run_together(spark, *(partial(materialize, files.parse(d)) for d in dialects))
+    enforce("malformed", malformed(*parsed))
+    return dict(zip(dialects, map(records, parsed)))
+
+
 def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Write archived lines back as files under ``snapshot_date=…/source=…/file_no=…/``.
 

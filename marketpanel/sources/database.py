@@ -9,13 +9,15 @@ The SQL is written for PostgreSQL and Apache Derby.
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketpanel.operators.reshape import conform_columns
+from marketpanel.runtime.scratch import runs_in_one_process, scratch_path
 from marketpanel.runtime.threads import run_together
 from marketpanel.schema import Table
 
@@ -32,6 +34,21 @@ def _quoted(names: Iterable[str]) -> str:
     return ", ".join(f'"{name}"' for name in names)
 
 
+def _keys_sql(table: Table) -> Iterator[str]:
+    alter = f"ALTER TABLE {table.short_name} ADD"
+    yield f"{alter} PRIMARY KEY ({_quoted(table.key)})"
+    if parent := table.parent:
+        yield f"{alter} FOREIGN KEY ({_quoted(parent.key)}) REFERENCES {parent.short_name}"
+
+
+def embedded_url(spark: SparkSession) -> str:
+    """The URL of a new Derby database inside this process, for trying things out locally."""
+    folder = urlparse(scratch_path(spark, "database"))
+    if not runs_in_one_process(spark) or folder.scheme != "file":
+        raise ValueError("a cluster needs the JDBC URL of a database that its executors can reach")
+    return f"jdbc:derby:{folder.path};create=true"
+
+
 class Database:
     """The database at a JDBC ``url``. ``properties`` may hold ``user`` and ``password``."""
 
@@ -53,19 +70,31 @@ class Database:
             fills = (partial(self._fill, staging[t], t, rows) for t, rows in contents.items())
             run_together(self.spark, *fills)
             with self._transaction() as statement:
-                for table in contents:
-                    if not self._exists(statement, table.short_name):
-                        statement.execute(self._create_sql(table))
-                for table in reversed(list(contents)):
-                    statement.execute(f"DELETE FROM {table.short_name}")
-                for table in contents:
-                    statement.execute(self._insert_sql(table, staging[table]))
+                for sql in self._swap_sql(staging, partial(self._exists, statement)):
+                    statement.execute(sql)
         finally:
             with self._transaction() as statement:
                 for name in staging.values():
                     if self._exists(statement, name):
                         statement.execute(f"DROP TABLE {name}")
 
+    def _swap_sql(
+        self, staging: Mapping[Table, str], exists: Callable[[str], bool]
+    ) -> Iterator[str]:
+        """Existing tables are emptied rather than dropped, so that grants and views survive.
+
+        A new table gets its keys once it is filled, when they can be checked in bulk.
+        """
+        existing = [table for table in staging if exists(table.short_name)]
+        for table in reversed(existing):
+            yield f"DELETE FROM {table.short_name}"
+        for table, source in staging.items():
+            if table in existing:
+                yield self._insert_sql(table, source)
+            else:
+                yield from (self._create_sql(table), self._insert_sql(table, source))
+                yield from _keys_sql(table)
+
     def _spark_type(self, kind: str) -> str:
         return kind.replace("decimal(38", f"decimal({DERBY_PRECISION}") if self._is_derby else kind
 
@@ -92,10 +121,6 @@ class Database:
             f'"{name}" {self._sql_type(kind)}{" NOT NULL" if name in table.key else ""}'
             for name, kind in table.columns.items()
         ]
-        parts.append(f"PRIMARY KEY ({_quoted(table.key)})")
-        if parent := table.parent:
-            key = _quoted(parent.key)
-            parts.append(f"FOREIGN KEY ({key}) REFERENCES {parent.short_name} ({key})")
         for rule in table.rules:
             condition = re.sub(rf"\b{rule.column}\b", f'"{rule.column}"', rule.condition)
             parts.append(f"CONSTRAINT {table.short_name}_{rule.name} CHECK ({condition})")

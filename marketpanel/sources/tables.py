@@ -34,8 +34,12 @@ REQUIRED_COLUMNS = {
 }
 
 
+def path_of(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(path_of(data_dir, name))
 
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -60,8 +60,8 @@ class Edition:
     def __init__(self, spark: SparkSession, root: Folder):
         self.spark = spark
         self._root = root
-        releases = root.glob("releases/*.json")
-        state = json.loads(root.read_text(releases[-1])) if releases else {}
+        latest = root.last("releases/*.json")
+        state = json.loads(root.read_text(latest)) if latest else {}
         self.number: int = state.get("number", 0)
         self.notes: dict = state.get("notes", {})
         self._tables: dict[str, dict] = state.get("tables", {})

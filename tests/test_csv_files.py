@@ -8,11 +8,6 @@ from marketpanel.sources import csv_files, exports, tables
 from tests.support import assert_rows, rows_of, settings
 
 
-def read_records(spark, dialect, path):
-    lines = csv_files.read_lines(spark, {dialect.source: [str(path)]})
-    return exports.records(exports.Exports(lines).parse(dialect))
-
-
 def test_lines_are_numbered_exactly_across_splits(spark, tmp_path):
     texts = ["x" * (number * 37 % 90) if number % 5 else "" for number in range(1, 2001)]
     texts[700] = "y" * 10_000
@@ -34,8 +29,10 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark, tmp_path):
     text = io.StringIO()
     csv.writer(text).writerows([list(exports.OVERRIDES.columns), *rows])
     (tmp_path / "rules.csv").write_bytes(text.getvalue().encode())
-    found = read_records(spark, exports.OVERRIDES, tmp_path).select(*exports.OVERRIDES.columns)
-    assert_rows(found, [[field or None for field in row] for row in rows])
+    found = csv_files.scan_csv(spark, f"{tmp_path}/rules.csv", exports.OVERRIDES)
+    assert_rows(
+        found.select(*exports.OVERRIDES.columns), [[field or None for field in row] for row in rows]
+    )
 
 
 def test_files_restored_in_pieces_hold_the_archive_s_records_in_order(spark, sample_dir, tmp_path):
@@ -45,7 +42,7 @@ def test_files_restored_in_pieces_hold_the_archive_s_records_in_order(spark, sam
     assert len(list(tmp_path.rglob("part-*"))) > 10
 
     columns = ["country_name", "country_code", "series"]
-    restored = read_records(spark, exports.POPULATION, tmp_path / "files")
+    restored = csv_files.scan_csv(spark, f"{tmp_path}/files", exports.POPULATION)
     original = exports.records(exports.Exports(archive).parse(exports.POPULATION))
     assert (
         restored.orderBy(F.expr(csv_files.FILE_ORDER)).select(columns).collect()

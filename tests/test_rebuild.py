@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from marketpanel import model
 from marketpanel.plans import dashboard, deliveries, ranking
 from marketpanel.plans.ranking import Strategy
+from marketpanel.queries import names, profiling
 from tests.support import assert_rows, rows_of
 from tests.worked_example import FILES, write_delivery
 
@@ -126,6 +127,28 @@ def test_sql_over_the_marts_binds_values_and_reports_errors(run):
         reader.query("SELECT * FROM core.fact_coffee")
 
 
+def test_a_converted_delivery_can_be_profiled_and_keeps_its_file_order(spark, tmp_path):
+    source_dir = write_delivery(tmp_path / "files")
+    for file_no, key in ((10, "LATER"), (9, "EARLY")):
+        (tmp_path / "files" / f"codes-{file_no}.csv").write_text(f"label_en;iso3code\nCEDRA;{key}")
+    deliveries.convert_delivery(spark, source_dir, str(tmp_path))
+    assert ("Cedra", "LATER", "exact") in rows_of(names.resolve_countries(spark, str(tmp_path)))
+    assert dict(rows_of(profiling.profile_report(spark, str(tmp_path)))) == {
+        "observation_rows": 21,
+        "population_rows": 6,
+        "code_rows": 7,
+        "names": 6,
+        "units": 1,
+        "attributes": 3,
+        "first_year": 2014,
+        "last_year": 2021,
+        "code_pairs": 8,
+        "code_pairs_correct": 1,
+        "name_hits": 3,
+        "aggregate_rows": 1,
+    }
+
+
 FAULTS = {
     "no rule file": ("overrides", None, "bad_header", "missing_file"),
     "no key column": ("codes", ["ALPHA 3;LABEL EN"], "bad_header", "iso3"),

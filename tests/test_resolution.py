@@ -132,8 +132,7 @@ def test_draft_rules_read_back_as_a_rule_file_without_effect(spark, tmp_path):
     suggestions = [(' Alba, "Old" ', 1, "AAA", "Old Alba")]
     ddl = "source_name string, rank int, iso3 string, label_en string"
     curation.write_draft_rules(frame(spark, ddl, suggestions), f"{tmp_path}/draft")
-    lines = csv_files.read_lines(spark, {"overrides": [f"{tmp_path}/draft"]})
-    rules = exports.records(exports.Exports(lines).parse(exports.OVERRIDES))
+    rules = csv_files.scan_csv(spark, f"{tmp_path}/draft", exports.OVERRIDES)
     assert rows_of(rules.select(*exports.OVERRIDES.columns)) == [
         (' Alba, "Old" ', "AAA", "suggested", 'suggestion 1: "Old Alba"')
     ]
