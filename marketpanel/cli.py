@@ -8,10 +8,11 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marketpanel import model
-from marketpanel.operators.constraints import CheckFailed, MissingColumns
+from marketpanel.operators.constraints import CheckFailed
 from marketpanel.plans import dashboard, deliveries, load, ranking, revisions
 from marketpanel.queries import catalog
 from marketpanel.queries.dataset import Dataset
@@ -38,7 +39,11 @@ RESOLVING_FEED_JOBS = {"name_gate": feed_jobs.name_gate, "global_trend": feed_jo
 
 
 class Refused(Exception):
-    """A command could not do what was asked, for a reason that needs no traceback."""
+    """A command could not do what was asked."""
+
+
+# Failures whose message says it all, so that no traceback is shown.
+EXPLAINED = (AnalysisException, CheckFailed, ConcurrentRelease, Refused, TableNotFound, ValueError)
 
 
 def run_job(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -213,7 +218,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         result = args.action(build_session(), args)
-    except (CheckFailed, ConcurrentRelease, MissingColumns, Refused, TableNotFound) as problem:
+    except EXPLAINED as problem:
         print(problem, file=sys.stderr)
         return 1
     if result is not None and args.output:
