@@ -120,6 +120,13 @@ def _single_and_repeated(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def _variants(cells: DataFrame) -> DataFrame:
+    """Per code and year, the number of different cells and the least of them."""
+    return cells.groupBy(*model.FACT_POPULATION.key).agg(
+        *exprs("count(*) AS variants", "min(population) AS population")
+    )
+
+
 def population_candidates(
     lines: DataFrame, resolution: DataFrame, countries: DataFrame
 ) -> DataFrame:
@@ -128,17 +135,25 @@ def population_candidates(
     Of equal cells one is accepted and the others are spare. If the cells of a country and year
     disagree, all are rejected.
     """
+
+    def of_resolved_keys(df: DataFrame) -> DataFrame:
+        return _mark_countries(allowlist(df, crosswalk(resolution), "iso3"), countries)
+
     key = model.FACT_POPULATION.key
-    resolved = _mark_countries(crosswalk(resolution).select("iso3").distinct(), countries)
-    single, repeated = _single_and_repeated(lookup_join(lines, resolved, "iso3"))
-    disputes = repeated.groupBy(*key).agg(F.expr("count(*) AS variants")).hint("merge")
-    cells = union_all([unpivot_years(single, "population"), lookup_join(repeated, disputes, key)])
+    single, repeated = _single_and_repeated(lines)
+    # Spark's size estimate overlooks how many cells a line has, so a broadcast is ruled out.
+    variants = of_resolved_keys(_variants(repeated).drop("population")).hint("merge")
+    cells = unpivot_years(of_resolved_keys(single), "population").selectExpr(
+        "*", "1L AS copies", "1L AS variants"
+    )
+    # An accepted cell gives one row for itself and one for its spare copies.
     verdicts = """inline(array(
-        struct(if(reason IS NULL, 1L, coalesce(copies, 1)) AS copies, reason),
+        struct(if(reason IS NULL, 1L, copies) AS copies, reason),
         struct(if(reason IS NULL, copies - 1, 0L) AS copies, 'spare_copy' AS reason)))"""
     rules = (KNOWN_COUNTRY, ONE_POPULATION, *model.FACT_POPULATION.rules)
     return (
-        cells.withColumn("reason", first_broken(rules))
+        cells.unionByName(lookup_join(repeated, variants, key))
+        .withColumn("reason", first_broken(rules))
         .selectExpr(*key, "population", verdicts)
         .where("copies > 0")
     )
@@ -148,8 +163,7 @@ def population_series(lines: DataFrame) -> DataFrame:
     """Per code, the ``series`` of the populations that a load accepts if the code is a country."""
     single, repeated = _single_and_repeated(lines.where("iso3 IS NOT NULL"))
     undisputed = (
-        repeated.groupBy(*model.FACT_POPULATION.key)
-        .agg(*exprs("count(*) AS variants", "min(population) AS population"))
+        _variants(repeated)
         .where(ONE_POPULATION.condition)
         .groupBy("iso3")
         .agg(F.expr("map_from_entries(collect_list(struct(year, population))) AS series"))

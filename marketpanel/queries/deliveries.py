@@ -15,7 +15,7 @@ def canonical_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_export_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where a delivery breaks its column contract or lacks a source."""
+    """Where a delivery lacks a source or a required column, or repeats a column."""
     return Dataset(spark, data_dir).exports.column_problems()
 
 
