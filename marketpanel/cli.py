@@ -30,6 +30,8 @@ FOLDERS = {
     "landing": "folder in which new files appear",
 }
 
+LAYERS = {"core": model.CORE, "marts": model.MARTS}
+
 FEED_JOBS = {
     "latest_values": feed_jobs.latest_values,
     "release_activity": feed_jobs.release_activity,
@@ -123,11 +125,10 @@ def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     return reader.query(args.query, **args.parameters)
 
 
-def copy_to_database(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Replace the star schema in a relational database by the warehouse's."""
-    database = Database(spark, args.url)
-    load.copy_core(Warehouse(spark, args.warehouse).current(), database)
-    return load.database_figures(database)
+def copy_to_database(spark: SparkSession, args: Namespace) -> None:
+    """Replace the star schema or the marts in a relational database by the warehouse's."""
+    edition = Warehouse(spark, args.warehouse).current()
+    load.copy_to_database(edition, Database(spark, args.url), LAYERS[args.layer])
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
@@ -191,7 +192,9 @@ def _parser() -> ArgumentParser:
     query.add_argument("query")
     query.add_argument("--parameters", type=json.loads, default={}, help="each :name, as JSON")
 
-    command("copy", copy_to_database, "warehouse").add_argument("url", help="JDBC URL")
+    copy = command("copy", copy_to_database, "warehouse")
+    copy.add_argument("layer", choices=LAYERS)
+    copy.add_argument("url", help="JDBC URL; the tables go into its default schema")
 
     stream = command("watch", watch, "landing", "warehouse")
     stream.add_argument("job", choices=[*FEED_JOBS, *RESOLVING_FEED_JOBS, "stage_observations"])

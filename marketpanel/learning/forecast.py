@@ -19,8 +19,8 @@ RECENT_ROWS = 5
 # for a reporting error and not followed.
 LARGEST_STEP = 0.15
 LARGEST_DEVIATION = 0.3
-_LARGEST_CHANGE = f"ahead * {LARGEST_STEP}D"
 
+# Together they explain the change of the logarithm over the years ``ahead``.
 FEATURES = {
     "own_trend": "ahead * trust * rate",
     "common_trend": "ahead * (1 - trust)",
@@ -30,35 +30,60 @@ FEATURES = {
 }
 
 
-def backtest_forecasts(per_person: DataFrame) -> DataFrame:
-    """Learn from the years up to five before the last, and forecast the five that follow.
+def forecast_consumption(history: DataFrame, origin: int) -> DataFrame:
+    """``forecast_kg`` for the five years after ``origin``, of each market that consumed in it.
 
-    One row per market and later year with consumption above 0 both then and at the cutoff.
+    ``history`` has ``iso3``, ``year``, ``kg`` and ``population``. Its later years are not used.
     """
+    origins = materialize(_origins(history.where(f"kg > 0 AND year <= {origin:d}")))
+    features = [f"{value} AS {name}" for name, value in FEATURES.items()]
+    largest_change = f"ahead * {LARGEST_STEP}D"
+
+    examples = (
+        origins.selectExpr("*", "inline(future)")
+        .selectExpr("*", "later_year - year AS ahead", "later_level - start AS change")
+        .where(f"abs(change) <= {largest_change}")
+        .selectExpr("change", *features)
+    )
+    learner = LinearRegression(solver="normal", regParam=1e-4)
+    change = "0" if examples.isEmpty() else fit_linear(learner, examples, list(FEATURES), "change")
+
+    bounded = f"least(greatest({change}, -{largest_change}), {largest_change})"
+    return (
+        origins.where(f"year = {origin}")
+        .selectExpr("*", f"explode(sequence(1, {model.HORIZON})) AS ahead")
+        .selectExpr("*", *features)
+        .selectExpr(
+            "iso3",
+            "year + ahead AS market_year",
+            "kg AS base_kg",
+            f"exp(start + {bounded}) AS forecast_kg",
+        )
+    )
+
+
+def backtest_forecasts(per_person: DataFrame) -> DataFrame:
+    """The forecasts made five years before the last, beside each ``actual_kg`` above 0 since."""
     history = materialize(
         per_person.selectExpr("iso3", "year", "domestic_consumption_kg AS kg", "population")
     )
     cutoff = (history.selectExpr("max(year)").first()[0] or model.FIRST_YEAR) - model.HORIZON
-    examples = materialize(_examples(history.where("kg > 0"), cutoff))
-
-    training = examples.where(f"market_year <= {cutoff} AND abs(change) <= {_LARGEST_CHANGE}")
-    if training.isEmpty():
-        change = "own_trend"
-    else:
-        learner = LinearRegression(solver="normal", regParam=1e-4)
-        change = fit_linear(learner, training, list(FEATURES), "change")
-    bounded = f"least(greatest({change}, -{_LARGEST_CHANGE}), {_LARGEST_CHANGE})"
-    return examples.where(f"market_year - ahead = {cutoff}").selectExpr(
-        "iso3",
-        "market_year",
-        "base_kg",
-        "actual_kg",
-        f"exp(start + {bounded}) AS forecast_kg",
+    actuals = history.where(f"kg > 0 AND year > {cutoff}").selectExpr(
+        "iso3", "year AS market_year", "kg AS actual_kg"
     )
+    return (
+        forecast_consumption(history, cutoff)
+        .join(actuals, ["iso3", "market_year"])
+        .select("iso3", "market_year", "base_kg", "actual_kg", "forecast_kg")
+    )
+
 
+def _origins(history: DataFrame) -> DataFrame:
+    """Each year with what was known in it, and with the levels of its ``future``.
 
-def _examples(history: DataFrame, last_origin: int) -> DataFrame:
-    """One row per origin and later year, with the features and the logarithmic ``change``."""
+    ``trust`` in a market's own ``rate`` grows with the steps seen. A forecast's ``start`` is the
+    year's level, or the ``trend_level`` if that level looks like an error.
+    """
     in_order = "PARTITION BY iso3 ORDER BY year"
     past = f"OVER ({in_order} RANGE {TREND_YEARS - 1} PRECEDING)"
     recent = f"OVER ({in_order} ROWS {RECENT_ROWS - 1} PRECEDING)"
@@ -66,38 +91,22 @@ def _examples(history: DataFrame, last_origin: int) -> DataFrame:
 
     def yearly_step(level: str) -> str:
         step = f"({level} - lag({level}) OVER ({in_order})) / (year - lag(year) OVER ({in_order}))"
-        return f"if(abs({step}) <= {LARGEST_STEP}, {step}, NULL)"
+        return f"if(abs({step}) <= {LARGEST_STEP}, {step}, NULL) AS {level}_step"
 
     # The recent years, each carried forward at the market's rate, vote on the present level.
     carried = "sort_array(transform(recent, r -> r.level + rate * (year - r.year)))"
+    start = f"if(abs(level - trend_level) > {LARGEST_DEVIATION}, trend_level, level) AS start"
     return (
         history.selectExpr("iso3", "year", "kg", "ln(kg) AS level", "ln(population) AS people")
+        .selectExpr("*", yearly_step("level"), yearly_step("people"))
         .selectExpr(
-            "*", f"{yearly_step('level')} AS step", f"{yearly_step('people')} AS people_step"
-        )
-        .selectExpr(
-            "*",
-            f"coalesce(avg(step) {past}, 0) AS rate",
+            "* EXCEPT (people, level_step, people_step)",
+            f"coalesce(avg(level_step) {past}, 0) AS rate",
             f"coalesce(avg(people_step) {past}, 0) AS population_rate",
-            f"1 - 1 / (1 + count(step) {past}) AS trust",
+            f"1 - 1 / (1 + count(level_step) {past}) AS trust",
             f"collect_list(struct(year, level)) {recent} AS recent",
-            f"collect_list(struct(year AS market_year, kg AS actual_kg)) {future} AS future",
-        )
-        .where(f"year <= {last_origin}")
-        .selectExpr("*", f"{carried}[size(recent) div 2] AS trend_level")
-        .selectExpr(
-            "*", f"if(abs(level - trend_level) > {LARGEST_DEVIATION}, trend_level, level) start"
-        )
-        .selectExpr("*", "inline(future)")
-        .selectExpr("*", "market_year - year AS ahead")
-        .selectExpr(
-            "iso3",
-            "market_year",
-            "ahead",
-            "kg AS base_kg",
-            "actual_kg",
-            "start",
-            "ln(actual_kg) - start AS change",
-            *(f"{value} AS {name}" for name, value in FEATURES.items()),
+            f"collect_list(struct(year AS later_year, level AS later_level)) {future} AS future",
         )
+        .selectExpr("* EXCEPT (recent)", f"{carried}[size(recent) div 2] AS trend_level")
+        .selectExpr("* EXCEPT (level)", start)
     )

@@ -16,12 +16,13 @@ from marketpanel.functions.text import jaccard, trigrams, words
 from marketpanel.learning.linear import fit_linear
 from marketpanel.operators.joins import lookup_join
 from marketpanel.operators.reshape import dedupe_first
-from marketpanel.operators.resolution import normalize_names
+from marketpanel.operators.resolution import STOPS_GATE, normalize_names
 from marketpanel.operators.similarity import MAX_EDITS, within_two_edits
 from marketpanel.plans.curation import keyed_labels
 from marketpanel.runtime.scratch import materialize
 from marketpanel.runtime.threads import run_together
 
+IS_EXAMPLE = "status = 'override'"
 FOLDS = 4
 
 # A word counts as rare unless it is this many times as common as the text's rarest word.
@@ -32,33 +33,41 @@ FEATURES = ("key_closeness", "core_closeness", "trigram_share", "name_covered",
 
 
 def cross_validated_matches(resolution: DataFrame, register: DataFrame) -> DataFrame:
-    """For each name that a mapping resolves, the key that the model would have suggested.
+    """Each name that a mapping resolves, beside the key that the model would have suggested."""
+    return _predict(resolution, register, IS_EXAMPLE).selectExpr(
+        "source_name", "iso3 AS curated_iso3", "suggested_iso3", "confidence"
+    )
+
+
+def propose_matches(resolution: DataFrame, register: DataFrame) -> DataFrame:
+    """Each name that stops the gate, with the key that the model suggests, if any."""
+    proposals = _predict(resolution, register, STOPS_GATE)
+    return proposals.select("source_name", "suggested_iso3", "confidence")
+
+
+def _predict(resolution: DataFrame, register: DataFrame, wanted: str) -> DataFrame:
+    """The ``wanted`` names with the likeliest of their candidates.
 
     Names are dealt into folds by their match key, and each fold is predicted by a model that saw
-    only the others, so a name's own rule never reaches its suggestion.
+    only the examples of the others, so a name's own rule never reaches its suggestion.
     """
     spark = resolution.sparkSession
-    names, labels = run_together(
+    all_names, labels = run_together(
         spark,
         lambda: materialize(normalize_names(resolution, "source_name")),
         lambda: materialize(keyed_labels(register)),
     )
-    examples = names.where("status = 'override'").selectExpr(
-        "source_name",
-        "match_key",
-        "iso3 AS curated_iso3",
-        f"pmod(xxhash64(match_key), {FOLDS}) AS fold",
-    )
-    cores = materialize(text_cores(names.select("match_key").union(labels.select("match_key"))))
-    pairs = materialize(examples.join(_candidates(examples, labels, cores), "match_key"))
-
-    scores = run_together(
-        spark, *(partial(_fit, pairs.where(f"fold <> {n}")) for n in range(FOLDS))
-    )
-    confidence = f"1 / (1 + exp(-array({', '.join(scores)})[int(fold)])) AS confidence"
-    scored = pairs.selectExpr("source_name", "iso3 AS suggested_iso3", confidence)
+    cores = materialize(text_cores(all_names.select("match_key").union(labels.select("match_key"))))
+    fold = f"int(pmod(xxhash64(match_key), {FOLDS})) AS fold"
+    names = all_names.where(f"{IS_EXAMPLE} OR {wanted}").selectExpr("*", fold)
+    pairs = materialize(names.join(_candidates(names, labels, cores), "match_key"))
+
+    training = (pairs.where(f"{IS_EXAMPLE} AND fold <> {held_out}") for held_out in range(FOLDS))
+    log_odds = run_together(spark, *(partial(_fit, examples) for examples in training))
+    confidence = f"1 / (1 + exp(-array({', '.join(log_odds)})[fold])) AS confidence"
+    scored = pairs.selectExpr("source_name", "suggested_iso3", confidence)
     best = dedupe_first(scored, ["source_name"], "struct(-confidence, suggested_iso3)")
-    return examples.select("source_name", "curated_iso3").join(best, "source_name", "left")
+    return names.where(wanted).join(best, "source_name", "left")
 
 
 def text_cores(keys: DataFrame) -> DataFrame:
@@ -73,32 +82,42 @@ def text_cores(keys: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(examples: DataFrame, labels: DataFrame, cores: DataFrame) -> DataFrame:
-    """For each example's ``match_key``, the ``iso3`` and the features of its candidate labels."""
+def _candidates(names: DataFrame, labels: DataFrame, cores: DataFrame) -> DataFrame:
+    """For each name's ``match_key``, the ``suggested_iso3`` and the features of its candidates."""
 
-    def forms(texts: DataFrame, side: str, form: str) -> DataFrame:
+    def forms(texts: DataFrame, side: str) -> DataFrame:
         return cores.join(texts, "match_key", "left_semi").selectExpr(
             f"match_key AS {side}_key",
             f"core AS {side}_core",
-            f"explode(array_distinct(array(match_key, core))) AS {form}",
+            "explode(array_distinct(array(match_key, core))) AS form",
         )
 
+    def distinct(texts: DataFrame) -> DataFrame:
+        return materialize(texts.selectExpr("form AS match_key").distinct())
+
+    name_forms, label_forms = forms(names, "name"), forms(labels, "label")
+    sides = (partial(distinct, name_forms), partial(distinct, label_forms))
+    pairs = (
+        within_two_edits(*run_together(cores.sparkSession, *sides))
+        .join(name_forms.withColumnRenamed("form", "key"), "key")
+        .join(label_forms.withColumnRenamed("form", "other_key"), "other_key")
+        .select("name_key", "name_core", "label_key", "label_core")
+        .distinct()
+        .join(labels.selectExpr("match_key AS label_key", "iso3 AS suggested_iso3"), "label_key")
+    )
+    return _with_features(pairs).selectExpr("name_key AS match_key", "suggested_iso3", *FEATURES)
+
+
+def _with_features(pairs: DataFrame) -> DataFrame:
     def closeness(part: str) -> Column:
         edits = f"levenshtein(name_{part}, label_{part}, {MAX_EDITS})"
         return F.expr(f"if({edits} < 0, 0, 1 - {edits} / {MAX_EDITS + 1})")
 
-    name_forms, label_forms = forms(examples, "name", "key"), forms(labels, "label", "other_key")
-    close = within_two_edits(
-        *run_together(
-            cores.sparkSession,
-            lambda: materialize(name_forms.selectExpr("key AS match_key").distinct()),
-            lambda: materialize(label_forms.selectExpr("other_key AS match_key").distinct()),
-        )
-    )
     parts = {
-        f"{side}_{part}": split(f"{side}_key")
-        for side in ("name", "label")
-        for part, split in (("words", words), ("grams", trigrams))
+        "name_words": words("name_key"),
+        "label_words": words("label_key"),
+        "name_grams": trigrams("name_key"),
+        "label_grams": trigrams("label_key"),
     }
     shared_words = "size(array_intersect(name_words, label_words))"
     features = {
@@ -108,17 +127,7 @@ def _candidates(examples: DataFrame, labels: DataFrame, cores: DataFrame) -> Dat
         "name_covered": F.expr(f"{shared_words} / size(name_words)"),
         "label_covered": F.expr(f"{shared_words} / size(label_words)"),
     }
-    return (
-        close.join(name_forms, "key")
-        .join(label_forms, "other_key")
-        .select("name_key", "name_core", "label_key", "label_core")
-        .distinct()
-        .withColumns(parts)
-        .withColumns(features)
-        .join(labels.selectExpr("match_key AS label_key", "iso3"), "label_key")
-        .selectExpr("name_key AS match_key", "iso3", *FEATURES)
-        .fillna(0, FEATURES)
-    )
+    return pairs.withColumns(parts).withColumns(features).fillna(0, FEATURES)
 
 
 def _fit(pairs: DataFrame) -> str:
@@ -126,7 +135,7 @@ def _fit(pairs: DataFrame) -> str:
 
     One perfect match and one complete mismatch serve as a prior, so even no examples give a model.
     """
-    examples = pairs.selectExpr(*FEATURES, "double(iso3 = curated_iso3) AS is_right")
+    examples = pairs.selectExpr(*FEATURES, "double(suggested_iso3 = iso3) AS is_right")
     prior = pairs.sparkSession.range(0, 2, 1, 1).selectExpr(*["double(id)"] * len(examples.columns))
     learner = LogisticRegression(regParam=0.01, tol=1e-4)
     return fit_linear(learner, examples.union(prior), FEATURES, "is_right")

@@ -44,11 +44,11 @@ def pivot_measures(
 ) -> DataFrame:
     """Long to wide: one row per key, with a sum for each attribute in ``names``.
 
-    A measure whose rows are all blank is 0, and one without rows is null. Conditional sums need
+    A measure whose rows are all blank is 0, and one without rows is null. Filtered sums need
     one shuffle where ``pivot`` needs two, and a hot key is reduced before it.
     """
     sums = (
-        f"sum(if({attribute} = {literal(label)}, coalesce({value}, 0), NULL)) AS {name}"
+        f"sum(coalesce({value}, 0)) FILTER (WHERE {attribute} = {literal(label)}) AS {name}"
         for label, name in names.items()
     )
     return filter_attributes(df, attribute, names).groupBy(*keys).agg(*exprs(*sums))
@@ -60,10 +60,9 @@ def gather_years(df: DataFrame, ids: Sequence[str], kind: str) -> DataFrame:
     Year columns are found by name: ``2019`` or ``y2019``.
     """
     years = {name: int(m[1]) for name in df.columns if (m := _YEAR_COLUMN.fullmatch(name))}
-    entries = ", ".join(
-        f"{year}, CAST({identifier(name)} AS {kind})" for name, year in years.items()
-    )
-    return df.selectExpr(*ids, f"CAST(map({entries}) AS map<int, {kind}>) AS series")
+    keys = f"CAST(array({', '.join(map(str, years.values()))}) AS array<int>)"
+    values = f"CAST(array({', '.join(map(identifier, years))}) AS array<{kind}>)"
+    return df.selectExpr(*ids, f"map_from_arrays({keys}, {values}) AS series")
 
 
 def scatter_years(df: DataFrame) -> DataFrame:

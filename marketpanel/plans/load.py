@@ -193,9 +193,9 @@ def mart_summary(edition: Edition) -> DataFrame:
     return stack(summaries, "mart")
 
 
-def copy_core(edition: Edition, database: Database) -> None:
-    """Replace the star schema in a relational database by the warehouse's, dimension first."""
-    database.replace_tables({table: edition.read(table) for table in model.CORE})
+def copy_to_database(edition: Edition, database: Database, tables: Sequence[Table]) -> None:
+    """Replace the tables in a relational database by the warehouse's, in one transaction."""
+    database.replace_tables({table: edition.read(table) for table in tables})
 
 
 def database_figures(database: Database) -> DataFrame:

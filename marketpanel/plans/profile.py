@@ -27,18 +27,14 @@ AGGREGATE_ROWS = Table(
 
 def attribute_catalog(observations: DataFrame) -> DataFrame:
     """Each pair of attribute and unit with its rows, names and years, and whether it is loaded."""
-    return (
-        observations.groupBy("attribute_description", "unit_description")
-        .agg(
-            *exprs(
-                "count(*) AS row_count",
-                "count(DISTINCT country_name) AS name_count",
-                "min(market_year) AS first_year",
-                "max(market_year) AS last_year",
-            )
-        )
-        .selectExpr(
-            "*", f"(attribute_description IN ({literals(model.MEASURES)})) IS TRUE is_loaded"
+    is_loaded = f"(attribute_description IN ({literals(model.MEASURES)})) IS TRUE"
+    return observations.groupBy("attribute_description", "unit_description").agg(
+        *exprs(
+            "count(*) AS row_count",
+            "count(DISTINCT country_name) AS name_count",
+            "min(market_year) AS first_year",
+            "max(market_year) AS last_year",
+            f"{is_loaded} AS is_loaded",
         )
     )
 
@@ -65,7 +61,7 @@ def audit_country_codes(observations: DataFrame, register: DataFrame) -> DataFra
 
 def match_coverage(observations: DataFrame, register: DataFrame) -> DataFrame:
     """Whether each reported name matches a label after normalisation alone."""
-    names = star.reported_names(observations).where("source_name IS NOT NULL")
+    names = observations.selectExpr("country_name AS source_name").dropna().distinct()
     return match_labels(names, register).select("source_name", "match_key", "is_hit")
 
 
@@ -124,14 +120,9 @@ def write_profile(
 
     The observations are read once, into a digest with one row per name, code, attribute and unit.
     """
-    digest = materialize(
-        observations.groupBy(
-            "country_code", "country_name", "attribute_description", "unit_description"
-        )
-        .agg(
-            *exprs("count(*) AS rows", "min(market_year) market_year", "max(market_year) last_year")
-        )
-    )
+    texts = ("country_code", "country_name", "attribute_description", "unit_description")
+    counts = ("count(*) AS rows", "min(market_year) AS first_year", "max(market_year) AS last_year")
+    digest = materialize(observations.groupBy(*texts).agg(*exprs(*counts)))
     audit, coverage, _ = run_together(
         release.spark,
         lambda: materialize(audit_country_codes(digest, register)),
@@ -144,7 +135,7 @@ def write_profile(
             "coalesce(sum(rows), 0) AS observation_rows",
             "count(DISTINCT unit_description) AS units",
             "count(DISTINCT attribute_description) AS attributes",
-            "min(market_year) AS first_year",
+            "min(first_year) AS first_year",
             "max(last_year) AS last_year",
         ),
         population.selectExpr("count(*) AS population_rows"),

@@ -1,5 +1,7 @@
 """Data quality reports: broken constraints, the fate of every row, and implausible figures."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,42 +74,30 @@ def facts_out_of_range(sources: Sources, resolution: DataFrame) -> DataFrame:
         findings = check_rules(rows, table.rules, model.QUANTITY)
         return findings.groupBy("iso3", "year", "rule").agg(F.expr("min(found) AS found"))
 
-    cells = unpivot_years(sources.population, "population")
-    findings = {
-        "fact_coffee": broken(
-            _unjudged_coffee(sources.observations, resolution), model.FACT_COFFEE
-        ),
-        "fact_population": allowlist(
-            broken(cells, model.FACT_POPULATION), crosswalk(resolution), "iso3"
-        ),
-    }
-    return stack(findings, "table_name")
+    coffee = broken(_unjudged_coffee(sources.observations, resolution), model.FACT_COFFEE)
+    cells = broken(unpivot_years(sources.population, "population"), model.FACT_POPULATION)
+    population = allowlist(cells, crosswalk(resolution), "iso3")
+    return stack({"fact_coffee": coffee, "fact_population": population}, "table_name")
+
+
+def _sum_of(attributes: Sequence[str]) -> str:
+    total = f"sum(value) FILTER (WHERE attribute_description IN ({literals(attributes)}))"
+    return f"CAST({total} AS {model.QUANTITY})"
 
 
 def row_accounting(
     observations: DataFrame, resolution: DataFrame, countries: DataFrame
 ) -> DataFrame:
     """Rows and kilograms by what the load does with them. The rows add up to the source's."""
-    checked = {
-        attribute: measure
+    checked = {rule.column for rule in model.FACT_COFFEE.rules}
+    sums = {"row_count": "count(*)", "units": "sum(value)"} | {
+        measure: _sum_of([attribute])
         for attribute, measure in model.MEASURES.items()
-        if any(rule.column == measure for rule in model.FACT_COFFEE.rules)
+        if measure in checked
     }
-    by_name = (
-        observations.selectExpr(
-            "*",
-            "country_name AS source_name",
-            f"attribute_description IN ({literals(model.MEASURES)}) AS is_loaded",
-        )
-        .groupBy("source_name", "market_year", "is_loaded")
-        .agg(
-            *exprs("count(*) AS row_count", "sum(value) AS units"),
-            *(
-                F.expr(f"sum(if(attribute_description = '{attribute}', value, NULL)) AS {measure}")
-                for attribute, measure in checked.items()
-            ),
-        )
-    )
+    is_loaded = f"attribute_description IN ({literals(model.MEASURES)}) AS is_loaded"
+    groups = observations.groupBy(*exprs("country_name AS source_name", "market_year", is_loaded))
+    by_name = groups.agg(*exprs(*(f"{total} AS {name}" for name, total in sums.items())))
     dropped_for = f"""
         CASE WHEN status = 'excluded' THEN 'excluded'
              WHEN ({IS_RESOLVED}) IS NOT TRUE THEN 'unresolved'
@@ -116,7 +106,7 @@ def row_accounting(
     by_country = (
         by_name.join(resolution.select("source_name", "iso3", "status"), "source_name", "left")
         .groupBy(F.expr(f"{dropped_for} AS fate"), "iso3", "market_year")
-        .agg(*exprs(*(f"sum({c}) AS {c}" for c in ("row_count", "units", *checked.values()))))
+        .agg(*exprs(*(f"sum({name}) AS {name}" for name in sums)))
     )
     fates = star.judge_quantities(by_country, countries).selectExpr(
         "coalesce(fate, if(reason IS NULL, 'loaded', 'rejected')) AS fate", "row_count", "units"
@@ -163,17 +153,13 @@ def magnitude_check(per_person: DataFrame, expected: float = EXPECTED_KG_PER_PER
         f"consumption_kg * {MAGNITUDE_TOLERANCE} >= population * {expected}"
         f" AND consumption_kg <= population * {expected} * {MAGNITUDE_TOLERANCE}"
     )
+    sums = exprs("sum(domestic_consumption_kg) AS consumption_kg", "sum(population) AS population")
     return (
         per_person.where("kg_per_capita IS NOT NULL")
         .groupBy("year")
-        .agg(
-            *exprs(
-                "sum(domestic_consumption_kg) AS consumption_kg", "sum(population) AS population"
-            )
-        )
-        .withColumns(
-            {"kg_per_person": per_capita("consumption_kg"), "is_plausible": F.expr(plausible)}
-        )
+        .agg(*sums)
+        .withColumn("kg_per_person", per_capita("consumption_kg"))
+        .withColumn("is_plausible", F.expr(plausible))
     )
 
 
@@ -219,17 +205,13 @@ def foreign_units(observations: DataFrame, resolution: DataFrame) -> DataFrame:
 
 def component_mismatches(observations: DataFrame) -> DataFrame:
     """The names and years whose reported production is not the sum of its reported components."""
-    sums = (
-        f"CAST(sum(if(attribute_description {test}, value, NULL)) AS {model.QUANTITY}) AS {name}"
-        for name, test in {"total": "= 'Production'", "components": "<> 'Production'"}.items()
-    )
+    total, components = _sum_of(["Production"]), _sum_of(PRODUCTION_COMPONENTS)
+    attributes = ("Production", *PRODUCTION_COMPONENTS)
     return (
-        filter_attributes(
-            observations, "attribute_description", ("Production", *PRODUCTION_COMPONENTS)
-        )
+        filter_attributes(observations, "attribute_description", attributes)
         .where("country_name IS NOT NULL AND market_year IS NOT NULL")
         .groupBy("country_name", "market_year")
-        .agg(*exprs(*sums))
+        .agg(*exprs(f"{total} AS total", f"{components} AS components"))
         .where("total <> components")
         .selectExpr("*", "total - components AS gap")
     )

@@ -37,8 +37,8 @@ def apply_revisions(reported: DataFrame, current: DataFrame) -> DataFrame:
     """
     layers = stack({"first": reported, "revised": star.reported_quantities(current)}, "layer")
     measures = (
-        f"coalesce(max(if(layer = 'revised', {m}, NULL)), max({m})) AS {m}"
-        for m in model.MEASURES.values()
+        f"max_by({measure}, layer = 'revised') FILTER (WHERE {measure} IS NOT NULL) AS {measure}"
+        for measure in model.MEASURES.values()
     )
     return layers.groupBy(*model.REPORTED.key).agg(*exprs(*measures))
 

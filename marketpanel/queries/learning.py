@@ -14,6 +14,12 @@ def learned_name_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_matcher.cross_validated_matches(data.resolution, data.table(REGISTER))
 
 
+def learned_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key that the learned matcher proposes for each name that stops the gate."""
+    data = Dataset(spark, data_dir)
+    return name_matcher.propose_matches(data.resolution, data.table(REGISTER))
+
+
 def market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four segments of the market landscape, by consumption per person and its growth."""
     standings = marts.latest_standings(Dataset(spark, data_dir).per_person)

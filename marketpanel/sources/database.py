@@ -9,8 +9,9 @@ The SQL is written for PostgreSQL and Apache Derby.
 
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 from urllib.parse import urlparse
 
@@ -22,23 +23,25 @@ from marketpanel.runtime.threads import run_together
 from marketpanel.schema import Table
 
 # Connections per table while the staging tables are filled, and rows per call.
-WRITERS = 8
-BATCH_SIZE = 10_000
+WRITE_OPTIONS = {"numPartitions": 8, "batchsize": 10_000}
 
-# The widest types that Derby has.
-DERBY_TEXT = "VARCHAR(32672)"
-DERBY_PRECISION = 31
 
+@dataclass(frozen=True)
+class _Types:
+    """A database's widest text type, and the most digits that its decimals can have."""
 
-def _quoted(names: Iterable[str]) -> str:
-    return ", ".join(f'"{name}"' for name in names)
+    text: str
+    precision: int
 
+    def in_spark(self, kind: str) -> str:
+        return kind.replace("decimal(38", f"decimal({self.precision}")
 
-def _keys_sql(table: Table) -> Iterator[str]:
-    alter = f"ALTER TABLE {table.short_name} ADD"
-    yield f"{alter} PRIMARY KEY ({_quoted(table.key)})"
-    if parent := table.parent:
-        yield f"{alter} FOREIGN KEY ({_quoted(parent.key)}) REFERENCES {parent.short_name}"
+    def in_sql(self, kind: str) -> str:
+        return {"string": self.text, "double": "DOUBLE PRECISION"}.get(kind, self.in_spark(kind))
+
+
+_POSTGRESQL = _Types("TEXT", 38)
+_DERBY = _Types("VARCHAR(32672)", 31)
 
 
 def embedded_url(spark: SparkSession) -> str:
@@ -56,7 +59,7 @@ class Database:
         self.spark = spark
         self.url = url
         self.properties = dict(properties or {})
-        self._is_derby = url.startswith("jdbc:derby:")
+        self._types = _DERBY if url.startswith("jdbc:derby:") else _POSTGRESQL
 
     def query(self, sql: str) -> DataFrame:
         """The result of a query that the database itself runs."""
@@ -70,84 +73,27 @@ class Database:
             fills = (partial(self._fill, staging[t], t, rows) for t, rows in contents.items())
             run_together(self.spark, *fills)
             with self._transaction() as statement:
-                for sql in self._swap_sql(staging, partial(self._exists, statement)):
+                existing = [table for table in contents if _exists(statement, table.short_name)]
+                for sql in _swap_sql(staging, existing, self._types):
                     statement.execute(sql)
         finally:
             with self._transaction() as statement:
                 for name in staging.values():
-                    if self._exists(statement, name):
+                    if _exists(statement, name):
                         statement.execute(f"DROP TABLE {name}")
 
-    def _swap_sql(
-        self, staging: Mapping[Table, str], exists: Callable[[str], bool]
-    ) -> Iterator[str]:
-        """Existing tables are emptied rather than dropped, so that grants and views survive.
-
-        A new table gets its keys once it is filled, when they can be checked in bulk.
-        """
-        existing = [table for table in staging if exists(table.short_name)]
-        for table in reversed(existing):
-            yield f"DELETE FROM {table.short_name}"
-        for table, source in staging.items():
-            if table in existing:
-                yield self._insert_sql(table, source)
-            else:
-                yield from (self._create_sql(table), self._insert_sql(table, source))
-                yield from _keys_sql(table)
-
-    def _spark_type(self, kind: str) -> str:
-        return kind.replace("decimal(38", f"decimal({DERBY_PRECISION}") if self._is_derby else kind
-
-    def _sql_type(self, kind: str) -> str:
-        if kind == "string":
-            return DERBY_TEXT if self._is_derby else "TEXT"
-        return self._spark_type(kind).upper()
-
     def _fill(self, name: str, table: Table, rows: DataFrame) -> None:
-        columns = {column: self._spark_type(kind) for column, kind in table.columns.items()}
-        writer = conform_columns(rows, columns).write.options(
-            numPartitions=WRITERS, batchsize=BATCH_SIZE
-        )
-        text_keys = [
-            f"{column} {DERBY_TEXT}" for column in table.key if columns[column] == "string"
-        ]
-        if self._is_derby and text_keys:
+        columns = {column: self._types.in_spark(kind) for column, kind in table.columns.items()}
+        writer = conform_columns(rows, columns).write.options(**WRITE_OPTIONS)
+        text_keys = [f"{key} {self._types.text}" for key in table.key if columns[key] == "string"]
+        if self._types is _DERBY and text_keys:
             # Spark would otherwise store every key as a large object.
             writer = writer.option("createTableColumnTypes", ", ".join(text_keys))
         writer.jdbc(self.url, name, properties=self.properties)
 
-    def _create_sql(self, table: Table) -> str:
-        parts = [
-            f'"{name}" {self._sql_type(kind)}{" NOT NULL" if name in table.key else ""}'
-            for name, kind in table.columns.items()
-        ]
-        for rule in table.rules:
-            condition = re.sub(rf"\b{rule.column}\b", f'"{rule.column}"', rule.condition)
-            parts.append(f"CONSTRAINT {table.short_name}_{rule.name} CHECK ({condition})")
-        return f"CREATE TABLE {table.short_name} ({', '.join(parts)})"
-
-    def _insert_sql(self, table: Table, staging: str) -> str:
-        values = (
-            f'CAST("{name}" AS {self._sql_type(kind)})' for name, kind in table.columns.items()
-        )
-        return (
-            f"INSERT INTO {table.short_name} ({_quoted(table.columns)})"
-            f" SELECT DISTINCT {', '.join(values)} FROM {staging}"
-        )
-
-    @staticmethod
-    def _exists(statement, name: str) -> bool:
-        connection = statement.getConnection()
-        catalog = connection.getMetaData()
-        stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
-        found = catalog.getTables(None, connection.getSchema(), stored_name, None)
-        try:
-            return found.next()
-        finally:
-            found.close()
-
     @contextmanager
     def _transaction(self) -> Iterator:
+        """A JDBC statement whose work is committed if the block ends normally."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.properties.items():
@@ -160,3 +106,61 @@ class Database:
         finally:
             connection.rollback()
             connection.close()
+
+
+def _exists(statement, name: str) -> bool:
+    connection = statement.getConnection()
+    catalog = connection.getMetaData()
+    stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
+    found = catalog.getTables(None, connection.getSchema(), stored_name, None)
+    try:
+        return found.next()
+    finally:
+        found.close()
+
+
+def _swap_sql(
+    staging: Mapping[Table, str], existing: Collection[Table], types: _Types
+) -> Iterator[str]:
+    """Existing tables are emptied rather than dropped, so that grants and views survive.
+
+    A new table gets its keys once it is filled, when they can be checked in bulk.
+    """
+    for table in reversed(list(existing)):
+        yield f"DELETE FROM {table.short_name}"
+    for table, source in staging.items():
+        if table not in existing:
+            yield _create_sql(table, types)
+        yield _insert_sql(table, source, types)
+        if table not in existing:
+            yield from _keys_sql(table)
+
+
+def _quoted(names: Iterable[str]) -> str:
+    return ", ".join(f'"{name}"' for name in names)
+
+
+def _create_sql(table: Table, types: _Types) -> str:
+    parts = [
+        f'"{name}" {types.in_sql(kind)}' + (" NOT NULL" if name in table.key else "")
+        for name, kind in table.columns.items()
+    ]
+    for rule in table.rules:
+        condition = re.sub(rf"\b{rule.column}\b", f'"{rule.column}"', rule.condition)
+        parts.append(f"CONSTRAINT {table.short_name}_{rule.name} CHECK ({condition})")
+    return f"CREATE TABLE {table.short_name} ({', '.join(parts)})"
+
+
+def _insert_sql(table: Table, source: str, types: _Types) -> str:
+    values = (f'CAST("{name}" AS {types.in_sql(kind)})' for name, kind in table.columns.items())
+    return (
+        f"INSERT INTO {table.short_name} ({_quoted(table.columns)})"
+        f" SELECT DISTINCT {', '.join(values)} FROM {source}"
+    )
+
+
+def _keys_sql(table: Table) -> Iterator[str]:
+    alter = f"ALTER TABLE {table.short_name} ADD"
+    yield f"{alter} PRIMARY KEY ({_quoted(table.key)})"
+    if parent := table.parent:
+        yield f"{alter} FOREIGN KEY ({_quoted(parent.key)}) REFERENCES {parent.short_name}"

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from marketpanel.runtime.scratch import materialize
+from marketpanel.runtime.scratch import materialize, runs_in_one_process
 from marketpanel.schema import Table
 from marketpanel.sources.warehouse import Release, Warehouse
 
@@ -52,7 +52,7 @@ class StreamJob:
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(lambda batch, number: self.publish(warehouse, batch, number))
         )
-        with _starting, _defaults(warehouse.spark, STATE_SETTINGS):
+        with _starting, _defaults(warehouse.spark, _stream_settings(warehouse.spark)):
             return writer.start()
 
     def publish(self, warehouse: Warehouse, batch: DataFrame, number: int) -> None:
@@ -68,6 +68,14 @@ class StreamJob:
                 release.notes[self.name] = number
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """State partitions are never coalesced, so Spark's default of 200 would swamp one machine."""
+    if runs_in_one_process(spark):
+        cores = spark.sparkContext.defaultParallelism
+        return STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)}
+    return STATE_SETTINGS
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply those settings that the session lacks; a stream copies them as it starts."""

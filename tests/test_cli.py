@@ -4,6 +4,7 @@ import pytest
 
 from marketpanel import cli, model
 from marketpanel.queries.catalog import jobs
+from marketpanel.sources.database import Database, embedded_url
 from marketpanel.streaming.revisions import CURRENT_VALUES
 from tests.support import assert_as_specified
 from tests.worked_example import write_delivery
@@ -32,6 +33,11 @@ def test_stages_run_one_by_one_and_serve_a_ranking(spark, command, odd_dir, tmp_
     assert command("sql", query, "--parameters", '{"since": 1993}') == 0
     assert "1995" in capsys.readouterr().out
 
+    database = Database(spark, embedded_url(spark))
+    assert command("copy", "marts", database.url) == 0
+    copied = database.query("SELECT * FROM per_capita_growth")
+    assert_as_specified(copied, odd_dir, "per_capita_growth")
+
 
 def test_strict_runs_fail_and_publish_nothing(command, warehouse, odd_dir, tmp_path, capsys):
     assert command("ingest", "--files", write_delivery(tmp_path / "files", codes=None)) == 1

@@ -1,12 +1,15 @@
 """Learned models: accuracy on held-out data, no leaks from it, and the same rows on a rerun."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from marketpanel.learning import forecast, name_matcher, segments
+from marketpanel.operators.resolution import crosswalk
+from marketpanel.plans import star
 from marketpanel.queries import learning
 from marketpanel.queries.dataset import Dataset
 from marketpanel.sources import tables
@@ -37,6 +40,21 @@ def test_a_name_s_own_rule_does_not_reach_its_suggestion(spark, sample_dir):
     assert honest in suggestions(data.resolution.withColumn("iso3", misled).repartition(3))
 
 
+def test_withdrawn_rules_are_proposed_again(spark, sample_dir):
+    sources = Dataset(spark, str(sample_dir)).coffee_sources
+    curated = dict(rows_of(crosswalk(star.resolve_names(sources))))
+    fewer_rules = replace(sources, rules=sources.rules.where("source_name < 'M'"))
+    proposals = name_matcher.propose_matches(star.resolve_names(fewer_rules), sources.register)
+    hits = [key == curated[name] for name, key, _ in proposals.collect() if name in curated]
+    assert len(hits) > 30 and np.mean(hits) >= 0.85
+
+
+def test_every_blocked_name_gets_a_row(spark, odd_dir):
+    blocked = f"SELECT source_name FROM ({SPECIFICATIONS['unresolved_names_gate']})"
+    proposals = learning.learned_suggestions(spark, str(odd_dir))
+    assert_equals_sql(proposals.select("source_name"), odd_dir, blocked)
+
+
 def test_forecasts_cover_the_last_five_years(spark, data_dir, sample_dir):
     forecasts = learning.consumption_forecast(spark, str(data_dir))
     wanted = f"""
