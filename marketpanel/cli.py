@@ -222,7 +222,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         result = args.action(build_session(), args)
     except EXPLAINED as problem:
-        print(problem, file=sys.stderr)
+        print(problem, *getattr(problem, "__notes__", ()), sep="\n", file=sys.stderr)
         return 1
     if result is not None and args.output:
         result.write.parquet(args.output)

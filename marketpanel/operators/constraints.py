@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from marketpanel.functions.sql import literal
@@ -10,6 +10,7 @@ from marketpanel.operators.joins import stack, unlisted
 from marketpanel.schema import Rule
 
 EXAMPLES_IN_MESSAGE = 10
+EXAMPLE_WIDTH = 500
 
 
 class MissingColumns(ValueError):
@@ -19,12 +20,20 @@ class MissingColumns(ValueError):
 class CheckFailed(Exception):
     """A check found violations. The message shows a few; ``violations`` has them all."""
 
-    def __init__(self, check: str, violations: DataFrame, examples: Sequence):
+    def __init__(self, check: str, violations: DataFrame, examples: Sequence[Row]):
         self.check = check
         self.violations = violations
-        shown = "".join(f"\n  {row.asDict()}" for row in examples)
+        self.findings: str | None = None
+        shown = "".join(f"\n  {str(row.asDict())[:EXAMPLE_WIDTH]}" for row in examples)
         super().__init__(f"check '{check}' failed, for example:{shown}")
 
+    def keep(self, folder: str) -> None:
+        """Store the violations as Parquet, so that they outlast the run that they stopped."""
+        self.violations.write.parquet(folder)
+        self.violations = self.violations.sparkSession.read.parquet(folder)
+        self.findings = folder
+        self.add_note(f"all findings are in {folder}")
+
 
 def enforce(check: str, violations: DataFrame) -> None:
     """Stop the run with :class:`CheckFailed` if there is any violation."""

@@ -16,7 +16,6 @@ from marketpanel.operators.ordering import rank_rows
 from marketpanel.operators.reshape import scatter_years
 from marketpanel.plans import load
 from marketpanel.plans.star import Sources
-from marketpanel.runtime.files import OwnedFolder
 from marketpanel.runtime.scratch import scratch_path, scratch_scope
 from marketpanel.runtime.threads import run_together
 from marketpanel.sources import csv_files, exports, tables
@@ -116,26 +115,23 @@ def rebuild_from_folders(
         release.create(*model.CORE, *model.MARTS)
     runs = []
     for folders in batched(source_dirs, PREPARED_AT_ONCE):
-        prepared = run_together(spark, *(partial(_prepare, warehouse, f) for f in folders))
-        for release, outcome, findings in prepared:
-            if outcome == PUBLISHED:
-                release.publish()
-            runs.append(Run(outcome, warehouse.current(), findings))
+        for prepared in run_together(spark, *(partial(_prepare, warehouse, f) for f in folders)):
+            if isinstance(prepared, CheckFailed):
+                runs.append(Run(prepared.check, warehouse.current(), prepared.findings))
+            else:
+                prepared.publish()
+                runs.append(Run(PUBLISHED, warehouse.current()))
     return runs
 
 
-def _prepare(warehouse: Warehouse, source_dir: str) -> tuple[Release, str, str | None]:
-    spark = warehouse.spark
-    with warehouse.draft() as release:
-        try:
-            load.stage_rebuild(release, read_delivery(spark, source_dir), strict=True)
-            return release, PUBLISHED, None
-        except CheckFailed as stop:
-            findings = OwnedFolder(spark, warehouse.root.path("stopped"), f"{stop.check}-").uri
-            stop.violations.write.parquet(findings)
-            release.abandon()
-            log.warning("%s was not published (%s); see %s", source_dir, stop.check, findings)
-            return release, stop.check, findings
+def _prepare(warehouse: Warehouse, source_dir: str) -> Release | CheckFailed:
+    try:
+        with warehouse.draft() as release:
+            load.stage_rebuild(release, read_delivery(warehouse.spark, source_dir), strict=True)
+    except CheckFailed as stop:
+        log.warning("%s was not published (%s); see %s", source_dir, stop.check, stop.findings)
+        return stop
+    return release
 
 
 def replay_archive(lines: DataFrame, warehouse_dir: str) -> DataFrame:

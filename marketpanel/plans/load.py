@@ -70,7 +70,8 @@ def load_core(
     """Replace the dimension and then the given facts, setting rejected rows aside with reasons.
 
     The resolved names and their quantities stay in the staging layer, so that revisions can be
-    merged later without reading the observations again.
+    merged later without reading the observations again. A stored fact that is not replaced must
+    still find all its countries in the new dimension.
     """
 
     def load_countries() -> None:
@@ -96,6 +97,15 @@ def load_core(
     run_together(release.spark, *(partial(load_fact, fact) for fact in facts))
     if strict:
         constraints.enforce("constraint", rejected_rows(release, (model.DIM_COUNTRY, *facts)))
+    for kept in FACTS:
+        if kept not in facts and release.has(kept):
+            constraints.enforce("constraint", _orphaned_keys(release, kept))
+
+
+def _orphaned_keys(edition: Edition, fact: Table) -> DataFrame:
+    keys = edition.read(fact).select("iso3").distinct()
+    orphans = constraints.check_foreign_key(keys, edition.read(fact.parent), "iso3")
+    return orphans.selectExpr("iso3", f"'{star.KNOWN_COUNTRY.name}' AS problem")
 
 
 def rejected_rows(edition: Edition, tables: Sequence[Table] = model.CORE) -> DataFrame:
@@ -124,9 +134,7 @@ def audit_core(edition: Edition) -> None:
             constraints.check_rules(rows, table.rules).selectExpr("iso3", "rule AS problem"),
         ]
         if table.parent:
-            keys = rows.select("iso3").distinct()
-            orphans = constraints.check_foreign_key(keys, edition.read(table.parent), "iso3")
-            found.append(orphans.selectExpr("iso3", f"'{star.KNOWN_COUNTRY.name}' AS problem"))
+            found.append(_orphaned_keys(edition, table))
         return union_all(found)
 
     found = stack({table.name: violations(table) for table in model.CORE}, "table_name")

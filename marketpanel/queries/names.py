@@ -8,6 +8,8 @@ from marketpanel.queries.dataset import Dataset, open_warehouse
 from marketpanel.runtime.scratch import materialize, scratch_path
 from marketpanel.sources.tables import OBSERVATIONS, REGISTER, RULES
 
+GATE_COLUMNS = ("source_name", "status", "bad_target", "row_count", "first_year", "last_year")
+
 
 def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match key of every reported name and register label."""
@@ -50,9 +52,7 @@ def ambiguous_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def unresolved_names_gate(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every name that would stop a strict load. With ``strict``, any such name raises."""
     blocked = resolution.unresolved_gate(Dataset(spark, data_dir).resolution, strict)
-    return blocked.select(
-        "source_name", "status", "bad_target", "row_count", "first_year", "last_year"
-    )
+    return blocked.select(*GATE_COLUMNS)
 
 
 def invalid_overrides(spark: SparkSession, data_dir: str) -> DataFrame:

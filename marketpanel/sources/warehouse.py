@@ -17,6 +17,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from marketpanel.functions.sql import identifier, literal, no_rows
+from marketpanel.operators.constraints import CheckFailed
 from marketpanel.operators.joins import union_all
 from marketpanel.operators.reshape import conform_columns
 from marketpanel.runtime.files import Folder, OwnedFolder
@@ -237,8 +238,7 @@ class Release(Edition):
             self._root.rename(draft, f"releases/{state['number']:012d}.json")
         log.info("published release %d of %s", state["number"], self._root.uri)
 
-    def abandon(self) -> None:
-        """Remove what this release has written. It must not be published afterwards."""
+    def _abandon(self) -> None:
         for folder in self._written:
             folder.remove()
 
@@ -258,14 +258,19 @@ class Warehouse:
 
     @contextmanager
     def draft(self) -> Iterator[Release]:
-        """A release for the caller to publish later. It is abandoned if the block fails."""
+        """A release for the caller to publish later.
+
+        If the block fails, what it wrote is removed. A failed check's findings go to ``stopped/``.
+        """
         release = Release(self.spark, self.root)
-        try:
-            with scratch_scope(self.spark):
+        with scratch_scope(self.spark):
+            try:
                 yield release
-        except Exception:
-            release.abandon()
-            raise
+            except Exception as failure:
+                if isinstance(failure, CheckFailed):
+                    failure.keep(self.root.path(f"stopped/{failure.check}-{uuid.uuid4().hex}"))
+                release._abandon()
+                raise
 
     @contextmanager
     def release(self) -> Iterator[Release]:

@@ -52,6 +52,7 @@ RESOLVED_REVISIONS = Table(
 )
 EXCLUDED_REVISIONS = Table("feed.excluded_revisions", RESOLVED_REVISIONS.columns)
 
+# A key cannot be null, so revisions without a name are told apart by ``is_named``.
 ACTIVITY = Table(
     "feed.activity",
     {

@@ -3,6 +3,7 @@ import shutil
 import pytest
 
 from marketpanel import cli, model
+from marketpanel.queries import names
 from marketpanel.queries.catalog import jobs
 from marketpanel.sources.database import Database, embedded_url
 from marketpanel.streaming.revisions import CURRENT_VALUES
@@ -39,11 +40,13 @@ def test_stages_run_one_by_one_and_serve_a_ranking(spark, command, odd_dir, tmp_
     assert_as_specified(copied, odd_dir, "per_capita_growth")
 
 
-def test_strict_runs_fail_and_publish_nothing(command, warehouse, odd_dir, tmp_path, capsys):
+def test_strict_runs_fail_and_publish_nothing(spark, command, warehouse, odd_dir, tmp_path, capsys):
     assert command("ingest", "--files", write_delivery(tmp_path / "files", codes=None)) == 1
     assert "bad_header" in capsys.readouterr().err
     assert command("rebuild", "--tables", odd_dir, "--strict") == 1
-    assert "unresolved" in capsys.readouterr().err
+    findings = capsys.readouterr().err.rpartition("all findings are in ")[2].strip()
+    blocked = spark.read.parquet(findings).select(*names.GATE_COLUMNS)
+    assert_as_specified(blocked, odd_dir, "unresolved_names_gate")
     assert warehouse.read(model.DIM_COUNTRY).isEmpty()
 
 

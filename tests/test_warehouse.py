@@ -6,6 +6,7 @@ import pytest
 from marketpanel import model
 from marketpanel.operators.constraints import CheckFailed
 from marketpanel.plans import load
+from marketpanel.queries import loading
 from marketpanel.runtime.scratch import CHECKPOINT_SETTING, materialize, scratch_scope
 from marketpanel.runtime.threads import run_together
 from marketpanel.schema import Table
@@ -122,6 +123,15 @@ def test_audit_finds_what_a_database_would_refuse(spark, warehouse):
     ]
 
 
+def test_the_dimension_is_not_replaced_from_under_stored_facts(
+    spark, odd_dir, empty_dir, warehouse
+):
+    loading.load_fact_population(spark, str(odd_dir), warehouse.root.uri)
+    with pytest.raises(CheckFailed, match="unknown_country"):
+        loading.load_dim_country(spark, str(empty_dir), warehouse.root.uri)
+    assert not warehouse.read(model.DIM_COUNTRY).isEmpty()
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_go_with_their_scope(spark):
     def file_of(df) -> Path:
         return Path(urlparse(df.inputFiles()[0]).path)
