@@ -1,4 +1,6 @@
+import re
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +18,11 @@ def command(warehouse):
     return lambda *arguments: cli.main([*map(str, arguments), "--warehouse", warehouse.root.uri])
 
 
+def test_every_job_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    assert re.findall(r"^\| `(\w+)`", page, re.MULTILINE) == list(jobs())
+
+
 def test_list_names_every_job(capsys):
     assert cli.main(["list"]) == 0
     assert set(jobs()) <= set(capsys.readouterr().out.split())
