@@ -106,12 +106,12 @@ def _canonical_name(dialect: Dialect, header: str) -> str:
     return f"CASE {' '.join(cases)} ELSE {header} END"
 
 
-def _once(*named: str) -> str:
-    """Select the named expressions so that each is evaluated once per row.
+def _once(named: str) -> str:
+    """Select a named expression so that it is evaluated once per row.
 
     Spark copies a plain column's expression into every later filter that mentions it.
     """
-    return f"inline(array(struct({', '.join(named)})))"
+    return f"inline(array(struct({named})))"
 
 
 def _problems(names: str) -> str:
@@ -251,12 +251,8 @@ def records(parsed: DataFrame) -> DataFrame:
 
 def malformed(*parsed: DataFrame) -> DataFrame:
     """The lines that can't be read as their header promises, each with its ``reason``."""
-    return union_all(
-        lines.where("reason IS NOT NULL").select(
-            lines.columns[: lines.columns.index("line_text") + 1]
-        )
-        for lines in parsed
-    )
+    values = {name for dialect in DIALECTS for name in dialect.columns} | {"series"}
+    return union_all(lines.where("reason IS NOT NULL").drop(*values) for lines in parsed)
 
 
 def delivery_dates(rows: DataFrame) -> list[date]:

@@ -156,6 +156,7 @@ class Release(Edition):
                     self._store(target, self._stored(target.name))
 
     def truncate(self, *tables: Table) -> None:
+        """Make the tables and their rejects empty, whether or not they existed."""
         for table in tables:
             for target in _targets(table).values():
                 self._store(target, [])
@@ -235,7 +236,10 @@ class Release(Edition):
             }
             draft = f"releases/{uuid.uuid4().hex}.draft"
             self._root.write_text(draft, json.dumps(state, indent=1, sort_keys=True))
-            self._root.rename(draft, f"releases/{state['number']:012d}.json")
+            try:
+                self._root.rename(draft, f"releases/{state['number']:012d}.json")
+            except FileExistsError as taken:
+                raise ConcurrentRelease(f"another application has just published {taken}") from None
         log.info("published release %d of %s", state["number"], self._root.uri)
 
     def _abandon(self) -> None:
