@@ -97,11 +97,12 @@ def similar_trigrams(keys: DataFrame, others: DataFrame, threshold: float = 0.5)
 
 
 def _hashed_trigrams(keys: DataFrame) -> DataFrame:
-    """Each key's trigrams as numbers, which are far quicker to compare. No two share a number."""
+    """Trigrams as numbers, which compare faster. No two trigrams of match keys share a hash."""
     return (
         _with_id(keys)
+        .where("length(key) >= 3")
         .withColumn("grams", trigrams("key"))
-        .selectExpr("id", "key", "transform(grams, gram -> int(conv(hex(gram), 16, 10))) AS grams")
+        .selectExpr("id", "key", "transform(grams, gram -> xxhash64(gram)) AS grams")
     )
 
 
@@ -114,7 +115,7 @@ def _minhash_bands(grams: DataFrame) -> DataFrame:
     return (
         spread(grams, "id")
         .selectExpr("id", "grams", f"explode(sequence(1, {BANDS // BANDS_PER_ROW})) AS salt")
-        .selectExpr("id", "salt", "explode(grams) AS gram")
+        .selectExpr("id", "salt", "explode_outer(grams) AS gram")
         .selectExpr("id", "salt", "xxhash64(salt, gram) AS salted")
         .groupBy("id", "salt")
         .agg(F.expr(f"array({bands}) AS signatures"))

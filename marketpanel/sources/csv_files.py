@@ -15,7 +15,9 @@ from marketpanel.runtime.scratch import materialize
 from marketpanel.runtime.threads import run_together
 from marketpanel.sources.exports import DIALECTS, HEADER_LINE, Dialect, Exports, malformed, records
 
-LINES_PER_PIECE = 2_000_000
+# Bounds on the lines of a restored file.
+SHORTEST_PIECE = 10_000
+LONGEST_PIECE = 2_000_000
 
 # A file's place among those of its source: a folder "file_no=3", or the last number in its name.
 FILE_NO = r"""coalesce(
@@ -90,11 +92,14 @@ def _scan(
     return dict(zip(dialects, map(records, parsed)))
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
+def restore_files(lines: DataFrame, folder: str, lines_per_piece: int | None = None) -> None:
     """Write archived lines back as files under ``snapshot_date=…/source=…/file_no=…/``.
 
     One task writes each file, so a long one is cut into pieces that each repeat its header.
     """
+    if lines_per_piece is None:
+        fair_share = lines.count() // (4 * lines.sparkSession.sparkContext.defaultParallelism)
+        lines_per_piece = min(max(fair_share, SHORTEST_PIECE), LONGEST_PIECE)
     file_key = ["snapshot_date", "source", "file_no"]
     piece_key = [*file_key, "piece"]
     piece = f"lpad(greatest(line_no, 0) div {lines_per_piece}, 19, '0') AS piece"

@@ -2,6 +2,7 @@
 
 import random
 import statistics
+import string
 from itertools import combinations, product
 
 import pytest
@@ -80,6 +81,13 @@ def test_word_containment_misses_no_pair(spark):
     )
 
 
+def test_no_two_trigrams_of_match_keys_share_a_hash(spark):
+    grams = [
+        "".join(gram) for gram in product(string.ascii_lowercase + string.digits + " ", repeat=3)
+    ]
+    assert keys_frame(spark, grams).select(F.xxhash64("match_key")).distinct().count() == len(grams)
+
+
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain = random.Random(5).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(1001, 1200))]
