@@ -142,7 +142,11 @@ def watch(spark: SparkSession, args: Namespace) -> None:
         job = RESOLVING_FEED_JOBS[args.job](feed_jobs.read_feed(spark, args.landing), *lookups)
     else:
         raise Refused(f"{args.job} needs --tables for the register and the rules")
-    job.start(Warehouse(spark, args.warehouse), args.every).awaitTermination()
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.compact:
+        with warehouse.release() as release:
+            release.compact(*job.tables)
+    job.start(warehouse, args.every).awaitTermination()
 
 
 def list_superseded(spark: SparkSession, args: Namespace) -> None:
@@ -200,6 +204,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("job", choices=[*FEED_JOBS, *RESOLVING_FEED_JOBS, "stage_observations"])
     stream.add_argument("--tables", metavar="DIR", help=FOLDERS["tables"])
     stream.add_argument("--every", help="keep running at an interval such as '1 minute'")
+    stream.add_argument("--compact", action="store_true", help="merge the job's small files first")
 
     command("superseded", list_superseded, "warehouse")
     return parser

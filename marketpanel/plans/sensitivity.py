@@ -3,6 +3,8 @@
 Cohorts are few but each may hold most countries, so none is ever ranked or scaled in one task.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from marketpanel.operators.ordering import exact_median, rank_rows, top_k
 from marketpanel.operators.scoring import minmax_scores, with_summary
 from marketpanel.operators.skyline import undominated
 from marketpanel.plans.dashboard import TREND_SINCE
-from marketpanel.plans.marts import SCORECARD_SCORES
+from marketpanel.plans.marts import SCORECARD_SCORES, latest_standings, standings_by_year
 from marketpanel.plans.ranking import (
     HOUSE_VIEW,
     PODIUM,
@@ -72,9 +74,8 @@ def rank_stability(markets: DataFrame, strategies: DataFrame) -> DataFrame:
 
 def undominated_markets(markets: DataFrame, strategy: Strategy = HOUSE_VIEW) -> DataFrame:
     """The cohort's markets that no other one dominates. Only the strategy's floor matters."""
-    return undominated(
-        materialize(cohort_scores(markets, strategy).select("iso3", *SCORES)), SCORES
-    )
+    cohort = materialize(cohort_scores(markets, strategy).select("iso3", *SCORES))
+    return undominated(cohort, SCORES)
 
 
 def hedged_shortlist(markets: DataFrame, strategies: DataFrame) -> DataFrame:
@@ -118,20 +119,30 @@ def hedged_shortlist(markets: DataFrame, strategies: DataFrame) -> DataFrame:
     return stack(picks, "role")
 
 
+def _ranking_inputs(standings: DataFrame, *others: str) -> DataFrame:
+    """Only what a ranking needs of the standings, stored because it is read several times."""
+    figures = ("market_size_kg", "kg_per_capita", "population", "per_capita_growth_5y")
+    return materialize(standings.select("iso3", *figures, *others))
+
+
+def _score_afresh(standings: DataFrame, strategy: Strategy, by: Sequence[str] = ()) -> DataFrame:
+    """The cohort scores of each set of standings, with the scorecard's bounds taken within it."""
+    needed = {score: value for score, value in SCORECARD_SCORES.items() if score in SCORES}
+    return cohort_scores(minmax_scores(standings, needed, by), strategy, by)
+
+
 def scorecard_backtest(
-    standings: DataFrame, strategy: Strategy = HOUSE_VIEW, length: int = SHORTLIST_LENGTH
+    per_person: DataFrame, strategy: Strategy = HOUSE_VIEW, length: int = SHORTLIST_LENGTH
 ) -> DataFrame:
-    """The shortlist as of five years before the last fact year, and how its markets then grew.
-
-    ``standings`` are the materialized standings by year.
-    """
+    """The shortlist as of five years before the last fact year, and how its markets then grew."""
+    standings = _ranking_inputs(standings_by_year(per_person), "latest_year", "next_year")
     dated = with_summary(standings, "cutoff_year", f"max(latest_year) - {model.HORIZON}")
     then = dated.where("latest_year <= cutoff_year AND coalesce(next_year > cutoff_year, true)")
     since = dated.where(
         f"latest_year = cutoff_year + {model.HORIZON} AND kg_per_capita IS NOT NULL"
     ).selectExpr("iso3", "per_capita_growth_5y AS later_growth")
     cohort = materialize(
-        cohort_scores(minmax_scores(then, SCORECARD_SCORES), strategy)
+        _score_afresh(then, strategy)
         .join(since, "iso3", "left")
         .selectExpr("iso3", "cutoff_year", "composite", "later_growth", "later_growth > 0 AS grew")
     )
@@ -143,29 +154,25 @@ def scorecard_backtest(
 
 
 def rank_history(
-    standings: DataFrame,
+    per_person: DataFrame,
     strategy: Strategy = HOUSE_VIEW,
     since: int = TREND_SINCE,
     length: int = PODIUM,
 ) -> DataFrame:
     """The top of the ranking as of every fact year from ``since`` on, all years in one pass.
 
-    ``standings`` are the materialized standings by year. Each is repeated for the years in which
-    it was its country's latest.
+    Each standing is repeated for the years in which it was its country's latest.
     """
-    years = f"sequence(greatest(latest_year, {since}), coalesce(next_year - 1, {model.LAST_YEAR}))"
-    as_of = (
-        with_summary(standings, "fact_years", "collect_set(latest_year)")
-        .where(f"coalesce(next_year - 1, {model.LAST_YEAR}) >= {since:d}")
-        .selectExpr(
-            "* EXCEPT (fact_years)", f"explode(array_intersect({years}, fact_years)) as_of_year"
-        )
+    until = f"coalesce(next_year - 1, {model.LAST_YEAR}) AS until"
+    in_force = standings_by_year(per_person).selectExpr("*", until).where(f"until >= {since:d}")
+    standings = _ranking_inputs(in_force, "latest_year", "until")
+    years = f"array_intersect(sequence(greatest(latest_year, {since}), until), fact_years)"
+    as_of = with_summary(standings, "fact_years", "collect_set(latest_year)").selectExpr(
+        "* EXCEPT (fact_years)", f"explode({years}) AS as_of_year"
     )
     by = ["as_of_year"]
-    scores = cohort_scores(minmax_scores(as_of, SCORECARD_SCORES, by), strategy, by)
-    return top_k(scores, best_first(), length, by).select(
-        *by, "rank", "iso3", "latest_year", "composite"
-    )
+    best = top_k(_score_afresh(as_of, strategy, by), best_first(), length, by)
+    return best.select("as_of_year", "rank", "iso3", "latest_year", "composite")
 
 
 def rank_changes(
@@ -174,10 +181,10 @@ def rank_changes(
     strategy: Strategy = HOUSE_VIEW,
     length: int = SHORTLIST_LENGTH,
 ) -> DataFrame:
-    """The markets on the shortlist of either set of latest standings, with their ranks in both."""
+    """The markets that either of two per-capita marts would shortlist, with their ranks in both."""
     by = ["side"]
-    standings = materialize(stack({"before": before, "after": after}, "side"))
-    scores = cohort_scores(minmax_scores(standings, SCORECARD_SCORES, by), strategy, by)
+    sides = stack({"before": latest_standings(before), "after": latest_standings(after)}, "side")
+    scores = _score_afresh(_ranking_inputs(sides, "side"), strategy, by)
     ranked = rank_rows(scores.select("side", "iso3", "composite"), best_first(), by)
     shortlisted = ranked.where(f"rank <= {length:d}").select("iso3")
     figures = (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketpanel.learning import forecast, name_matcher, segments
-from marketpanel.plans import dashboard, marts
+from marketpanel.queries import markets
 from marketpanel.queries.dataset import Dataset
 from marketpanel.sources.tables import REGISTER
 
@@ -22,8 +22,7 @@ def learned_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four segments of the market landscape, by consumption per person and its growth."""
-    standings = marts.latest_standings(Dataset(spark, data_dir).per_person)
-    return segments.market_segments(dashboard.market_landscape(standings))
+    return segments.market_segments(markets.market_landscape(spark, data_dir))
 
 
 def consumption_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def rank_markets(
 
 def market_landscape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumption per person against its five-year growth, for every sizeable market."""
-    return dashboard.market_landscape(Dataset(spark, data_dir).markets)
+    return dashboard.market_landscape(marts.latest_standings(Dataset(spark, data_dir).per_person))
 
 
 def consumption_trend(spark: SparkSession, data_dir: str) -> DataFrame:

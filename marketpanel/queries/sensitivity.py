@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketpanel.plans import marts, revisions, sensitivity
 from marketpanel.queries.dataset import Dataset
-from marketpanel.runtime.scratch import materialize
 from marketpanel.sources import tables
 
 
@@ -33,14 +32,12 @@ def undominated_markets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scorecard_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the ranking of five years ago picked markets that then grew."""
-    standings = marts.standings_by_year(Dataset(spark, data_dir).per_person)
-    return sensitivity.scorecard_backtest(materialize(standings))
+    return sensitivity.scorecard_backtest(Dataset(spark, data_dir).per_person)
 
 
 def rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top three as they would have been ranked in each year since 1990."""
-    standings = marts.standings_by_year(Dataset(spark, data_dir).per_person)
-    return sensitivity.rank_history(materialize(standings))
+    return sensitivity.rank_history(Dataset(spark, data_dir).per_person)
 
 
 def rank_changes_after_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +45,4 @@ def rank_changes_after_revisions(spark: SparkSession, data_dir: str) -> DataFram
     data = Dataset(spark, data_dir)
     revised = revisions.revised_facts(data.sources, data.table(tables.REVISIONS), data.countries)
     after = marts.consumption_per_capita(revised, data.countries, data.population)
-    return sensitivity.rank_changes(
-        marts.latest_standings(data.per_person), marts.latest_standings(after)
-    )
+    return sensitivity.rank_changes(data.per_person, after)

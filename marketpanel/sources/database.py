@@ -146,6 +146,9 @@ def _create_sql(table: Table, types: _Types) -> str:
         for name, kind in table.columns.items()
     ]
     for rule in table.rules:
+        # Derby measures text in UTF-16 units and would refuse codes that are short enough.
+        if types is _DERBY and rule.condition.startswith("length("):
+            continue
         condition = re.sub(rf"\b{rule.column}\b", f'"{rule.column}"', rule.condition)
         parts.append(f"CONSTRAINT {table.short_name}_{rule.name} CHECK ({condition})")
     return f"CREATE TABLE {table.short_name} ({', '.join(parts)})"

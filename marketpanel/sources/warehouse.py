@@ -93,7 +93,9 @@ class Edition:
     def read_with_rejects(
         self, table: Table, partitions: Collection[int] | None = None
     ) -> DataFrame:
-        """The table together with the rows set aside, which have a ``reason``."""
+        """The table together with any rows set aside, which have a ``reason``."""
+        if not table.reject_columns:
+            return self.read(table, partitions)
         folders = self.folders(table, partitions) + self.folders(table.rejects, partitions)
         return self._scan(table.rejects, folders)
 
@@ -213,10 +215,15 @@ class Release(Edition):
         if partitions is None:
             partitions = partitions_of(table, replacing)
         if partitions:
-            read = self.read_with_rejects if table.reject_columns else self.read
-            kept = read(table, partitions).join(replacing, replacing.columns, "left_anti")
+            stored = self.read_with_rejects(table, partitions)
+            kept = stored.join(replacing, replacing.columns, "left_anti")
             self.replace_partitions(table, union_all([kept, rows]), partitions)
 
+    def compact(self, *tables: Table) -> None:
+        """Rewrite those of the tables that exist, so that many small appends become few files."""
+        for table in filter(self.has, tables):
+            self.replace(table, self.read_with_rejects(table))
+
     def publish(self) -> None:
         """Make all staged changes visible at once.
 

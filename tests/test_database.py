@@ -13,7 +13,7 @@ from tests.support import assert_rows, frame, rows_of
 SOUND = {
     model.DIM_COUNTRY: [
         ("AAA", "Côte d'Alba Шец", "NA", None, ""),
-        ("BBB", "Borea", None, "W", None),
+        ("BBB", "Borea", "𝔅𝔬𝔯", "W", None),
     ],
     model.FACT_COFFEE: [
         ("AAA", 2020, Decimal("123456789012345678901.0001"), Decimal(-1), *[None] * 4)

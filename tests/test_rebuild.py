@@ -149,6 +149,7 @@ def test_a_converted_delivery_can_be_profiled_and_keeps_its_file_order(spark, tm
     }
 
 
+# Faults made up for the test: a source's added line or new contents, the outcome, and a finding.
 FAULTS = {
     "no rule file": ("overrides", None, "bad_header", "missing_file"),
     "no key column": ("codes", ["ALPHA 3;LABEL EN"], "bad_header", "iso3"),

@@ -86,6 +86,17 @@ def test_upsert_moves_rows_between_verdicts_and_spares_other_partitions(spark, s
     )
 
 
+def test_compaction_keeps_every_row_and_its_verdict(spark, stocked):
+    with stocked.release() as release:
+        release.append(SALES, sales(spark, ("d", 2021, 4), ("e", 2021, -5, "negative")))
+    before = stocked.current()
+    with stocked.release() as release:
+        release.compact(SALES, model.DIM_COUNTRY)
+    for table in (SALES, SALES.rejects):
+        assert len(stocked.current().folders(table)) < len(before.folders(table))
+        assert rows_of(stocked.read(table)) == rows_of(before.read(table))
+
+
 def test_jobs_on_different_tables_may_overlap(spark, stocked):
     with stocked.release() as slow, stocked.release() as quick:
         slow.append(SHOPS, shops(spark, "c"))
