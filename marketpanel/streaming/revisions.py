@@ -3,6 +3,8 @@
 What each job stores depends only on the revisions seen so far, not on their order or batching.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,20 +54,17 @@ RESOLVED_REVISIONS = Table(
 )
 EXCLUDED_REVISIONS = Table("feed.excluded_revisions", RESOLVED_REVISIONS.columns)
 
-# A key cannot be null, so revisions without a name are told apart by ``is_named``.
-ACTIVITY = Table(
-    "feed.activity",
+ARRIVALS = Table(
+    "feed.arrivals",
     {
-        "published_on": "date",
-        "is_named": "boolean",
+        "revision_id": "bigint",
+        "published_at": "timestamp_ntz",
+        "received_at": "timestamp_ntz",
         "country_name": "string",
-        "revision_count": "bigint",
-        "row_count": "bigint",
-        "late_count": "bigint",
-        "last_received": "timestamp_ntz",
+        "copies": "bigint",
     },
-    key=("published_on", "is_named", "country_name"),
-    partition="year(published_on) * 10 + quarter(published_on)",
+    key=("revision_id", "published_at"),
+    partition="year(published_at) * 10 + quarter(published_at)",
 )
 
 VALUE_HISTORY = Table(
@@ -91,32 +90,46 @@ def read_feed(spark: SparkSession, folder: str, files_per_batch: int = 1_000) ->
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def _distinct(feed: DataFrame) -> DataFrame:
-    return feed.dropDuplicates(["revision_id"])
+def _arrivals(feed: DataFrame) -> DataFrame:
+    """Each revision of a batch once: its ``copies`` so far, and whether it ``is_new``.
+
+    An aggregate combines copies before the shuffle, where a stream's ``dropDuplicates`` would send
+    them all to one task. The current time is fixed for a batch and so identifies it.
+    """
+    stamped = feed.selectExpr("*", "current_timestamp() AS batch_time")
+    return stamped.groupBy(*feed.columns).agg(
+        *exprs("count(*) AS copies", "min(batch_time) = max(batch_time) AS is_new")
+    )
+
+
+def _on_new_revisions(
+    name: str, feed: DataFrame, tables: Sequence[Table], apply: Callable[[Release, DataFrame], None]
+) -> StreamJob:
+    """A job that is given every revision exactly once, however often it is delivered."""
+    new = _arrivals(feed).where("is_new").select(*feed.columns)
+    return StreamJob(name, new, tables, apply, output_mode="update")
 
 
 def latest_values(feed: DataFrame) -> StreamJob:
     """Keep ``CURRENT_VALUES``: each revised cell's current revision, and how many it has had."""
-    current = (
-        _distinct(feed.where(NAMES_A_CELL))
-        .groupBy(*model.CELL)
-        .agg(
+
+    def supersede(release: Release, revisions: DataFrame) -> None:
+        cells = revisions.select(*model.CELL).distinct()
+        decades = partitions_of(CURRENT_VALUES, revisions)
+        stored = release.read(CURRENT_VALUES, decades).join(cells, list(model.CELL), "left_semi")
+        contenders = stored.unionByName(revisions.selectExpr("*", "1L AS revision_count"))
+        current = contenders.groupBy(*model.CELL).agg(
             *exprs(
                 f"max_by(revision_id, {REVISION_ORDER}) AS revision_id",
                 "max(published_at) AS published_at",
                 f"max_by(value, {REVISION_ORDER}) AS value",
-                "count(*) AS revision_count",
+                "sum(revision_count) AS revision_count",
             )
         )
-    )
-    return _upserting("latest_values", current, CURRENT_VALUES)
+        release.upsert(CURRENT_VALUES, current, cells, decades)
 
-
-def _upserting(name: str, aggregate: DataFrame, table: Table) -> StreamJob:
-    """Store the rows of a streaming aggregate as they change."""
-    return StreamJob(
-        name, aggregate, [table], lambda release, rows: release.upsert(table, rows), "update"
-    )
+    of_cells = feed.where(NAMES_A_CELL).select(*model.APPLIED_REVISIONS.columns)
+    return _on_new_revisions("latest_values", of_cells, [CURRENT_VALUES], supersede)
 
 
 def name_gate(feed: DataFrame, register: DataFrame, rules: DataFrame) -> StreamJob:
@@ -135,22 +148,22 @@ def name_gate(feed: DataFrame, register: DataFrame, rules: DataFrame) -> StreamJ
             lambda: release.append(EXCLUDED_REVISIONS, judged.where("status = 'excluded'")),
         )
 
-    tables = [RESOLVED_REVISIONS, EXCLUDED_REVISIONS]
-    return StreamJob("name_gate", _distinct(feed), tables, sort_out)
+    return _on_new_revisions("name_gate", feed, [RESOLVED_REVISIONS, EXCLUDED_REVISIONS], sort_out)
 
 
 def gate_report(edition: Edition) -> DataFrame:
     """Each name that the gate has seen: what became of it, how often, and since when."""
-    seen = union_all(
-        [edition.read_with_rejects(RESOLVED_REVISIONS), edition.read(EXCLUDED_REVISIONS)]
-    )
+    seen = union_all(map(edition.read_with_rejects, (RESOLVED_REVISIONS, EXCLUDED_REVISIONS)))
     return seen.groupBy(F.expr("country_name AS source_name"), "status", "iso3").agg(
         *exprs("count(*) AS revision_count", "min(received_at) AS first_received")
     )
 
 
 def global_trend(feed: DataFrame, register: DataFrame, rules: DataFrame) -> StreamJob:
-    """Merge each batch into a loaded warehouse's fact table, and publish the new world totals."""
+    """Merge each batch into a loaded warehouse's fact table, and publish the new world totals.
+
+    A merge is not affected by repeats, so this job needs no state of its own.
+    """
 
     def merge(release: Release, revisions: DataFrame) -> None:
         refresh_global_trend(release, merge_revisions(release, revisions, register, rules))
@@ -159,46 +172,28 @@ def global_trend(feed: DataFrame, register: DataFrame, rules: DataFrame) -> Stre
 
 
 def release_activity(feed: DataFrame) -> StreamJob:
-    """Keep ``ACTIVITY``: the rows, revisions and late revisions per day of publication and name."""
-    is_late = f"received_at > published_at + INTERVAL {LATE_AFTER_HOURS} HOURS"
-    activity = (
-        union_all(
-            [
-                feed.selectExpr("*", "false AS is_first"),
-                _distinct(feed).selectExpr("*", "true AS is_first"),
-            ]
-        )
-        .groupBy(
-            *exprs(
-                "date(published_at) AS published_on",
-                "country_name IS NOT NULL AS is_named",
-                "coalesce(country_name, '') AS country_name",
-            )
-        )
-        .agg(
-            *exprs(
-                "count_if(is_first) AS revision_count",
-                "count_if(NOT is_first) AS row_count",
-                f"count_if(is_first AND {is_late}) AS late_count",
-                "max(received_at) AS last_received",
-            )
-        )
-    )
-    return _upserting("release_activity", activity, ACTIVITY)
+    """Keep ``ARRIVALS``: when each revision was published and received, and how often it came."""
+
+    def record(release: Release, arrivals: DataFrame) -> None:
+        release.upsert(ARRIVALS, arrivals)
+
+    arrivals = _arrivals(feed.drop("market_year", "attribute_description", "value")).drop("is_new")
+    return StreamJob("release_activity", arrivals, [ARRIVALS], record, output_mode="update")
 
 
 def activity_report(edition: Edition) -> DataFrame:
     """Per day of publication: how many revisions were issued, and how many came twice or late."""
+    is_late = f"received_at > published_at + INTERVAL {LATE_AFTER_HOURS} HOURS"
     return (
-        edition.read(ACTIVITY)
-        .groupBy("published_on")
+        edition.read(ARRIVALS)
+        .groupBy(F.expr("date(published_at) AS published_on"))
         .agg(
             *exprs(
-                "sum(revision_count) AS revision_count",
-                "sum(row_count - revision_count) AS repeat_count",
-                "sum(late_count) AS late_count",
-                "count_if(is_named) AS name_count",
-                "max(last_received) AS last_received",
+                "count(*) AS revision_count",
+                "sum(copies - 1) AS repeat_count",
+                f"count_if({is_late}) AS late_count",
+                "count(DISTINCT country_name) AS name_count",
+                "max(received_at) AS last_received",
             )
         )
     )
@@ -214,9 +209,10 @@ def find_jumps(history: DataFrame) -> DataFrame:
     previous = ranked.selectExpr(
         *model.CELL, "rank + 1 AS rank", "revision_id AS previous_id", "value AS previous_value"
     )
-    pairs = ranked.join(previous, [*model.CELL, "rank"])
-    return pairs.where(is_slip("value", "previous_value", model.SLIP_FACTOR)).select(
-        *OPEN_FLAGS.columns
+    return (
+        ranked.join(previous, [*model.CELL, "rank"])
+        .where(is_slip("value", "previous_value", model.SLIP_FACTOR))
+        .select(*OPEN_FLAGS.columns)
     )
 
 
@@ -225,13 +221,14 @@ def revision_jumps(feed: DataFrame) -> StreamJob:
 
     def flag_anew(release: Release, revisions: DataFrame) -> None:
         cells = revisions.select(*model.CELL).distinct()
-        earlier = release.read(VALUE_HISTORY, partitions_of(VALUE_HISTORY, revisions))
-        history = lookup_join(earlier, cells, model.CELL, "left_semi").unionByName(revisions)
+        decades = partitions_of(VALUE_HISTORY, revisions)
+        earlier = lookup_join(release.read(VALUE_HISTORY, decades), cells, model.CELL, "left_semi")
+        history = earlier.unionByName(revisions)
         run_together(
             release.spark,
             lambda: release.append(VALUE_HISTORY, revisions),
-            lambda: release.upsert(OPEN_FLAGS, find_jumps(history), replacing=cells),
+            lambda: release.upsert(OPEN_FLAGS, find_jumps(history), cells, decades),
         )
 
-    positive = _distinct(feed.where(f"value > 0 AND {NAMES_A_CELL}")).select(*VALUE_HISTORY.columns)
-    return StreamJob("revision_jumps", positive, [VALUE_HISTORY, OPEN_FLAGS], flag_anew)
+    positive = feed.where(f"value > 0 AND {NAMES_A_CELL}").select(*VALUE_HISTORY.columns)
+    return _on_new_revisions("revision_jumps", positive, [VALUE_HISTORY, OPEN_FLAGS], flag_anew)

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from marketpanel.queries.catalog import jobs
-from tests.support import SPECIFICATIONS, assert_as_specified
+from tests.support import SPECIFICATIONS, assert_as_specified, run_sql
 
 SPECIFIED = [name for name in jobs() if name in SPECIFICATIONS]
 
@@ -17,7 +17,7 @@ def comparisons(request, spark, data_dir):
     def compare(name: str) -> None:
         assert_as_specified(jobs()[name](spark, str(data_dir)), data_dir, name)
 
-    items = (item for item in request.session.items if item.module is request.module)
+    items = (item for item in request.session.items if "comparisons" in item.fixturenames)
     selected = dict.fromkeys(item.callspec.params["name"] for item in items)
     pool = ThreadPoolExecutor(6)
     yield {name: pool.submit(compare, name) for name in selected}
@@ -27,3 +27,7 @@ def comparisons(request, spark, data_dir):
 @pytest.mark.parametrize("name", SPECIFIED)
 def test_job_matches_its_specification(comparisons, name):
     comparisons[name].result()
+
+
+def test_no_comparison_passes_for_lack_of_rows(odd_dir):
+    assert [name for name in SPECIFIED if not run_sql(odd_dir, SPECIFICATIONS[name])] == []

@@ -107,6 +107,25 @@ def test_a_late_revision_withdraws_a_flag(spark, warehouse, tmp_path):
     assert flags_after({2: 8}) == []
 
 
+def test_copies_count_once_within_and_across_the_batches_of_one_run(spark, warehouse, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    moment = datetime(2025, 1, 1)
+    for file_no in range(1, 4):
+        rows = [
+            (n, moment, moment, "Alba", 2024, "Imports", Decimal(n)) for n in [0] * 500 + [file_no]
+        ]
+        pq.write_table(arrow_table(revisions.FEED.ddl, rows), folder / f"{file_no}.parquet")
+    feed = revisions.read_feed(spark, str(folder), files_per_batch=1)
+    for job in (revisions.latest_values(feed), revisions.release_activity(feed)):
+        job.start(warehouse).awaitTermination()
+
+    stored = warehouse.current()
+    assert stored.notes == {"latest_values": 2, "release_activity": 2}
+    assert_rows(stored.read(revisions.CURRENT_VALUES), [("Alba", 2024, "Imports", 3, moment, 3, 4)])
+    assert_rows(revisions.activity_report(stored), [(moment.date(), 4, 1499, 0, 1, moment)])
+
+
 def test_each_landed_file_is_staged_once(spark, warehouse, tmp_path):
     folder = tmp_path / "landing" / "2025-07-01"
     folder.mkdir(parents=True)
