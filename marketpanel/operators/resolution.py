@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketpanel.functions.sql import exprs
 from marketpanel.functions.text import match_key
 from marketpanel.operators.constraints import enforce
-from marketpanel.operators.joins import unlisted
+from marketpanel.operators.joins import lookup_join, unlisted
 from marketpanel.operators.reshape import dedupe_last
 
 IS_RESOLVED = "status IN ('exact', 'override')"
@@ -48,15 +48,9 @@ def name_lookup(register: DataFrame) -> DataFrame:
 
 def match_labels(names: DataFrame, register: DataFrame) -> DataFrame:
     """Add each ``source_name``'s ``match_key``, ``is_hit`` and the hit label's ``label_iso3``."""
-    labels = name_lookup(register).selectExpr("match_key AS _label_key", "iso3 AS label_iso3")
-    # Names in other scripts have no match key. Joining each on a text of its own, which no label
-    # can equal, keeps them from piling up in the partition of the null key.
-    same_key = F.expr("coalesce(match_key, concat('#', source_name)) = _label_key")
-    return (
-        normalize_names(names, "source_name")
-        .join(labels, same_key, "left")
-        .selectExpr("* EXCEPT (_label_key)", "_label_key IS NOT NULL AS is_hit")
-    )
+    labels = name_lookup(register).selectExpr("match_key", "iso3 AS label_iso3", "true AS is_hit")
+    matched = lookup_join(normalize_names(names, "source_name"), labels, "match_key", "left")
+    return matched.fillna({"is_hit": False})
 
 
 def rules_in_force(rules: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -69,7 +63,7 @@ def rules_in_force(rules: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 def mark_listed_targets(rules: DataFrame, register: DataFrame) -> DataFrame:
     """Add ``is_listed``: true if the rule's ``iso3`` is a key of the register, else null."""
     keys = register.selectExpr("iso3", "true AS is_listed").distinct()
-    return rules.join(keys, "iso3", "left")
+    return lookup_join(rules, keys, "iso3", "left")
 
 
 def resolve_entities(names: DataFrame, register: DataFrame, rules: DataFrame) -> DataFrame:

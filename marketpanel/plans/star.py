@@ -112,10 +112,12 @@ def _single_and_repeated(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Only the latter can repeat or contradict each other, so only they are shuffled cell by cell.
     Equal cells make one row that counts its ``copies``.
     """
-    repeated = lines.groupBy("iso3").count().where("count > 1")
-    cells = unpivot_years(lookup_join(lines, repeated, "iso3", "left_semi"), "population")
+    codes = lines.groupBy("iso3").agg(*exprs("count(*) AS lines", "any_value(series) AS series"))
+    repeated = lookup_join(lines, codes.where("lines > 1").select("iso3"), "iso3", "left_semi")
+    # Without the rebalance, all cells of a code would be counted in the task that joined it.
+    cells = unpivot_years(repeated.hint("rebalance"), "population")
     return (
-        lookup_join(lines, repeated, "iso3", "left_anti"),
+        codes.where("lines = 1").drop("lines"),
         cells.groupBy(*cells.columns).agg(F.expr("count(*) AS copies")),
     )
 
