@@ -40,8 +40,10 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def _current_folder(spark: SparkSession) -> OwnedFolder:
-    if scope := _scope.get():
-        return scope
+    return _scope.get() or _application_folder(spark)
+
+
+def _application_folder(spark: SparkSession) -> OwnedFolder:
     with _lock:
         root = _shared_root(spark)
         key = (spark.sparkContext.applicationId, root)
@@ -51,9 +53,13 @@ def _current_folder(spark: SparkSession) -> OwnedFolder:
         return _application_folders[key]
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused shared path that lasts as long as the enclosing scope, or else the application."""
-    return _current_folder(spark).path(f"{label}-{uuid.uuid4().hex}")
+def scratch_path(spark: SparkSession, label: str, lasting: bool = False) -> str:
+    """An unused shared path that lasts as long as the enclosing scope, or else the application.
+
+    A ``lasting`` path ignores the scope.
+    """
+    folder = _application_folder(spark) if lasting else _current_folder(spark)
+    return folder.path(f"{label}-{uuid.uuid4().hex}")
 
 
 @contextmanager
