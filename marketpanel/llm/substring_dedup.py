@@ -42,7 +42,7 @@ _HASHED_AT_ONCE = 1 << 15
 _SORTED_AT_ONCE = 1024
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "length": pa.int64()}))
-_CUT = "text string, kept_bytes binary, removed_spans array<struct<start: long, length: long>>"
+_CUT = "kept_bytes binary, removed_spans array<struct<start: long, length: long>>"
 
 
 @dataclass(frozen=True)
@@ -78,19 +78,44 @@ def remove_repeats(
     Earlier means in a document with a smaller id, or further up in the same one. Strings never
     cross documents, may overlap, and are judged on the input.
 
-    Every row is returned with its text shortened, and with two columns that replace any of the
-    same name: ``removed_spans``, the maximal runs cut (byte ``start`` and ``length``), and
-    ``kept_bytes``, exactly what remains. The text also omits characters that were cut in part.
+    For every row: ``doc_id``, ``removed_spans``, the maximal runs cut (byte ``start`` and
+    ``length``), and ``kept_bytes``, exactly what remains of its UTF-8.
 
-    A null text stays null and has no bytes. Null ids come last, and different texts under one id
-    in an arbitrary but fixed order. Rows equal in id and text are one document and fare alike.
-    An empty table gives no rows. ``bucket_segments`` bounds what a task must sort at once and
-    does not affect the result.
+    A null text has no bytes. Null ids come last, and different texts under one id in an arbitrary
+    but fixed order. Rows equal in id and text are one document and fare alike. An empty table
+    gives no rows. ``bucket_segments`` bounds what a task must sort at once and does not affect
+    the result.
     """
+    cut = _cut(documents(docs, id_col, text_col), length, bucket_segments, whole_characters=False)
+    return cut.select("doc_id", "cut.removed_spans", "cut.kept_bytes")
+
+
+def drop_repeats(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    length: int = MIN_LENGTH,
+    bucket_segments: int = BUCKET_SEGMENTS,
+) -> DataFrame:
+    """All rows and columns, with each text shortened as by ``remove_repeats``.
+
+    A character that was cut in part goes altogether, and a null text stays null.
+    """
+    rows = documents(docs, id_col, text_col)
+    blank = F.when(F.col("original")[text_col].isNotNull(), "")
+    rows = rows.withColumn("original", F.col("original").withField(text_col, blank))
+    text = F.concat(F.col("original")[text_col], F.col("cut.kept_bytes").cast("string"))
+    return (
+        _cut(rows, length, bucket_segments, whole_characters=True)
+        .select(F.col("original").withField(text_col, text).alias("result"))
+        .select("result.*")
+    )
+
+
+def _cut(rows: DataFrame, length: int, bucket_segments: int, whole_characters: bool) -> DataFrame:
     if length < 1 or bucket_segments < 1:
         raise ValueError("length and bucket_segments must be positive")
     shape = _Windows(length)
-    rows = documents(docs, id_col, text_col)
     suspects = store(_repeated_anchors(rows, shape))
     segments = (
         rows.select("row_hash", "doc_id", "text")
@@ -111,25 +136,9 @@ def remove_repeats(
         .agg(F.collect_list(F.struct("doc_id", "start", "mask")).alias("earliest"))
     )
     findings = store(suspects.join(earliest, "row_hash", "left"))
-
-    text = F.col("original")[text_col].cast("string")
-    cut = batch_column(
-        partial(_cut_texts, shape),
-        _CUT,
-        F.coalesce(text, F.lit("")).cast("binary"),
-        "starts",
-        F.expr("filter(earliest, found -> found.doc_id <=> doc_id)"),
-    )
-    result = F.col("original").withField(text_col, F.when(text.isNotNull(), F.col("cut.text")))
-    for name in ("kept_bytes", "removed_spans"):
-        result = result.withField(name, F.col("cut")[name])
-    return (
-        rows.drop("text")
-        .join(findings, "row_hash", "left")
-        .select("original", cut.alias("cut"))
-        .select(result.alias("result"))
-        .select("result.*")
-    )
+    own = F.expr("filter(earliest, found -> found.doc_id <=> doc_id)")
+    cut = batch_column(partial(_cut_texts, shape, whole_characters), _CUT, "text", "starts", own)
+    return rows.join(findings, "row_hash", "left").withColumn("cut", cut)
 
 
 def bucket_pointers(data: bytes, depth: int) -> np.ndarray:
@@ -361,17 +370,18 @@ def _removed_runs(found: _Segments, earliest: list[dict], length: int) -> list[l
     return removed
 
 
-def _cut_texts(shape: _Windows, texts: pa.Array, starts: pa.Array, earliest: pa.Array) -> pa.Array:
-    readable, exact, spans = [], [], []
+def _cut_texts(
+    shape: _Windows, whole_characters: bool, texts: pa.Array, starts: pa.Array, earliest: pa.Array
+) -> pa.Array:
+    remains, spans = [], []
     for (text, found), marks in zip(_suspect_segments(texts, starts, shape), earliest):
         removed = _removed_runs(found, marks.as_py() or [], shape.length)
         edges = [0, *(edge for run in removed for edge in run), len(text)]
         kept = [text[start:end] for start, end in zip(edges[::2], edges[1::2])]
-        exact.append(b"".join(kept))
-        whole = "".join(part.decode(errors="ignore") for part in kept).encode()
-        readable.append(exact[-1] if len(whole) == len(exact[-1]) else whole)
+        if whole_characters and removed:
+            kept = [part.decode(errors="ignore").encode() for part in kept]
+        remains.append(b"".join(kept))
         spans.append([(start, end - start) for start, end in removed])
     return pa.StructArray.from_arrays(
-        [pa.array(readable, pa.string()), pa.array(exact, pa.binary()), pa.array(spans, _SPANS)],
-        ["text", "kept_bytes", "removed_spans"],
+        [pa.array(remains, pa.binary()), pa.array(spans, _SPANS)], ["kept_bytes", "removed_spans"]
     )

@@ -40,14 +40,14 @@ def ship_package(spark: SparkSession) -> None:
     _supplied_applications.add(context.applicationId)
 
 
-def store(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back.
+def store(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``df`` to a new ``path``, by default in the shared checkpoint folder, and read it back.
 
     The table outlives any executor, so the shuffle files behind it are released at once. A job
     then needs disk for its largest step rather than for the sum of its steps.
     """
     spark = df.sparkSession
-    path = scratch_path(spark, "table")
+    path = path or scratch_path(spark, "table")
     before = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from marketpanel.llm.substring_dedup import bucket_pointers, remove_repeats
+from marketpanel.llm.substring_dedup import bucket_pointers, drop_repeats, remove_repeats
 from tests.llm.corpus import prose, table, tuples, with_clashing_columns
 
 
@@ -60,18 +60,17 @@ def test_text_omits_characters_that_were_cut_in_part(spark):
     rows = [(1, f"é{shared}é"), (2, f"start ũ{shared}ü end")]
     later = remove_repeats(table(spark, rows)).where("doc_id = 2").first()
     assert bytes(later.kept_bytes) == b"start \xc5\xbc end"
-    assert later.text == "start  end"
+    assert drop_repeats(table(spark, rows)).where("doc_id = 2").first().text == "start  end"
 
 
 def test_odd_rows_and_clashing_columns(spark):
     rng = random.Random(0)
     first, second = prose(rng, 40), prose(rng, 40)
     rows = [(1, first), (1, first), (None, first + "!"), (1, second), (2, second), (3, None)]
-    found = remove_repeats(with_clashing_columns(table(spark, rows)))
+    found = drop_repeats(with_clashing_columns(table(spark, rows)))
     expected = [(1, first), (1, first), (None, "!"), (1, second), (2, ""), (3, None)]
     assert tuples(found.select("doc_id", "text")) == sorted(expected, key=repr)
-    assert tuples(found.select("starts", "cut", "`a.b`").distinct()) == [("mine",) * 3]
-    assert found.columns.count("kept_bytes") == 1
+    assert tuples(found.select("kept_bytes", "cut", "`a.b`").distinct()) == [("mine",) * 3]
 
 
 def test_empty_table(spark):
