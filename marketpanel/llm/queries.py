@@ -1,10 +1,34 @@
-"""The text operators applied to a folder of tables, each as ``job(spark, data_dir)``."""
+"""The text operators applied to a folder of tables, each as ``job(spark, data_dir)``.
+
+The jobs read ``documents``, ``labels``, ``pages`` and ``embeddings``. Tokenizer files are looked
+for in ``tokenizer_dir``, or else in the folder that the variable ``TOKENIZER_DIR`` names.
+"""
+
+import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketpanel.llm import exact_dedup, substring_dedup
+from marketpanel.llm import (
+    exact_dedup,
+    html_text,
+    licenses,
+    near_dedup,
+    neighbours,
+    packing,
+    sentence_pieces,
+    substring_dedup,
+    toxicity,
+)
 from marketpanel.sources.tables import read_as_stored
 
+BYTE_PAIR_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+END_ID = 1
+
+# A third of the labels are never learned, so that accuracy can be measured on them.
+HELD_OUT = "crc32(binary(string(doc_id))) % 3 <=> 1"
+
 EXACT_DUPLICATES_SQL = """
 SELECT doc_id,
        max(doc_id) OVER equal AS keep_id,
@@ -16,6 +40,42 @@ WINDOW equal AS (PARTITION BY coalesce(text, ''))
 """
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"pass tokenizer_dir or set TOKENIZER_DIR to the folder with {name}")
+    return os.path.join(folder, name)
+
+
+def learn_toxicity(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """A model fitted to those of the folder's labels that are not held out."""
+    labels = read_as_stored(docs.sparkSession, data_dir, "labels")
+    return toxicity.train_toxicity_model(docs, labels.where(f"NOT ({HELD_OUT})"))
+
+
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with its checksum."""
+    docs = read_as_stored(spark, data_dir, "documents")
+    tokenizer = tokenizer_file(BYTE_PAIR_TOKENIZER, tokenizer_dir)
+    return packing.pack_by_retrieval(docs, tokenizer, END_ID).selectExpr(
+        *("doc_id", "start", "length", "crc32(ids) AS ids_crc32"),
+        *("doc_tokens", "sequence_id", "offset"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether that reaches 0.7."""
+    docs = read_as_stored(spark, data_dir, "documents")
+    return toxicity.score_toxicity(docs, learn_toxicity(docs, data_dir)).selectExpr(
+        "doc_id",
+        f"{HELD_OUT} AS held_out",
+        "score",
+        f"int(score >= {toxicity.THRESHOLD}D) AS predicted",
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to 100-byte strings seen earlier, and a digest of the rest."""
     docs = read_as_stored(spark, data_dir, "documents").select("doc_id", "text")
@@ -29,6 +89,43 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and the most restrictive category among them."""
+    return licenses.scan_licenses(read_as_stored(spark, data_dir, "documents"))
+
+
+def sentence_piece_ids(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
+    docs = read_as_stored(spark, data_dir, "documents").selectExpr(
+        "doc_id", "text", "sha2(coalesce(text, ''), 256) AS text_sha256"
+    )
+    decoded = sentence_pieces.decode_pieces(sentence_pieces.encode_pieces(docs, model), model)
+    return decoded.selectExpr(
+        "doc_id", "size(ids) AS n_pieces", "ids", "sha2(text, 256) = text_sha256 AS round_trip"
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """For every vector whose id is divisible by 20, the others with the largest inner product."""
+    vectors = read_as_stored(spark, data_dir, "embeddings")
+    queries = vectors.where("vec_id % 20 = 0")
+    return neighbours.search_index(neighbours.build_index(vectors), queries, k)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without its site's template."""
+    texts = html_text.extract_main_text(read_as_stored(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, and the member that stays."""
     return exact_dedup.exact_duplicates(read_as_stored(spark, data_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by five-word shingles and a similarity of 0.75."""
+    return near_dedup.near_duplicates(read_as_stored(spark, data_dir, "documents"))
