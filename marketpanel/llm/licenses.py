@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # From the least to the most restrictive.
-CATEGORIES = ("public_domain", "permissive", "copyleft", "other", "restricted", "proprietary")
+CATEGORIES = "none public_domain permissive copyleft other restricted proprietary".split()
 
 # A sentence without any of these is not about licensing.
 LEGAL_WORDS = (
-    *("licen", "rights reserved", "permission", "redistribut", "warrant", "public domain"),
-    *("creative commons", "advertising materials", "liable", "gpl", "cc by", "cc-by", "cc0"),
-    *("under the", "under mit", "under apache", "under bsd"),
+    *("licen", "reserved", "permission", "redistribut", "advertising", "warrant", "liable"),
+    *("domain", "unencumbered", "commons", "cc by", "cc-by", "cc0"),
+    *("gpl", "apache", "bsd", "under mit"),
 )
 
 _GRANT = (
@@ -133,7 +133,7 @@ def scan_licenses(
         return F.greatest(F.lit(False), *(text.contains(word) for word in legal_words))
 
     text = F.col("text")
-    candidates = F.filter(F.split(text, _SENTENCE_END), lambda part: legal(_normalise(part)))
+    candidates = F.filter(F.split(text, _SENTENCE_END), legal)
     normalised = F.transform(candidates, lambda part: _normalise(part))
     identifiers = F.flatten(F.transform(normalised, lambda part: _identify(part, sentences)))
 
@@ -151,7 +151,7 @@ def scan_licenses(
         .select(
             "doc_id",
             F.array_distinct(F.regexp_extract_all("matched", F.lit(r"\[\d(.*?)]"))).alias("licenses"),
-            F.coalesce(F.lit(list(CATEGORIES))[F.array_max(ranks)], F.lit("none")).alias("category"),
+            F.lit(CATEGORIES)[F.array_max(F.array_append(ranks, 0))].alias("category"),
             F.transform("ids", lambda name: F.substring_index(name, ":", 1)).alias("sentence_ids"),
         )
     )

@@ -2,6 +2,8 @@
 
 import random
 
+from tests.support import frame
+
 DOCUMENTS = "doc_id long, text string"
 
 # Names that the operators use for their own working and result columns.
@@ -25,7 +27,7 @@ def prose(rng: random.Random, words: int, choices: list[str] = WORDS) -> str:
 
 
 def table(spark, rows, schema: str = DOCUMENTS, partitions: int = 3):
-    return spark.createDataFrame(list(rows), schema).coalesce(partitions)
+    return frame(spark, schema, rows).coalesce(partitions)
 
 
 def with_clashing_columns(df):
