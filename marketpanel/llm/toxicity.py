@@ -6,20 +6,24 @@ kernel once for each distinct word. A document is as toxic as its worst sentence
 is.
 
 Labels may be given for sentences or for whole documents. Every sentence of a clean document is
-clean, and a toxic document is represented by its worst one (MI-SVM; Andrews et al., 2002). Training
-alternates: Spark finds each labelled document's worst sentence under the present model, and the
+clean, and a toxic document is represented by its worst ones (Andrews et al., 2002). Training
+alternates: Spark finds each labelled document's worst sentences under the present model, and the
 machine is fitted again to the sentences labelled in this way.
 """
 
+import math
+import random
 import re
+import string
 from collections import Counter
 from dataclasses import dataclass, field, replace
 from functools import partial
+from heapq import nlargest
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from marketpanel.llm.string_kernel import Landmarks, SubsequenceKernel
@@ -32,6 +36,13 @@ MAX_TRAINING_DOCUMENTS = 10_000
 SENTENCE_TOKENS = 32
 WORD_LETTERS = 24
 
+# Beyond its worst sentence, a toxic document gives those that are toxic with near certainty.
+_TOXIC_SENTENCES = 3
+_CERTAINTY = 0.99
+# Assumed before any evidence: one word in a thousand is an insult, and nearly all documents that
+# have an insult are labelled toxic.
+_INSULT_LOG_ODDS = -7
+_LABELLED_TOXIC = 0.97
 _REMEMBERED_TOKENS = 1_200_000
 _SENTENCE_END = re.compile(r"[.!?]\s")
 _SPELLED_OUT = re.compile(r" \w \w \w(?: \w)+\b")
@@ -67,28 +78,30 @@ def readings(token: str) -> list[str]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is ``bias`` plus its words' weighted similarities to the landmarks."""
+    """A sentence's margin is -1 plus its words' weighted similarities to the landmarks.
+
+    The bias is fixed, so that only what a sentence says can make it toxic, never what it lacks.
+    """
 
     landmarks: Landmarks
     weights: np.ndarray
-    bias: float = -1.0
     slope: float = 1.0
     intercept: float = 0.0
     _token_values: dict[str, float] = field(default_factory=dict, init=False, repr=False)
 
-    def worst_sentences(self, texts: list[str]) -> list[tuple[float, Sentence]]:
-        """Each text's greatest margin, with the sentence that has it."""
+    def margins(self, texts: list[str]) -> list[list[tuple[float, Sentence]]]:
+        """The sentences of each text, each after its margin."""
         split = [sentences(text) or [[]] for text in texts]
         self._evaluate(set().union(*(sentence for text in split for sentence in text)))
         value = self._token_values.__getitem__
         return [
-            max((sum(map(value, set(sentence)), self.bias), sentence) for sentence in text)
+            [(sum(map(value, set(sentence)), -1.0), sentence) for sentence in text]
             for text in split
         ]
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """The probability that each text is toxic."""
-        margins = np.array([margin for margin, _ in self.worst_sentences(texts)])
+        margins = np.array([max(judged)[0] for judged in self.margins(texts)])
         return _sigmoid(self.slope * margins + self.intercept)
 
     def _evaluate(self, tokens: set[str]) -> None:
@@ -131,13 +144,14 @@ def train_toxicity_model(
 
     seeds = Landmarks(list(suspects), kernel)
     model = ToxicityModel(seeds, np.float32(list(suspects.values())))
-    clean: dict[tuple[str, ...], None] = {}
-    for _ in range(passes):
-        worst = _worst_sentences(sample, model)
-        clean |= dict.fromkeys(tuple(row.words) for row in worst if not row.toxic)
-        insults = list(dict.fromkeys(tuple(row.words) for row in worst if row.toxic))
+    clean: set[tuple[str, ...]] = set()
+    for done in range(passes):
+        worst = _worst_sentences(sample, model, None if done else suspects)
+        clean |= {tuple(s) for row in worst if not row.toxic for s in row.sentences}
+        insults = {tuple(s) for row in worst if row.toxic for s in row.sentences}
         basis = Landmarks([*suspects, *_look_alikes(clean, seeds, landmarks // 2)], kernel)
-        model = _fit_sentences(insults, list(clean), basis, cost)
+        disguised, defused = _variants(insults, suspects)
+        model = _fit_sentences(sorted(insults | disguised), sorted(clean | defused), basis, cost)
 
     worst = _worst_sentences(sample, model)
     slope, intercept = _calibrate(*np.array([(row.margin, row.toxic) for row in worst]).T)
@@ -196,25 +210,36 @@ def _sample(
     )
     # The broadcast side has at most ``limit`` rows.
     labelled = rows.join(F.broadcast(chosen), "doc_id")
-    return store(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
+    # Near copies would make all their words look typical. They mostly agree on their least phrase.
+    phrases = r"filter(split(string(text), '[.\n]'), phrase -> length(phrase) > 40)"
+    family = f"coalesce(array_min(transform({phrases}, p -> xxhash64(p))), xxhash64(text))"
+    return store(
+        labelled.groupBy("toxic", F.expr(family))
+        .agg(F.min(F.struct("doc_id", "text")).alias("first"))
+        .select("toxic", "first.*")
+    )
 
 
 def _typical_words(sample: DataFrame, prior: float, count: int) -> dict[str, float]:
-    """The words whose documents are toxic most significantly often, with the log-likelihood ratio."""
+    """The words most significantly tied to the label, each with its chance of being an insult."""
     evidence = (
         f"toxic * ln(toxic / (toxic + clean) / {prior}D)"
         f" + coalesce(clean * ln(clean / (toxic + clean) / {1 - prior}D), 0)"
     )
+    log_odds = (
+        f"toxic * ln({_LABELLED_TOXIC / prior}D)"
+        f" + clean * ln({(1 - _LABELLED_TOXIC) / (1 - prior)}D)"
+    )
     found = (
         sample.mapInArrow(_count_words, "word string, toxic long, clean long")
         .groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where(f"toxic / (toxic + clean) > {prior}D")
-        .selectExpr("word", f"{evidence} AS evidence")
-        .orderBy(F.desc("evidence"), "word")
+        .orderBy(F.expr(evidence).desc(), "word")
         .limit(count)
+        .selectExpr("word", log_odds)
     )
-    return dict(found.collect())
+    return {word: float(_sigmoid(odds + _INSULT_LOG_ODDS)) for word, odds in found.collect()}
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -229,16 +254,22 @@ def _count_words(batches: Batches) -> Batches:
             yield pa.record_batch({"word": words, "toxic": toxic, "clean": clean})
 
 
-def _worst_sentences(sample: DataFrame, model: ToxicityModel) -> list:
+def _worst_sentences(
+    sample: DataFrame, model: ToxicityModel, suspects: dict[str, float] | None = None
+) -> list[Row]:
+    """Each document's ``margin`` and the words of the ``sentences`` that stand for it.
+
+    If ``suspects`` are given, they choose the sentences of toxic documents in place of the model.
+    """
     shared = sample.sparkSession.sparkContext.broadcast(model)
-    schema = "doc_id long, toxic boolean, margin double, words array<string>"
+    schema = "doc_id long, toxic boolean, margin double, sentences array<array<string>>"
     try:
-        return sorted(sample.mapInArrow(partial(_find_worst, shared), schema).collect())
+        return sorted(sample.mapInArrow(partial(_find_worst, shared, suspects), schema).collect())
     finally:
         shared.destroy()
 
 
-def _find_worst(shared: Broadcast, batches: Batches) -> Batches:
+def _find_worst(shared: Broadcast, suspects: dict[str, float] | None, batches: Batches) -> Batches:
     model: ToxicityModel = shared.value
 
     def words_of(sentence: Sentence) -> list[str]:
@@ -249,12 +280,40 @@ def _find_worst(shared: Broadcast, batches: Batches) -> Batches:
         worst = np.argsort(-model.landmarks.similarities(words, model.weights))
         return [words[at] for at in worst[: 4 * SENTENCE_TOKENS]]
 
+    def suspicion(sentence: Sentence) -> float:
+        return 1 - math.prod(1 - suspects.get(word, 0) for word in words_of(sentence))
+
+    def witnesses(toxic: bool, judged: list[tuple[float, Sentence]]) -> tuple[float, list]:
+        if toxic and suspects:
+            judged = [(suspicion(sentence) - _CERTAINTY, sentence) for _, sentence in judged]
+        (margin, worst), *others = nlargest(_TOXIC_SENTENCES if toxic else 1, judged)
+        return margin, [words_of(worst), *(words_of(s) for m, s in others if m > 0)]
+
     for batch in batches:
         for rows, texts in _decoded(batch["text"]):
-            margins, worst = zip(*model.worst_sentences(texts))
-            words = pa.array(map(words_of, worst), pa.list_(pa.string()))
             labels = {name: batch[name][rows] for name in ("doc_id", "toxic")}
-            yield pa.record_batch({**labels, "margin": margins, "words": words})
+            margins, chosen = zip(*map(witnesses, labels["toxic"].to_pylist(), model.margins(texts)))
+            chosen = pa.array(chosen, pa.list_(pa.list_(pa.string())))
+            yield pa.record_batch({**labels, "margin": margins, "sentences": chosen})
+
+
+def _variants(toxic: set, suspects: dict[str, float]) -> tuple[set, set]:
+    """Further examples from the sentences that have a certain insult.
+
+    With a stray letter in the insult a sentence is still toxic, and without the insult it is clean.
+    """
+    certain = {word for word, chance in suspects.items() if chance > _CERTAINTY}
+    rng = random.Random(0)
+
+    def disguised(word: str) -> str:
+        at = rng.randint(1, max(1, len(word) - 1))
+        return word[:at] + rng.choice(string.ascii_lowercase) + word[at:]
+
+    sources = [sentence for sentence in sorted(toxic) if certain.intersection(sentence)]
+    return (
+        {tuple(disguised(w) if w in certain else w for w in sentence) for sentence in sources},
+        {tuple(w for w in sentence if w not in certain) for sentence in sources},
+    )
 
 
 def _look_alikes(clean, seeds: Landmarks, count: int) -> list[str]:
@@ -267,24 +326,23 @@ def _look_alikes(clean, seeds: Landmarks, count: int) -> list[str]:
 def _fit_sentences(toxic: list, clean: list, landmarks: Landmarks, cost: float) -> ToxicityModel:
     whitening = landmarks.whitening()
     examples = toxic + clean
-    features = np.ones((len(examples), whitening.shape[1] + 1), np.float32)
+    features = np.zeros((len(examples), whitening.shape[1]), np.float32)
     for at in range(0, len(examples), 1024):
         part = examples[at : at + 1024]
         numbers = {word: n for n, word in enumerate(sorted(set().union(*part)))}
         mapped = landmarks.similarities(list(numbers)) @ whitening
         for row, sentence in enumerate(part, at):
-            features[row, :-1] = mapped[[numbers[word] for word in sentence]].sum(axis=0)
+            features[row] = mapped[[numbers[word] for word in sentence]].sum(axis=0)
     signs = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
-    solution = _squared_hinge(features, signs, cost)
-    return ToxicityModel(landmarks, np.float32(whitening @ solution[:-1]), float(solution[-1]))
+    return ToxicityModel(landmarks, np.float32(whitening @ _squared_hinge(features, signs, cost)))
 
 
 def _squared_hinge(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
-    """The primal support vector machine by Newton's method (Chapelle, 2007); the bias is last."""
-    penalty = np.append(np.full(features.shape[1] - 1, 0.5 / cost), 1e-6)
+    """The primal support vector machine by Newton's method (Chapelle, 2007), with a bias of -1."""
+    penalty = np.full(features.shape[1], 0.5 / cost)
 
     def slack(solution: np.ndarray) -> np.ndarray:
-        return np.maximum(1 - signs * (features @ np.float32(solution)), 0)
+        return np.maximum(1 - signs * (features @ np.float32(solution) - 1), 0)
 
     def loss(solution: np.ndarray) -> float:
         return penalty @ solution**2 + (slack(solution) ** 2).sum()
@@ -293,7 +351,7 @@ def _squared_hinge(features: np.ndarray, signs: np.ndarray, cost: float) -> np.n
         support = slack(solution) > 0
         active = features[support]
         curvature = active.T @ active + np.diag(penalty)
-        return np.linalg.solve(curvature, np.float32(signs[support]) @ active) - solution
+        return np.linalg.solve(curvature, np.float32(signs[support] + 1) @ active) - solution
 
     return _minimise(loss, newton_step, np.zeros(features.shape[1]))
 
@@ -301,7 +359,8 @@ def _squared_hinge(features: np.ndarray, signs: np.ndarray, cost: float) -> np.n
 def _calibrate(margins: np.ndarray, toxic: np.ndarray) -> list[float]:
     """Slope and intercept of the sigmoid from margin to probability (Platt, 1999)."""
     targets = np.where(toxic, 1 - 1 / (toxic.sum() + 2), 1 / ((1 - toxic).sum() + 2))
-    design = np.column_stack([margins, np.ones(len(margins))])
+    # The machine does not care how far beyond the margin a sentence lies, so neither should this.
+    design = np.column_stack([margins.clip(-1, 1), np.ones(len(margins))])
 
     def loss(line: np.ndarray) -> float:
         return (np.logaddexp(0, design @ line) - targets * (design @ line)).sum()
