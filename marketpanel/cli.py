@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketpanel import model
 from marketpanel.operators.constraints import CheckFailed
+from marketpanel.operators.resolution import itemised_reconciliation
 from marketpanel.plans import dashboard, deliveries, load, ranking, revisions
 from marketpanel.queries import catalog
 from marketpanel.queries.dataset import Dataset
@@ -30,6 +31,8 @@ FOLDERS = {
     "landing": "folder in which new files appear",
 }
 
+NAMES_SHOWN = 100
+
 LAYERS = {"core": model.CORE, "marts": model.MARTS}
 
 FEED_JOBS = {
@@ -58,9 +61,16 @@ def run_job(spark: SparkSession, args: Namespace) -> DataFrame:
     return job(spark, args.tables, warehouse_dir=args.warehouse)
 
 
+def _show_names(report: DataFrame) -> None:
+    if not report.isEmpty():
+        report.orderBy("status", "source_name").show(NAMES_SHOWN, truncate=False)
+
+
 def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild the warehouse from CSV files, or stop at any fault and change nothing."""
     run = deliveries.rebuild_from_folder(spark, args.files, args.warehouse)
+    names = deliveries.reconciliations(spark, args.warehouse)
+    _show_names(names.where(names.delivery == run.delivery).drop("delivery"))
     if run.findings:
         raise Refused(f"stopped by check '{run.outcome}'; its findings are in {run.findings}")
     return run.report()
@@ -75,6 +85,7 @@ def rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the stages schema, load and marts on the source tables, as one release."""
     warehouse = Warehouse(spark, args.warehouse)
     load.rebuild(warehouse, Dataset(spark, args.tables).sources, args.strict)
+    _show_names(itemised_reconciliation(warehouse.current().read_with_rejects(model.NAMES)))
     return load.row_counts(warehouse.current())
 
 
@@ -89,6 +100,7 @@ def load_stage(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the star schema from the source tables."""
     with Warehouse(spark, args.warehouse).release() as release:
         load.load_core(release, Dataset(spark, args.tables).sources, args.strict)
+    _show_names(itemised_reconciliation(release.read_with_rejects(model.NAMES)))
     return load.control_figures(release)
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.functions.sql import exprs
@@ -23,19 +23,21 @@ def top_k(
     return df.withColumn("rank", position).where(f"rank <= {k}")
 
 
-def number_across_blocks(
-    df: DataFrame, block: str, name: str, by: Sequence[str] = (), spark: SparkSession | None = None
-) -> DataFrame:
-    """Number each group's rows from 1, given that they are laid out in consecutive blocks.
+def count_within_blocks(df: DataFrame, block: str) -> DataFrame:
+    """Let every task count its own rows, as the first step of :func:`number_counted`.
 
     The expression ``block`` orders a group's blocks. Each block must lie in one partition with
-    its rows adjacent and in order, like a split of a text file. Tasks count their own rows, and
-    only one row per block is needed to turn those counts into positions. The counts are stored
-    first, so a retried task or a different split of the input cannot shift them.
+    its rows adjacent and in order, like a split of a text file.
+    """
+    return df.selectExpr("*", f"{block} AS _block", "monotonically_increasing_id() AS _count")
+
+
+def number_counted(counted: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Number each group's rows from 1. Only one row per block is needed for that.
+
+    ``counted`` has all rows of :func:`count_within_blocks`, in any order. It must be stored, so
+    that a retried task or a different split of the input cannot shift the counts.
     """
-    counted = materialize(
-        df.selectExpr("*", f"{block} AS _block", "monotonically_increasing_id() AS _count"), spark
-    )
     group = f"PARTITION BY {', '.join(by)}" if by else ""
     shifts = (
         counted.groupBy(*by, "_block")
@@ -53,7 +55,8 @@ def rank_rows(df: DataFrame, order: Sequence[Column | str], by: Sequence[str] =
     ``order`` should end in a unique column, which also lets a large tie span several tasks.
     """
     ordered = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    return number_across_blocks(ordered, "spark_partition_id()", "rank", by)
+    counted = materialize(count_within_blocks(ordered, "spark_partition_id()"))
+    return number_counted(counted, "rank", by)
 
 
 def exact_median(df: DataFrame, value: str, unique: str) -> DataFrame:

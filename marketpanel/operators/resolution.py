@@ -122,6 +122,18 @@ def reconciliation_report(resolution: DataFrame) -> DataFrame:
     )
 
 
+def itemised_reconciliation(resolution: DataFrame) -> DataFrame:
+    """A ``name_count`` for 'exact' and for 'override', and a row for each of the other names."""
+    item = f"if({IS_RESOLVED}, NULL, source_name) AS source_name"
+    zeros = resolution.sparkSession.sql("SELECT explode(array('exact', 'override')), NULL, NULL, 0")
+    return (
+        resolution.selectExpr("status", item, "bad_target", "1L AS name_count")
+        .union(zeros)
+        .groupBy("status", "source_name", "bad_target")
+        .agg(F.expr("sum(name_count) AS name_count"))
+    )
+
+
 def unresolved_gate(resolution: DataFrame, strict: bool = False) -> DataFrame:
     """The names that need a curator. With ``strict``, any such name stops the run."""
     blocked = resolution.where(STOPS_GATE).drop("iso3")

@@ -1,8 +1,8 @@
 """The strict rebuild from a delivery of CSV files: publish everything, or stop and say why."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched
 
@@ -10,15 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketpanel import model
 from marketpanel.functions.sql import exprs, literal, no_rows
-from marketpanel.operators.constraints import CheckFailed, table_counts
-from marketpanel.operators.joins import union_all
+from marketpanel.operators.constraints import CheckFailed
+from marketpanel.operators.joins import stack, union_all
 from marketpanel.operators.ordering import rank_rows
 from marketpanel.operators.reshape import scatter_years
-from marketpanel.plans import load
+from marketpanel.operators.resolution import itemised_reconciliation, unresolved_gate
+from marketpanel.plans import load, star
 from marketpanel.plans.star import Sources
-from marketpanel.runtime.scratch import scratch_path, scratch_scope
+from marketpanel.runtime.scratch import materialize, scratch_path, scratch_scope
 from marketpanel.runtime.threads import run_together
+from marketpanel.schema import Table
 from marketpanel.sources import csv_files, exports, tables
+from marketpanel.sources.csv_files import Deliveries
 from marketpanel.sources.warehouse import Edition, Release, Warehouse
 
 log = logging.getLogger(__name__)
@@ -26,6 +29,7 @@ log = logging.getLogger(__name__)
 PUBLISHED = "published"
 
 PREPARED_AT_ONCE = 8
+LOGGED_REPORT_ROWS = 100
 
 REPORTED_COUNTS = {
     "dim_rows": model.DIM_COUNTRY,
@@ -34,57 +38,97 @@ REPORTED_COUNTS = {
     "scorecard_rows": model.MARKET_SCORECARD,
 }
 
+RECONCILIATIONS = Table(
+    "reports.delivery_names",
+    {
+        "delivery": "string",
+        "status": "string",
+        "source_name": "string",
+        "name_count": "bigint",
+        "bad_target": "string",
+        "gate_passed": "boolean",
+    },
+)
+
+_FILE_ORDER = "struct(file_no, file_path, line_no)"
+
 
 @dataclass(frozen=True)
 class Run:
     """How a rebuild ended.
 
     Attributes:
+        delivery: Its name, under which :func:`reconciliations` keeps its report.
         outcome: 'published', or the check that stopped it: 'bad_header', 'malformed',
             'unresolved' or 'constraint'.
         edition: The tables as a reader finds them afterwards.
         findings: For a stopped run, the Parquet folder that lists all violations of that check.
     """
 
+    delivery: str
     outcome: str
     edition: Edition
     findings: str | None = None
 
     def report(self) -> DataFrame:
         """One row with the outcome and the row counts of the main stored tables."""
-        counts = table_counts({name: self.edition.read(t) for name, t in REPORTED_COUNTS.items()})
-        columns = (f"max(if(table_name = '{n}', row_count, 0)) AS {n}" for n in REPORTED_COUNTS)
-        return counts.agg(*exprs(f"{literal(self.outcome)} AS outcome", *columns))
+        return report_runs(self.edition.spark, [self]).drop("delivery")
+
+
+def report_runs(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
+    """Each run's outcome and row counts, from one aggregate that reads every edition once."""
+    parts = [spark.sql(no_rows({"counted": "string", "delivery": "string", "outcome": "string"}))]
+    for number, edition in {run.edition.number: run.edition for run in runs}.items():
+        its_runs = ", ".join(
+            f"struct({literal(run.delivery)} AS delivery, {literal(run.outcome)} AS outcome)"
+            for run in runs
+            if run.edition.number == number
+        )
+        rows = {name: edition.read(table) for name, table in REPORTED_COUNTS.items()}
+        for name, df in (rows | {"run": spark.range(1, numPartitions=1)}).items():
+            parts.append(df.selectExpr(f"'{name}' AS counted", f"inline(array({its_runs}))"))
+    counts = (f"count_if(counted = '{name}') AS {name}" for name in REPORTED_COUNTS)
+    return union_all(parts).groupBy("delivery", "outcome").agg(*exprs(*counts))
+
+
+def reconciliations(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """How the names of each delivery were resolved in its latest run that got that far."""
+    return _report_store(spark, warehouse_dir).read(RECONCILIATIONS)
+
+
+def _report_store(spark: SparkSession, warehouse_dir: str) -> Warehouse:
+    """Reports have releases of their own, since a stopped run publishes nothing else."""
+    return Warehouse(spark, f"{warehouse_dir}/deliveries")
 
 
-def read_delivery(spark: SparkSession, source_dir: str) -> Sources:
-    """A delivery folder as the input of a load. Raises ``CheckFailed`` if it can't be read."""
-    records = csv_files.scan_delivery(spark, source_dir)
+def _scan(spark: SparkSession, folders: Mapping[str, str]) -> Deliveries:
+    return Deliveries(spark, {n: csv_files.find_sources(spark, f) for n, f in folders.items()})
 
+
+def _sources(files: Deliveries, name: str) -> Sources:
     def in_file_order(dialect: exports.Dialect) -> DataFrame:
-        return records[dialect].selectExpr(f"{csv_files.FILE_ORDER} AS line_no", *dialect.columns)
+        return files.records(name, dialect).selectExpr(f"{_FILE_ORDER} line_no", *dialect.columns)
 
+    population = files.records(name, exports.POPULATION)
     return Sources(
-        records[exports.OBSERVATIONS],
+        files.records(name, exports.OBSERVATIONS),
         register=in_file_order(exports.CODES),
         rules=in_file_order(exports.OVERRIDES),
-        population=records[exports.POPULATION].selectExpr("country_code AS iso3", "series"),
+        population=population.selectExpr("country_code AS iso3", "series"),
     )
 
 
 def convert_delivery(spark: SparkSession, source_dir: str, data_dir: str) -> None:
     """Store a delivery as the four Parquet source tables, so that any job can be run on it."""
-    records = csv_files.scan_delivery(spark, source_dir)
+    records = partial(_scan(spark, {source_dir: source_dir}).records, source_dir)
 
     def numbered(dialect: exports.Dialect, **stored_as: str) -> DataFrame:
-        lines = rank_rows(
-            records[dialect].selectExpr("*", f"{csv_files.FILE_ORDER} place"), ["place"]
-        )
+        lines = rank_rows(records(dialect).selectExpr("*", f"{_FILE_ORDER} place"), ["place"])
         return lines.selectExpr("rank AS line_no", *dialect.columns).withColumnsRenamed(stored_as)
 
-    population = records[exports.POPULATION].select(*exports.POPULATION.columns, "series")
+    population = records(exports.POPULATION).select(*exports.POPULATION.columns, "series")
     contents = {
-        tables.OBSERVATIONS: records[exports.OBSERVATIONS].select(*exports.OBSERVATIONS.columns),
+        tables.OBSERVATIONS: records(exports.OBSERVATIONS).select(*exports.OBSERVATIONS.columns),
         tables.REGISTER: numbered(
             exports.CODES, iso3="iso3_code", iso2="iso2_code", country_name="label_en"
         ),
@@ -104,50 +148,86 @@ def rebuild_from_folder(spark: SparkSession, source_dir: str, warehouse_dir: str
 
 
 def rebuild_from_folders(
-    spark: SparkSession, source_dirs: Sequence[str], warehouse_dir: str
+    spark: SparkSession,
+    source_dirs: Sequence[str],
+    warehouse_dir: str,
+    names: Sequence[str] | None = None,
 ) -> list[Run]:
-    """One rebuild per folder, published in the order given.
+    """One rebuild per folder, published in the order given and named by ``names`` or the folder.
 
     A rebuild reads nothing of the tables that it replaces, so several are prepared side by side.
+    Every run that gets as far as resolving names logs and keeps its reconciliation report.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse, reports = Warehouse(spark, warehouse_dir), _report_store(spark, warehouse_dir)
     with warehouse.release() as release:
         release.create(*model.CORE, *model.MARTS)
+    with reports.release() as release:
+        release.create(RECONCILIATIONS)
     runs = []
-    for folders in batched(source_dirs, PREPARED_AT_ONCE):
-        for prepared in run_together(spark, *(partial(_prepare, warehouse, f) for f in folders)):
-            if isinstance(prepared, CheckFailed):
-                runs.append(Run(prepared.check, warehouse.current(), prepared.findings))
+    for batch in batched(zip(names or source_dirs, source_dirs), PREPARED_AT_ONCE):
+        with scratch_scope(spark):
+            files = _scan(spark, dict(batch))
+            steps = (partial(_prepare, warehouse, files, name) for name, _ in batch)
+            attempts: list[_Attempt] = run_together(spark, *steps)
+            _keep_reports(reports, [attempt for attempt in attempts if attempt.resolution])
+        for attempt in attempts:
+            if stop := attempt.stop:
+                runs.append(Run(attempt.name, stop.check, warehouse.current(), stop.findings))
             else:
-                prepared.publish()
-                runs.append(Run(PUBLISHED, warehouse.current()))
+                attempt.release.publish()
+                runs.append(Run(attempt.name, PUBLISHED, warehouse.current()))
     return runs
 
 
-def _prepare(warehouse: Warehouse, source_dir: str) -> Release | CheckFailed:
+@dataclass
+class _Attempt:
+    name: str
+    resolution: DataFrame | None = None
+    release: Release | None = None
+    stop: CheckFailed | None = None
+
+
+def _prepare(warehouse: Warehouse, files: Deliveries, name: str) -> _Attempt:
+    attempt = _Attempt(name)
     try:
-        with warehouse.draft() as release:
-            load.stage_rebuild(release, read_delivery(warehouse.spark, source_dir), strict=True)
+        sources = _sources(files, name)
+        attempt.resolution = materialize(star.resolve_names(sources))
+        unresolved_gate(attempt.resolution, strict=True)
+        with warehouse.draft() as attempt.release:
+            resolved = replace(sources, resolution=attempt.resolution)
+            load.stage_rebuild(attempt.release, resolved, strict=True)
     except CheckFailed as stop:
-        log.warning("%s was not published (%s); see %s", source_dir, stop.check, stop.findings)
-        return stop
-    return release
+        warehouse.keep_findings(stop)
+        log.warning("%s was not published (%s); see %s", name, stop.check, stop.findings)
+        attempt.stop = stop
+    return attempt
 
 
-def replay_archive(lines: DataFrame, warehouse_dir: str) -> DataFrame:
-    """Rebuild once per archived delivery, oldest first, and report each by ``snapshot_date``."""
+def _keep_reports(reports: Warehouse, attempts: Sequence[_Attempt]) -> None:
+    def report(attempt: _Attempt) -> DataFrame:
+        passed = not attempt.stop or attempt.stop.check != "unresolved"
+        return itemised_reconciliation(attempt.resolution).selectExpr("*", f"{passed} gate_passed")
+
+    if not attempts:
+        return
+    rows = materialize(stack({attempt.name: report(attempt) for attempt in attempts}, "delivery"))
+    with reports.release() as release:
+        release.upsert(RECONCILIATIONS, rows, replacing=rows.select("delivery"))
+    for row in rows.orderBy("source_name", "delivery", "status").take(LOGGED_REPORT_ROWS):
+        log.info("%s: %s %s", row.delivery, row.status, row.source_name or row.name_count)
+
+
+def replay_archive(
+    lines: DataFrame, warehouse_dir: str, lines_per_piece: int = csv_files.LINES_PER_PIECE
+) -> list[Run]:
+    """Rebuild once per archived delivery, oldest first, each named by its ``snapshot_date``."""
     spark = lines.sparkSession
     with scratch_scope(spark):
         restored = scratch_path(spark, "deliveries")
         days, _ = run_together(
             spark,
             lambda: exports.delivery_dates(lines),
-            lambda: csv_files.restore_files(lines, restored),
+            lambda: csv_files.restore_files(lines, restored, lines_per_piece),
         )
         folders = [f"{restored}/snapshot_date={day}" for day in days]
-        runs = rebuild_from_folders(spark, folders, warehouse_dir)
-    columns = {"snapshot_date": "date", "outcome": "string"}
-    reports = [spark.sql(no_rows(columns | dict.fromkeys(REPORTED_COUNTS, "bigint")))]
-    for day, run in zip(days, runs):
-        reports.append(run.report().selectExpr(f"DATE '{day}' AS snapshot_date", "*"))
-    return union_all(reports)
+        return rebuild_from_folders(spark, folders, warehouse_dir, list(map(str, days)))

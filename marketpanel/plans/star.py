@@ -24,12 +24,16 @@ ONE_POPULATION = Rule("conflicting_values", "population", "variants = 1")
 
 @dataclass(frozen=True)
 class Sources:
-    """The four inputs of a load. ``population`` has each line's ``iso3`` and ``series``."""
+    """The four inputs of a load. ``population`` has each line's ``iso3`` and ``series``.
+
+    A ``resolution`` of the names is given only by a caller who has already worked it out.
+    """
 
     observations: DataFrame
     register: DataFrame
     rules: DataFrame
     population: DataFrame | None = None
+    resolution: DataFrame | None = None
 
 
 def accepted(candidates: DataFrame) -> DataFrame:
@@ -53,6 +57,8 @@ def reported_names(observations: DataFrame) -> DataFrame:
 
 def resolve_names(sources: Sources) -> DataFrame:
     """Resolve the reported names. The publisher's codes are not the register's and go unused."""
+    if sources.resolution is not None:
+        return sources.resolution
     return resolve_entities(reported_names(sources.observations), sources.register, sources.rules)
 
 

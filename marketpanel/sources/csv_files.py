@@ -1,30 +1,33 @@
-"""Between CSV files on shared storage and the table of numbered lines that ``Exports`` reads."""
+"""CSV files on shared storage: reading deliveries, and restoring archived lines as files.
+
+A long file may be stored as consecutive pieces in folders ``first_line=N``. They are read as the
+one file that they are, under the path of their parent folder and with its true line numbers.
+"""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from marketpanel.functions.sql import literals
+from marketpanel.functions.sql import literal, literals
 from marketpanel.operators.constraints import enforce
-from marketpanel.operators.joins import stack
-from marketpanel.operators.ordering import number_across_blocks
+from marketpanel.operators.joins import union_all
+from marketpanel.operators.ordering import count_within_blocks, number_counted, top_k
 from marketpanel.runtime.files import Folder
 from marketpanel.runtime.scratch import materialize
-from marketpanel.runtime.threads import run_together
-from marketpanel.sources.exports import DIALECTS, HEADER_LINE, Dialect, Exports, malformed, records
+from marketpanel.sources.exports import DIALECTS, HEADER_LINE, Dialect, Exports, malformed
 
-# Bounds on the lines of a restored file.
-SHORTEST_PIECE = 10_000
-LONGEST_PIECE = 2_000_000
+LINES_PER_PIECE = 1_000_000
 
 # A file's place among those of its source: a folder "file_no=3", or the last number in its name.
 FILE_NO = r"""coalesce(
-    try_cast(regexp_extract(file_path, r'/file_no=(-?[0-9]+)/', 1) AS bigint),
+    try_cast(regexp_extract(file_path, r'/file_no=(-?[0-9]+)(/|\z)', 1) AS bigint),
     try_cast(regexp_extract(file_path, r'([0-9]+)[^/0-9]*\z', 1) AS bigint),
     0)"""
-FILE_ORDER = f"struct({FILE_NO}, file_path, line_no)"
+
+_PIECE = r"r'/first_line=([0-9]+)/[^/]*\z'"
+_BLOCK = "file_block_start"
+_TOP_LINES = max(dialect.header_line for dialect in DIALECTS)
 
 
 def find_sources(spark: SparkSession, source_dir: str) -> dict[str, list[str]]:
@@ -45,10 +48,15 @@ def find_sources(spark: SparkSession, source_dir: str) -> dict[str, list[str]]:
     }
 
 
-def scan_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+def scan_text(
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str], *labels: str
+) -> DataFrame:
     """All lines under the paths, blank ones included, with the file and split they come from."""
+    first_line = f"try_cast(regexp_extract(_metadata.file_path, {_PIECE}, 1) AS bigint)"
     return reader.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path",
+        *labels,
+        f"regexp_replace(_metadata.file_path, {_PIECE}, '') AS file_path",
+        f"coalesce({first_line}, 1) AS first_line",
         "_metadata.file_block_start",
         r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
     )
@@ -59,66 +67,112 @@ def number_lines(text: DataFrame, spark: SparkSession | None = None) -> DataFram
 
     A large file is read by many tasks and still numbered exactly.
     """
-    numbered = number_across_blocks(text, "file_block_start", "line_no", ["file_path"], spark)
-    return numbered.drop("file_block_start")
+    return _numbered(materialize(count_within_blocks(text, _BLOCK), spark), ["file_path"])
 
 
-def read_lines(spark: SparkSession, paths: Mapping[str, list[str]]) -> DataFrame:
-    """The numbered lines of the files of each source."""
-    texts = {source: scan_text(spark.read, found) for source, found in paths.items()}
-    return number_lines(stack(texts, "source"))
+def _numbered(counted: DataFrame, file_key: Sequence[str]) -> DataFrame:
+    return number_counted(counted, "place", [*file_key, "first_line"]).selectExpr(
+        f"* EXCEPT (place, first_line, {_BLOCK})", "first_line + place - 1 AS line_no"
+    )
 
 
-def scan_delivery(spark: SparkSession, source_dir: str) -> dict[Dialect, DataFrame]:
-    """The typed records of the four sources in a delivery folder.
+class Deliveries:
+    """The CSV files of some deliveries, given as the paths of each one's sources.
 
-    Raises ``CheckFailed`` for a missing source, a wrong header or a malformed line.
+    The top of every file is checked first. Then all deliveries with sound headers are parsed in
+    one pass, and that is the only copy made of them.
     """
-    return _scan(spark, find_sources(spark, source_dir), DIALECTS)
+
+    def __init__(self, spark: SparkSession, paths: Mapping[str, Mapping[str, list[str]]]):
+        texts = {
+            (name, source): count_within_blocks(
+                scan_text(
+                    spark.read, found, f"{literal(name)} delivery", f"{literal(source)} source"
+                ),
+                _BLOCK,
+            )
+            for name, sources in paths.items()
+            for source, found in sources.items()
+        }
+        files = Exports(materialize(_top_lines(union_all(texts.values()))), "delivery")
+        self._header_problems = materialize(_header_problems(files, list(texts)))
+        self._refused = _deliveries_in(self._header_problems)
+
+        def parse(dialect: Dialect) -> DataFrame:
+            lines = union_all(
+                text.where(str(name not in self._refused))
+                for (name, source), text in texts.items()
+                if source == dialect.source
+            )
+            return files.read_fields(lines.selectExpr("*", "line_text = '' AS is_blank"), dialect)
+
+        sources = {source for _, source in texts}
+        parsed = union_all(parse(dialect) for dialect in DIALECTS if dialect.source in sources)
+        lines = _numbered(materialize(parsed), ["delivery", "file_path"])
+        self._data = lines.where(f"line_no > {HEADER_LINE} AND NOT is_blank").drop("is_blank")
+        self._broken = _deliveries_in(self._data.where("reason IS NOT NULL"))
+
+    def records(self, name: str, dialect: Dialect) -> DataFrame:
+        """One source's typed rows, with their ``file_no``, ``file_path`` and ``line_no``.
+
+        Raises ``CheckFailed`` if the delivery lacks a source, or if any of its files has a wrong
+        header or a malformed line.
+        """
+        own = f"delivery = {literal(name)}"
+        lines = self._data.where(own).selectExpr("*", f"{FILE_NO} AS file_no")
+        if name in self._refused:
+            enforce("bad_header", self._header_problems.where(own))
+        if name in self._broken:
+            enforce("malformed", malformed(lines))
+        values = [*dialect.columns, *["series"] * dialect.has_year_columns]
+        of_source = lines.where(f"source = {literal(dialect.source)}")
+        return of_source.select("file_no", "file_path", "line_no", *values)
 
 
 def scan_csv(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
     """The typed records of one source's file or folder, checked like those of a delivery."""
-    return _scan(spark, {dialect.source: [path]}, [dialect])[dialect]
+    return Deliveries(spark, {path: {dialect.source: [path]}}).records(path, dialect)
+
 
+def _top_lines(text: DataFrame) -> DataFrame:
+    file_key = ["delivery", "source", "file_path"]
+    first_splits = text.where("first_line = 1 AND file_block_start = 0")
+    tops = top_k(first_splits, ["_count"], _TOP_LINES, by=file_key)
+    return tops.selectExpr(*file_key, "rank AS line_no", "line_text")
 
-def _scan(
-    spark: SparkSession, paths: Mapping[str, list[str]], dialects: Sequence[Dialect]
-) -> dict[Dialect, DataFrame]:
-    files = Exports(read_lines(spark, paths))
-    enforce("bad_header", files.column_problems().where(f"source IN ({literals(paths)})"))
-    parsed = run_together(spark, *(partial(materialize, files.parse(d)) for d in dialects))
-    enforce("malformed", malformed(*parsed))
-    return dict(zip(dialects, map(records, parsed)))
 
+def _header_problems(files: Exports, wanted: Sequence[tuple[str, str]]) -> DataFrame:
+    listed = ", ".join(f"({literals(pair)})" for pair in wanted)
+    missing = (
+        files.lines.sparkSession.sql(f"VALUES {listed} AS wanted(delivery, source)")
+        .join(files.lines, ["delivery", "source"], "left_anti")
+        .selectExpr("*", "'missing_file' AS problem")
+    )
+    return union_all([files.files().selectExpr(*files.file_key, "inline(problems)"), missing])
+
+
+def _deliveries_in(findings: DataFrame) -> set[str]:
+    return set(findings.selectExpr("collect_set(delivery)").first()[0])
 
-def restore_files(lines: DataFrame, folder: str, lines_per_piece: int | None = None) -> None:
+
+def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Write archived lines back as files under ``snapshot_date=…/source=…/file_no=…/``.
 
-    One task writes each file, so a long one is cut into pieces that each repeat its header.
+    One task writes each piece. A line that the archive lacks is written blank, so every line keeps
+    its number.
     """
-    if lines_per_piece is None:
-        fair_share = lines.count() // (4 * lines.sparkSession.sparkContext.defaultParallelism)
-        lines_per_piece = min(max(fair_share, SHORTEST_PIECE), LONGEST_PIECE)
-    file_key = ["snapshot_date", "source", "file_no"]
-    piece_key = [*file_key, "piece"]
-    piece = f"lpad(greatest(line_no, 0) div {lines_per_piece}, 19, '0') AS piece"
-    known = lines.selectExpr("*", piece, f"{HEADER_LINE} AS header_line").where("header_line > 0")
-    tops = known.where("line_no <= header_line").select(*file_key, "line_no", "line_text")
-    repeated_tops = (
-        known.select(*piece_key, "header_line")
-        .distinct()
-        .selectExpr(*piece_key, "explode(sequence(1L, header_line)) AS line_no")
-        .join(tops, [*file_key, "line_no"], "left")
-        .fillna({"line_text": ""})
-    )
+    if lines_per_piece < _TOP_LINES:
+        raise ValueError(f"the first piece must hold the header, so at least {_TOP_LINES} lines")
+    piece_key = ["snapshot_date", "source", "file_no", "first_line"]
+    first_line = f"(line_no - 1) div {lines_per_piece} * {lines_per_piece} + 1 AS first_line"
+    before = f"lag(line_no) OVER (PARTITION BY {', '.join(piece_key)} ORDER BY line_no)"
+    lacking = f"int(line_no - coalesce({before} + 1, first_line))"
     (
-        known.where("line_no > header_line")
-        .drop("header_line")
-        .unionByName(repeated_tops)
-        .repartition(*piece_key)
+        lines.where(f"line_no > 0 AND {HEADER_LINE} > 0")
+        .selectExpr("*", first_line)
+        .selectExpr(*piece_key, "line_no", rf"repeat('\r\n', {lacking}) || line_text AS line_text")
         .sortWithinPartitions(*piece_key, "line_no")
-        .select(*piece_key, "line_text")
+        .drop("line_no")
         .write.partitionBy(*piece_key)
         .text(folder, lineSep="\r\n")
     )

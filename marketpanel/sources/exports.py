@@ -129,13 +129,14 @@ class Exports:
     """CSV files given as ``lines``: ``source``, ``line_no`` from 1 and ``line_text``.
 
     All further columns, together with ``source``, tell the files apart and must not be null. If
-    ``snapshot_date`` is among them, each of its values is a delivery; otherwise there is just one.
+    the column named ``delivery`` is among them, each of its values is a delivery; otherwise there
+    is just one.
     """
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, delivery: str = "snapshot_date"):
         self.lines = lines
         self.file_key = [name for name in lines.columns if name not in ("line_no", "line_text")]
-        self.delivery_key = [name for name in self.file_key if name == "snapshot_date"]
+        self.delivery_key = [name for name in self.file_key if name == delivery]
 
     def _header_columns(self) -> DataFrame:
         """One row per file with a usable header: its ``columns`` as an array."""
@@ -195,6 +196,11 @@ class Exports:
         Year columns become one map, ``series``. Pass the result to :func:`records` and
         :func:`malformed`, after materializing it if both are needed.
         """
+        is_data = f"line_no > {dialect.header_line} AND line_text <> ''"
+        return self.read_fields(self.lines.where(is_data), dialect)
+
+    def read_fields(self, lines: DataFrame, dialect: Dialect) -> DataFrame:
+        """Like :meth:`parse`, for any lines of these files. They need no ``line_no``."""
         of_source = f"source = {literal(dialect.source)}"
         layouts = self._layouts.where(f"{of_source} AND size(problems) = 0").selectExpr(
             *self.file_key,
@@ -211,13 +217,12 @@ class Exports:
                  WHEN size(fields) > width THEN 'too_many_fields'
                  WHEN {has_bad_number} THEN 'bad_number' END AS reason"""
         return (
-            self.lines.where(f"{of_source} AND line_no > {dialect.header_line} AND line_text <> ''")
+            lines.where(of_source)
             .join(layouts, self.file_key)
             .selectExpr("*", _once(f"{split_fields('line_text', dialect.separator)} AS fields"))
             .selectExpr("*", _once(reason))
             .selectExpr(
-                *self.file_key,
-                "line_no",
+                *lines.drop("line_text").columns,
                 "reason",
                 "if(reason IS NULL, NULL, line_text) AS line_text",
                 *values,

@@ -267,6 +267,11 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         return self.current().read(table)
 
+    def keep_findings(self, failure: CheckFailed) -> None:
+        """Store a failed check's violations under ``stopped/``, unless they are stored already."""
+        if not failure.findings:
+            failure.keep(self.root.path(f"stopped/{failure.check}-{uuid.uuid4().hex}"))
+
     @contextmanager
     def draft(self) -> Iterator[Release]:
         """A release for the caller to publish later.
@@ -279,7 +284,7 @@ class Warehouse:
                 yield release
             except Exception as failure:
                 if isinstance(failure, CheckFailed):
-                    failure.keep(self.root.path(f"stopped/{failure.check}-{uuid.uuid4().hex}"))
+                    self.keep_findings(failure)
                 release._abandon()
                 raise
 

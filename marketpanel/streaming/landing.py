@@ -38,14 +38,16 @@ _SNAPSHOT_DATE = r"try_cast(regexp_extract(file_path, r'.*(\d{4}-\d\d-\d\d)', 1)
 
 
 def stage_observations(
-    spark: SparkSession, landing_dir: str, files_per_batch: int = 1_000
+    spark: SparkSession, landing_dir: str, files_per_batch: int | None = 1_000
 ) -> StreamJob:
     """Watch ``landing_dir`` for observation files, which must appear whole, as by a rename.
 
     Sound lines are appended to ``STAGED_OBSERVATIONS`` and malformed ones to its rejects. A file
-    with a wrong header goes to ``REFUSED_LINES``. ``LANDED_FILES`` lists every file.
+    with a wrong header goes to ``REFUSED_LINES``. ``LANDED_FILES`` lists every file. If files
+    land in pieces, pass None as ``files_per_batch``, so that no batch parts them from their header.
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    reader = spark.readStream.options(**limit)
     return StreamJob(
         "stage_observations",
         csv_files.scan_text(reader, landing_dir),

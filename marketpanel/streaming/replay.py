@@ -1,13 +1,19 @@
-"""Backfilling a streaming job from an archive, by the same path that live data takes."""
+"""Backfilling a streaming job from an archive, by the same path that live data takes.
+
+The archive is laid out as files under ``backfill/`` in the warehouse, and they move from
+``waiting`` to ``landing`` in waves. A backfill that was stopped goes on when it is called again.
+"""
 
 import math
+import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from marketpanel.operators.reshape import conform_columns
 from marketpanel.runtime.files import Folder
-from marketpanel.runtime.scratch import scratch_path
+from marketpanel.runtime.threads import run_together
 from marketpanel.sources import csv_files, exports
 from marketpanel.sources.warehouse import Warehouse
 from marketpanel.streaming.landing import stage_observations
@@ -24,38 +30,65 @@ def replay_revisions(
     waves: int = WAVES,
 ) -> None:
     """Feed archived revisions to the job in ``waves`` of about equal size, in order of arrival."""
-    spark = revisions.sparkSession
-    folder = Folder(spark, scratch_path(spark, "replay"))
-    timed = conform_columns(revisions, FEED.columns).selectExpr(
-        "*", "double(timestamp(received_at)) AS arrival"
-    )
-    cuts = timed.approxQuantile("arrival", [wave / waves for wave in range(1, waves)], 0.01)
-    wave = " + ".join(["0", *(f"int(arrival > {cut!r}D)" for cut in cuts)])
-    waiting = timed.selectExpr(*FEED.columns, f"lpad({wave}, 9, '0') AS wave")
-    waiting.write.partitionBy("wave").parquet(folder.path("waiting"))
-    _land_in_waves(folder, lambda landing: job(read_feed(spark, landing)), warehouse, waves)
-
-
-def replay_observation_files(lines: DataFrame, warehouse: Warehouse, waves: int = WAVES) -> None:
+    archive = conform_columns(revisions, FEED.columns)
+
+    def lay_out(folder: str) -> None:
+        timed = archive.selectExpr("*", "double(timestamp(received_at)) AS arrival")
+        cuts = timed.approxQuantile("arrival", [wave / waves for wave in range(1, waves)], 0.01)
+        wave = " + ".join(["0", *(f"int(arrival > {cut!r}D)" for cut in cuts)])
+        waiting = timed.selectExpr(*FEED.columns, f"lpad({wave}, 9, '0') AS wave")
+        waiting.write.partitionBy("wave").parquet(folder)
+
+    def watch(landing: str) -> StreamJob:
+        return job(read_feed(warehouse.spark, landing))
+
+    _backfill(archive, lay_out, watch, warehouse, waves)
+
+
+def replay_observation_files(
+    lines: DataFrame,
+    warehouse: Warehouse,
+    waves: int = WAVES,
+    lines_per_piece: int = csv_files.LINES_PER_PIECE,
+) -> None:
     """Land the archived observation files as CSV files, oldest deliveries first, and stage them."""
-    spark = lines.sparkSession
-    folder = Folder(spark, scratch_path(spark, "replay"))
-    observations = lines.where(f"source = '{exports.OBSERVATIONS.source}'")
-    csv_files.restore_files(observations, folder.path("waiting"))
-    _land_in_waves(folder, lambda landing: stage_observations(spark, landing), warehouse, waves)
+    archive = lines.where(f"source = '{exports.OBSERVATIONS.source}'")
+    lay_out = partial(csv_files.restore_files, archive, lines_per_piece=lines_per_piece)
+    watch = partial(stage_observations, warehouse.spark, files_per_batch=None)
+    _backfill(archive, lay_out, watch, warehouse, waves)
 
 
-def _land_in_waves(
-    folder: Folder, watch: Callable[[str], StreamJob], warehouse: Warehouse, waves: int
+def _backfill(
+    archive: DataFrame,
+    lay_out: Callable[[str], None],
+    watch: Callable[[str], StreamJob],
+    warehouse: Warehouse,
+    waves: int,
 ) -> None:
-    """Move what is ``waiting`` to ``landing``. The job catches up and stops after each wave."""
+    """The job catches up and stops after each wave."""
+    warehouse.root.make("backfill/idle")
+    name = watch(warehouse.root.path("backfill/idle")).name
+    folder = Folder(warehouse.spark, warehouse.root.path(f"backfill/{name}"))
+
+    def fingerprint() -> str:
+        return str(tuple(archive.selectExpr("count(*)", "sum(hash(*))").first()))
+
+    if folder.glob("waiting"):
+        if folder.read_text("waiting/fingerprint") != fingerprint():
+            raise ValueError(f"{name} was backfilled from another archive in {warehouse.root.uri}")
+    elif name in warehouse.current().notes:
+        raise ValueError(f"{name} already follows another folder in {warehouse.root.uri}")
+    else:
+        draft = f"draft-{uuid.uuid4().hex}"
+        found, _ = run_together(warehouse.spark, fingerprint, lambda: lay_out(folder.path(draft)))
+        folder.write_text(f"{draft}/fingerprint", found)
+        folder.rename(draft, "waiting")
+
     folder.make("landing")
     job = watch(folder.path("landing"))
-    if job.name in warehouse.current().notes:
-        raise ValueError(f"{job.name} has already run in {warehouse.root.uri}")
     waiting = folder.glob("waiting/*=*")
     per_wave = max(1, math.ceil(len(waiting) / waves))
     for first in range(0, max(1, len(waiting)), per_wave):
-        for name in waiting[first : first + per_wave]:
-            folder.rename(name, name.replace("waiting", "landing", 1))
+        for part in waiting[first : first + per_wave]:
+            folder.rename(part, part.replace("waiting", "landing", 1))
         job.start(warehouse).awaitTermination()

@@ -1,11 +1,17 @@
 import csv
 import io
 import random
+from datetime import date
 
-from pyspark.sql import functions as F
+import pytest
 
+from marketpanel.plans import deliveries
 from marketpanel.sources import csv_files, exports, tables
-from tests.support import assert_rows, rows_of, settings
+from marketpanel.streaming import landing
+from marketpanel.streaming.replay import replay_observation_files
+from tests.odd_tables import SCHEMAS
+from tests.support import assert_rows, frame, rows_of, settings
+from tests.worked_example import FILES
 
 
 def test_lines_are_numbered_exactly_across_splits(spark, tmp_path):
@@ -13,9 +19,10 @@ def test_lines_are_numbered_exactly_across_splits(spark, tmp_path):
     texts[700] = "y" * 10_000
     (tmp_path / "codes-12.csv").write_bytes("".join(f"{text}\r\n" for text in texts).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
-        lines = csv_files.read_lines(spark, csv_files.find_sources(spark, str(tmp_path)))
-    assert rows_of(lines.selectExpr("source", csv_files.FILE_NO, "line_no", "line_text")) == [
-        ("codes", 12, number, text) for number, text in enumerate(texts, start=1)
+        paths = csv_files.find_sources(spark, str(tmp_path))["codes"]
+        lines = csv_files.number_lines(csv_files.scan_text(spark.read, paths))
+    assert rows_of(lines.selectExpr(csv_files.FILE_NO, "line_no", "line_text")) == [
+        (12, number, text) for number, text in enumerate(texts, start=1)
     ]
 
 
@@ -41,10 +48,36 @@ def test_files_restored_in_pieces_hold_the_archive_s_records_in_order(spark, sam
     csv_files.restore_files(archive, f"{tmp_path}/files", lines_per_piece=7)
     assert len(list(tmp_path.rglob("part-*"))) > 10
 
-    columns = ["country_name", "country_code", "series"]
+    columns = ["file_no", "line_no", "country_name", "country_code", "series"]
     restored = csv_files.scan_csv(spark, f"{tmp_path}/files", exports.POPULATION)
     original = exports.records(exports.Exports(archive).parse(exports.POPULATION))
-    assert (
-        restored.orderBy(F.expr(csv_files.FILE_ORDER)).select(columns).collect()
-        == original.orderBy("file_no", "line_no").select(columns).collect()
-    )
+    assert rows_of(restored.select(columns)) == rows_of(original.select(columns))
+
+
+@pytest.fixture(scope="module")
+def long_archive(spark):
+    """The worked example with 25,000 observation lines, one broken on purpose and two lost."""
+    header, line = FILES["observations"][:2]
+    texts = FILES | {"observations": [header, *[line] * 23_454, 'bro"ken', *[line] * 1_544]}
+    rows = [
+        (date(2025, 7, 1), source, 4, line_no, text)
+        for source, lines in texts.items()
+        for line_no, text in enumerate(lines, start=1)
+        if line_no not in (10_000, 20_001)
+    ]
+    return frame(spark, SCHEMAS[tables.EXPORT_LINES], rows)
+
+
+def test_a_rebuild_reports_the_true_number_of_a_line_far_down(spark, long_archive, tmp_path):
+    (run,) = deliveries.replay_archive(long_archive, str(tmp_path), lines_per_piece=10_000)
+    findings = spark.read.parquet(run.findings).select("source", "file_no", "line_no", "reason")
+    assert rows_of(findings) == [("observations", 4, 23_456, "quoting")]
+
+
+def test_a_file_landed_in_pieces_is_staged_as_one(long_archive, warehouse):
+    replay_observation_files(long_archive, warehouse, lines_per_piece=10_000)
+    staged = warehouse.read(landing.STAGED_OBSERVATIONS)
+    assert staged.count() == staged.select("line_no").distinct().count() == 24_996
+    quarantined = warehouse.read(landing.STAGED_OBSERVATIONS.rejects)
+    assert rows_of(quarantined.select("file_no", "line_no")) == [(4, 23_456)]
+    assert warehouse.read(landing.LANDED_FILES).count() == 1
