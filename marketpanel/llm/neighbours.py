@@ -22,7 +22,7 @@ SHARD_VECTORS = 16_384
 QUERY_BLOCK = 4096
 
 _INDEX = (
-    "shard long, dimensions int, degree int, vectors binary, neighbours binary, ids binary, "
+    "shard int, dimensions int, degree int, vectors binary, neighbours binary, ids binary, "
     "id_bounds binary"
 )
 
@@ -66,8 +66,8 @@ def build_index(
     vectors = store(usable_vectors(rows, id_col, vector_col))
     shards = max(1, math.ceil(vectors.count() / shard_vectors))
     return store(
-        vectors.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
-        .repartitionByRange(shards, "shard")
+        vectors.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
+        .repartitionById(shards, "shard")
         .groupBy("shard", "dimensions")
         .applyInArrow(lambda shard: _build_shard(degree, beam, shard), _INDEX)
     )
@@ -95,7 +95,7 @@ def search_index(
     visits = queries.selectExpr(
         "*",
         f"pmod(xxhash64(id), {blocks}) AS block",
-        f"explode(sequence(0L, {last_shard})) AS shard",
+        f"explode(sequence(0, {last_shard})) AS shard",
     )
     served = index.selectExpr("*", f"explode(sequence(0L, {blocks - 1})) AS block")
     search = partial(_search_shard, k, max(beam, k + 1), exclude_self)
