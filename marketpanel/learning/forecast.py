@@ -15,10 +15,9 @@ from marketpanel.runtime.scratch import materialize
 TREND_YEARS = 20
 RECENT_ROWS = 5
 
-# In natural logarithms. A larger yearly step, or a larger distance from the recent trend, is taken
-# for a reporting error and not followed.
-LARGEST_STEP = 0.15
-LARGEST_DEVIATION = 0.3
+# The loss is Cauchy's: about squared below this error in natural logarithms, logarithmic above.
+ERROR_SCALE = 0.1
+REWEIGHTINGS = 3
 
 # Together they explain the change of the logarithm over the years ``ahead``.
 FEATURES = {
@@ -37,18 +36,18 @@ def forecast_consumption(history: DataFrame, origin: int) -> DataFrame:
     """
     origins = materialize(_origins(history.where(f"kg > 0 AND year <= {origin:d}")))
     features = [f"{value} AS {name}" for name, value in FEATURES.items()]
-    largest_change = f"ahead * {LARGEST_STEP}D"
-
     examples = (
         origins.selectExpr("*", "inline(future)")
         .selectExpr("*", "later_year - year AS ahead", "later_level - start AS change")
-        .where(f"abs(change) <= {largest_change}")
         .selectExpr("change", *features)
     )
-    learner = LinearRegression(solver="normal", regParam=1e-4)
-    change = "0" if examples.isEmpty() else fit_linear(learner, examples, list(FEATURES), "change")
+    # Every example is used. Those far from the previous fit, such as unit slips, weigh little.
+    change = "own_trend"
+    learner = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
+    for _ in range(0 if examples.isEmpty() else REWEIGHTINGS):
+        weight = f"1 / (1 + pow((change - {change}) / {ERROR_SCALE}, 2))"
+        change = fit_linear(learner, examples, list(FEATURES), "change", weight)
 
-    bounded = f"least(greatest({change}, -{largest_change}), {largest_change})"
     return (
         origins.where(f"year = {origin}")
         .selectExpr("*", f"explode(sequence(1, {model.HORIZON})) AS ahead")
@@ -57,7 +56,7 @@ def forecast_consumption(history: DataFrame, origin: int) -> DataFrame:
             "iso3",
             "year + ahead AS market_year",
             "kg AS base_kg",
-            f"exp(start + {bounded}) AS forecast_kg",
+            f"exp(start + {change}) AS forecast_kg",
         )
     )
 
@@ -81,8 +80,9 @@ def backtest_forecasts(per_person: DataFrame) -> DataFrame:
 def _origins(history: DataFrame) -> DataFrame:
     """Each year with what was known in it, and with the levels of its ``future``.
 
-    ``trust`` in a market's own ``rate`` grows with the steps seen. A forecast's ``start`` is the
-    year's level, or the ``trend_level`` if that level looks like an error.
+    A market's ``rate`` is the median of its recent yearly growth, so no single error moves it, and
+    ``trust`` in it grows with the years seen. A forecast's ``start`` is the year's level, unless
+    that is off from the ``trend_level`` by a slip of units.
     """
     in_order = "PARTITION BY iso3 ORDER BY year"
     past = f"OVER ({in_order} RANGE {TREND_YEARS - 1} PRECEDING)"
@@ -90,23 +90,32 @@ def _origins(history: DataFrame) -> DataFrame:
     future = f"OVER ({in_order} RANGE BETWEEN 1 FOLLOWING AND {model.HORIZON} FOLLOWING)"
 
     def yearly_step(level: str) -> str:
-        step = f"({level} - lag({level}) OVER ({in_order})) / (year - lag(year) OVER ({in_order}))"
-        return f"if(abs({step}) <= {LARGEST_STEP}, {step}, NULL) AS {level}_step"
+        years = f"year - lag(year) OVER ({in_order})"
+        return f"({level} - lag({level}) OVER ({in_order})) / ({years}) AS {level}_step"
+
+    def median(values: str) -> str:
+        low, high = (f"get(sort_array({values}), (size({values}) - {n}) div 2)" for n in (1, 0))
+        return f"({low} + {high}) / 2"
 
     # The recent years, each carried forward at the market's rate, vote on the present level.
-    carried = "sort_array(transform(recent, r -> r.level + rate * (year - r.year)))"
-    start = f"if(abs(level - trend_level) > {LARGEST_DEVIATION}, trend_level, level) AS start"
+    carried = "transform(recent, r -> r.level + rate * (year - r.year))"
+    start = f"if(abs(level - trend_level) >= ln({model.SLIP_FACTOR}), trend_level, level) AS start"
     return (
         history.selectExpr("iso3", "year", "kg", "ln(kg) AS level", "ln(population) AS people")
         .selectExpr("*", yearly_step("level"), yearly_step("people"))
         .selectExpr(
             "* EXCEPT (people, level_step, people_step)",
-            f"coalesce(avg(level_step) {past}, 0) AS rate",
-            f"coalesce(avg(people_step) {past}, 0) AS population_rate",
-            f"1 - 1 / (1 + count(level_step) {past}) AS trust",
+            f"collect_list(level_step) {past} AS steps",
+            f"collect_list(people_step) {past} AS people_steps",
             f"collect_list(struct(year, level)) {recent} AS recent",
             f"collect_list(struct(year AS later_year, level AS later_level)) {future} AS future",
         )
-        .selectExpr("* EXCEPT (recent)", f"{carried}[size(recent) div 2] AS trend_level")
+        .selectExpr(
+            "* EXCEPT (steps, people_steps)",
+            f"coalesce({median('steps')}, 0) AS rate",
+            f"coalesce({median('people_steps')}, 0) AS population_rate",
+            "1 - 1 / (1 + size(steps)) AS trust",
+        )
+        .selectExpr("* EXCEPT (recent)", f"{median(carried)} AS trend_level")
         .selectExpr("* EXCEPT (level)", start)
     )

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 DECIMALS = 6
 
 
-def fit_linear(estimator: Estimator, rows: DataFrame, features: Sequence[str], label: str) -> str:
+def fit_linear(
+    estimator: Estimator, rows: DataFrame, features: Sequence[str], label: str, weight: str = "1"
+) -> str:
     """Fit the estimator and return its linear predictor as SQL over the feature columns."""
-    training = rows.selectExpr(*features, f"double({label}) AS label")
+    training = rows.selectExpr(*features, f"double({label}) AS label", f"double({weight}) AS weight")
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
     fitted = estimator.fit(vectors)
     terms = (
-        f"{weight:.{DECIMALS}f}D * {name}" for name, weight in zip(features, fitted.coefficients)
+        f"{factor:.{DECIMALS}f}D * {name}" for name, factor in zip(features, fitted.coefficients)
     )
     return f"({fitted.intercept:.{DECIMALS}f}D + {' + '.join(terms)})"
