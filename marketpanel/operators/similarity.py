@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.functions.text import jaccard, trigrams, words
-from marketpanel.operators.joins import lookup_join, spread
+from marketpanel.operators.joins import lookup_join, spread, stack
+from marketpanel.runtime.scratch import materialize
+from marketpanel.runtime.threads import run_together
 
 MAX_EDITS = 2
 
@@ -27,6 +29,9 @@ BANDS = 64
 HASHES_PER_BAND = 4
 BANDS_PER_ROW = 8
 
+# A band that more labels than this share is owed to stock words, and is split by rare trigrams.
+CROWDED_BAND = 2
+
 
 def within_two_edits(keys: DataFrame, others: DataFrame | None = None) -> DataFrame:
     """Every pair at a Levenshtein ``distance`` of at most 2; none is missed.
@@ -82,20 +87,62 @@ def _blanked(keys: DataFrame, stretches: Sequence[tuple[int, int]] = ((0, 0),))
 def similar_trigrams(keys: DataFrame, others: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Nearly every pair whose trigram sets have a Jaccard ``similarity`` of at least ``threshold``.
 
-    Candidates come from MinHash bands, which are tuned for thresholds of 0.5 and above.
+    The candidates are tuned for thresholds of 0.5 and above.
     """
-    grams, other_grams = _hashed_trigrams(keys), _hashed_trigrams(others)
     return (
-        _sharing_a_signature(_minhash_bands(grams), _minhash_bands(other_grams))
+        trigram_candidates(keys, others, threshold)
         .distinct()
-        .join(grams, "id")
-        .join(other_grams.toDF("other_id", "other_key", "other_grams"), "other_id")
+        .join(_hashed_trigrams(keys), "id")
+        .join(_hashed_trigrams(others).toDF("other_id", "other_key", "other_grams"), "other_id")
         .withColumn("similarity", jaccard("grams", "other_grams"))
         .where(f"similarity >= {threshold}")
         .select("key", "other_key", "similarity")
     )
 
 
+def trigram_candidates(keys: DataFrame, others: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """``id`` and ``other_id`` for each MinHash band that two keys share.
+
+    In a crowded band they must also share one of their rarest trigrams. That loses no similar
+    pair: its shorter key has a trigram in common among its first ``(1 - t) / (1 + t)``, and the
+    longer among its first ``1 - t`` (Xiao et al., 2008). It also spreads the band over many tasks.
+    """
+    sides = _hashed_trigrams(keys), _hashed_trigrams(others)
+    uses = materialize(stack({"own": sides[0], "other": sides[1]}, "side"))
+    bands, rarest = run_together(
+        keys.sparkSession,
+        lambda: materialize(_minhash_bands(uses)),
+        lambda: materialize(_by_rarity(uses)),
+    )
+    crowded = bands.where("side = 'other'").groupBy("signature").count()
+    crowded = materialize(crowded.where(f"count > {CROWDED_BAND}"))
+
+    def prefix(lacking: float) -> str:
+        return f"slice(grams, 1, int(size(grams) * {lacking}D + 1e-9) + 1)"
+
+    short, long = prefix((1 - threshold) / (1 + threshold)), prefix(1 - threshold)
+    split = (
+        bands.join(crowded, "signature", "left_semi")
+        .join(rarest, ["side", "id"])
+        .selectExpr("*", "explode(array('own', 'other')) AS shorter")
+        .selectExpr("*", f"explode(if(side = shorter, {short}, {long})) AS gram")
+        .selectExpr("side", "id", "xxhash64(signature, shorter, gram) AS signature")
+    )
+    signatures = bands.join(crowded, "signature", "left_anti").unionByName(split)
+    own, other = (signatures.where(f"side = '{side}'") for side in ("own", "other"))
+    return _sharing_a_signature(own, other.select("id", "signature"))
+
+
+def _by_rarity(grams: DataFrame) -> DataFrame:
+    """Each key's ``grams`` from the rarest to the commonest."""
+    uses = grams.selectExpr("side", "id", "explode(grams) AS gram")
+    return (
+        lookup_join(uses, uses.groupBy("gram").count(), "gram")
+        .groupBy("side", "id")
+        .agg(F.expr("sort_array(collect_list(struct(count, gram))).gram AS grams"))
+    )
+
+
 def _hashed_trigrams(keys: DataFrame) -> DataFrame:
     """Trigrams as numbers, which compare faster. No two trigrams of match keys share a hash."""
     return (
@@ -114,12 +161,12 @@ def _minhash_bands(grams: DataFrame) -> DataFrame:
     )
     return (
         spread(grams, "id")
-        .selectExpr("id", "grams", f"explode(sequence(1, {BANDS // BANDS_PER_ROW})) AS salt")
-        .selectExpr("id", "salt", "explode_outer(grams) AS gram")
-        .selectExpr("id", "salt", "xxhash64(salt, gram) AS salted")
-        .groupBy("id", "salt")
+        .selectExpr("*", f"explode(sequence(1, {BANDS // BANDS_PER_ROW})) AS salt")
+        .selectExpr("side", "id", "salt", "explode_outer(grams) AS gram")
+        .selectExpr("side", "id", "salt", "xxhash64(salt, gram) AS salted")
+        .groupBy("side", "id", "salt")
         .agg(F.expr(f"array({bands}) AS signatures"))
-        .selectExpr("id", "explode_outer(signatures) AS signature")
+        .selectExpr("side", "id", "explode_outer(signatures) AS signature")
     )
 
 

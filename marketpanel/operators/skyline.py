@@ -1,8 +1,10 @@
 """The rows that no other row dominates (the skyline), found exactly without comparing all pairs.
 
-Points are placed on a grid of quantiles. One champion per cell knocks out most of them in a plain
-filter, again and again while that pays. Each remaining point then meets only the points of the
-cells that are nowhere lower than its own, through an equi-join on the cell.
+A crowded cell of points is split at its mean in every score, again and again until all cells are
+small. A cell *threatens* another if its highest scores reach the other's lowest, and only the parts
+of a threat can threaten the parts of a cell. A cell whose every point is beaten by the champion of
+one of its threats drops out at once. Each remaining point meets just the points of the cells that
+threaten its own, through equi-joins on the cell.
 """
 
 from collections.abc import Sequence
@@ -10,69 +12,75 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketpanel.functions.sql import exprs
 from marketpanel.runtime.scratch import materialize
 
-# With four scores, this bounds the cells and their champions at 4,096.
-STEPS_PER_SCORE = 8
-# Fewer points than this are not worth another pass of the champions.
-FEW_POINTS = 5_000
+POINTS_PER_CELL = 32
 
 
-def undominated(df: DataFrame, scores: Sequence[str], few_points: int = FEW_POINTS) -> DataFrame:
+def undominated(
+    df: DataFrame, scores: Sequence[str], points_per_cell: int = POINTS_PER_CELL
+) -> DataFrame:
     """The rows that no row matches in all scores and beats in one. Scores must not be null."""
-    points = materialize(df.select(*scores).distinct())
-    count = points.count()
-    while count > few_points:
-        points = materialize(_survive_champions(_on_grid(points, scores), scores))
-        count, before = points.count(), count
-        if count > before / 2:
-            break
-    winners = _survive_neighbours(_on_grid(points, scores), scores)
+    points, rivals = contest(df, scores, points_per_cell)
+    beaten = F.expr(f"threatened = cell AND {_dominates('rival.', '', scores)}")
+    winners = points.join(rivals.hint("merge"), beaten, "left_anti").select(*scores)
     return df.join(winners, list(scores), "left_semi").select(*df.columns)
 
 
-def _on_grid(points: DataFrame, scores: Sequence[str]) -> DataFrame:
-    """Add ``cell``, an array of steps. Any edges give the right result; even ones give it fast."""
-    shares = [step / STEPS_PER_SCORE for step in range(1, STEPS_PER_SCORE)]
-    steps = (
-        " + ".join(["0", *(f"int({score} > {edge!r}D)" for edge in sorted(set(edges)))])
-        for score, edges in zip(scores, points.approxQuantile(list(scores), shares, 0.01))
-    )
-    return points.withColumn("cell", F.expr(f"array({', '.join(steps)})"))
+def contest(
+    df: DataFrame, scores: Sequence[str], points_per_cell: int = POINTS_PER_CELL
+) -> tuple[DataFrame, DataFrame]:
+    """The points still in the running with their ``cell``, and each ``threatened`` cell's rivals."""
+    points = materialize(df.select(*scores).distinct().withColumn("cell", F.lit("")))
+    threats = points.limit(1).selectExpr("cell AS parent", "cell AS rival_parent")
+    while True:
+        cells = materialize(_summarise(points, scores))
+        threats = materialize(_refine(threats, cells, scores))
+        running = cells.join(threats.where("is_beaten"), "cell", "left_anti")
+        if running.where(f"size > {points_per_cell}").isEmpty():
+            break
+        points = materialize(_split(points.join(running, "cell"), scores, points_per_cell))
+        threats = threats.selectExpr("cell AS parent", "rival_cell AS rival_parent")
+
+    points = points.join(running, "cell", "left_semi")
+    rivals = points.selectExpr("cell AS rival_cell", f"struct({', '.join(scores)}) AS rival")
+    return points, threats.join(rivals, "rival_cell").selectExpr("cell AS threatened", "rival")
 
 
-def _dominates(rival: str, scores: Sequence[str]) -> str:
-    matches = " AND ".join(f"{rival}.{score} >= {score}" for score in scores)
-    beats = " OR ".join(f"{rival}.{score} > {score}" for score in scores)
+def _dominates(better: str, worse: str, scores: Sequence[str]) -> str:
+    matches = " AND ".join(f"{better}{score} >= {worse}{score}" for score in scores)
+    beats = " OR ".join(f"{better}{score} > {worse}{score}" for score in scores)
     return f"{matches} AND ({beats})"
 
 
-def _survive_champions(points: DataFrame, scores: Sequence[str]) -> DataFrame:
-    champion = f"max_by(struct({', '.join(scores)}), {' + '.join(scores)}) AS point"
-    # The champions of the highest cells come first, so the search ends early for most points.
-    reach = "aggregate(cell, 1, (product, step) -> product * (step + 1)) AS reach"
-    champions = (
-        points.groupBy("cell")
-        .agg(F.expr(champion))
-        .selectExpr(f"sort_array(collect_list(struct({reach}, point)), false).point")
+def _summarise(points: DataFrame, scores: Sequence[str]) -> DataFrame:
+    corners = (
+        f"struct({', '.join(f'{function}({score}) AS {score}' for score in scores)}) AS {name}"
+        for name, function in {"low": "min", "mean": "avg", "high": "max"}.items()
     )
+    champion = f"max_by(struct({', '.join(scores)}), {' + '.join(scores)}) AS champion"
+    return points.groupBy("cell").agg(*exprs("count(*) AS size", champion, *corners))
+
+
+def _refine(threats: DataFrame, cells: DataFrame, scores: Sequence[str]) -> DataFrame:
+    """The threats between cells, given those between their parents."""
+    parent = f"left(cell, length(cell) - {len(scores)})"
+    own = cells.selectExpr("cell", f"{parent} AS parent", "low", "high")
+    rival = cells.selectExpr("cell rival_cell", f"{parent} rival_parent", "high AS best", "champion")
+    is_beaten = f"{_dominates('champion.', 'high.', scores)} AS is_beaten"
     return (
-        points.withColumn("champions", champions.scalar())
-        .where(f"NOT exists(champions, rival -> {_dominates('rival', scores)})")
-        .select(*scores)
+        threats.join(own, "parent")
+        .join(rival, "rival_parent")
+        .where(_dominates("best.", "low.", scores))
+        .selectExpr("cell", "rival_cell", is_beaten)
     )
 
 
-def _survive_neighbours(points: DataFrame, scores: Sequence[str]) -> DataFrame:
-    cells = points.select("cell").distinct()
-    below = cells
-    for axis in range(len(scores)):
-        below = below.selectExpr("*", f"explode(sequence(0, cell[{axis}])) AS step_{axis}")
-    threats = below.selectExpr("cell", "array(* EXCEPT (cell)) AS threatened").join(
-        cells.selectExpr("cell AS threatened"), "threatened", "left_semi"
-    )
-    rivals = points.join(threats, "cell").selectExpr(
-        "threatened", f"struct({', '.join(scores)}) AS rival"
+def _split(points: DataFrame, scores: Sequence[str], points_per_cell: int) -> DataFrame:
+    """Extend each cell's name by one digit for each score. The extremes always part."""
+    digits = (
+        f"int(size > {points_per_cell} AND {x} > low.{x} AND {x} >= least(mean.{x}, high.{x}))"
+        for x in scores
     )
-    beaten = F.expr(f"threatened = cell AND {_dominates('rival', scores)}")
-    return points.join(rivals.hint("merge"), beaten, "left_anti").select(*scores)
+    return points.selectExpr(*scores, f"concat(cell, {', '.join(digits)}) AS cell")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketpanel.operators import ordering, similarity
 from marketpanel.operators.components import connected_components
 from marketpanel.operators.scoring import minmax_scores
-from marketpanel.operators.skyline import undominated
+from marketpanel.operators.skyline import contest, undominated
 from tests.support import assert_rows, frame, rows_of, settings
 
 
@@ -103,9 +103,9 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     ]
 
 
-@pytest.mark.parametrize("few_points", [10, 10_000])
+@pytest.mark.parametrize("points_per_cell", [3, 10_000])
 @pytest.mark.parametrize("shape", ["independent", "opposed"])
-def test_skyline(spark, shape, few_points):
+def test_skyline(spark, shape, points_per_cell):
     rng = random.Random(11)
     points = [[rng.randrange(12) / 11 for _ in range(4)] for _ in range(500)]
     if shape == "opposed":
@@ -118,7 +118,31 @@ def test_skyline(spark, shape, few_points):
     rows = [(number, *point) for number, point in enumerate(points)]
     df = frame(spark, "id int, a double, b double, c double, d double", rows)
     expected = [row for row in rows if not is_dominated(list(row[1:]))]
-    assert_rows(undominated(df, list("abcd"), few_points), expected)
+    assert_rows(undominated(df, list("abcd"), points_per_cell), expected)
+
+
+def test_skyline_comparisons_grow_about_as_the_result_on_opposed_scores(spark):
+    def comparisons(count: int) -> int:
+        free = spark.range(0, count, 1, 4).selectExpr("rand(1) a", "rand(20) b", "rand(300) c")
+        points, rivals = contest(free.selectExpr("*", "3 - a - b - c AS d"), list("abcd"))
+        return points.join(rivals, F.expr("threatened = cell")).count()
+
+    few, many = comparisons(10_000), comparisons(40_000)
+    assert many < 6 * few and many < 200 * 40_000
+
+
+def test_trigram_candidates_grow_about_as_the_result_on_stock_words(spark):
+    def candidates(count: int) -> int:
+        rng = random.Random(count)
+        titles = ["republic of {}", "{} islands", "kingdom of {}"]
+        cores = ("".join(rng.choices(string.ascii_lowercase, k=9)) for _ in range(count))
+        labels = [rng.choice(titles).format(core) for core in cores]
+        sides = keys_frame(spark, [label + "x" for label in labels[::4]]), keys_frame(spark, labels)
+        assert similarity.similar_trigrams(*sides).where("key = other_key || 'x'").count() == count // 4
+        return similarity.trigram_candidates(*sides).distinct().count()
+
+    few, many = candidates(500), candidates(2_000)
+    assert many < 6 * few and many < 3 * 2_000 // 4
 
 
 def test_ranks_of_a_hot_group_with_large_ties(spark):
