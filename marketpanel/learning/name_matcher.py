@@ -2,8 +2,9 @@
 
 Names and labels differ by typos and by stock words such as "Republic of" or "(North)". Stock words
 are common or short, so a text's longest rare word is taken as its *core*. A label is a candidate
-for a name if their keys or cores are within two edits, and a logistic regression over several
-measures of likeness chooses among the candidates.
+for a name if their keys or cores are within two edits, if they share half their trigrams, or if
+it has all the name's words. Every line of the register takes part, also one whose label another
+key has too. A logistic regression over several measures of likeness chooses among the candidates.
 """
 
 from functools import partial
@@ -12,13 +13,17 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketpanel.functions.text import jaccard, trigrams, words
+from marketpanel.functions.text import jaccard, match_key, trigrams, words
 from marketpanel.learning.linear import fit_linear
-from marketpanel.operators.joins import lookup_join
+from marketpanel.operators.joins import lookup_join, union_all
 from marketpanel.operators.reshape import dedupe_first
-from marketpanel.operators.resolution import STOPS_GATE, normalize_names
-from marketpanel.operators.similarity import MAX_EDITS, within_two_edits
-from marketpanel.plans.curation import keyed_labels
+from marketpanel.operators.resolution import STOPS_GATE
+from marketpanel.operators.similarity import (
+    MAX_EDITS,
+    containing_all_words,
+    similar_trigrams,
+    within_two_edits,
+)
 from marketpanel.runtime.scratch import materialize
 from marketpanel.runtime.threads import run_together
 
@@ -54,8 +59,8 @@ def _predict(resolution: DataFrame, register: DataFrame, wanted: str) -> DataFra
     spark = resolution.sparkSession
     all_names, labels = run_together(
         spark,
-        lambda: materialize(normalize_names(resolution, "source_name")),
-        lambda: materialize(keyed_labels(register)),
+        lambda: materialize(_with_key(resolution, "source_name")),
+        lambda: materialize(_labels(register)),
     )
     cores = materialize(text_cores(all_names.select("match_key").union(labels.select("match_key"))))
     fold = f"int(pmod(xxhash64(match_key), {FOLDS})) AS fold"
@@ -65,11 +70,26 @@ def _predict(resolution: DataFrame, register: DataFrame, wanted: str) -> DataFra
     training = (pairs.where(f"{IS_EXAMPLE} AND fold <> {held_out}") for held_out in range(FOLDS))
     log_odds = run_together(spark, *(partial(_fit, examples) for examples in training))
     confidence = f"1 / (1 + exp(-array({', '.join(log_odds)})[fold])) AS confidence"
+    # Of keys with equal labels, one that no name matches exactly is likelier to need a rule.
+    taken = all_names.where("status = 'exact'").selectExpr("iso3 suggested_iso3", "1 AS is_taken")
     scored = pairs.selectExpr("source_name", "suggested_iso3", confidence)
-    best = dedupe_first(scored, ["source_name"], "struct(-confidence, suggested_iso3)")
+    scored = lookup_join(scored, taken.distinct(), "suggested_iso3", "left")
+    best = dedupe_first(scored, ["source_name"], "struct(-confidence, is_taken, suggested_iso3)")
     return names.where(wanted).join(best, "source_name", "left")
 
 
+def _with_key(df: DataFrame, text: str) -> DataFrame:
+    """Add ``match_key``. A text in another script has none, and is compared as it is written."""
+    written = F.expr(rf"nullif(trim(regexp_replace(lower({text}), r'[^\pL\pN]+', ' ')), '')")
+    return df.withColumn("match_key", F.coalesce(match_key(text), written))
+
+
+def _labels(register: DataFrame) -> DataFrame:
+    """Every key with each of its labels. Where a line has no label, its key stands in."""
+    keyed = _with_key(register.where("iso3 <> ''"), "country_name")
+    return keyed.selectExpr("coalesce(match_key, lower(iso3)) AS match_key", "iso3").distinct()
+
+
 def text_cores(keys: DataFrame) -> DataFrame:
     """Each distinct ``match_key`` with its ``core``."""
     uses = keys.dropna().distinct().withColumn("word", F.explode(words("match_key")))
@@ -85,25 +105,34 @@ def text_cores(keys: DataFrame) -> DataFrame:
 def _candidates(names: DataFrame, labels: DataFrame, cores: DataFrame) -> DataFrame:
     """For each name's ``match_key``, the ``suggested_iso3`` and the features of its candidates."""
 
-    def forms(texts: DataFrame, side: str) -> DataFrame:
+    def forms(texts: DataFrame) -> DataFrame:
         return cores.join(texts, "match_key", "left_semi").selectExpr(
-            f"match_key AS {side}_key",
-            f"core AS {side}_core",
-            "explode(array_distinct(array(match_key, core))) AS form",
+            "match_key AS whole", "explode(array_distinct(array(match_key, core))) AS match_key"
+        )
+
+    def keys(texts: DataFrame) -> DataFrame:
+        return materialize(texts.select("match_key").dropna().distinct())
+
+    def closely_spelt() -> DataFrame:
+        name_forms, label_forms = forms(names), forms(labels)
+        return (
+            within_two_edits(keys(name_forms), keys(label_forms))
+            .join(name_forms.toDF("name_key", "key"), "key")
+            .join(label_forms.toDF("label_key", "other_key"), "other_key")
         )
 
-    def distinct(texts: DataFrame) -> DataFrame:
-        return materialize(texts.selectExpr("form AS match_key").distinct())
+    def alike() -> DataFrame:
+        sides = keys(names), keys(labels)
+        found = union_all([similar_trigrams(*sides), containing_all_words(*sides)])
+        return found.selectExpr("key AS name_key", "other_key AS label_key")
 
-    name_forms, label_forms = forms(names, "name"), forms(labels, "label")
-    sides = (partial(distinct, name_forms), partial(distinct, label_forms))
     pairs = (
-        within_two_edits(*run_together(cores.sparkSession, *sides))
-        .join(name_forms.withColumnRenamed("form", "key"), "key")
-        .join(label_forms.withColumnRenamed("form", "other_key"), "other_key")
-        .select("name_key", "name_core", "label_key", "label_core")
+        union_all(run_together(cores.sparkSession, closely_spelt, alike))
+        .select("name_key", "label_key")
         .distinct()
-        .join(labels.selectExpr("match_key AS label_key", "iso3 AS suggested_iso3"), "label_key")
+        .join(cores.toDF("name_key", "name_core"), "name_key")
+        .join(cores.toDF("label_key", "label_core"), "label_key")
+        .join(labels.toDF("label_key", "suggested_iso3"), "label_key")
     )
     return _with_features(pairs).selectExpr("name_key AS match_key", "suggested_iso3", *FEATURES)
 

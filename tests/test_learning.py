@@ -49,6 +49,18 @@ def test_withdrawn_rules_are_proposed_again(spark, sample_dir):
     assert len(hits) > 30 and np.mean(hits) >= 0.85
 
 
+def test_any_key_of_the_register_can_be_proposed(spark):
+    # OLD loses its label to a later line, and the label of CYR has no Latin letters.
+    lines = [(1, "OLD", "Bormelia"), (2, "NEW", "Bormelia"), (3, "CYR", "Шецария")]
+    lines += [(4, "FAR", "Kastrovenian Highlands"), (5, "TTL", "Grand Principality of Ud")]
+    register = frame(spark, "line_no long, iso3 string, country_name string", lines)
+    wanted = {"Bormelia (North)": "OLD", "Шецарея": "CYR", "Kastrov Highlands": "FAR", "Ud": "TTL"}
+    names = [("Bormelia", "exact", "NEW"), *((name, "unresolved") for name in wanted)]
+    resolution = frame(spark, "source_name string, status string, iso3 string", names)
+    proposals = name_matcher.propose_matches(resolution, register)
+    assert dict(rows_of(proposals.drop("confidence"))) == wanted
+
+
 def test_every_blocked_name_gets_a_row(spark, odd_dir):
     blocked = f"SELECT source_name FROM ({SPECIFICATIONS['unresolved_names_gate']})"
     proposals = learning.learned_suggestions(spark, str(odd_dir))
@@ -93,6 +105,16 @@ def test_a_forecast_ignores_a_unit_slip_in_its_base_year(spark):
         assert row.forecast_kg == pytest.approx(row.actual_kg, rel=0.1)
 
 
+def test_a_fast_market_among_slow_ones_is_forecast_to_go_on_growing(spark):
+    rates = {"FAST": 1.2} | {f"S{n}": 1 + n / 500 for n in range(20)}
+    rows = [(key, 2000 + n, 100 * rate**n, 1000) for key, rate in rates.items() for n in range(21)]
+    panel = frame(
+        spark, "iso3 string, year int, domestic_consumption_kg double, population int", rows
+    )
+    for row in forecast.backtest_forecasts(panel).collect():
+        assert row.forecast_kg == pytest.approx(row.actual_kg, rel=0.1)
+
+
 def test_segments_are_tight_and_settled(spark, data_dir, sample_dir):
     found = learning.market_segments(spark, str(data_dir))
     standardised = f"""
