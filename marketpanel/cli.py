@@ -19,7 +19,7 @@ from marketpanel.queries import catalog
 from marketpanel.queries.dataset import Dataset
 from marketpanel.runtime.session import build_session
 from marketpanel.sources import tables
-from marketpanel.sources.database import Database
+from marketpanel.sources.database import connect
 from marketpanel.sources.warehouse import ConcurrentRelease, TableNotFound, Warehouse
 from marketpanel.streaming import landing
 from marketpanel.streaming import revisions as feed_jobs
@@ -54,11 +54,11 @@ EXPLAINED = (AnalysisException, CheckFailed, ConcurrentRelease, Refused, TableNo
 def run_job(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the listed jobs on the source tables."""
     job = catalog.jobs()[args.job]
-    if not args.warehouse:
-        return job(spark, args.tables)
-    if "warehouse_dir" not in inspect.signature(job).parameters:
-        raise Refused(f"{args.job} stores nothing in a warehouse")
-    return job(spark, args.tables, warehouse_dir=args.warehouse)
+    given = {"warehouse_dir": args.warehouse, "pattern": args.pattern, "strict": args.strict}
+    options = {name: value for name, value in given.items() if value}
+    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+        raise Refused(f"{args.job} takes no {' or '.join(sorted(unknown))}")
+    return job(spark, args.tables, **options)
 
 
 def _show_names(report: DataFrame) -> None:
@@ -140,7 +140,7 @@ def sql(spark: SparkSession, args: Namespace) -> DataFrame:
 def copy_to_database(spark: SparkSession, args: Namespace) -> None:
     """Replace the star schema or the marts in a relational database by the warehouse's."""
     edition = Warehouse(spark, args.warehouse).current()
-    load.copy_to_database(edition, Database(spark, args.url), LAYERS[args.layer])
+    load.copy_to_database(edition, connect(spark, args.url), LAYERS[args.layer])
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
@@ -185,6 +185,8 @@ def _parser() -> ArgumentParser:
     job = command("run", run_job, "tables")
     job.add_argument("job", choices=catalog.jobs(), metavar="JOB")
     job.add_argument("--warehouse", metavar="DIR", help="keep the tables that the job stores here")
+    job.add_argument("--pattern", help="a regular expression, for jobs that search names")
+    job.add_argument("--strict", action="store_true", help="fail if the job finds a violation")
 
     command("ingest", ingest, "files", "warehouse")
     command("convert", convert, "files", "tables")
@@ -210,7 +212,7 @@ def _parser() -> ArgumentParser:
 
     copy = command("copy", copy_to_database, "warehouse")
     copy.add_argument("layer", choices=LAYERS)
-    copy.add_argument("url", help="JDBC URL; the tables go into its default schema")
+    copy.add_argument("url", nargs="?", help="JDBC URL, by default that in MARKETPANEL_DB_URL")
 
     stream = command("watch", watch, "landing", "warehouse")
     stream.add_argument("job", choices=[*FEED_JOBS, *RESOLVING_FEED_JOBS, "stage_observations"])

@@ -93,6 +93,20 @@ UNRESOLVED_REVISIONS = Table(
     "rejects.revisions", {**APPLIED_REVISIONS.columns, **REASON}, key=("revision_id",)
 )
 
+# The country-years that merges have changed since the marts were last brought up to date.
+PENDING_KEYS = Table("staging.pending_keys", {"iso3": "string", "market_year": "int"})
+
+# Each year's sums and the numbers of rows behind them, which merges adjust by new minus old.
+YEAR_TALLIES = Table(
+    "staging.year_tallies",
+    {
+        "year": "int",
+        **dict.fromkeys(("facts", "consumers", "producers"), "bigint"),
+        **dict.fromkeys(("consumption_kg", "production_kg"), QUANTITY),
+    },
+    key=("year",),
+)
+
 DIM_COUNTRY = Table(
     "core.dim_country",
     dict.fromkeys(("iso3", "country_name", "iso2", "continent", "region"), "string"),
@@ -191,6 +205,6 @@ PER_CAPITA_GROWTH = Table(
     key=("iso3",),
 )
 
-STAGING = (NAMES, REPORTED, APPLIED_REVISIONS, UNRESOLVED_REVISIONS)
+STAGING = (NAMES, REPORTED, APPLIED_REVISIONS, UNRESOLVED_REVISIONS, PENDING_KEYS, YEAR_TALLIES)
 CORE = (DIM_COUNTRY, FACT_COFFEE, FACT_POPULATION)
 MARTS = (CONSUMPTION_PER_CAPITA, MARKET_GROWTH, MARKET_SCORECARD, GLOBAL_TREND, PER_CAPITA_GROWTH)

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from marketpanel.functions.sql import exprs
 from marketpanel.operators import resolution as resolve
 from marketpanel.operators.components import connected_components
-from marketpanel.operators.joins import lookup_join, stack
+from marketpanel.operators.joins import allowlist, lookup_join, stack
 from marketpanel.operators.ordering import top_k
+from marketpanel.operators.reshape import dedupe_first
 from marketpanel.operators.similarity import (
     containing_all_words,
     similar_trigrams,
     within_two_edits,
 )
+from marketpanel.plans import star
 from marketpanel.runtime.scratch import materialize
 from marketpanel.runtime.threads import run_together
 from marketpanel.schema import Table
@@ -158,6 +160,70 @@ def write_draft_rules(suggestions: DataFrame, folder: str) -> None:
     )
 
 
+def best_drafts(resolution: DataFrame, register: DataFrame) -> DataFrame:
+    """For each name that stops the gate, the closest spelling, or else the shortest title."""
+    spelt, titled = run_together(
+        register.sparkSession,
+        lambda: suggest_by_spelling(resolution, register),
+        lambda: suggest_by_words(resolution, register),
+    )
+    firsts = stack({"spelling": spelt, "words": titled}, "method").where("rank = 1")
+    best = dedupe_first(firsts, ["source_name"], "method <> 'spelling'")
+    return best.select("source_name", "iso3")
+
+
+def preview_drafts(sources: star.Sources, drafts: DataFrame, countries: DataFrame) -> DataFrame:
+    """What would happen if all ``drafts`` became mappings at the end of the rule file.
+
+    Each draft gets its name's ``status_after``, its years, the years in which another name feeds
+    the same country and would be added to it, and the change of that country's facts.
+    """
+    rules = stack({"curated": sources.rules, "draft": drafts.selectExpr("*", "'map' action")}, "kind")
+    rules = rules.withColumn("line_no", F.expr("struct(kind = 'draft', line_no)"))
+    before = star.resolve_names(sources)
+    after, reported = run_together(
+        drafts.sparkSession,
+        lambda: materialize(
+            resolve.resolve_entities(before.select("source_name"), sources.register, rules)
+        ),
+        lambda: materialize(star.reported_quantities(sources.observations)),
+    )
+
+    def facts(resolution: DataFrame, sign: int) -> DataFrame:
+        targeted = allowlist(resolution, drafts, "iso3")
+        found = star.accepted(star.coffee_candidates(reported, targeted, countries))
+        return found.selectExpr("iso3", f"{sign} AS sign", "domestic_consumption_kg AS kg")
+
+    changes = (
+        facts(before, -1)
+        .union(facts(after, 1))
+        .groupBy("iso3")
+        .agg(
+            *exprs(
+                "count_if(sign < 0) AS facts_before",
+                "count_if(sign > 0) AS facts_after",
+                "sum(if(sign > 0, kg, -kg)) AS consumption_change_kg",
+            )
+        )
+    )
+    judged = drafts.join(after.selectExpr("source_name", "status AS status_after"), "source_name")
+    feeding = resolve.attach_key(reported, after).groupBy("iso3", "market_year").count()
+    years = (
+        lookup_join(judged.join(reported, "source_name"), feeding, ["iso3", "market_year"], "left")
+        .groupBy("source_name")
+        .agg(
+            *exprs(
+                "count(*) AS year_count",
+                "count_if(count > int(status_after = 'override')) AS overlap_years",
+            )
+        )
+    )
+    figures = (*years.columns[1:], *changes.columns[1:])
+    return lookup_join(judged.join(years, "source_name", "left"), changes, "iso3", "left").selectExpr(
+        "source_name", "iso3", "status_after", *(f"coalesce({x}, 0) AS {x}" for x in figures)
+    )
+
+
 def similar_labels(coverage: DataFrame, register: DataFrame) -> DataFrame:
     """Nearly all labels that share at least half their trigrams with a name that matches none."""
     pairs = _match(coverage.where("NOT is_hit"), register, similar_trigrams)

@@ -1,5 +1,6 @@
 """What a dashboard asks of the marts: chart data and SQL with parameters."""
 
+import re
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,13 @@ MARKETS_ABOVE_FLOOR = """
     WHERE card.population >= :min_population
 """
 
+# The layer before a mart's name. Text in quotes and comments is matched only to be kept.
+_LAYER_PREFIX = re.compile(
+    r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/)|(?<![\w.`])`?marts`?\s*\.\s*"""
+    rf"(?=`?(?:{'|'.join(mart.short_name for mart in model.MARTS)})\b)",
+    re.IGNORECASE | re.DOTALL,
+)
+
 
 def market_landscape(markets: DataFrame, above: int = LANDSCAPE_FLOOR) -> DataFrame:
     """Consumption per person against its growth, for the sizeable markets whose growth is known."""
@@ -44,15 +52,20 @@ def consumption_trend(global_trend: DataFrame, since: int = TREND_SINCE) -> Data
 
 
 class MartReader:
-    """Answers SQL over the published marts, which it offers as ``marts.<name>``."""
+    """Answers SQL over the marts of one edition, which are called ``marts.<name>`` or ``<name>``.
+
+    They are temporary views in a session of the reader's own. So readers of different warehouses
+    or editions never see each other's rows, and the catalog is left as it is.
+    """
 
     def __init__(self, edition: Edition):
-        edition.create_views(model.MARTS)
-        self._spark = edition.spark
+        self._spark = edition.spark.newSession()
+        for mart in filter(edition.has, model.MARTS):
+            edition.read(mart, spark=self._spark).createTempView(mart.short_name)
 
     def query(self, sql: str, **parameters: Any) -> DataFrame:
         """Run ``sql`` with each ``:name`` bound as a value.
 
         A query that fails raises, so that no caller mistakes a failure for an empty market.
         """
-        return self._spark.sql(sql, args=parameters)
+        return self._spark.sql(_LAYER_PREFIX.sub(r"\1", sql), args=parameters)

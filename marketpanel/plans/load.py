@@ -24,6 +24,9 @@ from marketpanel.sources.warehouse import Edition, Release, Warehouse
 
 FACTS = (model.FACT_COFFEE, model.FACT_POPULATION)
 
+# The note that says whether the marts have been built since the star schema was last loaded.
+MARTS_FOLLOW_LOAD = "marts_follow_load"
+
 CONTROL_COLUMNS = {
     model.FACT_COFFEE: "domestic_consumption_kg",
     model.FACT_POPULATION: "population",
@@ -83,7 +86,7 @@ def load_core(
     def stage_quantities() -> None:
         if model.FACT_COFFEE in facts:
             release.replace(model.REPORTED, star.reported_quantities(sources.observations))
-            release.truncate(model.APPLIED_REVISIONS)
+            release.truncate(model.APPLIED_REVISIONS, model.YEAR_TALLIES)
 
     def load_fact(fact: Table) -> None:
         names, countries = release.read(model.NAMES), release.read(model.DIM_COUNTRY)
@@ -93,6 +96,7 @@ def load_core(
             candidates = star.population_candidates(sources.population, names, countries)
         release.replace(fact, candidates)
 
+    release.notes[MARTS_FOLLOW_LOAD] = False
     run_together(release.spark, load_countries, stage_quantities)
     run_together(release.spark, *(partial(load_fact, fact) for fact in facts))
     if strict:
@@ -143,11 +147,13 @@ def audit_core(edition: Edition) -> None:
 
 def build_marts(release: Release) -> None:
     """Replace the five marts, reading only the stored star schema and marts built before."""
+    release.notes[MARTS_FOLLOW_LOAD] = True
+    release.truncate(model.PENDING_KEYS)
     coffee = release.read(model.FACT_COFFEE)
 
     def per_person_marts() -> None:
         countries, population = release.read(model.DIM_COUNTRY), release.read(model.FACT_POPULATION)
-        per_person = marts.consumption_per_capita(coffee, countries, population)
+        per_person = marts.consumption_per_capita(coffee.join(countries, "iso3"), population)
         release.replace(model.CONSUMPTION_PER_CAPITA, per_person)
         build_country_marts(release, release.read(model.CONSUMPTION_PER_CAPITA))
 

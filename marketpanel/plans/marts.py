@@ -28,14 +28,15 @@ SCORECARD_SCORES = {
 }
 
 
-def consumption_per_capita(
-    coffee: DataFrame, countries: DataFrame, population: DataFrame
-) -> DataFrame:
-    """Kilograms per person for every fact row; a market year stands for the calendar year."""
-    consumption = coffee.selectExpr("iso3", "market_year AS year", "domestic_consumption_kg")
+def consumption_per_capita(coffee: DataFrame, population: DataFrame) -> DataFrame:
+    """Kilograms per person for every fact row; a market year stands for the calendar year.
+
+    ``coffee`` is the fact joined to the dimension.
+    """
+    country = ("iso3", "country_name", "continent")
+    consumption = coffee.selectExpr(*country, "market_year AS year", "domestic_consumption_kg")
     return (
         align_periods(consumption, population, "population")
-        .join(countries, "iso3")
         .withColumn("kg_per_capita", per_capita("domestic_consumption_kg"))
         .select(*model.CONSUMPTION_PER_CAPITA.columns)
     )
@@ -101,9 +102,10 @@ def latest_standings(per_person: DataFrame) -> DataFrame:
     return standings_by_year(per_person).where("next_year IS NULL").drop("next_year")
 
 
-def market_scorecard(standings: DataFrame) -> DataFrame:
+def market_scorecard(standings: DataFrame, *further: str) -> DataFrame:
     """Each country's latest year, with size, growth and population scored against all countries."""
-    return minmax_scores(standings, SCORECARD_SCORES).select(*model.MARKET_SCORECARD.columns)
+    scored = minmax_scores(standings, SCORECARD_SCORES)
+    return scored.select(*model.MARKET_SCORECARD.columns, *further)
 
 
 def per_capita_growth(standings: DataFrame) -> DataFrame:

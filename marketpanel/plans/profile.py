@@ -91,6 +91,14 @@ def alias_spans(observations: DataFrame) -> DataFrame:
     )
 
 
+def name_spans(observations: DataFrame, pattern: str) -> DataFrame:
+    """The years of each name in which the regular expression is found."""
+    matching = observations.where(F.col("country_name").rlike(pattern))
+    return star.reported_names(matching).selectExpr(
+        "source_name AS country_name", "first_year", "last_year"
+    )
+
+
 def alias_overlaps(observations: DataFrame, resolution: DataFrame) -> DataFrame:
     """The years in which several names feed one country, so that the load adds them together."""
     name_years = (

@@ -27,6 +27,17 @@ EXPECTED_KG_PER_PERSON = 1.25
 MAGNITUDE_TOLERANCE = 10
 
 
+def source_keys(
+    observations: DataFrame, register: DataFrame, population_cells: DataFrame
+) -> dict[str, DataFrame]:
+    """The natural key of every row of the three sources, by the source's name."""
+    return {
+        "coffee_observations": observations.select(*model.CELL).toDF("entity", "year", "attribute"),
+        "country_codes": register.selectExpr("iso3 AS entity"),
+        "population_wide": population_cells.selectExpr("iso3 AS entity", "year"),
+    }
+
+
 def broken_source_keys(
     observations: DataFrame, register: DataFrame, population: DataFrame
 ) -> DataFrame:
@@ -34,11 +45,7 @@ def broken_source_keys(
     # The cells of a code with a single line are sound, which spares shuffling nearly all of them.
     suspects = allowlist(population, check_primary_key(population, ["iso3"]), "iso3")
     cells = unpivot_years(suspects.union(population.where("iso3 IS NULL")), "population")
-    keys = {
-        "coffee_observations": observations.select(*model.CELL).toDF("entity", "year", "attribute"),
-        "country_codes": register.selectExpr("iso3 AS entity"),
-        "population_wide": cells.selectExpr("iso3 AS entity", "year"),
-    }
+    keys = source_keys(observations, register, cells)
     broken = {name: check_primary_key(df, df.columns) for name, df in keys.items()}
     return stack(broken, "table_name")
 
@@ -48,7 +55,8 @@ def refused_register_lines(register: DataFrame) -> DataFrame:
     return check_rules(register, model.DIM_COUNTRY.rules).select("line_no", "rule", "found")
 
 
-def _unjudged_coffee(observations: DataFrame, resolution: DataFrame) -> DataFrame:
+def unjudged_coffee(observations: DataFrame, resolution: DataFrame) -> DataFrame:
+    """The would-be rows of the supply and demand fact, sound or not, with their ``year``."""
     quantities = star.country_quantities(star.reported_quantities(observations), resolution)
     return quantities.selectExpr("*", "market_year AS year")
 
@@ -57,7 +65,7 @@ def orphaned_facts(sources: Sources, resolution: DataFrame, countries: DataFrame
     """Per fact table, the resolved keys whose rows have no row in the dimension to refer to."""
     orphans = materialize(check_foreign_key(resolution, countries, "iso3"))
     facts = {
-        "fact_coffee": _unjudged_coffee(sources.observations, orphans),
+        "fact_coffee": unjudged_coffee(sources.observations, orphans),
         "fact_population": unpivot_years(allowlist(sources.population, orphans, "iso3"), "people"),
     }
     return (
@@ -74,7 +82,7 @@ def facts_out_of_range(sources: Sources, resolution: DataFrame) -> DataFrame:
         findings = check_rules(rows, table.rules, model.QUANTITY)
         return findings.groupBy("iso3", "year", "rule").agg(F.expr("min(found) AS found"))
 
-    coffee = broken(_unjudged_coffee(sources.observations, resolution), model.FACT_COFFEE)
+    coffee = broken(unjudged_coffee(sources.observations, resolution), model.FACT_COFFEE)
     cells = broken(unpivot_years(sources.population, "population"), model.FACT_POPULATION)
     population = allowlist(cells, crosswalk(resolution), "iso3")
     return stack({"fact_coffee": coffee, "fact_population": population}, "table_name")

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.functions.measures import scale_round, weighted_score
-from marketpanel.operators.ordering import top_k
+from marketpanel.operators.joins import lookup_join
+from marketpanel.operators.ordering import rank_rows, top_k
 from marketpanel.operators.scoring import minmax_scores
 
 SHORTLIST_LENGTH = 12
@@ -94,3 +95,27 @@ def rank_markets(
         .withColumns(display)
         .select("rank", "iso3", "country_name", *display, "market_size_kg", "population")
     )
+
+
+def trace_names(
+    resolution: DataFrame, countries: DataFrame, markets: DataFrame, strategy: Strategy = HOUSE_VIEW
+) -> DataFrame:
+    """Each name's ``fate``: the step at which it drops out, or else its market's ``rank``."""
+    unknowns = "per_capita_growth_5y IS NULL OR kg_per_capita IS NULL AS scored_on_unknowns"
+    cohort = cohort_scores(markets, strategy).selectExpr("iso3", "composite", unknowns)
+    reached = (
+        countries.selectExpr("iso3", "true AS is_country")
+        .join(markets.select("iso3", "latest_year", "population"), "iso3", "left")
+        .join(rank_rows(cohort, best_first()), "iso3", "left")
+    )
+    fate = """
+        CASE WHEN status = 'excluded' THEN 'excluded'
+             WHEN iso3 IS NULL THEN 'unresolved'
+             WHEN is_country IS NULL THEN 'rejected_country'
+             WHEN latest_year IS NULL THEN 'no_facts'
+             WHEN population IS NULL THEN 'no_population'
+             WHEN rank IS NULL THEN 'below_floor'
+             ELSE 'ranked' END AS fate"""
+    return lookup_join(resolution, reached, "iso3", "left").selectExpr(
+        "source_name", "iso3", fate, "latest_year", "population", "rank", "scored_on_unknowns"
+    )

@@ -5,13 +5,11 @@ name reported and the revision in force for each cell, so a merge recomputes onl
 that it touches. Merges may repeat revisions and come in any order.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
 from marketpanel import model
 from marketpanel.functions.sql import exprs
-from marketpanel.operators.joins import stack, union_all
+from marketpanel.operators.joins import stack, union_all, unlisted
 from marketpanel.operators.reshape import dedupe_last, filter_attributes
 from marketpanel.operators.resolution import attach_key, crosswalk, resolve_entities
 from marketpanel.plans import load, marts, star
@@ -61,31 +59,31 @@ def revise(
     rules: DataFrame,
     population: DataFrame,
 ) -> None:
-    """Merge the revisions and refresh the marts, in one release."""
-    with warehouse.release() as release:
-        refresh_marts(release, merge_revisions(release, revisions, register, rules, population))
-
+    """Merge the revisions and refresh the marts, in one release.
 
-@dataclass(frozen=True)
-class Touched:
-    """The ``keys`` of the fact rows that a merge recomputed, and the ``decades`` they lie in."""
-
-    keys: DataFrame
-    decades: set[int]
+    This also catches up with earlier merges that left population and marts alone, such as those
+    of a stream, so all tables end up as after a full rebuild.
+    """
+    with warehouse.release() as release:
+        merge_revisions(release, revisions, register, rules)
+        populated = _add_missing_population(release, population)
+        if release.notes.get(load.MARTS_FOLLOW_LOAD):
+            facts = release.read(model.FACT_COFFEE).join(populated, "iso3", "left_semi")
+            pending = release.read(model.PENDING_KEYS)
+            _refresh_marts(release, materialize(pending.union(facts.select(*pending.columns))))
+            release.truncate(model.PENDING_KEYS)
+        else:
+            load.build_marts(release)
 
 
 def merge_revisions(
-    release: Release,
-    revisions: DataFrame,
-    register: DataFrame,
-    rules: DataFrame,
-    population: DataFrame | None = None,
-) -> Touched:
-    """Merge revisions into the stored star schema.
+    release: Release, revisions: DataFrame, register: DataFrame, rules: DataFrame
+) -> None:
+    """Merge revisions into the stored dimension and supply and demand fact.
 
-    New names are resolved first and their countries added to the dimension, and also to the
-    population fact if its lines are given. Revisions of unresolved names, and country-years that
-    now break a constraint, are set aside. The result is valid until the release ends.
+    New names are resolved first and their countries added to the dimension. Revisions of
+    unresolved names, and country-years that now break a constraint, are set aside. The changed
+    keys stay pending until :func:`revise` has brought the marts up to date.
     """
     incoming = revisions.where(NAMES_A_CELL).selectExpr("*", "country_name AS source_name")
     known = release.read_with_rejects(model.NAMES)
@@ -107,84 +105,117 @@ def merge_revisions(
         lambda: release.append(model.DIM_COUNTRY, star.country_candidates(register, newcomers)),
     )
 
-    countries = release.read(model.DIM_COUNTRY)
-    touched = Touched(keys, decades)
-
     def set_unresolved_aside() -> None:
         held = names.where("reason IS NOT NULL").select("source_name", "reason")
         unresolved = incoming.join(held, "source_name").dropDuplicates(["revision_id"])
-        release.upsert(model.UNRESOLVED_REVISIONS, unresolved)
-
-    def extend_population() -> None:
-        if population is not None:
-            added = star.population_candidates(population, newcomers, countries)
-            release.append(model.FACT_POPULATION, added)
+        release.create(model.UNRESOLVED_REVISIONS)
+        stored = release.read(model.UNRESOLVED_REVISIONS)
+        release.append(model.UNRESOLVED_REVISIONS, unresolved.join(stored, "revision_id", "anti"))
 
     run_together(
         release.spark,
-        lambda: _recompute_facts(release, touched, names, countries),
+        lambda: _recompute_facts(release, keys, decades, names),
+        lambda: release.append(model.PENDING_KEYS, keys),
         set_unresolved_aside,
-        extend_population,
     )
-    return touched
+
+
+def _add_missing_population(release: Release, lines: DataFrame) -> DataFrame:
+    """Load the population of every resolved key that has none stored, and return those keys."""
+    release.create(model.FACT_POPULATION)
+    stored = release.read_with_rejects(model.FACT_POPULATION)
+    lacking = unlisted(release.read(model.NAMES), stored, "iso3")
+    added = materialize(star.population_candidates(lines, lacking, release.read(model.DIM_COUNTRY)))
+    release.append(model.FACT_POPULATION, added)
+    return added.select("iso3")
 
 
 def _record_revisions(release: Release, incoming: DataFrame) -> set[int]:
     """Update each cell's revision in force, and return the decades concerned."""
     decades = partitions_of(model.APPLIED_REVISIONS, incoming)
-    contenders = union_all([release.read(model.APPLIED_REVISIONS, decades), incoming])
-    release.replace_partitions(model.APPLIED_REVISIONS, current_revisions(contenders), decades)
+    cells = incoming.select(*model.CELL).distinct()
+    stored = release.read(model.APPLIED_REVISIONS, decades).join(cells, cells.columns, "left_semi")
+    current = current_revisions(union_all([stored, incoming]))
+    release.upsert(model.APPLIED_REVISIONS, current, cells, decades)
     return decades
 
 
 def _recompute_facts(
-    release: Release, touched: Touched, names: DataFrame, countries: DataFrame
+    release: Release, keys: DataFrame, decades: set[int], names: DataFrame
 ) -> None:
-    """Sum the touched country-years anew over all their names, revised or not."""
-    name_years = touched.keys.join(crosswalk(names), "iso3").select(*model.REPORTED.key)
+    """Sum the given country-years anew over all their names, revised or not."""
+    name_years = keys.join(crosswalk(names), "iso3").select(*model.REPORTED.key)
 
     def feeding(table: Table, name: str) -> DataFrame:
         on = [name, "market_year"]
-        return release.read(table, touched.decades).join(name_years.toDF(*on), on, "left_semi")
+        return release.read(table, decades).join(name_years.toDF(*on), on, "left_semi")
 
     revised = apply_revisions(
         feeding(model.REPORTED, "source_name"), feeding(model.APPLIED_REVISIONS, "country_name")
     )
-    candidates = star.coffee_candidates(revised, names, countries)
-    release.upsert(model.FACT_COFFEE, candidates, touched.keys, touched.decades)
+    new = materialize(star.coffee_candidates(revised, names, release.read(model.DIM_COUNTRY)))
+    old = release.read(model.FACT_COFFEE, decades).join(keys, keys.columns, "left_semi")
+
+    release.create(model.YEAR_TALLIES)
+    if release.folders(model.YEAR_TALLIES):
+        before = release.read(model.YEAR_TALLIES)
+    else:
+        before = _as_tallies(release.read(model.FACT_COFFEE), "+")
+    entries = union_all([before, _as_tallies(star.accepted(new), "+"), _as_tallies(old, "-")])
+    sums = (f"sum({name}) AS {name}" for name in entries.drop("year").columns)
+    run_together(
+        release.spark,
+        lambda: release.replace(model.YEAR_TALLIES, entries.groupBy("year").agg(*exprs(*sums))),
+        lambda: release.upsert(model.FACT_COFFEE, new, keys, decades),
+    )
+
 
+def _as_tallies(facts: DataFrame, sign: str) -> DataFrame:
+    return facts.selectExpr(
+        "market_year AS year",
+        f"{sign}1L AS facts",
+        f"{sign}bigint(domestic_consumption_kg IS NOT NULL) AS consumers",
+        f"{sign}bigint(production_kg IS NOT NULL) AS producers",
+        f"{sign}domestic_consumption_kg AS consumption_kg",
+        f"{sign}production_kg AS production_kg",
+    )
 
-def refresh_global_trend(release: Release, touched: Touched) -> None:
-    """Total the touched years anew, reading only their decades of the fact table."""
-    years = touched.keys.select("market_year").distinct()
-    facts = release.read(model.FACT_COFFEE, touched.decades)
-    totals = marts.global_trend(facts).join(years.toDF("year"), "year", "left_semi")
-    release.upsert(model.GLOBAL_TREND, totals, replacing=years.toDF("year"))
+
+def refresh_global_trend(release: Release) -> None:
+    """Publish the world totals after a merge, from its tallies and without reading the facts."""
+    years = release.read(model.YEAR_TALLIES).where("facts > 0")
+    totals = years.selectExpr(
+        "year",
+        "if(consumers > 0, consumption_kg, NULL) AS world_consumption_kg",
+        "if(producers > 0, production_kg, NULL) AS world_production_kg",
+    )
+    release.replace(model.GLOBAL_TREND, totals)
 
 
-def refresh_marts(release: Release, touched: Touched) -> None:
-    """Bring the five marts up to date after a merge, recomputing only the touched countries.
+def _refresh_marts(release: Release, keys: DataFrame) -> None:
+    """Bring the five marts up to date, recomputing only the countries of the changed ``keys``.
 
     The scorecard's bounds cover all countries, so all its rows are scored again.
     """
-    if not touched.decades:
+    if not (decades := partitions_of(model.FACT_COFFEE, keys)):
         return
-    countries = materialize(touched.keys.select("iso3").distinct())
+    countries = materialize(keys.select("iso3").distinct())
 
     def rows_of(table: Table, how: str = "left_semi") -> DataFrame:
         return release.read(table).join(countries, "iso3", how)
 
     def upsert_years(mart: Table, rows: DataFrame) -> None:
         """A revision can affect later years, but never earlier ones."""
-        since = min(touched.decades)
+        since = min(decades)
         later = rows.where(f"{mart.partition} >= {since}")
         release.upsert(mart, later, countries, partitions=range(since, model.LAST_YEAR + 1))
 
     coffee = rows_of(model.FACT_COFFEE)
 
     def per_person_marts() -> None:
-        dimension, population = release.read(model.DIM_COUNTRY), rows_of(model.FACT_POPULATION)
-        per_person = materialize(marts.consumption_per_capita(coffee, dimension, population))
+        named = coffee.join(release.read(model.DIM_COUNTRY), "iso3")
+        population = rows_of(model.FACT_POPULATION)
+        per_person = materialize(marts.consumption_per_capita(named, population))
         standings = materialize(marts.latest_standings(per_person))
         others = rows_of(model.MARKET_SCORECARD, "left_anti").drop(*marts.SCORECARD_SCORES)
         scorecard = marts.market_scorecard(others.unionByName(standings.select(*others.columns)))
@@ -200,7 +231,7 @@ def refresh_marts(release: Release, touched: Touched) -> None:
         release.spark,
         per_person_marts,
         lambda: upsert_years(model.MARKET_GROWTH, marts.market_growth(coffee)),
-        lambda: refresh_global_trend(release, touched),
+        lambda: refresh_global_trend(release),
     )
 
 

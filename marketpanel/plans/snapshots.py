@@ -11,8 +11,9 @@ from marketpanel.operators.scoring import with_summary
 from marketpanel.plans.revisions import NAMES_A_CELL
 from marketpanel.runtime.scratch import materialize, scratch_scope
 from marketpanel.schema import Table
-from marketpanel.sources.exports import delivery_dates
-from marketpanel.sources.warehouse import Warehouse
+from marketpanel.sources import exports
+from marketpanel.sources.exports import Exports, delivery_dates
+from marketpanel.sources.warehouse import Edition, Warehouse
 
 LOADED_CELLS = Table(
     "staging.loaded_cells",
@@ -61,24 +62,35 @@ def snapshot_changes(records: DataFrame) -> DataFrame:
 def load_snapshot(warehouse: Warehouse, cells: DataFrame, day: date) -> None:
     """Upsert the snapshot's cells from the watermark year on. Settled years' files are not touched.
 
-    The watermark is the greatest year stored. It is published together with the table, so a load
-    that stopped has moved neither, and one that is repeated writes the same cells again.
+    The watermark is the greatest year stored. It is published together with the table and the
+    snapshot's date, so a load that stopped has moved none of them, and a snapshot that is not newer
+    than the last one loaded changes nothing.
     """
     with warehouse.release() as release:
+        if day <= _last_loaded(release):
+            return
         watermark = release.notes.get("watermark", model.FIRST_YEAR)
         is_open = f"market_year BETWEEN {watermark} AND {model.LAST_YEAR}"
         open_cells = cells.where(f"snapshot_date = DATE '{day}' AND {is_open}")
         release.upsert(LOADED_CELLS, open_cells.withColumnRenamed("snapshot_date", "loaded_from"))
         release.notes["watermark"] = max(release.partitions(LOADED_CELLS), default=watermark)
+        release.notes["last_snapshot"] = day.isoformat()
 
 
-def load_snapshots(warehouse: Warehouse, records: DataFrame) -> None:
-    """Load the observation records of all snapshots, oldest first."""
+def load_snapshots(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Load the observation files of an archive, oldest first. Only new snapshots are parsed."""
     with warehouse.release() as release:
         release.create(LOADED_CELLS)
+    new = lines.where(f"snapshot_date > DATE '{_last_loaded(release)}'")
+    if not (days := delivery_dates(new)):
+        return
     with scratch_scope(warehouse.spark):
+        cells = snapshot_cells(exports.records(Exports(new).parse(exports.OBSERVATIONS)))
         # Sorted files let each load skip the row groups of other snapshots and of settled years.
-        ordered = snapshot_cells(records).sortWithinPartitions("snapshot_date", "market_year")
-        cells = materialize(ordered)
-        for day in delivery_dates(cells):
+        cells = materialize(cells.sortWithinPartitions("snapshot_date", "market_year"))
+        for day in days:
             load_snapshot(warehouse, cells, day)
+
+
+def _last_loaded(edition: Edition) -> date:
+    return date.fromisoformat(edition.notes.get("last_snapshot", str(date.min)))

@@ -5,6 +5,7 @@ row is accepted, else the first constraint that it breaks. So nothing is dropped
 caller chooses whether a rejected row is set aside or stops the run.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -112,6 +113,31 @@ def coffee_candidates(
     return judge_quantities(country_quantities(reported, resolution), countries)
 
 
+def accepted_coffee(sources: Sources, countries: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The fact rows that a load would accept, with ``measures`` and the columns of ``countries``.
+
+    The observations are read once: each name carries its series, of at most one entry for each
+    plausible year, through the resolution.
+    """
+    year_rule, *rules = model.FACT_COFFEE.rules
+    needed = list(dict.fromkeys([*measures, *(rule.column for rule in rules)]))
+    series = (
+        reported_quantities(sources.observations.where(year_rule.condition))
+        .groupBy("source_name")
+        .agg(F.expr(f"collect_list(struct(market_year, {', '.join(needed)})) AS series"))
+    )
+    return (
+        resolve_entities(series, sources.register, sources.rules)
+        .where("iso3 IS NOT NULL")
+        .selectExpr("iso3", "inline(series)")
+        .groupBy(*model.FACT_COFFEE.key)
+        .agg(*exprs(*(f"sum({measure}) AS {measure}" for measure in needed)))
+        .where(first_broken(rules).isNull())
+        .select(*model.FACT_COFFEE.key, *measures)
+        .join(countries, "iso3")
+    )
+
+
 def _single_and_repeated(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The population lines that are their code's only one, and the cells of all other lines.
 

@@ -4,7 +4,8 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketpanel.plans import marts, ranking, star
+from marketpanel import model
+from marketpanel.plans import marts, star
 from marketpanel.runtime.scratch import materialize, scratch_path
 from marketpanel.runtime.threads import run_together
 from marketpanel.sources import tables
@@ -20,7 +21,7 @@ class Dataset:
     """Answers straight from the sources, without a stored warehouse.
 
     Tables are opened when first needed. Up to the marts everything is one lazy plan, so a job
-    scans only the columns, and sums only the measures, that it ends up using.
+    scans the observations once, and only the columns that it ends up using.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -61,12 +62,15 @@ class Dataset:
         return star.accepted(star.register_entries(self.table(tables.REGISTER)))
 
     @cached_property
-    def reported(self) -> DataFrame:
-        return star.reported_quantities(self.coffee_sources.observations)
+    def coffee(self) -> DataFrame:
+        """The supply and demand fact, joined to the dimension."""
+        return star.accepted_coffee(self.coffee_sources, self.countries, [*model.MEASURES.values()])
 
     @cached_property
-    def coffee(self) -> DataFrame:
-        return star.accepted(star.coffee_candidates(self.reported, self.resolution, self.countries))
+    def consumption(self) -> DataFrame:
+        """The same with consumption and production alone, which is all that most jobs need."""
+        measures = ["domestic_consumption_kg", "production_kg"]
+        return star.accepted_coffee(self.coffee_sources, self.countries, measures)
 
     @cached_property
     def population(self) -> DataFrame:
@@ -75,7 +79,7 @@ class Dataset:
     @cached_property
     def per_person(self) -> DataFrame:
         self.open(*tables.LOADED)
-        return marts.consumption_per_capita(self.coffee, self.countries, self.population)
+        return marts.consumption_per_capita(self.consumption, self.population)
 
     @cached_property
     def standings(self) -> DataFrame:
@@ -83,5 +87,4 @@ class Dataset:
 
     @cached_property
     def markets(self) -> DataFrame:
-        scorecard = marts.market_scorecard(self.standings)
-        return ranking.join_metrics(scorecard, marts.per_capita_growth(self.standings))
+        return marts.market_scorecard(self.standings, "per_capita_growth_5y")

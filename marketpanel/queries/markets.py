@@ -15,7 +15,7 @@ def consumption_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compound annual growth of consumption over five reported years."""
-    return marts.market_growth(Dataset(spark, data_dir).coffee)
+    return marts.market_growth(Dataset(spark, data_dir).consumption)
 
 
 def market_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def market_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """World consumption and production per year."""
-    return marts.global_trend(Dataset(spark, data_dir).coffee)
+    return marts.global_trend(Dataset(spark, data_dir).consumption)
 
 
 def per_capita_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +49,14 @@ def rank_markets(
     return ranking.rank_markets(Dataset(spark, data_dir).markets, strategy, length)
 
 
+def trace_names_to_ranking(
+    spark: SparkSession, data_dir: str, strategy: Strategy = HOUSE_VIEW
+) -> DataFrame:
+    """Every reported name with its place in the ranking, or the step at which it drops out."""
+    data = Dataset(spark, data_dir)
+    return ranking.trace_names(data.resolution, data.countries, data.markets, strategy)
+
+
 def market_landscape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumption per person against its five-year growth, for every sizeable market."""
     return dashboard.market_landscape(marts.latest_standings(Dataset(spark, data_dir).per_person))
@@ -75,7 +83,7 @@ def query_marts_by_floor(
 
 def calendar_cagr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-year growth by calendar year beside growth by row offset, showing where gaps mislead."""
-    return trends.calendar_cagr(Dataset(spark, data_dir).coffee)
+    return trends.calendar_cagr(Dataset(spark, data_dir).consumption)
 
 
 def growth_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +94,7 @@ def growth_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_population_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country-years without a usable population, estimated from the last known one."""
     data = Dataset(spark, data_dir)
-    return trends.missing_population_estimates(data.coffee, data.population)
+    return trends.missing_population_estimates(data.consumption, data.population)
 
 
 def import_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +104,7 @@ def import_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supply_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each year's production comes from the two largest producers."""
-    return trends.supply_concentration(Dataset(spark, data_dir).coffee)
+    return trends.supply_concentration(Dataset(spark, data_dir).consumption)
 
 
 def continent_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,4 +119,4 @@ def approx_per_capita_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def consumption_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's long-run growth rate, fitted to all its years rather than to two."""
-    return trends.consumption_trend_fit(Dataset(spark, data_dir).coffee)
+    return trends.consumption_trend_fit(Dataset(spark, data_dir).consumption)

@@ -1,5 +1,7 @@
 """Resolving the reported names, and helping to keep the rule file."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketpanel.operators import resolution
@@ -82,6 +84,14 @@ def suggest_overrides_by_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.suggest_by_words(data.resolution, data.table(REGISTER))
 
 
+def preview_draft_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the best suggestions: what would pass, count twice and change in the facts."""
+    data = Dataset(spark, data_dir)
+    sources = replace(data.coffee_sources, resolution=materialize(data.resolution))
+    drafts = materialize(curation.best_drafts(sources.resolution, sources.register))
+    return curation.preview_drafts(sources, drafts, data.countries)
+
+
 def approx_similar_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all labels that resemble each unmatched name, as raw material for the rule file."""
     observations, register = Dataset(spark, data_dir).open(OBSERVATIONS, REGISTER)

@@ -11,6 +11,8 @@ from marketpanel.queries.dataset import Dataset, open_warehouse
 from marketpanel.runtime.threads import run_together
 from marketpanel.sources.tables import LOADED, OBSERVATIONS, POPULATION, REGISTER, read_as_stored
 
+SUSPECTED_ALIASES = "Velmorath|Islands|[(](North|South)[)]"
+
 
 def profile_report(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
@@ -66,6 +68,13 @@ def alias_year_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.alias_spans(Dataset(spark, data_dir).table(OBSERVATIONS))
 
 
+def name_spans_by_pattern(
+    spark: SparkSession, data_dir: str, pattern: str = SUSPECTED_ALIASES
+) -> DataFrame:
+    """The first and last year of every name that matches a pattern, to check it before mapping."""
+    return profile.name_spans(Dataset(spark, data_dir).table(OBSERVATIONS), pattern)
+
+
 def alias_overlap_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years in which several names feed one country and would be added together."""
     data = Dataset(spark, data_dir)

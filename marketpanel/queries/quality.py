@@ -2,11 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketpanel.plans import quality
-from marketpanel.queries.dataset import Dataset
+from marketpanel.operators.constraints import enforce
+from marketpanel.plans import assertions, quality
+from marketpanel.queries.dataset import Dataset, open_warehouse
 from marketpanel.sources.tables import OBSERVATIONS, POPULATION, REGISTER, population_lines
 
 
+def run_assertion_suite(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Run seven checks together, store every violation, and give each check a verdict.
+
+    With ``strict``, a failed check raises ``CheckFailed`` once all results are stored.
+    """
+    data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, warehouse_dir)
+    with warehouse.release() as release:
+        suite = assertions.load_assertions(data.sources, data.countries, data.per_person)
+        assertions.run_assertions(release, suite)
+    verdicts = warehouse.read(assertions.VERDICTS)
+    if strict:
+        enforce("assertions", verdicts.where("NOT passed"))
+    return verdicts
+
+
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated and the incomplete natural keys in the three sources."""
     observations, register, wide = Dataset(spark, data_dir).open(OBSERVATIONS, REGISTER, POPULATION)
@@ -49,7 +67,7 @@ def magnitude_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_slips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single country-years whose consumption looks wrong by the bag factor of 60."""
-    return quality.unit_slips(Dataset(spark, data_dir).coffee)
+    return quality.unit_slips(Dataset(spark, data_dir).consumption)
 
 
 def foreign_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,4 +88,4 @@ def supply_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each country's run of years."""
-    return quality.year_gaps(Dataset(spark, data_dir).coffee)
+    return quality.year_gaps(Dataset(spark, data_dir).consumption)

@@ -44,5 +44,5 @@ def rank_changes_after_revisions(spark: SparkSession, data_dir: str) -> DataFram
     """Which markets the publisher's revisions move onto or off the shortlist."""
     data = Dataset(spark, data_dir)
     revised = revisions.revised_facts(data.sources, data.table(tables.REVISIONS), data.countries)
-    after = marts.consumption_per_capita(revised, data.countries, data.population)
+    after = marts.consumption_per_capita(revised.join(data.countries, "iso3"), data.population)
     return sensitivity.rank_changes(data.per_person, after)

@@ -40,9 +40,10 @@ def stream_global_trend(
     data = Dataset(spark, data_dir)
     sources = data.coffee_sources
     warehouse = open_warehouse(spark, warehouse_dir)
-    with warehouse.release() as release:
-        load.load_core(release, sources, facts=[model.FACT_COFFEE])
-        release.replace(model.GLOBAL_TREND, marts.global_trend(release.read(model.FACT_COFFEE)))
+    if revisions.GLOBAL_TREND_JOB not in warehouse.current().notes:
+        with warehouse.release() as release:
+            load.load_core(release, sources, facts=[model.FACT_COFFEE])
+            release.replace(model.GLOBAL_TREND, marts.global_trend(release.read(model.FACT_COFFEE)))
     job = partial(revisions.global_trend, register=sources.register, rules=sources.rules)
     replay_revisions(data.table(REVISIONS), job, warehouse)
     return warehouse.read(model.GLOBAL_TREND)

@@ -7,6 +7,8 @@ distinct rows in, so readers see all tables old or all new, and a retried task d
 The SQL is written for PostgreSQL and Apache Derby.
 """
 
+import logging
+import os
 import re
 import uuid
 from collections.abc import Collection, Iterable, Iterator, Mapping
@@ -22,9 +24,17 @@ from marketpanel.runtime.scratch import runs_in_one_process, scratch_path
 from marketpanel.runtime.threads import run_together
 from marketpanel.schema import Table
 
+log = logging.getLogger(__name__)
+
+URL_SETTING = "spark.marketpanel.database.url"
+ENVIRONMENT_PREFIX = "MARKETPANEL_DB_"
+
 # Connections per table while the staging tables are filled, and rows per call.
 WRITE_OPTIONS = {"numPartitions": 8, "batchsize": 10_000}
 
+# Makes a driver from one of Spark's added jars known to plain JDBC.
+_DRIVER_REGISTRY = "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry"
+
 
 @dataclass(frozen=True)
 class _Types:
@@ -53,7 +63,7 @@ def embedded_url(spark: SparkSession) -> str:
 
 
 class Database:
-    """The database at a JDBC ``url``. ``properties`` may hold ``user`` and ``password``."""
+    """A database by JDBC ``url``. ``properties`` may hold ``user``, ``password``, ``driver``."""
 
     def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None):
         self.spark = spark
@@ -74,7 +84,7 @@ class Database:
             run_together(self.spark, *fills)
             with self._transaction() as statement:
                 existing = [table for table in contents if _exists(statement, table.short_name)]
-                for sql in _swap_sql(staging, existing, self._types):
+                for sql in self.swap_statements(staging, existing):
                     statement.execute(sql)
         finally:
             with self._transaction() as statement:
@@ -82,6 +92,23 @@ class Database:
                     if _exists(statement, name):
                         statement.execute(f"DROP TABLE {name}")
 
+    def swap_statements(
+        self, staging: Mapping[Table, str], existing: Collection[Table]
+    ) -> Iterator[str]:
+        """The transaction that moves the rows of the named staging tables in.
+
+        Existing tables are emptied rather than dropped, so that grants and views survive. A new
+        table gets its keys once it is filled, when they can be checked in bulk.
+        """
+        for table in reversed(list(existing)):
+            yield f"DELETE FROM {table.short_name}"
+        for table, source in staging.items():
+            if table not in existing:
+                yield _create_sql(table, self._types)
+            yield _insert_sql(table, source, self._types)
+            if table not in existing:
+                yield from _keys_sql(table)
+
     def _fill(self, name: str, table: Table, rows: DataFrame) -> None:
         columns = {column: self._types.in_spark(kind) for column, kind in table.columns.items()}
         writer = conform_columns(rows, columns).write.options(**WRITE_OPTIONS)
@@ -95,6 +122,8 @@ class Database:
     def _transaction(self) -> Iterator:
         """A JDBC statement whose work is committed if the block ends normally."""
         java = self.spark._jvm.java
+        if driver := self.properties.get("driver"):
+            getattr(self.spark._jvm, _DRIVER_REGISTRY).register(driver)
         properties = java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
@@ -108,6 +137,28 @@ class Database:
             connection.close()
 
 
+def connect(
+    spark: SparkSession,
+    url: str | None = None,
+    properties: Mapping[str, str] | None = None,
+    or_embedded: bool = False,
+) -> Database:
+    """A database named by the arguments, or else by the environment.
+
+    The variables are ``MARKETPANEL_DB_URL``, ``…_USER``, ``…_PASSWORD`` and ``…_DRIVER``, so no
+    password has to appear on a command line. The URL may also be a setting of the session.
+    """
+    names = ("url", "user", "password", "driver")
+    found = {n: value for n in names if (value := os.environ.get(ENVIRONMENT_PREFIX + n.upper()))}
+    default_url = found.pop("url", None) or spark.conf.get(URL_SETTING, None)
+    if not (url := url or default_url):
+        if not or_embedded:
+            raise ValueError(f"name a database by its JDBC URL, or in {ENVIRONMENT_PREFIX}URL")
+        url = embedded_url(spark)
+        log.warning("no database is named; using a temporary one that only this process sees")
+    return Database(spark, url, found | dict(properties or {}))
+
+
 def _exists(statement, name: str) -> bool:
     connection = statement.getConnection()
     catalog = connection.getMetaData()
@@ -119,23 +170,6 @@ def _exists(statement, name: str) -> bool:
         found.close()
 
 
-def _swap_sql(
-    staging: Mapping[Table, str], existing: Collection[Table], types: _Types
-) -> Iterator[str]:
-    """Existing tables are emptied rather than dropped, so that grants and views survive.
-
-    A new table gets its keys once it is filled, when they can be checked in bulk.
-    """
-    for table in reversed(list(existing)):
-        yield f"DELETE FROM {table.short_name}"
-    for table, source in staging.items():
-        if table not in existing:
-            yield _create_sql(table, types)
-        yield _insert_sql(table, source, types)
-        if table not in existing:
-            yield from _keys_sql(table)
-
-
 def _quoted(names: Iterable[str]) -> str:
     return ", ".join(f'"{name}"' for name in names)
 

@@ -16,7 +16,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketpanel.functions.sql import identifier, literal, no_rows
+from marketpanel.functions.sql import no_rows
 from marketpanel.operators.constraints import CheckFailed
 from marketpanel.operators.joins import union_all
 from marketpanel.operators.reshape import conform_columns
@@ -28,6 +28,9 @@ log = logging.getLogger(__name__)
 
 _publishing = threading.Lock()
 
+# A row's file within the warehouse: layer, table, write, verdict, partition and name.
+_OWN_PATH = "substring_index(_metadata.file_path, '/', -6)"
+
 
 class TableNotFound(LookupError):
     """The warehouse has no such table."""
@@ -37,14 +40,25 @@ class ConcurrentRelease(RuntimeError):
     """Another job changed what this one built on. Nothing was published; run it again."""
 
 
-def _partition_of(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+def _folder_of(entry: str) -> str:
+    """A table lists whole folders, or single files where an upsert has replaced some of them."""
+    return entry.rpartition("/")[0] if entry.endswith(".parquet") else entry
+
+
+def _partition_of(entry: str) -> int:
+    return int(_folder_of(entry).rpartition("=")[2])
 
 
 def _targets(table: Table) -> dict[str, Table]:
     return {"accepted": table} | ({"rejected": table.rejects} if table.reject_columns else {})
 
 
+def _scan(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:
+    if not paths:
+        return spark.sql(no_rows(table.columns))
+    return spark.read.schema(table.ddl).parquet(*paths, recursiveFileLookup=True)
+
+
 def partitions_of(table: Table, rows: DataFrame) -> set[int]:
     """The partitions of ``table`` that the rows fall into; few, by the table's declaration."""
     if table.partition is None:
@@ -74,7 +88,7 @@ class Edition:
         return self._tables[name]["folders"] if name in self._tables else []
 
     def folders(self, table: Table, partitions: Collection[int] | None = None) -> list[str]:
-        """The paths of the folders that hold the table, or some of its partitions."""
+        """The paths of the folders and files that hold the table, or some of its partitions."""
         if not self.has(table):
             raise TableNotFound(f"{table.name} has not been created in {self._root.uri}")
         return [
@@ -87,8 +101,13 @@ class Edition:
         """The table's partitions that have rows."""
         return set(map(_partition_of, self.folders(table)))
 
-    def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
-        return self._scan(table, self.folders(table, partitions))
+    def read(
+        self,
+        table: Table,
+        partitions: Collection[int] | None = None,
+        spark: SparkSession | None = None,
+    ) -> DataFrame:
+        return _scan(spark or self.spark, table, self.folders(table, partitions))
 
     def read_with_rejects(
         self, table: Table, partitions: Collection[int] | None = None
@@ -97,34 +116,22 @@ class Edition:
         if not table.reject_columns:
             return self.read(table, partitions)
         folders = self.folders(table, partitions) + self.folders(table.rejects, partitions)
-        return self._scan(table.rejects, folders)
-
-    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return self.spark.sql(no_rows(table.columns))
-        return self.spark.read.schema(table.ddl).parquet(*folders, recursiveFileLookup=True)
-
-    def create_views(self, tables: Sequence[Table]) -> None:
-        """Offer the tables to SQL as ``layer.table``, and withdraw those this edition lacks."""
-        for layer in {table.layer for table in tables}:
-            location = literal(self._root.path(f"catalog/{layer}"))
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION {location}")
-        for table in tables:
-            if not self.has(table):
-                self.spark.sql(f"DROP VIEW IF EXISTS {table.name}")
-                continue
-            columns = ", ".join(map(identifier, table.columns))
-            scans = [f"SELECT {columns} FROM parquet.{identifier(f)}" for f in self.folders(table)]
-            query = " UNION ALL ".join(scans) or no_rows(table.columns)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {table.name} AS {query}")
+        return _scan(self.spark, table.rejects, folders)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that this edition does not use, for a retention policy to act on.
+        """Folders and files that this edition does not use, for a retention policy to act on.
 
         They are never removed here, because a reader of an earlier edition may still need them.
         """
-        used = {folder for entry in self._tables.values() for folder in entry["folders"]}
-        return [self._root.path(f) for f in self._root.glob("*/*/*/rows=*/part=*") if f not in used]
+        listed = {entry for table in self._tables.values() for entry in table["folders"]}
+        stored = self._root.glob("*/*/*/rows=*/part=*")
+        return [self._root.path(entry) for entry in self._without(stored, listed)]
+
+    def _without(self, entries: list[str], unwanted: set[str]) -> list[str]:
+        """The other entries. A folder that loses some of its files gives way to the rest."""
+        opened = set(map(_folder_of, unwanted)) - unwanted
+        listed = (self._root.glob(f"{e}/*.parquet") if e in opened else [e] for e in entries)
+        return [entry for some in listed for entry in some if entry not in unwanted]
 
 
 class Release(Edition):
@@ -168,15 +175,7 @@ class Release(Edition):
         self.append(table, rows)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self.replace_partitions(table, rows, ())
-
-    def replace_partitions(
-        self, table: Table, rows: DataFrame, partitions: Collection[int]
-    ) -> None:
-        """Replace the given partitions by ``rows``, leaving the files of all others in place.
-
-        Accepted and rejected rows are written in one pass, each to folders of their own.
-        """
+        """Add accepted and rejected rows in one pass, each to folders of their own."""
         parent = f"{table.layer}/{table.short_name}"
         folder = OwnedFolder(self.spark, self._root.path(parent))
         self._written.append(folder)
@@ -191,9 +190,8 @@ class Release(Edition):
             .parquet(folder.uri)
         )
         for label, target in _targets(table).items():
-            kept = [f for f in self._stored(target.name) if _partition_of(f) not in partitions]
             added = [f"{parent}/{folder.name}/{name}" for name in folder.glob(f"rows={label}/*")]
-            self._store(target, kept + added)
+            self._store(target, self._stored(target.name) + added)
         log.info("staged %s", table.name)
 
     def upsert(
@@ -206,18 +204,25 @@ class Release(Edition):
         """Insert the rows in place of the stored ones with the same key.
 
         With ``replacing``, the stored rows that match it on all its columns go instead, which can
-        also delete. Only the ``partitions`` concerned are rewritten; they are looked up if the
-        caller doesn't know them.
+        also delete. Only the ``partitions`` concerned are searched; they are looked up if the
+        caller doesn't know them. Only the files that hold a replaced row are rewritten.
         """
         self.create(table)
         if replacing is None:
             replacing = rows.select(*table.key)
         if partitions is None:
             partitions = partitions_of(table, replacing)
-        if partitions:
-            stored = self.read_with_rejects(table, partitions)
-            kept = stored.join(replacing, replacing.columns, "left_anti")
-            self.replace_partitions(table, union_all([kept, rows]), partitions)
+        stored = self.read_with_rejects(table, partitions)
+        if stored.inputFiles():
+            replaced = stored.selectExpr("*", f"{_OWN_PATH} AS _file")
+            replaced = replaced.join(replacing, replacing.columns, "left_semi")
+            files = set(replaced.selectExpr("collect_set(_file)").first()[0])
+            *_, widest = _targets(table).values()
+            affected = _scan(self.spark, widest, [self._root.path(file) for file in files])
+            rows = union_all([affected.join(replacing, replacing.columns, "left_anti"), rows])
+            for target in _targets(table).values():
+                self._store(target, self._without(self._stored(target.name), files))
+        self.append(table, rows)
 
     def compact(self, *tables: Table) -> None:
         """Rewrite those of the tables that exist, so that many small appends become few files."""

@@ -28,6 +28,7 @@ from marketpanel.sources.warehouse import Edition, Release, partitions_of
 from marketpanel.streaming.sink import StreamJob
 
 LATE_AFTER_HOURS = 24
+GLOBAL_TREND_JOB = "global_trend"
 
 FEED = Table(
     "feed.revisions",
@@ -90,24 +91,14 @@ def read_feed(spark: SparkSession, folder: str, files_per_batch: int = 1_000) ->
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def _arrivals(feed: DataFrame) -> DataFrame:
-    """Each revision of a batch once: its ``copies`` so far, and whether it ``is_new``.
-
-    An aggregate combines copies before the shuffle, where a stream's ``dropDuplicates`` would send
-    them all to one task. The current time is fixed for a batch and so identifies it.
-    """
-    stamped = feed.selectExpr("*", "current_timestamp() AS batch_time")
-    return stamped.groupBy(*feed.columns).agg(
-        *exprs("count(*) AS copies", "min(batch_time) = max(batch_time) AS is_new")
-    )
-
-
 def _on_new_revisions(
     name: str, feed: DataFrame, tables: Sequence[Table], apply: Callable[[Release, DataFrame], None]
 ) -> StreamJob:
-    """A job that is given every revision exactly once, however often it is delivered."""
-    new = _arrivals(feed).where("is_new").select(*feed.columns)
-    return StreamJob(name, new, tables, apply, output_mode="update")
+    """A job that is given every revision exactly once, however often it is delivered.
+
+    Its state is the set of ids seen, and nothing more.
+    """
+    return StreamJob(name, feed.dropDuplicates(["revision_id"]), tables, apply)
 
 
 def latest_values(feed: DataFrame) -> StreamJob:
@@ -166,9 +157,10 @@ def global_trend(feed: DataFrame, register: DataFrame, rules: DataFrame) -> Stre
     """
 
     def merge(release: Release, revisions: DataFrame) -> None:
-        refresh_global_trend(release, merge_revisions(release, revisions, register, rules))
+        merge_revisions(release, revisions, register, rules)
+        refresh_global_trend(release)
 
-    return StreamJob("global_trend", feed, [], merge)
+    return StreamJob(GLOBAL_TREND_JOB, feed, [], merge)
 
 
 def release_activity(feed: DataFrame) -> StreamJob:
@@ -177,7 +169,8 @@ def release_activity(feed: DataFrame) -> StreamJob:
     def record(release: Release, arrivals: DataFrame) -> None:
         release.upsert(ARRIVALS, arrivals)
 
-    arrivals = _arrivals(feed.drop("market_year", "attribute_description", "value")).drop("is_new")
+    alike = (f"min({name}) AS {name}" for name in ("published_at", "received_at", "country_name"))
+    arrivals = feed.groupBy("revision_id").agg(*exprs(*alike, "count(*) AS copies"))
     return StreamJob("release_activity", arrivals, [ARRIVALS], record, output_mode="update")
 
 

@@ -196,8 +196,8 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
     }
 
 
-def write_tables(folder: Path, rows: dict[str, list[tuple]]) -> Path:
+def write_tables(folder: Path, rows: dict[str, list[tuple]], schemas: dict = SCHEMAS) -> Path:
     """Write all source tables; those that ``rows`` doesn't mention are empty."""
-    for name, ddl in SCHEMAS.items():
+    for name, ddl in schemas.items():
         pq.write_table(arrow_table(ddl, rows.get(name, [])), folder / f"{name}.parquet")
     return folder

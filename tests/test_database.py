@@ -7,7 +7,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from marketpanel import model
-from marketpanel.sources.database import Database
+from marketpanel.sources.database import Database, connect
 from tests.support import assert_rows, frame, rows_of
 
 SOUND = {
@@ -59,3 +59,40 @@ def test_the_database_refuses_bad_rows_and_keeps_its_tables(database, row):
     with pytest.raises(Py4JJavaError, match="constraint"):
         publish(database, SOUND | {model.FACT_POPULATION: [*SOUND[model.FACT_POPULATION], row]})
     assert_holds(database, SOUND)
+
+
+def test_connection_settings_come_from_the_environment(spark, database, monkeypatch):
+    with pytest.raises(ValueError, match="MARKETPANEL_DB_URL"):
+        connect(spark)
+    # The credentials are made up for the test.
+    settings = {"user": "APP", "password": "made-up", "driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    for name, value in (settings | {"url": database.url}).items():
+        monkeypatch.setenv(f"MARKETPANEL_DB_{name.upper()}", value)
+    found = connect(spark, properties={"password": "given"})
+    assert found.properties == settings | {"password": "given"}
+    publish(found, SOUND)
+    assert_holds(found, SOUND)
+
+
+def test_the_statements_for_postgresql(spark):
+    staging = {model.DIM_COUNTRY: "stage_a", model.FACT_POPULATION: "stage_b"}
+    postgresql = Database(spark, "jdbc:postgresql://unused/market")
+    first_load = list(postgresql.swap_statements(staging, existing=[]))
+    assert 'CONSTRAINT dim_country_iso3_too_long CHECK (length("iso3") <= 6)' in first_load[0]
+    assert first_load[2:] == [
+        'ALTER TABLE dim_country ADD PRIMARY KEY ("iso3")',
+        'CREATE TABLE fact_population ("iso3" TEXT NOT NULL, "year" int NOT NULL,'
+        ' "population" bigint,'
+        ' CONSTRAINT fact_population_year_range CHECK ("year" BETWEEN 1960 AND 2035),'
+        ' CONSTRAINT fact_population_negative_population CHECK ("population" >= 0))',
+        'INSERT INTO fact_population ("iso3", "year", "population") SELECT DISTINCT'
+        ' CAST("iso3" AS TEXT), CAST("year" AS int), CAST("population" AS bigint) FROM stage_b',
+        'ALTER TABLE fact_population ADD PRIMARY KEY ("iso3", "year")',
+        'ALTER TABLE fact_population ADD FOREIGN KEY ("iso3") REFERENCES dim_country',
+    ]
+    assert list(postgresql.swap_statements(staging, existing=staging)) == [
+        "DELETE FROM fact_population",
+        "DELETE FROM dim_country",
+        first_load[1],
+        first_load[4],
+    ]

@@ -2,12 +2,19 @@
 
 from datetime import date
 from decimal import Decimal
+from functools import partial
+
+import pytest
 
 from marketpanel import model
 from marketpanel.plans import load, revisions, snapshots
+from marketpanel.queries import loading
 from marketpanel.queries.dataset import Dataset
 from marketpanel.sources import tables
-from tests.support import SPECIFICATIONS, assert_equals_sql, assert_rows, frame
+from marketpanel.sources.exports import Exports
+from marketpanel.streaming.replay import replay_revisions
+from marketpanel.streaming.revisions import global_trend
+from tests.support import SPECIFICATIONS, assert_as_specified, assert_equals_sql, assert_rows, frame
 
 
 def on_revised_observations(name: str) -> str:
@@ -16,6 +23,28 @@ def on_revised_observations(name: str) -> str:
         FROM (WITH coffee_observations AS (FROM revised) FROM ({SPECIFICATIONS[name]}))"""
 
 
+def assert_equals_a_rebuild(edition, data_dir) -> None:
+    for table in (*model.CORE, *model.MARTS):
+        name = table.short_name if table in model.MARTS else f"load_{table.short_name}"
+        assert_equals_sql(edition.read(table), data_dir, on_revised_observations(name))
+
+
+@pytest.mark.parametrize("earlier_merge", ["upsert", "stream"])
+def test_revise_catches_up_with_a_merge_that_left_population_and_marts_alone(
+    spark, odd_dir, warehouse, earlier_merge
+):
+    data = Dataset(spark, str(odd_dir))
+    sources, feed = data.sources, data.table(tables.REVISIONS)
+    if earlier_merge == "upsert":
+        loading.upsert_fact_coffee(spark, str(odd_dir), warehouse.root.uri)
+    else:
+        load.rebuild(warehouse, sources)
+        job = partial(global_trend, register=sources.register, rules=sources.rules)
+        replay_revisions(feed, job, warehouse, waves=2)
+    revisions.revise(warehouse, feed.limit(0), sources.register, sources.rules, sources.population)
+    assert_equals_a_rebuild(warehouse.current(), odd_dir)
+
+
 def test_merges_in_any_order_and_with_repeats_equal_a_rebuild(spark, odd_dir, warehouse):
     data = Dataset(spark, str(odd_dir))
     sources, feed = data.sources, data.table(tables.REVISIONS)
@@ -35,9 +64,7 @@ def test_merges_in_any_order_and_with_repeats_equal_a_rebuild(spark, odd_dir, wa
 
     merged = warehouse.current()
     assert merged.read(model.DIM_COUNTRY).count() > first.read(model.DIM_COUNTRY).count()
-    for table in (*model.CORE, *model.MARTS):
-        name = table.short_name if table in model.MARTS else f"load_{table.short_name}"
-        assert_equals_sql(merged.read(table), odd_dir, on_revised_observations(name))
+    assert_equals_a_rebuild(merged, odd_dir)
     assert_equals_sql(
         merged.read(model.UNRESOLVED_REVISIONS).select("revision_id", "reason"),
         odd_dir,
@@ -69,8 +96,8 @@ def test_watermark_is_kept_between_loads_and_spares_settled_years(spark, warehou
 
     snapshots.load_snapshot(warehouse, cells, july)
     settled = warehouse.current().folders(snapshots.LOADED_CELLS, [2022])
-    for _ in range(2):
-        snapshots.load_snapshot(warehouse, cells, august)
+    for offered in (august, august, july):
+        snapshots.load_snapshot(warehouse, cells, offered)
         stored = warehouse.current()
         assert stored.notes["watermark"] == 2024
         assert stored.folders(snapshots.LOADED_CELLS, [2022]) == settled
@@ -83,3 +110,21 @@ def test_watermark_is_kept_between_loads_and_spares_settled_years(spark, warehou
                 ("A", 2024, 8, august),
             ],
         )
+
+
+def test_an_older_snapshot_does_not_overwrite_an_open_year(spark, warehouse):
+    july, august = date(2024, 7, 1), date(2024, 8, 1)
+    rows = [(day, "A", 2024, "Imports", Decimal(day.month)) for day in (july, august)]
+    cells = frame(spark, f"snapshot_date date, {snapshots.LOADED_CELLS.ddl}", rows)
+    for day in (july, august, july):
+        snapshots.load_snapshot(warehouse, cells.drop("loaded_from"), day)
+    assert_rows(warehouse.read(snapshots.LOADED_CELLS), [("A", 2024, "Imports", 8, august)])
+
+
+def test_a_rerun_parses_and_publishes_nothing(spark, odd_dir, warehouse, monkeypatch):
+    loading.incremental_load_by_year(spark, str(odd_dir), warehouse.root.uri)
+    loaded = warehouse.current().number
+    monkeypatch.delattr(Exports, "parse")
+    again = loading.incremental_load_by_year(spark, str(odd_dir), warehouse.root.uri)
+    assert warehouse.current().number == loaded
+    assert_as_specified(again, odd_dir, "incremental_load_by_year")

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from marketpanel.operators.joins import lookup_join, spread
 from marketpanel.queries.catalog import jobs
@@ -26,12 +27,24 @@ def plan_of(df) -> str:
         "approx_similar_labels",
         "malformed_export_lines",
         "row_accounting",
+        "refresh_marts_after_revisions",
+        "run_assertion_suite",
+        "trace_names_to_ranking",
     ],
 )
-def test_jobs_force_no_broadcast_pair_nothing_blindly_and_stay_in_the_jvm(spark, odd_dir, name):
+def test_no_step_forces_a_broadcast_pairs_blindly_or_leaves_the_jvm(
+    spark, odd_dir, name, monkeypatch
+):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     with settings(spark, NO_BROADCAST):
-        plan = plan_of(jobs()[name](spark, str(odd_dir)))
-    assert not re.search("Broadcast|CartesianProduct|EvalPython|InPandas", plan)
+        last = plan_of(jobs()[name](spark, str(odd_dir)))
+    assert not re.search("Broadcast|CartesianProduct|EvalPython|InPandas", "".join([*plans, last]))
 
 
 def test_a_mart_reads_and_sums_only_what_it_needs(spark, odd_dir):
@@ -41,6 +54,15 @@ def test_a_mart_reads_and_sums_only_what_it_needs(spark, odd_dir):
     assert not re.search("geo_shape|unit_description|note|= Imports", plan)
 
 
+@pytest.mark.parametrize("name", ["consumption_per_capita", "market_growth", "global_trend"])
+def test_a_mart_scans_the_observations_once(spark, odd_dir, name):
+    assert len(re.findall(r"FileScan[^\]]*market_year", plan_of(jobs()[name](spark, str(odd_dir))))) == 1
+
+
+def test_a_ranking_does_not_join_the_standings_to_themselves(spark, odd_dir):
+    assert "Join" not in plan_of(jobs()["rank_markets"](spark, str(odd_dir)))
+
+
 def test_shortlists_are_cut_before_the_shuffle(spark, odd_dir):
     plan = plan_of(jobs()["rank_history"](spark, str(odd_dir)))
     assert re.search("WindowGroupLimit.*Partial", plan)

@@ -7,6 +7,7 @@ from marketpanel import model
 from marketpanel.plans import dashboard, deliveries, ranking
 from marketpanel.plans.ranking import Strategy
 from marketpanel.queries import names, profiling
+from marketpanel.queries.markets import query_marts_by_floor
 from tests.support import assert_rows, rows_of
 from tests.worked_example import FILES, write_delivery
 
@@ -127,6 +128,34 @@ def test_sql_over_the_marts_binds_values_and_reports_errors(run):
         reader.query("SELECT * FROM core.fact_coffee")
 
 
+def test_a_reader_keeps_its_own_marts_and_leaves_the_catalog_alone(spark, run, odd_dir):
+    reader = dashboard.MartReader(run.edition)
+    assert query_marts_by_floor(spark, str(odd_dir)).count() > 4
+    counts = """SELECT count(market_scorecard.iso3), 'marts.global_trend', -- marts' own
+                (SELECT count(*) FROM `marts`.`global_trend`) FROM MARTS.market_scorecard"""
+    assert rows_of(reader.query(counts)) == [(4, "marts.global_trend", 8)]
+    assert not spark.catalog.databaseExists("marts")
+
+
+def test_a_load_keeps_its_reconciliation_even_if_the_gate_stops_it(spark, tmp_path):
+    def report_after(**changed) -> list[tuple]:
+        source_dir = write_delivery(tmp_path / "files", **changed)
+        deliveries.rebuild_from_folder(spark, source_dir, f"{tmp_path}/warehouse")
+        return rows_of(deliveries.reconciliations(spark, f"{tmp_path}/warehouse").drop("delivery"))
+
+    assert report_after(overrides=[*FILES["overrides"], "Cedra (North),ZZZ,map,"]) == [
+        ("exact", None, 3, None, False),
+        ("excluded", "Trade Bloc", 1, None, False),
+        ("invalid_override", "Cedra (North)", 1, "ZZZ", False),
+        ("override", None, 1, None, False),
+    ]
+    assert report_after() == [
+        ("exact", None, 3, None, True),
+        ("excluded", "Trade Bloc", 1, None, True),
+        ("override", None, 2, None, True),
+    ]
+
+
 def test_a_converted_delivery_can_be_profiled_and_keeps_its_file_order(spark, tmp_path):
     source_dir = write_delivery(tmp_path / "files")
     for file_no, key in ((10, "LATER"), (9, "EARLY")):

@@ -12,12 +12,13 @@ from pyspark.errors import StreamingQueryException
 
 from marketpanel import model
 from marketpanel.plans import load
+from marketpanel.queries import catalog, streams
 from marketpanel.queries.dataset import Dataset
 from marketpanel.runtime.threads import run_together
 from marketpanel.sources import tables
 from marketpanel.streaming import landing, revisions
 from marketpanel.streaming.sink import StreamJob
-from tests.support import arrow_table, assert_as_specified, assert_rows, rows_of
+from tests.support import arrow_table, assert_as_specified, assert_rows, rows_of, settings
 
 
 class StopsAfterPublishing(StreamJob):
@@ -81,6 +82,61 @@ def test_all_feed_jobs_share_a_warehouse_and_survive_stops(spark, odd_dir, wareh
         assert_as_specified(result, odd_dir, name)
 
 
+def test_every_backfill_goes_on_after_a_stop(spark, odd_dir, empty_dir, warehouse, monkeypatch):
+    start, backfills = StreamJob.start, catalog.jobs(streams)
+
+    def only_once(job, target):
+        if job.name in target.current().notes:
+            raise InterruptedError("stopped on purpose")
+        return start(job, target)
+
+    def stopped(name: str) -> None:
+        with pytest.raises(InterruptedError):
+            backfills[name](spark, str(odd_dir), warehouse.root.uri)
+
+    def finished(name: str) -> None:
+        assert_as_specified(backfills[name](spark, str(odd_dir), warehouse.root.uri), odd_dir, name)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(StreamJob, "start", only_once)
+        run_together(spark, *(partial(stopped, name) for name in backfills))
+    run_together(spark, *(partial(finished, name) for name in backfills))
+    finished("stream_release_activity")
+    with pytest.raises(ValueError, match="another archive"):
+        streams.stream_latest_values(spark, str(empty_dir), warehouse.root.uri)
+
+
+def test_a_batch_of_one_cell_rewrites_one_file_of_its_decade(spark, odd_dir, warehouse, tmp_path):
+    sources = Dataset(spark, str(odd_dir)).coffee_sources
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    feed = revisions.read_feed(spark, str(folder))
+    trend = revisions.global_trend(feed, sources.register, sources.rules)
+    watched = (model.FACT_COFFEE, model.APPLIED_REVISIONS, revisions.CURRENT_VALUES)
+
+    def files_after(day: int, cells: list) -> list[set[str]]:
+        moment = datetime(2025, 1, day)
+        rows = [
+            (1000 * day + n, moment, moment, name, year, "Imports", Decimal(day))
+            for n, (name, year) in enumerate(cells)
+        ]
+        pq.write_table(arrow_table(revisions.FEED.ddl, rows), folder / f"{day}.parquet")
+        for query in [job.start(warehouse) for job in (trend, revisions.latest_values(feed))]:
+            query.awaitTermination()
+        return [set(warehouse.current().read(table, [1990]).inputFiles()) for table in watched]
+
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "10"}):
+        with warehouse.release() as release:
+            load.load_core(release, sources, facts=[model.FACT_COFFEE])
+        named = release.read(model.FACT_COFFEE, [1990]).join(release.read(model.NAMES), "iso3")
+        cells = rows_of(named.select("source_name", "market_year"))
+        for before, after in zip(files_after(1, cells), files_after(2, cells[:1])):
+            assert len(before) > 5 and len(before - after) == 1
+
+    state = spark.read.format("statestore").load(warehouse.root.path("checkpoints/latest_values"))
+    assert state.select("key.*").columns == ["revision_id"]
+
+
 def test_a_late_revision_withdraws_a_flag(spark, warehouse, tmp_path):
     folder = tmp_path / "landing"
     folder.mkdir()

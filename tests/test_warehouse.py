@@ -81,9 +81,9 @@ def test_upsert_moves_rows_between_verdicts_and_spares_other_partitions(spark, s
     assert_rows(after.read(SALES.rejects), [("b", 2021, -2, "negative")])
     assert after.folders(SALES, [2020]) == before.folders(SALES, [2020])
     assert_rows(before.read(SALES), FIRST_SALES)
-    assert after.superseded_folders() == before.folders(SALES, [2021]) + before.folders(
-        SALES.rejects
-    )
+    superseded = spark.read.parquet(*after.superseded_folders(), recursiveFileLookup=True)
+    old, new = (set(edition.read_with_rejects(SALES).inputFiles()) for edition in (before, after))
+    assert set(superseded.inputFiles()) == old - new
 
 
 def test_compaction_keeps_every_row_and_its_verdict(spark, stocked):
