@@ -162,7 +162,7 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 
 
 def list_superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the warehouse folders that the current tables no longer use."""
+    """List the warehouse folders and files that the current tables no longer use."""
     for folder in Warehouse(spark, args.warehouse).current().superseded_folders():
         print(folder)
 

@@ -14,7 +14,7 @@ def fit_linear(
     estimator: Estimator, rows: DataFrame, features: Sequence[str], label: str, weight: str = "1"
 ) -> str:
     """Fit the estimator and return its linear predictor as SQL over the feature columns."""
-    training = rows.selectExpr(*features, f"double({label}) AS label", f"double({weight}) AS weight")
+    training = rows.selectExpr(*features, f"double({label}) label", f"double({weight}) weight")
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
     fitted = estimator.fit(vectors)
     terms = (

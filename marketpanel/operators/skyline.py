@@ -31,7 +31,7 @@ def undominated(
 def contest(
     df: DataFrame, scores: Sequence[str], points_per_cell: int = POINTS_PER_CELL
 ) -> tuple[DataFrame, DataFrame]:
-    """The points still in the running with their ``cell``, and each ``threatened`` cell's rivals."""
+    """The points still in the running, by ``cell``, and each ``threatened`` cell's rivals."""
     points = materialize(df.select(*scores).distinct().withColumn("cell", F.lit("")))
     threats = points.limit(1).selectExpr("cell AS parent", "cell AS rival_parent")
     while True:
@@ -67,7 +67,7 @@ def _refine(threats: DataFrame, cells: DataFrame, scores: Sequence[str]) -> Data
     """The threats between cells, given those between their parents."""
     parent = f"left(cell, length(cell) - {len(scores)})"
     own = cells.selectExpr("cell", f"{parent} AS parent", "low", "high")
-    rival = cells.selectExpr("cell rival_cell", f"{parent} rival_parent", "high AS best", "champion")
+    rival = cells.selectExpr("cell rival_cell", f"{parent} rival_parent", "high best", "champion")
     is_beaten = f"{_dominates('champion.', 'high.', scores)} AS is_beaten"
     return (
         threats.join(own, "parent")

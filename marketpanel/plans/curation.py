@@ -178,7 +178,8 @@ def preview_drafts(sources: star.Sources, drafts: DataFrame, countries: DataFram
     Each draft gets its name's ``status_after``, its years, the years in which another name feeds
     the same country and would be added to it, and the change of that country's facts.
     """
-    rules = stack({"curated": sources.rules, "draft": drafts.selectExpr("*", "'map' action")}, "kind")
+    mappings = drafts.selectExpr("*", "'map' AS action")
+    rules = stack({"curated": sources.rules, "draft": mappings}, "kind")
     rules = rules.withColumn("line_no", F.expr("struct(kind = 'draft', line_no)"))
     before = star.resolve_names(sources)
     after, reported = run_together(
@@ -219,7 +220,8 @@ def preview_drafts(sources: star.Sources, drafts: DataFrame, countries: DataFram
         )
     )
     figures = (*years.columns[1:], *changes.columns[1:])
-    return lookup_join(judged.join(years, "source_name", "left"), changes, "iso3", "left").selectExpr(
+    judged = judged.join(years, "source_name", "left")
+    return lookup_join(judged, changes, "iso3", "left").selectExpr(
         "source_name", "iso3", "status_after", *(f"coalesce({x}, 0) AS {x}" for x in figures)
     )
 

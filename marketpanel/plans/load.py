@@ -129,19 +129,35 @@ def rejected_rows(edition: Edition, tables: Sequence[Table] = model.CORE) -> Dat
 
 
 def audit_core(edition: Edition) -> None:
-    """Check the written star schema as a database would: keys, foreign keys and row rules."""
-
-    def violations(table: Table) -> DataFrame:
-        rows = edition.read(table)
-        found = [
-            constraints.check_primary_key(rows, table.key).select("iso3", "problem"),
-            constraints.check_rules(rows, table.rules).selectExpr("iso3", "rule AS problem"),
-        ]
-        if table.parent:
-            found.append(_orphaned_keys(edition, table))
-        return union_all(found)
-
-    found = stack({table.name: violations(table) for table in model.CORE}, "table_name")
+    """Check the written star schema as a database would: keys, foreign keys and row rules.
+
+    All three tables are read in one pass, reduced to one row per key and then judged by country.
+    """
+
+    def keyed(table: Table) -> DataFrame:
+        broken = ", ".join(f"if(NOT ({r.condition}), '{r.name}', NULL)" for r in table.rules)
+        return edition.read(table).selectExpr(
+            "iso3",
+            f"{table.key[-1] if table.parent else 0} AS year",
+            f"array_compact(array({broken})) AS broken",
+        )
+
+    dimension_first = "PARTITION BY iso3 ORDER BY table_name, year"
+    is_country = f"table_name = '{model.DIM_COUNTRY.name}'"
+    problems = """broken || array_compact(array(
+        CASE WHEN iso3 IS NULL OR year IS NULL THEN 'null_key' WHEN copies > 1 THEN 'repeated' END,
+        if(iso3 IS NOT NULL AND NOT is_known, 'unknown_country', NULL)))"""
+    found = (
+        stack({table.name: keyed(table) for table in model.CORE}, "table_name")
+        .groupBy("table_name", "iso3", "year", "broken")
+        .count()
+        .selectExpr(
+            "*",
+            f"sum(count) OVER ({dimension_first} RANGE CURRENT ROW) AS copies",
+            f"any({is_country}) OVER ({dimension_first}) AS is_known",
+        )
+        .selectExpr("table_name", "iso3", f"explode({problems}) AS problem")
+    )
     constraints.enforce("constraint", found)
 
 

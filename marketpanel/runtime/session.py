@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A check usually finds nothing, so it may as well look at many partitions at once.
+    "spark.sql.limit.initialNumPartitions": "64",
     "spark.sql.session.timeZone": "UTC",
     # The jobs share most of their steps, so compiled code is worth keeping and reusing.
     "spark.sql.codegen.cache.maxEntries": "2000",

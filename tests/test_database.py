@@ -65,7 +65,8 @@ def test_connection_settings_come_from_the_environment(spark, database, monkeypa
     with pytest.raises(ValueError, match="MARKETPANEL_DB_URL"):
         connect(spark)
     # The credentials are made up for the test.
-    settings = {"user": "APP", "password": "made-up", "driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    settings = {"user": "APP", "password": "made-up"}
+    settings["driver"] = "org.apache.derby.jdbc.EmbeddedDriver"
     for name, value in (settings | {"url": database.url}).items():
         monkeypatch.setenv(f"MARKETPANEL_DB_{name.upper()}", value)
     found = connect(spark, properties={"password": "given"})

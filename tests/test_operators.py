@@ -138,7 +138,8 @@ def test_trigram_candidates_grow_about_as_the_result_on_stock_words(spark):
         cores = ("".join(rng.choices(string.ascii_lowercase, k=9)) for _ in range(count))
         labels = [rng.choice(titles).format(core) for core in cores]
         sides = keys_frame(spark, [label + "x" for label in labels[::4]]), keys_frame(spark, labels)
-        assert similarity.similar_trigrams(*sides).where("key = other_key || 'x'").count() == count // 4
+        planted = similarity.similar_trigrams(*sides).where("key = other_key || 'x'")
+        assert planted.count() == count // 4
         return similarity.trigram_candidates(*sides).distinct().count()
 
     few, many = candidates(500), candidates(2_000)

@@ -56,7 +56,8 @@ def test_a_mart_reads_and_sums_only_what_it_needs(spark, odd_dir):
 
 @pytest.mark.parametrize("name", ["consumption_per_capita", "market_growth", "global_trend"])
 def test_a_mart_scans_the_observations_once(spark, odd_dir, name):
-    assert len(re.findall(r"FileScan[^\]]*market_year", plan_of(jobs()[name](spark, str(odd_dir))))) == 1
+    plan = plan_of(jobs()[name](spark, str(odd_dir)))
+    assert len(re.findall(r"FileScan[^\]]*market_year", plan)) == 1
 
 
 def test_a_ranking_does_not_join_the_standings_to_themselves(spark, odd_dir):

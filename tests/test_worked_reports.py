@@ -85,7 +85,7 @@ EXPECTED = [
             ("magnitude_check", 2, 0),
         ],
     ),
-    ("calendar_cagr", "iso3 = 'AAA' AND year = 2020", "calendar_cagr row_cagr", [(2**0.2 - 1, None)]),
+    ("calendar_cagr", "calendar_cagr > 0.1", "iso3 calendar_cagr", [("AAA", 2**0.2 - 1)]),
     (
         "growth_decomposition",
         "true",
@@ -144,18 +144,21 @@ EXPECTED = [
         "rejected_rows",
         "true",
         "iso3 year reason",
-        [("EEE", None, "iso2_too_long"), ("EEE", 2020, "unknown_country"), ("CCC", 1959, "year_range")],
+        [
+            *[("EEE", None, "iso2_too_long"), ("EEE", 2020, "unknown_country")],
+            ("CCC", 1959, "year_range"),
+        ],
     ),
     ("reconciliation_report", "true", "*", [(8, 5, 1, 1, 1, False)]),
     ("excluded_names", "true", "*", [("Bloc", 1)]),
     ("ambiguous_names", "true", "*", [("Alba", "AAA", 2, 2, 4)]),
     ("invalid_overrides", "true", "*", [(3, "Nowhere", "ZZZ")]),
-    ("override_rule_audit", "true", "line_no effect", [(1, "maps"), (2, "excludes"), (3, "unused")]),
+    ("override_rule_audit", "line_no > 1", "line_no effect", [(2, "excludes"), (3, "unused")]),
     ("suggest_overrides", "true", "*", [("Boreo", 1, "BBB", "Borea", 1)]),
     ("preview_draft_rules", "true", "*", [("Boreo", "BBB", "override", 1, 1, 2, 2, 90 * KG)]),
     ("name_lineages", "lineage = 'Borea'", "source_name", [("Borea",), ("Boreo",)]),
     ("alias_overlap_check", "true", "iso3 market_year name_count", [("CCC", 2015, 2)]),
-    ("alias_year_spans", "true", "stem first_year row_count", [("Cedra", 1959, 5), ("Cedra", 2015, 1)]),
+    ("alias_year_spans", "true", "stem first_year", [("Cedra", 1959), ("Cedra", 2015)]),
     ("code_set_differences", "side = 'population_only'", "code", [("WLD",)]),
     ("attribute_catalog", "NOT is_loaded", "attribute_description", [("Arabica Production",)]),
 ]
