@@ -5,9 +5,10 @@ higher-order ``aggregate`` runs the Viterbi recursion: it keeps one best edge in
 and then follows those back from the end.
 
 For a unigram model the best edge maximises the sum of scores. The scores of a BPE model are merge
-priorities, and their sum would choose other pieces than the tokenizer does. Its path is instead
-the only one in which no two neighbours would be merged across their boundary (Berglund and van der
-Merwe, 2023), so the recursion admits an edge only if that holds for the edge before it.
+priorities, and their sum would choose other pieces than the tokenizer does. There, edges are tried
+in order of priority, and one is better than the best edge into its end if it is the merge of that
+edge with the best one before it. The best edge into a position is then always the last piece of the
+text up to there, so the path is exactly the tokenizer's.
 """
 
 import math
@@ -28,21 +29,26 @@ _UNIGRAM, _BPE = 1, 2
 # its trimming of spaces.
 _NO_NORMALISER = b"\x1a\x06" b"\x12\x00" b"\x18\x00" b"\x20\x00"
 
-_NEVER = 1 << 30
-
-# A spine lists the pieces that stand at one end of a piece while it is being merged together.
-# Each entry is ``rank of the merge that absorbs it << 16 | its length``.
-_CROSSED = f"""exists(best[edge.start - 1].right_spine, a -> exists(edge.left_spine, b ->
-    coalesce(get(edges, int(array_position(spans,
-        (edge.start + (b & 65535)) << 16 | edge.start - (a & 65535))) - 1).rank, {_NEVER})
-    < least(a >> 16, (b >> 16) + 1)))"""
-_BPE_STEP = f"""IF(size(best) < edge.stop AND (edge.start = 0 OR NOT {_CROSSED}),
-    array_append(best, edge), best)"""
-_UNIGRAM_STEP = """aggregate(
-    array(edge.score + IF(edge.start = 0, 0F, best[edge.start - 1].score)), best,
-    (best, total) -> IF(size(best) = edge.stop AND best[edge.stop - 1].score >= total, best,
-        array_append(slice(best, 1, edge.stop - 1),
-            named_struct('stop', edge.stop, 'start', edge.start, 'id', edge.id, 'score', total))))"""
+# Substrings beyond this length are tried only where a piece begins like them.
+_STEM = 3
+
+# An edge merges two parts at ``split``. Single characters have no rank, so they sort first.
+_BPE_RECURSION = """aggregate(
+    slice(edges, length(word) + 1, size(edges)),
+    slice(edges, 1, length(word)),
+    (best, edge) -> IF(
+        element_at(best, edge.stop).start = edge.split
+            AND element_at(best, edge.split).start = edge.start,
+        transform(best, held -> IF(held.stop = edge.stop, edge, held)),
+        best))"""
+_UNIGRAM_RECURSION = """aggregate(edges, slice(edges, 1, 0), (best, edge) -> aggregate(
+    array(edge.score + IF(edge.start = 0, 0F, element_at(best, edge.start).score)),
+    best,
+    (best, total) -> IF(
+        size(best) = edge.stop AND element_at(best, edge.stop).score >= total,
+        best,
+        array_append(slice(best, 1, edge.stop - 1), named_struct(
+            'stop', edge.stop, 'start', edge.start, 'id', edge.id, 'score', total)))))"""
 
 
 class PieceModel:
@@ -58,6 +64,7 @@ class PieceModel:
         self.first_byte_id = model.piece_to_id("<0x00>")
         if not model.is_byte(self.first_byte_id):
             raise ValueError("the model needs byte fallback, so that no text is lost")
+        self._dropped_spaces: dict[int, bool] = {}
         reserved = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
         self.ids = {
             model.id_to_piece(number): number
@@ -85,6 +92,13 @@ class PieceModel:
             found[number] = piece.replace("▁", " ").encode()
         return pa.array(found, pa.binary())
 
+    def drops_first_space(self, number: int) -> bool:
+        """Whether decoding takes the space of this first piece for one that encoding added."""
+        if number not in self._dropped_spaces:
+            decoded = self.processor.decode([number]).encode()
+            self._dropped_spaces[number] = decoded != self.surfaces[number].as_py()
+        return self._dropped_spaces[number]
+
     def piece_table(self) -> pa.Table:
         scores = {piece: self.processor.get_score(number) for piece, number in self.ids.items()}
         table = {"piece": list(self.ids), "id": pa.array(self.ids.values(), pa.int32())}
@@ -92,9 +106,20 @@ class PieceModel:
             return pa.table({**table, "score": pa.array(scores.values(), pa.float32())})
         rank_of = {score: rank for rank, score in enumerate(sorted(set(scores.values()))[::-1])}
         ranks = {piece: rank_of[score] for piece, score in scores.items()}
-        left, right = zip(*(_spines(piece, ranks) for piece in ranks))
         return pa.table(
-            {**table, "rank": list(ranks.values()), "left_spine": left, "right_spine": right}
+            {
+                **table,
+                "rank": pa.array((r if len(p) > 1 else None for p, r in ranks.items()), pa.int32()),
+                "left_length": pa.array((_left_length(p, ranks) for p in ranks), pa.int32()),
+            }
+        )
+
+    def stem_table(self) -> pa.Table:
+        """For the first characters of the longer pieces, the length of the longest such piece."""
+        reach = {p[: _STEM + 1]: len(p) for p in sorted(self.ids, key=len) if len(p) > _STEM}
+        return pa.table(
+            [pa.array(list(reach), pa.string()), pa.array(reach.values(), pa.int32())],
+            ["stem", "reach"],
         )
 
 
@@ -109,33 +134,36 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     A character that is no piece becomes the pieces of its UTF-8 bytes. If ``words`` is partitioned
     by word, nothing is shuffled.
     """
-    pieces = words.sparkSession.createDataFrame(model.piece_table())
-    longest = max(map(len, model.ids))
+    spark = words.sparkSession
     if model.is_bpe:
-        step, details = _BPE_STEP, ["rank", "left_spine", "right_spine"]
-        unknown = ["NULL", "array()", "array()"]
+        # Among equal ranks, merges go from left to right, and a part comes before its whole.
+        edge = "struct(rank, stop, -start, start, start + left_length AS split, id)"
+        best = _BPE_RECURSION
     else:
-        step, details, unknown = _UNIGRAM_STEP, ["score"], ["-100F"]
-    fields = ", ".join(f"coalesce({name}, {other}) AS {name}" for name, other in zip(details, unknown))
-    character = "hex(substring(word, edge.stop, 1))"
+        edge = "struct(stop, start, id, coalesce(score, -100F) AS score)"
+        best = _UNIGRAM_RECURSION
     edge_ids = f"""IF(edge.id IS NOT NULL, array(edge.id),
-        transform(regexp_extract_all({character}, '..', 0),
+        transform(regexp_extract_all(hex(substring(word, edge.stop, 1)), '..', 0),
             digits -> int(conv(digits, 16, 10)) + {model.first_byte_id}))"""
+    # Both tables are at most as large as the model's vocabulary, whatever the corpus.
+    stems = F.broadcast(spark.createDataFrame(model.stem_table()))
+    pieces = F.broadcast(spark.createDataFrame(model.piece_table()))
+    stops = f"sequence(start + 1, least(start + coalesce(reach, {_STEM}), size))"
     return (
-        words.selectExpr("*", "explode(sequence(1, length(word))) AS stop")
-        .selectExpr("*", f"explode(sequence(greatest(stop - {longest}, 0), stop - 1)) AS start")
+        words.selectExpr("*", "length(word) AS size")
+        .selectExpr("*", "explode(sequence(0, size - 1)) AS start")
+        .withColumn("stem", F.expr(f"substring(word, start + 1, {_STEM + 1})"))
+        .join(stems, "stem", "left")
+        .selectExpr("*", f"explode({stops}) AS stop")
         .withColumn("piece", F.expr("substring(word, start + 1, stop - start)"))
-        # The piece table is as large as the model's vocabulary, whatever the corpus.
-        .join(F.broadcast(pieces), "piece", "left")
+        .join(pieces, "piece", "left")
         .where("id IS NOT NULL OR stop - start = 1")
         .groupBy(*words.columns)
-        .agg(F.expr(f"sort_array(collect_list(struct(stop, start, id, {fields}))) AS edges"))
-        # As a generator's output, the spans are computed once and not inlined into the recursion.
-        .selectExpr("*", "explode(array(transform(edges, e -> e.stop * 65536L + e.start))) AS spans")
+        .agg(F.expr(f"sort_array(collect_list({edge})) AS edges"))
         .selectExpr(
             *words.columns,
             f"""aggregate(
-                reverse(aggregate(edges, slice(edges, 1, 0), (best, edge) -> {step})),
+                reverse({best}),
                 named_struct('at', length(word), 'ids', CAST(array() AS array<int>)),
                 (path, edge) -> IF(edge.stop = path.at,
                     named_struct('at', edge.start, 'ids', {edge_ids} || path.ids), path)
@@ -144,20 +172,17 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     )
 
 
-def _spines(piece: str, ranks: dict[str, int]) -> tuple[list[int], list[int]]:
-    """Replay the merges that build a piece, noting what stands at its left and right end."""
-    parts, left, right, latest = list(piece), [], [], 0
+def _left_length(piece: str, ranks: dict[str, int]) -> int | None:
+    """The length of the left part in the last of the merges that build the piece."""
+    parts, length, latest = list(piece), None, 0
     while len(parts) > 1:
-        rank, at = min((ranks.get(a + b, math.inf), at) for at, (a, b) in enumerate(pairwise(parts)))
+        joined = enumerate(map("".join, pairwise(parts)))
+        rank, at = min((ranks.get(pair, math.inf), at) for at, pair in joined)
         if not latest <= rank < math.inf:
             raise ValueError(f"the piece {piece!r} is not built by merges of ascending rank")
-        if at == 0:
-            left.append(rank << 16 | len(parts[0]))
-        if at == len(parts) - 2:
-            right.append(rank << 16 | len(parts[-1]))
-        parts[at : at + 2], latest = [parts[at] + parts[at + 1]], rank
-    whole = _NEVER << 16 | len(piece)
-    return [*left, whole], [*right, whole]
+        length, latest = len(parts[at]), rank
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return length
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

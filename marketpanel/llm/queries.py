@@ -99,13 +99,9 @@ def sentence_piece_ids(
 ) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    docs = read_as_stored(spark, data_dir, "documents").selectExpr(
-        "doc_id", "text", "sha2(coalesce(text, ''), 256) AS text_sha256"
-    )
-    decoded = sentence_pieces.decode_pieces(sentence_pieces.encode_pieces(docs, model), model)
-    return decoded.selectExpr(
-        "doc_id", "size(ids) AS n_pieces", "ids", "sha2(text, 256) = text_sha256 AS round_trip"
-    )
+    docs = read_as_stored(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = sentence_pieces.encode_pieces(docs, model, verify=True)
+    return encoded.selectExpr("doc_id", "size(ids) AS n_pieces", "ids", "round_trip")
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

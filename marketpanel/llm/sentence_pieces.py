@@ -9,6 +9,7 @@ broadcast, which takes every hot key out of the shuffle. The remaining words are
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -50,7 +51,8 @@ class _Words:
 
     @classmethod
     def of(cls, texts: list[bytes], model: PieceModel) -> "_Words":
-        texts = [model.processor.normalize(text.decode(errors="replace")).encode() for text in texts]
+        normalize = model.processor.normalize
+        texts = [normalize(text.decode(errors="replace")).encode() for text in texts]
         data, bounds = b"".join(texts), bounds_of([len(text) for text in texts])
         cut = model.separable.take(np.ndarray(len(data) + 1, "<u2", b" %b " % data, strides=(1,)))
         cut[bounds] = True
@@ -94,10 +96,13 @@ def encode_pieces(
     id_col: str = "doc_id",
     text_col: str = "text",
     broadcast_words: int = BROADCAST_WORDS,
+    verify: bool = False,
 ) -> DataFrame:
     """Replace every row's text by the ``ids`` that the SentencePiece model gives it.
 
-    Other columns are kept, except one called ``ids``. A null or empty text has no ids. Null ids
+    With ``verify``, the ids are decoded again and ``round_trip`` says whether that gives the text.
+
+    Other columns are kept, unless they have those names. A null or empty text has no ids. Null ids
     and repeated rows are encoded like any other, and an empty table gives no rows. Only the
     submitting machine needs the file ``model_path``. ``broadcast_words`` does not affect the
     result.
@@ -122,10 +127,15 @@ def encode_pieces(
         F.struct(*(f"original.`{name}`" for name in docs.drop(text_col).columns)).alias("others"),
         batch_column(_compress, "binary", "text").alias("packed"),
     )
-    ids = batch_column(partial(_assemble, model, frequent), "array<int>", "packed", "rare")
+    assemble = partial(_assemble, model, frequent, verify)
+    encoded = batch_column(assemble, "ids array<int>, round_trip boolean", "packed", "rare")
+    result = F.col("others")
+    for name in ("ids", "round_trip") if verify else ("ids",):
+        result = result.withField(name, F.col("encoded")[name])
     return (
         packed.join(rare, _ROW_KEY, "left")
-        .select(F.col("others").withField("ids", ids).alias("result"))
+        .withColumn("encoded", encoded)
+        .select(result.alias("result"))
         .select("result.*")
     )
 
@@ -181,7 +191,8 @@ def _rare_words(model: Broadcast, frequent: Broadcast, batches: Batches) -> Batc
             owners = np.searchsorted(words.text_bounds, rare, side="right") - 1
             position = (np.arange(len(rare)) - np.searchsorted(owners, owners)).astype(np.int32)
             keys = {name: batch[name][rows].take(owners) for name in _ROW_KEY}
-            yield pa.record_batch({**keys, "position": position, "word": words.strings().take(rare)})
+            listed = words.strings().take(rare)
+            yield pa.record_batch({**keys, "position": position, "word": listed})
 
 
 def _compress(texts: pa.Array) -> pa.Array:
@@ -189,42 +200,48 @@ def _compress(texts: pa.Array) -> pa.Array:
     return pa.array((compress(text.as_py()) for text in texts), pa.binary(), size=len(texts))
 
 
-def _assemble(model: Broadcast, shared: Broadcast, packed: pa.Array, rare: pa.Array) -> pa.Array:
+def _assemble(
+    model: Broadcast, shared: Broadcast, verify: bool, packed: pa.Array, rare: pa.Array
+) -> pa.Array:
     """Each text's ids, given those of its rare words in order."""
     frequent: _FrequentWords = shared.value
     decompress = zstandard.ZstdDecompressor().decompress
     parts = []
     for rows, values in text_slices(packed):
-        words = _Words.of([decompress(value) for value in values], model_for(model.value))
+        texts = [decompress(value) for value in values]
+        words = _Words.of(texts, model_for(model.value))
         joined = rare[rows].flatten()
         pool = np.concatenate([frequent.ids, joined.flatten().to_numpy()])
-        bounds = np.append(frequent.bounds[:-1], len(frequent.ids) + bounds_of(joined.value_lengths()))
+        rare_bounds = len(frequent.ids) + bounds_of(joined.value_lengths())
+        bounds = np.append(frequent.bounds[:-1], rare_bounds)
         entries = frequent.index.get_indexer(words.hashes())
         entries[entries < 0] = len(frequent.index) + np.arange(len(joined))
         starts = bounds[entries]
         counts = bounds[entries + 1] - starts
-        parts.append(list_array(bounds_of(counts)[words.text_bounds], pool[ranges(starts, counts)]))
+        ids = list_array(bounds_of(counts)[words.text_bounds], pool[ranges(starts, counts)])
+        same = pa.nulls(len(ids), pa.bool_())
+        if verify:
+            same = pc.equal(_decode(model, ids), pa.array(texts, pa.binary()))
+        parts.append(pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"]))
     return pa.concat_arrays(parts)
 
 
 def _decode(shared: Broadcast, ids: pa.Array) -> pa.Array:
     model = model_for(shared.value)
-    processor = model.processor
     texts = []
     for at in range(0, len(ids), 256):
         lists = ids[at : at + 256]
-        flat = lists.flatten()
-        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, processor.vocab_size()))
-        flat = pc.if_else(known, flat, pa.scalar(processor.unk_id(), flat.type))
+        given = lists.flatten()
+        flat = given.fill_null(0).to_numpy()
+        flat = np.where((flat < 0) | (flat >= len(model.surfaces)), model.processor.unk_id(), flat)
+        absent = given.is_null().to_numpy(zero_copy_only=False) if given.null_count else None
         bounds = bounds_of(lists.value_lengths().fill_null(0))
-        surfaces = model.surfaces.take(flat).fill_null(b"")
-        joined = pc.binary_join(list_array(bounds, surfaces), b"").to_pylist()
-        for first, text in zip(bounds.tolist(), joined):
-            while text and not surfaces[first].as_py():
+        surfaces = model.surfaces.take(pa.array(flat, mask=absent))
+        offsets, data = np.frombuffer(surfaces.buffers()[1], np.int32), surfaces.buffers()[2]
+        for first, last in pairwise(bounds.tolist()):
+            text = bytes(data[offsets[first] : offsets[last]])
+            while text and offsets[first] == offsets[first + 1]:
                 first += 1
-            # Whether a leading space is the one that encoding added is for the model to say.
-            added = text.startswith(b" ") and (
-                processor.decode([flat[first].as_py()]).encode() != surfaces[first].as_py()
-            )
-            texts.append(text[added:].decode(errors="replace").encode())
+            added = text.startswith(b" ") and model.drops_first_space(int(flat[first]))
+            texts.append(text[added:].decode(errors="replace"))
     return pa.array(texts, pa.string())

@@ -63,10 +63,17 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark, path):
     assert tuples(decoded) == sorted([(*row, "mine", "mine") for row in rows], key=repr)
 
 
+def test_verification_notices_a_text_that_cannot_come_back(spark, path):
+    docs = table(spark, enumerate(["plain", None, "the space sign ▁ itself"]))
+    verified = encode_pieces(docs, path, verify=True).select("doc_id", "round_trip")
+    assert tuples(verified) == [(0, True), (1, True), (2, False)]
+
+
 def test_decoding_of_ids_that_no_text_gives(spark, path):
     lists = [None, [], [1, 264, None, 2], [0], [-1], [3 + 0xC3], [3 + 0x20, 264]]
     decoded = decode_pieces(table(spark, enumerate(lists), "n int, ids array<int>"), path)
-    assert [row.text for row in sorted(decoded.collect())] == ["", "", "a", " ⁇ ", " ⁇ ", "�", "  a"]
+    texts = [row.text for row in sorted(decoded.collect())]
+    assert texts == ["", "", "a", " ⁇ ", " ⁇ ", "\ufffd", "  a"]
 
 
 def test_empty_table(spark, path):
