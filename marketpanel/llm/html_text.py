@@ -208,9 +208,16 @@ def _article(elements: list[Element], runs: list[Run], template: Collection[int]
         return max(declared, key=lambda e: (e.has_title, e.tag == "article", chars[e]))
     if any(e.tag == "article" and e.has_title and e.subtree in template for e in elements):
         return None
-    # Otherwise the innermost container of all the paragraphs, if the page is written in them.
-    weights = paragraphs if paragraphs[page] > chars[page] / 2 else chars
-    return next(e for e in reversed(alive) if e.tag in _CONTAINERS and weights[e] == weights[page])
+    # Otherwise the innermost container of the headline and a good part of the prose, which leaves
+    # unmarked comments outside, or without a headline the container of all the prose.
+    prose = paragraphs if paragraphs[page] > chars[page] / 2 else chars
+    headline = next((e for e in alive if e.tag == "h1" and chars[e]), None)
+    if headline is None:
+        return next(e for e in reversed(alive) if e.tag in _CONTAINERS and prose[e] == prose[page])
+    container, body = headline.parent, prose[page] - prose[headline]
+    while container is not page and prose[container] - prose[headline] <= body / 4:
+        container = container.parent
+    return container
 
 
 def _text(runs: list[Run], alive: Collection[Element]) -> str:

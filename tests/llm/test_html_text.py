@@ -16,7 +16,8 @@ DECLARED = """<html><head><title>T</title><script>var t = "</p>";</script><style
 <nav><a href=/>Home</a></nav><div class="wrap has-sidebar"><main><article class="tag-social">
 <header><h1 id="share-prices">Fish &amp; chips</h1></header><p><b>One\n two<br>three<p>Fo<i>u</i>r
 <a href=x>five</a>&#33;<!-- six --></p><div class="ad">Buy</div><ul><li>a<li>b</ul>
-<div><a href=1>Tweet</a> <a href=2>Mail</a></div><p hidden>x</p><form><p>Join us</p></form></article>
+<div><a href=1>Tweet</a> <a href=2>Mail</a></div><p hidden>x</p>
+<form><p>Join us</p></form></article>
 <section class="comments"><article><p>A comment that is far longer than the article is.</article>
 </section></main><aside><p>More</aside></div><footer>&copy; Site</footer>"""
 
@@ -25,13 +26,15 @@ DECLARED = """<html><head><title>T</title><script>var t = "</p>";</script><style
     ("html", "text"),
     [
         (DECLARED, "Fish & chips\n\nOne two three\n\nFour five!\n\na\n\nb"),
-        ("<form><div class=menu>Menu</div><h1>Title</h1><p>All in a form", "Title\n\nAll in a form"),
+        ("<form><div class=menu>Menu</div><h1>Title</h1><p>In a form", "Title\n\nIn a form"),
         ("<div>Today: 4</div><div><h2>Title</h2><p>Some words.</div>", "Title\n\nSome words."),
+        ("<div><h1>T</h1><p>The story.</div><div><p>I disagree with it.</div>", "T\n\nThe story."),
+        ("<div><h1>T</h1><p>By X</div><div><p>Longer than it.", "T\n\nBy X\n\nLonger than it."),
         ("just text", "just text"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<nav>only a menu</nav>", ""),
     ],
-    ids=range(6),
+    ids=range(8),
 )
 def test_single_pages(html, text):
     assert main_text(html) == text
