@@ -49,7 +49,8 @@ class WordCachedEncoder:
         missed = np.flatnonzero(self._keys[slots] != hashes)
         _, first, inverse = np.unique(hashes[missed], return_index=True, return_inverse=True)
         new = missed[first]
-        learned = self._learn([data[a:b] for a, b in zip(cuts[new].tolist(), cuts[new + 1].tolist())])
+        spans = zip(cuts[new].tolist(), cuts[new + 1].tolist())
+        learned = self._learn([data[start:end] for start, end in spans])
         self._keys[slots[new]], self._places[slots[new]] = hashes[new], learned
         places[missed] = learned[inverse]
 

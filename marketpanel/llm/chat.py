@@ -96,7 +96,8 @@ def render(messages: DataFrame, turns_per_example: int = TURNS_PER_EXAMPLE) -> D
     )
     spans = f"""aggregate(
         turns,
-        named_struct('at', {len(BEGIN)}, 'spans', CAST(array() AS array<struct<start: int, length: int>>)),
+        named_struct(
+            'at', {len(BEGIN)}, 'spans', CAST(array() AS array<struct<start: int, length: int>>)),
         (done, t) -> named_struct(
             'at', done.at + length(t.opening) + length(t.body) + length(t.closing),
             'spans', IF(t.learned, array_append(done.spans, named_struct(

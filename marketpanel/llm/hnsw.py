@@ -108,7 +108,7 @@ class Graph:
         return np.where(beams == _NOTHING, -1, (beams & 0xFFFFFFFF) >> 1)
 
     def _diverse(self, nodes: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
-        """Choose neighbours, nearest first, deferring those nearer to a chosen one than to the node."""
+        """The nearest candidates, deferring those nearer to a chosen one than to the node."""
         rows = np.arange(len(nodes))
         vectors = self._vectors[candidates]
         nearness = (vectors @ self._vectors[nodes, :, None])[:, :, 0]

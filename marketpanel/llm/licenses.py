@@ -137,9 +137,10 @@ def scan_licenses(
     normalised = F.transform(candidates, lambda part: _normalise(part))
     identifiers = F.flatten(F.transform(normalised, lambda part: _identify(part, sentences)))
 
-    sequence = F.array_join(F.transform("ids", lambda name: F.concat(F.lit("<"), name, F.lit(">"))), "")
+    sequence = F.expr("array_join(transform(ids, id -> '<' || id || '>'), '')")
     for rule in rules:
         sequence = F.regexp_replace(sequence, _pattern(rule), _verdict(rule))
+    names = F.regexp_extract_all("matched", F.lit(r"\[\d(.*?)]"))
     ranks = F.regexp_extract_all("matched", F.lit(r"\[(\d)")).cast("array<int>")
     return (
         docs.select(
@@ -150,7 +151,7 @@ def scan_licenses(
         .select("doc_id", "ids", sequence.alias("matched"))
         .select(
             "doc_id",
-            F.array_distinct(F.regexp_extract_all("matched", F.lit(r"\[\d(.*?)]"))).alias("licenses"),
+            F.array_distinct(names).alias("licenses"),
             F.lit(CATEGORIES)[F.array_max(F.array_append(ranks, 0))].alias("category"),
             F.transform("ids", lambda name: F.substring_index(name, ":", 1)).alias("sentence_ids"),
         )

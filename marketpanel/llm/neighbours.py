@@ -21,6 +21,7 @@ from marketpanel.operators.ordering import top_k
 SHARD_VECTORS = 16_384
 QUERY_BLOCK = 4096
 
+_FOUND = "query_id long, vec_id long, score double"
 _INDEX = (
     "shard int, dimensions int, degree int, vectors binary, neighbours binary, ids binary, "
     "id_bounds binary"
@@ -103,7 +104,7 @@ def search_index(
     found = (
         served.groupBy(*cell)
         .cogroup(visits.groupBy(*cell))
-        .applyInArrow(lambda shard, block: search(shard, block), "query_id long, vec_id long, score double")
+        .applyInArrow(lambda shard, block: search(shard, block), _FOUND)
     )
     ranked = top_k(found, [F.desc("score"), "vec_id"], k, by=["query_id"])
     return ranked.select("query_id", "rank", "vec_id", "score")

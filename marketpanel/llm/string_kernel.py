@@ -41,7 +41,8 @@ class SubsequenceKernel:
         heads = run_heads(keys)
         heads[:: len(weights)] = True
         starts = np.flatnonzero(heads)
-        word, weights = starts // len(weights), np.bincount(heads.cumsum() - 1, weights[order].ravel())
+        word = starts // len(weights)
+        weights = np.bincount(heads.cumsum() - 1, weights[order].ravel())
         return word, keys[starts], weights / np.sqrt(np.bincount(word, weights**2))[word]
 
 

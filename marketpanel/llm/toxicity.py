@@ -292,7 +292,8 @@ def _find_worst(shared: Broadcast, suspects: dict[str, float] | None, batches: B
     for batch in batches:
         for rows, texts in _decoded(batch["text"]):
             labels = {name: batch[name][rows] for name in ("doc_id", "toxic")}
-            margins, chosen = zip(*map(witnesses, labels["toxic"].to_pylist(), model.margins(texts)))
+            found = map(witnesses, labels["toxic"].to_pylist(), model.margins(texts))
+            margins, chosen = zip(*found)
             chosen = pa.array(chosen, pa.list_(pa.list_(pa.string())))
             yield pa.record_batch({**labels, "margin": margins, "sentences": chosen})
 

@@ -25,7 +25,8 @@ def test_a_streamed_edited_and_regenerated_conversation(spark):
         (2, "delete", None, None),
     ]
     rows = [(7, turn, 0, seq, *event) for seq, (turn, *event) in enumerate(log)]
-    examples = chat.format_conversations(with_clashing_columns(table(spark, rows[::-1] * 2, EVENTS)))
+    events = with_clashing_columns(table(spark, rows[::-1] * 2, EVENTS))
+    examples = chat.format_conversations(events)
     text = r"<s>[INST]Coffee? <\/s>[/INST][ANSWER]Yes, please.</s>"
     assert tuples(examples) == [(7, 0, text, [(text.index("Yes"), 12)])]
     assert not re.search("Python|Arrow|Pandas", examples._jdf.queryExecution().simpleString())
@@ -36,7 +37,7 @@ def test_folding_in_runs_equals_applying_events_one_by_one(spark):
     kinds = ["delta"] * 12 + ["message", "edit", "regenerate", "delete"]
     for seq in range(-3000, 9000, 2):
         key = (rng.choice([None, 1, 1, 1, 2]), rng.choice([None, *range(30)]), rng.randrange(2))
-        kind, role, text = rng.choice(kinds), rng.choice([None, "user"]), rng.choice([None, str(seq)])
+        kind, role, text = map(rng.choice, (kinds, [None, "user"], [None, str(seq)]))
         rows.append((*key, seq, kind, role, text))
         last_role, last_text, deleted = state.get(key, ("", "", False))
         if kind != "delta":

@@ -14,7 +14,7 @@ BSD = """/* Copyright (c) 2001 Example, Inc. All rights reserved.
  *
  * THIS SOFTWARE IS PROVIDED BY THE AUTHOR "AS IS" AND ANY WARRANTIES ARE DISCLAIMED. */"""
 ADVERTISING = "\n * 3. All advertising materials mentioning features or use must say so."
-ENDORSEMENT = "\n * 4. Our name may not be used to endorse or\n * promote products without permission."
+ENDORSEMENT = "\n * 4. No name may be used to endorse or\n * promote products without permission."
 GPL = """# You can redistribute it and/or modify it under the terms of the GNU {}General Public
 # License as published by the Free Software Foundation; either version {} of the License, or
 # (at your option) any later version."""
@@ -30,7 +30,7 @@ CASES = [
     (f"{NOTICE} {MIT.format('')}", ["LicenseRef-Modified"], "other"),
     (GPL.format("", "2"), ["GPL-2.0-or-later"], "copyleft"),
     (GPL.format("Lesser ", "2.1"), ["LGPL-2.1-or-later"], "copyleft"),
-    ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"], "copyleft"),
+    ("Licensed under the GNU General Public License, version 3.", ["GPL-3.0"], "copyleft"),
     ("Released under AGPLv3", ["AGPL-3.0"], "copyleft"),
     ("Licensed under the Apache License, Version 2.0.", ["Apache-2.0"], "permissive"),
     ("// SPDX-License-Identifier: MIT OR Apache-2.0", ["Apache-2.0", "MIT"], "permissive"),

@@ -75,8 +75,10 @@ def test_documents_on_one_topic_share_sequences(spark, path):
 
 def test_index_scores_equal_the_bm25_formula(spark):
     rng = random.Random(0)
-    texts = [f"{prose(rng, rng.randrange(9), WORDS[:400])} {prose(rng, 4, WORDS[:9])}" for _ in range(150)]
-    statistics = CorpusStatistics.gather(documents(table(spark, enumerate(texts)), "doc_id", "text"))
+    rare, common = WORDS[:400], WORDS[:9]
+    texts = [f"{prose(rng, rng.randrange(9), rare)} {prose(rng, 4, common)}" for _ in range(150)]
+    rows = documents(table(spark, enumerate(texts)), "doc_id", "text")
+    statistics = CorpusStatistics.gather(rows)
     bags = [Counter(text.split()) for text in texts]
     mean = sum(bag.total() for bag in bags) / len(bags)
 
