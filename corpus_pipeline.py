@@ -30,7 +30,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 100 bytes or more wherever they are not the first, and recount ``n_chars``."""
+    """Cut the later copies of passages of 100 bytes or more, and recount ``n_chars``."""
     shortened = substring_dedup.drop_repeats(docs)
     if "n_chars" not in docs.columns:
         return shortened
@@ -38,7 +38,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and fill sequences of 2048 tokens with related documents: one row for each piece."""
+    """Tokenize, and fill sequences of 2048 tokens with related documents: one row per piece."""
     tokenizer = queries.tokenizer_file(queries.BYTE_PAIR_TOKENIZER)
     pieces = packing.pack_by_retrieval(docs, tokenizer, queries.END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
