@@ -7,7 +7,7 @@ SELECT source_name, iso3,
             WHEN card.population IS NULL THEN 'no_population'
             WHEN card.population < 20000000 THEN 'below_floor' ELSE 'ranked' END AS fate,
        latest_year, card.population, rank,
-       if(fate = 'ranked', per_capita_growth_5y IS NULL OR kg_per_capita IS NULL, NULL)
+       if(rank IS NOT NULL, per_capita_growth_5y IS NULL OR kg_per_capita IS NULL, NULL)
            AS scored_on_unknowns
 FROM resolve_countries LEFT JOIN market_scorecard card USING (iso3)
 LEFT JOIN per_capita_growth USING (iso3)
