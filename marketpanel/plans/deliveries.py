@@ -167,9 +167,12 @@ def rebuild_from_folders(
     for batch in batched(zip(names or source_dirs, source_dirs), PREPARED_AT_ONCE):
         with scratch_scope(spark):
             files = _scan(spark, dict(batch))
-            steps = (partial(_prepare, warehouse, files, name) for name, _ in batch)
-            attempts: list[_Attempt] = run_together(spark, *steps)
-            _keep_reports(reports, [attempt for attempt in attempts if attempt.resolution])
+            attempts = run_together(spark, *(partial(_resolve, files, name) for name, _ in batch))
+            run_together(
+                spark,
+                partial(_keep_reports, reports, [a for a in attempts if a.sources]),
+                *(partial(_stage, warehouse, attempt) for attempt in attempts),
+            )
         for attempt in attempts:
             if stop := attempt.stop:
                 runs.append(Run(attempt.name, stop.check, warehouse.current(), stop.findings))
@@ -182,31 +185,38 @@ def rebuild_from_folders(
 @dataclass
 class _Attempt:
     name: str
-    resolution: DataFrame | None = None
+    sources: Sources | None = None
     release: Release | None = None
     stop: CheckFailed | None = None
 
 
-def _prepare(warehouse: Warehouse, files: Deliveries, name: str) -> _Attempt:
+def _resolve(files: Deliveries, name: str) -> _Attempt:
     attempt = _Attempt(name)
     try:
         sources = _sources(files, name)
-        attempt.resolution = materialize(star.resolve_names(sources))
-        unresolved_gate(attempt.resolution, strict=True)
-        with warehouse.draft() as attempt.release:
-            resolved = replace(sources, resolution=attempt.resolution)
-            load.stage_rebuild(attempt.release, resolved, strict=True)
+        attempt.sources = replace(sources, resolution=materialize(star.resolve_names(sources)))
+        unresolved_gate(attempt.sources.resolution, strict=True)
     except CheckFailed as stop:
-        warehouse.keep_findings(stop)
-        log.warning("%s was not published (%s); see %s", name, stop.check, stop.findings)
         attempt.stop = stop
     return attempt
 
 
+def _stage(warehouse: Warehouse, attempt: _Attempt) -> None:
+    try:
+        with warehouse.draft() as attempt.release:
+            if attempt.stop:
+                raise attempt.stop
+            load.stage_rebuild(attempt.release, attempt.sources, strict=True)
+    except CheckFailed as stop:
+        log.warning("%s was not published (%s); see %s", attempt.name, stop.check, stop.findings)
+        attempt.stop = stop
+
+
 def _keep_reports(reports: Warehouse, attempts: Sequence[_Attempt]) -> None:
     def report(attempt: _Attempt) -> DataFrame:
         passed = not attempt.stop or attempt.stop.check != "unresolved"
-        return itemised_reconciliation(attempt.resolution).selectExpr("*", f"{passed} gate_passed")
+        items = itemised_reconciliation(attempt.sources.resolution)
+        return items.selectExpr("*", f"{passed} AS gate_passed")
 
     if not attempts:
         return

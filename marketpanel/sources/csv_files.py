@@ -5,6 +5,7 @@ one file that they are, under the path of their parent folder and with its true
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -15,8 +16,12 @@ from marketpanel.operators.joins import union_all
 from marketpanel.operators.ordering import count_within_blocks, number_counted, top_k
 from marketpanel.runtime.files import Folder
 from marketpanel.runtime.scratch import materialize
+from marketpanel.runtime.threads import run_together
 from marketpanel.sources.exports import DIALECTS, HEADER_LINE, Dialect, Exports, malformed
 
+# The full paths of each source, by the name of the delivery.
+DeliveryPaths = Mapping[str, Mapping[str, list[str]]]
+
 LINES_PER_PIECE = 1_000_000
 
 # A file's place among those of its source: a folder "file_no=3", or the last number in its name.
@@ -25,7 +30,7 @@ FILE_NO = r"""coalesce(
     try_cast(regexp_extract(file_path, r'([0-9]+)[^/0-9]*\z', 1) AS bigint),
     0)"""
 
-_PIECE = r"r'/first_line=([0-9]+)/[^/]*\z'"
+_PIECE = "'/first_line='"
 _BLOCK = "file_block_start"
 _TOP_LINES = max(dialect.header_line for dialect in DIALECTS)
 
@@ -48,15 +53,12 @@ def find_sources(spark: SparkSession, source_dir: str) -> dict[str, list[str]]:
     }
 
 
-def scan_text(
-    reader: DataFrameReader | DataStreamReader, paths: str | list[str], *labels: str
-) -> DataFrame:
+def scan_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
     """All lines under the paths, blank ones included, with the file and split they come from."""
-    first_line = f"try_cast(regexp_extract(_metadata.file_path, {_PIECE}, 1) AS bigint)"
+    piece = f"substring_index(substring_index(_metadata.file_path, {_PIECE}, -1), '/', 1)"
     return reader.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        *labels,
-        f"regexp_replace(_metadata.file_path, {_PIECE}, '') AS file_path",
-        f"coalesce({first_line}, 1) AS first_line",
+        f"substring_index(_metadata.file_path, {_PIECE}, 1) AS file_path",
+        f"if(contains(_metadata.file_path, {_PIECE}), bigint({piece}), 1) AS first_line",
         "_metadata.file_block_start",
         r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
     )
@@ -77,37 +79,26 @@ def _numbered(counted: DataFrame, file_key: Sequence[str]) -> DataFrame:
 
 
 class Deliveries:
-    """The CSV files of some deliveries, given as the paths of each one's sources.
+    """The CSV files of some deliveries.
 
     The top of every file is checked first. Then all deliveries with sound headers are parsed in
     one pass, and that is the only copy made of them.
     """
 
-    def __init__(self, spark: SparkSession, paths: Mapping[str, Mapping[str, list[str]]]):
-        texts = {
-            (name, source): count_within_blocks(
-                scan_text(
-                    spark.read, found, f"{literal(name)} delivery", f"{literal(source)} source"
-                ),
-                _BLOCK,
-            )
-            for name, sources in paths.items()
-            for source, found in sources.items()
-        }
-        files = Exports(materialize(_top_lines(union_all(texts.values()))), "delivery")
-        self._header_problems = materialize(_header_problems(files, list(texts)))
+    def __init__(self, spark: SparkSession, paths: DeliveryPaths):
+        files = Exports(materialize(_top_lines(spark, paths)), "delivery")
+        self._header_problems = materialize(_header_problems(files, paths))
         self._refused = _deliveries_in(self._header_problems)
+        accepted = [sources for name, sources in paths.items() if name not in self._refused]
 
         def parse(dialect: Dialect) -> DataFrame:
-            lines = union_all(
-                text.where(str(name not in self._refused))
-                for (name, source), text in texts.items()
-                if source == dialect.source
+            found = {path for sources in accepted for path in sources.get(dialect.source, ())}
+            lines = count_within_blocks(scan_text(spark.read, sorted(found)), _BLOCK).selectExpr(
+                "*", f"{literal(dialect.source)} AS source", "line_text = '' AS is_blank"
             )
-            return files.read_fields(lines.selectExpr("*", "line_text = '' AS is_blank"), dialect)
+            return files.read_fields(lines, dialect)
 
-        sources = {source for _, source in texts}
-        parsed = union_all(parse(dialect) for dialect in DIALECTS if dialect.source in sources)
+        parsed = union_all(run_together(spark, *(partial(parse, d) for d in DIALECTS)))
         lines = _numbered(materialize(parsed), ["delivery", "file_path"])
         self._data = lines.where(f"line_no > {HEADER_LINE} AND NOT is_blank").drop("is_blank")
         self._broken = _deliveries_in(self._data.where("reason IS NOT NULL"))
@@ -131,18 +122,37 @@ class Deliveries:
 
 def scan_csv(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
     """The typed records of one source's file or folder, checked like those of a delivery."""
-    return Deliveries(spark, {path: {dialect.source: [path]}}).records(path, dialect)
-
-
-def _top_lines(text: DataFrame) -> DataFrame:
-    file_key = ["delivery", "source", "file_path"]
-    first_splits = text.where("first_line = 1 AND file_block_start = 0")
-    tops = top_k(first_splits, ["_count"], _TOP_LINES, by=file_key)
-    return tops.selectExpr(*file_key, "rank AS line_no", "line_text")
+    files = Deliveries(spark, {path: {dialect.source: [Folder(spark, path).uri]}})
+    return files.records(path, dialect)
+
+
+def _top_lines(spark: SparkSession, paths: DeliveryPaths) -> DataFrame:
+    """The first lines of every file, from its first split, with its delivery and source."""
+    owners = [
+        (name, source, path)
+        for name, sources in paths.items()
+        for source, found in sources.items()
+        for path in found
+    ]
+    listed = ", ".join(f"struct({literals(owner)})" for owner in owners)
+    listed = f"CAST(array({listed}) AS array<struct<delivery string, source string, path string>>)"
+
+    def plain(path: str) -> str:
+        return rf"regexp_replace({path}, r'\A[a-z0-9]+:/*', '') || '/'"
+
+    own_path = plain("url_decode(replace(file_path, '+', '%2B'))")
+    matching = f"filter({listed}, owner -> startswith({own_path}, {plain('owner.path')}))"
+    text = scan_text(spark.read, sorted({path for _, _, path in owners}))
+    first_splits = count_within_blocks(text, _BLOCK).where(f"first_line = 1 AND {_BLOCK} = 0")
+    return (
+        top_k(first_splits, ["_count"], _TOP_LINES, by=["file_path"])
+        .selectExpr("*", f"inline({matching})")
+        .selectExpr("delivery", "source", "file_path", "rank AS line_no", "line_text")
+    )
 
 
-def _header_problems(files: Exports, wanted: Sequence[tuple[str, str]]) -> DataFrame:
-    listed = ", ".join(f"({literals(pair)})" for pair in wanted)
+def _header_problems(files: Exports, paths: DeliveryPaths) -> DataFrame:
+    listed = ", ".join(f"({literals([name, source])})" for name in paths for source in paths[name])
     missing = (
         files.lines.sparkSession.sql(f"VALUES {listed} AS wanted(delivery, source)")
         .join(files.lines, ["delivery", "source"], "left_anti")

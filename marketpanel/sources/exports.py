@@ -200,7 +200,7 @@ class Exports:
         return self.read_fields(self.lines.where(is_data), dialect)
 
     def read_fields(self, lines: DataFrame, dialect: Dialect) -> DataFrame:
-        """Like :meth:`parse`, for any lines of these files. They need no ``line_no``."""
+        """Like :meth:`parse`, for any lines that have enough of the key to tell their file."""
         of_source = f"source = {literal(dialect.source)}"
         layouts = self._layouts.where(f"{of_source} AND size(problems) = 0").selectExpr(
             *self.file_key,
@@ -218,11 +218,12 @@ class Exports:
                  WHEN {has_bad_number} THEN 'bad_number' END AS reason"""
         return (
             lines.where(of_source)
-            .join(layouts, self.file_key)
+            .join(layouts, [name for name in self.file_key if name in lines.columns])
             .selectExpr("*", _once(f"{split_fields('line_text', dialect.separator)} AS fields"))
             .selectExpr("*", _once(reason))
             .selectExpr(
-                *lines.drop("line_text").columns,
+                *self.file_key,
+                *lines.drop(*self.file_key, "line_text").columns,
                 "reason",
                 "if(reason IS NULL, NULL, line_text) AS line_text",
                 *values,
