@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 from marketpanel.runtime.scratch import materialize
 
+# Callers tend to link the members of a group to its least one. The first passes therefore choose
+# the least neighbour itself, which contracts such a star at once where a hash would only halve it.
+ORDERED_PASSES = 2
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the edges ``(a, b)`` its ``component``, named after one of its nodes.
@@ -30,7 +34,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (f"struct(xxhash64({end}, {seed}) AS draw, {end} AS node)" for end in "ab")
+    draw = "0" if seed < ORDERED_PASSES else f"xxhash64({{}}, {seed})"
+    a, b = (f"struct({draw.format(end)} AS draw, {end} AS node)" for end in "ab")
     return (
         edges.selectExpr("explode(array(a, b)) AS node", f"least({a}, {b}) AS candidate")
         .groupBy("node")
