@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from marketpanel.llm.string_kernel import Landmarks, SubsequenceKernel
+from marketpanel.llm.svm import calibrate, sigmoid, squared_hinge
 from marketpanel.llm.tasks import Batches, batch_column, documents, store, text_slices
 
 THRESHOLD = 0.7
@@ -43,6 +44,7 @@ _CERTAINTY = 0.99
 # have an insult are labelled toxic.
 _INSULT_LOG_ODDS = -7
 _LABELLED_TOXIC = 0.97
+
 _REMEMBERED_TOKENS = 1_200_000
 _SENTENCE_END = re.compile(r"[.!?]\s")
 _SPELLED_OUT = re.compile(r" \w \w \w(?: \w)+\b")
@@ -102,7 +104,7 @@ class ToxicityModel:
     def scores(self, texts: list[str]) -> np.ndarray:
         """The probability that each text is toxic."""
         margins = np.array([max(judged)[0] for judged in self.margins(texts)])
-        return _sigmoid(self.slope * margins + self.intercept)
+        return sigmoid(self.slope * margins + self.intercept)
 
     def _evaluate(self, tokens: set[str]) -> None:
         if len(self._token_values) > _REMEMBERED_TOKENS:
@@ -154,7 +156,7 @@ def train_toxicity_model(
         model = _fit_sentences(sorted(insults | disguised), sorted(clean | defused), basis, cost)
 
     worst = _worst_sentences(sample, model)
-    slope, intercept = _calibrate(*np.array([(row.margin, row.toxic) for row in worst]).T)
+    slope, intercept = calibrate(*np.array([(row.margin, row.toxic) for row in worst]).T)
     return replace(model, slope=slope, intercept=intercept)
 
 
@@ -239,7 +241,7 @@ def _typical_words(sample: DataFrame, prior: float, count: int) -> dict[str, flo
         .limit(count)
         .selectExpr("word", log_odds)
     )
-    return {word: float(_sigmoid(odds + _INSULT_LOG_ODDS)) for word, odds in found.collect()}
+    return {word: float(sigmoid(odds + _INSULT_LOG_ODDS)) for word, odds in found.collect()}
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -335,55 +337,4 @@ def _fit_sentences(toxic: list, clean: list, landmarks: Landmarks, cost: float)
         for row, sentence in enumerate(part, at):
             features[row] = mapped[[numbers[word] for word in sentence]].sum(axis=0)
     signs = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
-    return ToxicityModel(landmarks, np.float32(whitening @ _squared_hinge(features, signs, cost)))
-
-
-def _squared_hinge(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
-    """The primal support vector machine by Newton's method (Chapelle, 2007), with a bias of -1."""
-    penalty = np.full(features.shape[1], 0.5 / cost)
-
-    def slack(solution: np.ndarray) -> np.ndarray:
-        return np.maximum(1 - signs * (features @ np.float32(solution) - 1), 0)
-
-    def loss(solution: np.ndarray) -> float:
-        return penalty @ solution**2 + (slack(solution) ** 2).sum()
-
-    def newton_step(solution: np.ndarray) -> np.ndarray:
-        support = slack(solution) > 0
-        active = features[support]
-        curvature = active.T @ active + np.diag(penalty)
-        return np.linalg.solve(curvature, np.float32(signs[support] + 1) @ active) - solution
-
-    return _minimise(loss, newton_step, np.zeros(features.shape[1]))
-
-
-def _calibrate(margins: np.ndarray, toxic: np.ndarray) -> list[float]:
-    """Slope and intercept of the sigmoid from margin to probability (Platt, 1999)."""
-    targets = np.where(toxic, 1 - 1 / (toxic.sum() + 2), 1 / ((1 - toxic).sum() + 2))
-    # The machine does not care how far beyond the margin a sentence lies, so neither should this.
-    design = np.column_stack([margins.clip(-1, 1), np.ones(len(margins))])
-
-    def loss(line: np.ndarray) -> float:
-        return (np.logaddexp(0, design @ line) - targets * (design @ line)).sum()
-
-    def newton_step(line: np.ndarray) -> np.ndarray:
-        fitted = _sigmoid(design @ line)
-        curvature = design.T * (fitted * (1 - fitted)) @ design + 1e-6 * np.eye(2)
-        return np.linalg.solve(curvature, (targets - fitted) @ design)
-
-    return _minimise(loss, newton_step, np.zeros(2)).tolist()
-
-
-def _minimise(loss, newton_step, point: np.ndarray) -> np.ndarray:
-    for _ in range(50):
-        step, present = newton_step(point), loss(point)
-        shortened = (point + step / 2**halvings for halvings in range(12))
-        better = next((p for p in shortened if loss(p) < present * (1 - 1e-5)), None)
-        if better is None:
-            break
-        point = better
-    return point
-
-
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -values))
+    return ToxicityModel(landmarks, np.float32(whitening @ squared_hinge(features, signs, cost)))
