@@ -1,5 +1,6 @@
 """A page as a flat list of elements, each with a hash of its subtree, and of the text in them."""
 
+import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -29,6 +30,9 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(("td", "th"), (("td", "th"), ("table",))),
 }
 
+# Python refuses to convert thousands of digits. Twenty are beyond any character just as well.
+_ENDLESS_NUMBER = re.compile("&#([0-9]{21,})")
+
 
 @dataclass(slots=True, eq=False)
 class Element:
@@ -56,7 +60,7 @@ class Run(NamedTuple):
 def parse_page(html: str) -> tuple[list[Element], list[Run]]:
     """The elements, parents first and starting with a root, and the rendered text in order."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_ENDLESS_NUMBER.sub(lambda found: "&#0" + found[1].lstrip("0")[:20], html))
     builder.close()
     builder.end_from(0)
     return builder.elements, builder.runs

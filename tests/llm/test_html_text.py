@@ -30,11 +30,12 @@ DECLARED = """<html><head><title>T</title><script>var t = "</p>";</script><style
         ("<div>Today: 4</div><div><h2>Title</h2><p>Some words.</div>", "Title\n\nSome words."),
         ("<div><h1>T</h1><p>The story.</div><div><p>I disagree with it.</div>", "T\n\nThe story."),
         ("<div><h1>T</h1><p>By X</div><div><p>Longer than it.", "T\n\nBy X\n\nLonger than it."),
+        (f"&#{'0' * 5000}65; &#{'9' * 5000};", "A \ufffd"),
         ("just text", "just text"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<nav>only a menu</nav>", ""),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_single_pages(html, text):
     assert main_text(html) == text
