@@ -65,6 +65,17 @@ def gather_years(df: DataFrame, ids: Sequence[str], kind: str) -> DataFrame:
     return df.selectExpr(*ids, f"map_from_arrays({keys}, {values}) AS series")
 
 
+def undisputed_years(df: DataFrame, key: str, kind: str) -> DataFrame:
+    """One wide row per key. A year has the value, as ``kind``, that all its filled cells agree on.
+
+    Cells agree if their least is their greatest, so a hot key is reduced before the one shuffle.
+    """
+    years = [identifier(name) for name in df.columns if _YEAR_COLUMN.fullmatch(name)]
+    cells = df.selectExpr(key, *(f"CAST({year} AS {kind}) AS {year}" for year in years))
+    agreed = (f"if(min({year}) = max({year}), min({year}), NULL) AS {year}" for year in years)
+    return cells.groupBy(key).agg(*exprs(*agreed)) if years else cells.distinct()
+
+
 def scatter_years(df: DataFrame) -> DataFrame:
     """The reverse of :func:`gather_years`: a column such as ``y2019`` per year of ``series``."""
     years = df.selectExpr("explode(map_keys(series)) AS year").selectExpr("collect_set(year)")

@@ -154,13 +154,6 @@ def _single_and_repeated(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _variants(cells: DataFrame) -> DataFrame:
-    """Per code and year, the number of different cells and the least of them."""
-    return cells.groupBy(*model.FACT_POPULATION.key).agg(
-        *exprs("count(*) AS variants", "min(population) AS population")
-    )
-
-
 def population_candidates(
     lines: DataFrame, resolution: DataFrame, countries: DataFrame
 ) -> DataFrame:
@@ -175,8 +168,9 @@ def population_candidates(
 
     key = model.FACT_POPULATION.key
     single, repeated = _single_and_repeated(lines)
+    counted = repeated.groupBy(*key).agg(F.expr("count(*) AS variants"))
     # Spark's size estimate overlooks how many cells a line has, so a broadcast is ruled out.
-    variants = of_resolved_keys(_variants(repeated).drop("population")).hint("merge")
+    variants = of_resolved_keys(counted).hint("merge")
     cells = unpivot_years(of_resolved_keys(single), "population").selectExpr(
         "*", "1L AS copies", "1L AS variants"
     )
@@ -193,16 +187,11 @@ def population_candidates(
     )
 
 
-def population_series(lines: DataFrame) -> DataFrame:
-    """Per code, the ``series`` of the populations that a load accepts if the code is a country."""
-    single, repeated = _single_and_repeated(lines.where("iso3 IS NOT NULL"))
-    undisputed = (
-        _variants(repeated)
-        .where(ONE_POPULATION.condition)
-        .groupBy("iso3")
-        .agg(F.expr("map_from_entries(collect_list(struct(year, population))) AS series"))
-    )
+def population_series(merged_lines: DataFrame) -> DataFrame:
+    """Per code, the ``series`` of the populations that a load accepts if the code is a country.
+
+    ``merged_lines`` has one line per code, without the years that its source lines dispute.
+    """
     is_sound = " AND ".join(rule.condition for rule in model.FACT_POPULATION.rules)
-    return single.unionByName(undisputed).withColumn(
-        "series", F.expr(f"map_filter(series, (year, population) -> {is_sound})")
-    )
+    sound = f"map_filter(series, (year, population) -> population IS NOT NULL AND {is_sound})"
+    return merged_lines.where("iso3 IS NOT NULL").withColumn("series", F.expr(sound))

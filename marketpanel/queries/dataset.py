@@ -21,7 +21,7 @@ class Dataset:
     """Answers straight from the sources, without a stored warehouse.
 
     Tables are opened when first needed. Up to the marts everything is one lazy plan, so a job
-    scans the observations once, and only the columns that it ends up using.
+    scans the observations and the population once, and only the columns that it ends up using.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -74,7 +74,7 @@ class Dataset:
 
     @cached_property
     def population(self) -> DataFrame:
-        return star.population_series(self.sources.population)
+        return star.population_series(tables.merged_population_lines(self.table(tables.POPULATION)))
 
     @cached_property
     def per_person(self) -> DataFrame:

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketpanel import model
 from marketpanel.operators.constraints import check_columns
-from marketpanel.operators.reshape import canonicalize_headers, conform_columns, gather_years
+from marketpanel.operators.reshape import (
+    canonicalize_headers,
+    conform_columns,
+    gather_years,
+    undisputed_years,
+)
 
 OBSERVATIONS = "coffee_observations"
 REGISTER = "country_codes"
@@ -58,3 +63,8 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def population_lines(wide: DataFrame) -> DataFrame:
     """Each line's code as ``iso3`` and its year cells, cut to whole people, as a ``series``."""
     return gather_years(wide, ["country_code AS iso3"], "bigint")
+
+
+def merged_population_lines(wide: DataFrame) -> DataFrame:
+    """The same with one line per code, in which a year is empty if the code's lines dispute it."""
+    return population_lines(undisputed_years(wide, "country_code", "bigint"))

@@ -60,6 +60,11 @@ def test_a_mart_scans_the_observations_once(spark, odd_dir, name):
     assert len(re.findall(r"FileScan[^\]]*market_year", plan)) == 1
 
 
+def test_a_mart_scans_the_population_once(spark, odd_dir):
+    plan = plan_of(jobs()["consumption_per_capita"](spark, str(odd_dir)))
+    assert len(re.findall(r"FileScan[^\]]*y[0-9]{4}#", plan)) == 1
+
+
 def test_a_ranking_does_not_join_the_standings_to_themselves(spark, odd_dir):
     assert "Join" not in plan_of(jobs()["rank_markets"](spark, str(odd_dir)))
 
