@@ -32,6 +32,9 @@ BANDS_PER_ROW = 8
 # A band that more labels than this share is owed to stock words, and is split by rare trigrams.
 CROWDED_BAND = 2
 
+# The labels that have one word are dealt into blocks of about this many.
+LABELS_PER_BLOCK = 1024
+
 
 def within_two_edits(keys: DataFrame, others: DataFrame | None = None) -> DataFrame:
     """Every pair at a Levenshtein ``distance`` of at most 2; none is missed.
@@ -191,24 +194,38 @@ def _with_keys(ids: DataFrame, keys: DataFrame, others: DataFrame) -> DataFrame:
     )
 
 
-def containing_all_words(keys: DataFrame, others: DataFrame) -> DataFrame:
+def containing_all_words(
+    keys: DataFrame, others: DataFrame, labels_per_block: int = LABELS_PER_BLOCK
+) -> DataFrame:
     """Every pair in which the other key has all words of the key, and ``extra_words`` more.
 
-    Such a partner has the key's rarest word in particular, so that word alone is joined on.
+    Such a partner has the key's rarest word in particular, so that word alone is joined on. Even
+    the rarest may be a stock word. Its labels are then dealt into blocks, all of which the key
+    visits, so that many tasks share the work. ``labels_per_block`` does not affect the result.
     """
     titles = others.select(
         F.expr("match_key AS other_key"), words("match_key").alias("other_words")
     )
     postings = titles.selectExpr("*", "explode(other_words) AS word")
     wanted = keys.select(F.expr("match_key AS key"), F.explode(words("match_key")).alias("word"))
-    rarest = (
+    rarest = materialize(
         lookup_join(wanted, postings.groupBy("word").count(), "word", "left")
         .groupBy("key")
-        .agg(F.expr("min_by(word, struct(coalesce(count, 0), word)) AS word"))
+        .agg(F.expr("min(struct(coalesce(count, 0) AS labels, word)) AS rarest"))
+        .where("rarest.labels > 0")
+        .selectExpr("key", "rarest.word", f"ceil(rarest.labels / {labels_per_block}) AS blocks")
+    )
+    visits = (
+        rarest.selectExpr("*", "explode(sequence(0, blocks - 1)) AS number")
+        .selectExpr("key", "xxhash64(word, number) AS block")
+        .withColumn("words", words("key"))
+    )
+    dealt = lookup_join(postings, rarest.select("word", "blocks").distinct(), "word").selectExpr(
+        "other_key", "other_words", "xxhash64(word, pmod(xxhash64(other_key), blocks)) AS block"
     )
     return (
-        rarest.withColumn("words", words("key"))
-        .join(postings.hint("merge"), "word")
+        spread(visits, "block")
+        .join(spread(dealt, "block").hint("merge"), "block")
         .where("size(array_except(words, other_words)) = 0")
         .selectExpr("key", "other_key", "size(other_words) - size(words) AS extra_words")
     )

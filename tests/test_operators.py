@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.operators import ordering, similarity
 from marketpanel.operators.components import connected_components
+from marketpanel.operators.reshape import undisputed_years
 from marketpanel.operators.scoring import minmax_scores
 from marketpanel.operators.skyline import contest, undominated
 from tests.support import assert_rows, frame, rows_of, settings
@@ -65,7 +66,8 @@ def test_edit_distance_join_misses_no_pair(spark, misspelt_keys):
     assert_rows(found, close_pairs(product(keys, misspelt_keys)))
 
 
-def test_word_containment_misses_no_pair(spark):
+@pytest.mark.parametrize("labels_per_block", [3, similarity.LABELS_PER_BLOCK])
+def test_word_containment_misses_no_pair(spark, labels_per_block):
     rng = random.Random(3)
     vocabulary = ["of", "of", "of", "the", "alba", "borea", "cedra", "north"]
     titles = {" ".join(rng.choices(vocabulary, k=rng.randint(1, 6))) for _ in range(80)}
@@ -75,10 +77,23 @@ def test_word_containment_misses_no_pair(spark):
         for key, title in product(keys, titles)
         if set(key.split()) <= set(title.split())
     ]
-    assert_rows(
-        similarity.containing_all_words(keys_frame(spark, keys), keys_frame(spark, titles)),
-        expected,
-    )
+    sides = keys_frame(spark, keys), keys_frame(spark, titles)
+    assert_rows(similarity.containing_all_words(*sides, labels_per_block), expected)
+
+
+def test_the_labels_of_a_stock_word_are_shared_among_tasks(spark):
+    titles = keys_frame(spark, [f"republic of land{number}" for number in range(3_000)])
+    found = similarity.containing_all_words(keys_frame(spark, ["republic"]), titles, 50)
+    per_task = [count for _, count in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3_000 and max(per_task) < 1_000
+
+
+def test_a_year_is_undisputed_if_its_filled_cells_agree_after_the_cast(spark):
+    rows = [("a", 1.2, 5.0, None), ("a", 1.7, 6.0, None), ("a", None, 5.0, None)]
+    rows += [("b", 1.0, 2.0, 3.0)]
+    wide = frame(spark, "code string, y1 double, y2 double, y3 double", rows)
+    assert_rows(undisputed_years(wide, "code", "bigint"), [("a", 1, None, None), ("b", 1, 2, 3)])
+    assert_rows(undisputed_years(wide.select("code"), "code", "bigint"), [("a",), ("b",)])
 
 
 def test_no_two_trigrams_of_match_keys_share_a_hash(spark):
