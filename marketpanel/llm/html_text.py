@@ -41,7 +41,7 @@ _PROSE = HEADINGS | {"p", "pre", "blockquote", "li", "dd", "dt", "figcaption", "
 _CONTAINERS = frozenset(("", "body", "div", "section", "td", "form", "center"))
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A class such as "has-sidebar" or "tag-social" describes the page, not the element.
-_DESCRIPTIVE_CLASS = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
+_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)\S*\b(?:has|with|no|tag|category)[-_]\S*")
 _HOST = r"^(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 

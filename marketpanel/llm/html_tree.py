@@ -1,7 +1,7 @@
 """A page as a flat list of elements, each with a hash of its subtree, and of the text in them."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -29,6 +29,7 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(("dd", "dt"), (("dd", "dt"), ("dl",))),
     **dict.fromkeys(("td", "th"), (("td", "th"), ("table",))),
 }
+_PARAGRAPH_BARRIERS = ("button", *UNRENDERED)
 
 # Python refuses to convert thousands of digits. Twenty are beyond any character just as well.
 _ENDLESS_NUMBER = re.compile("&#([0-9]{21,})")
@@ -72,22 +73,22 @@ class _TreeBuilder(HTMLParser):
         self.elements = [Element("", {}, None)]
         self.runs: list[Run] = []
         self._open = self.elements.copy()
-        self._open_tags = Counter()
+        self._depths: dict[str, list[int]] = defaultdict(list, {"": [0]})
         self._unrendered = 0
         self._block = 0
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self._block += 1
-            self._end_nearest(("p",), ("button", *UNRENDERED))
+            self._end_nearest(("p",), _PARAGRAPH_BARRIERS)
         if tag in _IMPLIED_ENDS:
             self._end_nearest(*_IMPLIED_ENDS[tag])
         if tag == "br":
             self.handle_data(" ")
         elif tag not in VOID:
             self.elements.append(Element(tag, dict(attrs), self._open[-1]))
+            self._depths[tag].append(len(self._open))
             self._open.append(self.elements[-1])
-            self._open_tags[tag] += 1
             self._unrendered += tag in UNRENDERED
 
     def handle_endtag(self, tag):
@@ -107,7 +108,7 @@ class _TreeBuilder(HTMLParser):
     def end_from(self, depth: int) -> None:
         while len(self._open) > depth:
             element = self._open.pop()
-            self._open_tags[element.tag] -= 1
+            self._depths[element.tag].pop()
             self._unrendered -= element.tag in UNRENDERED
             self._block += element.tag in BLOCKS
             described = f"<{element.tag}>{''.join(element.content)}".encode(errors="replace")
@@ -124,10 +125,14 @@ class _TreeBuilder(HTMLParser):
                 parent.has_title |= element.has_title
 
     def _end_nearest(self, tags, barriers) -> None:
-        if any(self._open_tags.get(tag) for tag in tags):
-            for depth in range(len(self._open) - 1, 0, -1):
-                if self._open[depth].tag in tags:
-                    self.end_from(depth)
-                    return
-                if self._open[depth].tag in barriers:
-                    return
+        depth = self._innermost(tags)
+        if depth and (depth == len(self._open) - 1 or depth > self._innermost(barriers)):
+            self.end_from(depth)
+
+    def _innermost(self, tags) -> int:
+        """The depth of the last open element of these kinds, or 0, without a walk up the tree."""
+        found = 0
+        for tag in tags:
+            if depths := self._depths.get(tag):
+                found = max(found, depths[-1])
+        return found

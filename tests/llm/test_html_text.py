@@ -1,6 +1,7 @@
 """All pages here are made up."""
 
 import random
+import time
 
 import pytest
 from hypothesis import given
@@ -46,6 +47,21 @@ def test_broken_markup_gives_trimmed_text(bits):
     assert (text := main_text("".join(bits))) == text.strip()
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<b><div>" + "<x>" * 50_000 + "</b>" * 50_000 + "Text",
+        "<p>Text<button>" + "<div>" * 50_000,
+        f"<p class={'a-' * 100_000}>Text",
+    ],
+    ids=["stray_end_tags", "blocks_behind_a_barrier", "endless_class"],
+)
+def test_hostile_pages_do_not_stall_a_task(html):
+    start = time.thread_time()
+    assert main_text(html) == "Text"
+    assert time.thread_time() - start < 10
+
+
 def test_templates_are_found_by_counting_within_each_host(spark):
     rng = random.Random(0)
     slogans = {host: prose(rng, 30) for host in "ab"}
