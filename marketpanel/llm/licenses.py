@@ -7,7 +7,7 @@ told apart, although they share most of their sentences. The scan is one project
 nothing.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,8 @@ CATEGORIES = "none public_domain permissive copyleft other restricted proprietar
 LEGAL_WORDS = (
     *("licen", "reserved", "permission", "redistribut", "advertising", "warrant", "liable"),
     *("domain", "unencumbered", "commons", "cc by", "cc-by", "cc0"),
-    *("gpl", "apache", "bsd", "under mit"),
+    *("gpl", "apache", "bsd", "under mit", "under isc", "the mpl", "under mpl", "under epl"),
+    *("cddl", "eupl", "gfdl", "odbl", "misrepresented"),
 )
 
 _GRANT = (
@@ -30,6 +31,7 @@ _GRANT = (
 _NUMBER = r"(?: license)?(?: version| v)? ?(\d(?:\.\d)?)"
 _GNU_NUMBER = r"(?:(?:.{0,90}? version | ?v ?| )(\d(?:\.\d)?))?"
 _GNU = "general public license"
+_GNU_FAMILY = ("AGPL", "LGPL", "GPL", "GFDL")
 _CC = r"(?:cc by|creative commons attribution)"
 _NC, _SA, _ND = " (?:nc|non ?commercial)", " (?:sa|share ?alike)", r" (?:nd|no ?deriv\w*)"
 _CC_NUMBER = rf"\b(?!(?:{_NC}|{_SA}|{_ND})\b)(?:{_NUMBER})?"
@@ -47,6 +49,13 @@ SENTENCES = {
     "BSD_BINARY": r"redistributions in binary form must reproduce",
     "BSD_ADVERTISING": r"all advertising materials mentioning features",
     "BSD_ENDORSEMENT": r"used to endorse or promote products",
+    "ZERO_BSD_GRANT": r"permission to use copy modify and or distribute this software for any "
+    r"purpose with or without fee is hereby granted$",
+    "BOOST_GRANT": r"permission is hereby granted free of charge to any person or organization",
+    "BOOST_NOTICE": r"copyright notices in the software and this entire statement",
+    "ZLIB_GRANT": r"permission is granted to anyone to use this software for any purpose",
+    "ZLIB_ORIGIN": r"origin of this software must not be misrepresented",
+    "ZLIB_ALTERED": r"altered source versions must be plainly marked",
     "NO_WARRANTY": r"provided.{0,60} as is\b|without any warranty|on an as is basis",
     "NO_LIABILITY": r"in no event shall.{0,80} be liable",
     "UNENCUMBERED": r"free and unencumbered software",
@@ -61,6 +70,15 @@ SENTENCES = {
     "AGPL": _GRANT + rf"(?:affero {_GNU}|agpl){_GNU_NUMBER}",
     "LGPL": _GRANT + rf"(?:(?:lesser|library) {_GNU}|lgpl){_GNU_NUMBER}",
     "GPL": _GRANT + rf"(?:(?<!affero |lesser |library ){_GNU}|gpl){_GNU_NUMBER}",
+    "GFDL": rf"(?:{_GRANT}|this document under the terms of the gnu )"
+    rf"(?:free documentation license|gfdl){_GNU_NUMBER}",
+    "EUPL": _GRANT + rf"(?:european union public|eupl\b)(?:{_NUMBER})?",
+    "CDDL": _GRANT + rf"(?:common development and distribution|cddl\b)(?:{_NUMBER})?",
+    "ODBL": _GRANT + r"(?:open database license|odbl\b)",
+    "BOOST": _GRANT + r"(?:boost software license|bsl 1\.0)",
+    "ZLIB": _GRANT + r"zlib\b",
+    "ZERO_BSD": _GRANT + r"(?:0bsd|zero clause bsd|bsd zero clause)",
+    "UNLICENSE": _GRANT + r"unlicense\b",
     "OR_LATER": r"any later version|\d or later",
     "CC0": _GRANT + r"(?:cc0|creative commons zero)",
     **{f"CC-BY{name}": _GRANT + _CC + terms + _CC_NUMBER for name, terms in _CC_TERMS.items()},
@@ -90,20 +108,28 @@ RULES = (
     ),
     Rule("RESERVED? MIT_GRANT MIT_NOTICE", "MIT", "permissive"),
     Rule("RESERVED? ISC_GRANT", "ISC", "permissive"),
+    Rule("RESERVED? ZERO_BSD_GRANT", "0BSD", "permissive"),
+    Rule("RESERVED? BOOST_GRANT BOOST_NOTICE", "BSL-1.0", "permissive"),
+    Rule("ZLIB_GRANT ZLIB_ORIGIN ZLIB_ALTERED", "Zlib", "permissive"),
     Rule("UNENCUMBERED PUBLIC_DOMAIN", "Unlicense", "public_domain"),
-    *(Rule(f"{gnu} OR_LATER", gnu + "{}-or-later", "copyleft") for gnu in ("AGPL", "LGPL", "GPL")),
-    *(Rule(name, name + "{}", "copyleft") for name in ("AGPL", "LGPL", "GPL", "MPL", "EPL")),
+    *(Rule(f"{gnu} OR_LATER", gnu + "{}-or-later", "copyleft") for gnu in _GNU_FAMILY),
+    *(Rule(name, name + "{}", "copyleft") for name in (*_GNU_FAMILY, "MPL", "EPL", "EUPL", "CDDL")),
+    Rule("ODBL", "ODbL-1.0", "copyleft"),
     Rule("APACHE", "Apache{}", "permissive"),
     Rule("MIT", "MIT", "permissive"),
     Rule("ISC", "ISC", "permissive"),
     Rule("BSD2", "BSD-2-Clause", "permissive"),
     Rule("BSD3", "BSD-3-Clause", "permissive"),
+    Rule("ZERO_BSD", "0BSD", "permissive"),
+    Rule("BOOST", "BSL-1.0", "permissive"),
+    Rule("ZLIB", "Zlib", "permissive"),
+    Rule("UNLICENSE", "Unlicense", "public_domain"),
     Rule("CC0", "CC0-1.0", "public_domain"),
     Rule("CC-BY", "CC-BY{}", "permissive"),
     Rule("CC-BY-SA", "CC-BY-SA{}", "copyleft"),
     *(Rule(f"CC-BY-{t}", f"CC-BY-{t}{{}}", "restricted") for t in ("ND", "NC", "NC-SA", "NC-ND")),
     Rule("PUBLIC_DOMAIN", "LicenseRef-Public-Domain", "public_domain"),
-    *(Rule(grant, "LicenseRef-Modified", "other") for grant in ("BSD_GRANT", "MIT_GRANT")),
+    *(Rule(f"{n}_GRANT", "LicenseRef-Modified", "other") for n in ("BSD", "MIT", "BOOST", "ZLIB")),
     Rule("RESERVED", "LicenseRef-All-Rights-Reserved", "proprietary"),
 )
 
@@ -128,6 +154,37 @@ def scan_licenses(
     A null or empty text states nothing. Null ids and repeated rows are scanned like any other, and
     an empty table gives no rows.
     """
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    return _scanned(rows, "doc_id", sentences, rules, legal_words)
+
+
+def drop_by_license(
+    docs: DataFrame,
+    refused: Collection[str] = ("restricted", "proprietary"),
+    text_col: str = "text",
+    sentences: Mapping[str, str] = SENTENCES,
+    rules: Sequence[Rule] = RULES,
+    legal_words: Sequence[str] = LEGAL_WORDS,
+) -> DataFrame:
+    """The rows whose ``category`` in ``scan_licenses`` is not refused, with all their columns.
+
+    A text that states nothing, a null or empty one included, stays unless ``none`` is refused.
+    """
+    if unknown := set(refused) - set(CATEGORIES):
+        raise ValueError(f"unknown categories {sorted(unknown)}; choose among {CATEGORIES}")
+    rows = docs.select(F.struct("*").alias("original"), F.col(text_col).alias("text"))
+    scanned = _scanned(rows, "original", sentences, rules, legal_words)
+    return scanned.where(~F.col("category").isin(list(refused))).select("original.*")
+
+
+def _scanned(
+    rows: DataFrame,
+    key: str,
+    sentences: Mapping[str, str],
+    rules: Sequence[Rule],
+    legal_words: Sequence[str],
+) -> DataFrame:
+    """The column ``key`` of each row, and what its ``text`` states."""
 
     def legal(text: Column) -> Column:
         return F.greatest(F.lit(False), *(text.contains(word) for word in legal_words))
@@ -143,14 +200,11 @@ def scan_licenses(
     names = F.regexp_extract_all("matched", F.lit(r"\[\d(.*?)]"))
     ranks = F.regexp_extract_all("matched", F.lit(r"\[(\d)")).cast("array<int>")
     return (
-        docs.select(
-            F.col(id_col).cast("long").alias("doc_id"),
-            F.lower(F.col(text_col).cast("string")).alias("text"),
-        )
-        .select("doc_id", F.when(legal(text), identifiers).otherwise(F.array()).alias("ids"))
-        .select("doc_id", "ids", sequence.alias("matched"))
+        rows.select(key, F.lower(text.cast("string")).alias("text"))
+        .select(key, F.when(legal(text), identifiers).otherwise(F.array()).alias("ids"))
+        .select(key, "ids", sequence.alias("matched"))
         .select(
-            "doc_id",
+            key,
             F.array_distinct(names).alias("licenses"),
             F.lit(CATEGORIES)[F.array_max(F.array_append(ranks, 0))].alias("category"),
             F.transform("ids", lambda name: F.substring_index(name, ":", 1)).alias("sentence_ids"),

@@ -1,7 +1,9 @@
 import random
 import re
 
-from marketpanel.llm.licenses import scan_licenses
+import pytest
+
+from marketpanel.llm.licenses import drop_by_license, scan_licenses
 from tests.llm.corpus import prose, table, tuples, with_clashing_columns
 
 # The notices are made up for the test, from the wording of the licences.
@@ -20,6 +22,17 @@ GPL = """# You can redistribute it and/or modify it under the terms of the GNU {
 # (at your option) any later version."""
 MIT = "Permission is hereby granted, free of charge, to any person obtaining a copy of this:\n\n{}"
 NOTICE = "The above copyright notice and this permission notice shall be included in all copies."
+ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
+without fee is hereby granted{}."""
+ZLIB = """Permission is granted to anyone to use this software for any purpose, on these terms:
+
+1. The origin of this software must not be misrepresented. Thanks would be appreciated.{}"""
+ALTERED = "\n2. Altered source versions must be plainly marked, and must not be misrepresented."
+BOOST = """Permission is hereby granted, free of charge, to any person or organization that asks.
+
+The copyright notices in the Software and this entire statement, with the license grant, stay."""
+GFDL = """Permission is granted to copy, distribute and/or modify this document under the terms of
+the GNU Free Documentation License, Version 1.3 or any later version."""
 
 CASES = [
     (BSD.format(""), ["BSD-2-Clause"], "permissive"),
@@ -28,6 +41,18 @@ CASES = [
     (MIT.format(NOTICE), ["MIT"], "permissive"),
     (MIT.format("No permission is given for evil. " + NOTICE), ["LicenseRef-Modified"], "other"),
     (f"{NOTICE} {MIT.format('')}", ["LicenseRef-Modified"], "other"),
+    (ISC.format(", provided that this notice appears in all copies"), ["ISC"], "permissive"),
+    (ISC.format(""), ["0BSD"], "permissive"),
+    (ZLIB.format(ALTERED), ["Zlib"], "permissive"),
+    (ZLIB.format(""), ["LicenseRef-Modified"], "other"),
+    (BOOST, ["BSL-1.0"], "permissive"),
+    ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"], "permissive"),
+    ("# SPDX-License-Identifier: Unlicense", ["Unlicense"], "public_domain"),
+    ("# SPDX-License-Identifier: CDDL-1.1", ["CDDL-1.1"], "copyleft"),
+    ("Licensed under the EUPL, Version 1.2.", ["EUPL-1.2"], "copyleft"),
+    ("The map is available under the Open Database Licence.", ["ODbL-1.0"], "copyleft"),
+    ("Released under MPL 2.0", ["MPL-2.0"], "copyleft"),
+    (GFDL, ["GFDL-1.3-or-later"], "copyleft"),
     (GPL.format("", "2"), ["GPL-2.0-or-later"], "copyleft"),
     (GPL.format("Lesser ", "2.1"), ["LGPL-2.1-or-later"], "copyleft"),
     ("Licensed under the GNU General Public License, version 3.", ["GPL-3.0"], "copyleft"),
@@ -62,3 +87,12 @@ def test_odd_rows_and_the_evidence(spark):
     docs = with_clashing_columns(table(spark, [(None, text), (None, text)]))
     assert tuples(scan_licenses(docs)) == [(None, ["MIT"], "permissive", ["UNKNOWN", "MIT"])] * 2
     assert scan_licenses(table(spark, [])).isEmpty()
+
+
+def test_refused_categories_are_dropped_and_other_rows_stay_as_they_are(spark):
+    rows = [(1, "All rights reserved."), (None, "Licensed under the GPL."), (3, None), (3, None)]
+    docs = with_clashing_columns(table(spark, rows))
+    assert tuples(drop_by_license(docs)) == tuples(docs.where("NOT doc_id <=> 1"))
+    assert tuples(drop_by_license(docs, ["none", "copyleft"]).select("doc_id")) == [(1,)]
+    with pytest.raises(ValueError, match="unknown categories"):
+        drop_by_license(docs, ["viral"])
