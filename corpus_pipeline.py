@@ -2,16 +2,19 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder
 of tables. Its result is written as Parquet to the shared checkpoint folder and read back, so a
-lost executor never costs more than part of one stage.
+lost executor never costs more than part of one stage. Given a folder of its own for these results,
+a run that was stopped goes on after its last finished stage.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpanel.llm import exact_dedup, near_dedup, packing, queries, substring_dedup, toxicity
-from marketpanel.llm.tasks import store
-from marketpanel.runtime.scratch import scratch_path, scratch_scope
-from marketpanel.sources.tables import read_as_stored
+from marketpanel.llm.stages import funnel, run_stages
+from marketpanel.runtime.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,11 +56,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` and return the packed pieces."""
-    docs = read_as_stored(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        path = scratch_path(spark, name)
-        with scratch_scope(spark):
-            docs = store(stage(spark, docs, sf_dir), path)
-    return docs
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents`` and return the packed pieces.
+
+    Stages whose results already lie in ``output_dir`` are not done again.
+    """
+    return run_stages(spark, STAGES, sf_dir, output_dir)["packing"]
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and show how much each stage kept."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="folder with documents and labels")
+    parser.add_argument("--output", required=True, help="folder for the results of the stages")
+    args = parser.parse_args(argv)
+    funnel(run_stages(build_session(), STAGES, args.tables, args.output)).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
