@@ -24,6 +24,7 @@ from sentencepiece import SentencePieceProcessor
 
 # Field numbers and model types of the SentencePiece model file.
 _TRAINER_SPEC, _MODEL_TYPE = 2, 3
+_NORMALISER_SPEC, _CHARACTER_MAP = 3, 2
 _UNIGRAM, _BPE = 1, 2
 # Appended to a model file, these fields switch off its character map, its added first space and
 # its trimming of spaces.
@@ -57,13 +58,15 @@ class PieceModel:
     def __init__(self, serialized: bytes):
         self.processor = model = SentencePieceProcessor(model_proto=serialized)
         self.verbatim = SentencePieceProcessor(model_proto=serialized + _NO_NORMALISER)
-        settings = dict(_fields(dict(_fields(serialized)).get(_TRAINER_SPEC, b"")))
+        settings = _settings(serialized, _TRAINER_SPEC)
         self.is_bpe = settings.get(_MODEL_TYPE, _UNIGRAM) == _BPE
         if settings.get(_MODEL_TYPE, _UNIGRAM) not in (_UNIGRAM, _BPE):
             raise ValueError("only unigram and BPE models have a lattice")
         self.first_byte_id = model.piece_to_id("<0x00>")
         if not model.is_byte(self.first_byte_id):
             raise ValueError("the model needs byte fallback, so that no text is lost")
+        maps_characters = _settings(serialized, _NORMALISER_SPEC).get(_CHARACTER_MAP)
+        self._only_marks_spaces = not maps_characters and model.normalize(" a  b ") == "▁▁a▁▁b▁"
         self._dropped_spaces: dict[int, bool] = {}
         reserved = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
         self.ids = {
@@ -72,6 +75,13 @@ class PieceModel:
             if not any(test(number) for test in reserved)
         }
 
+    def normalize(self, text: bytes) -> bytes:
+        """A text as the model sees it. Bytes that form no character become U+FFFD."""
+        characters = text.decode(errors="replace")
+        if text and self._only_marks_spaces:
+            return (b" " + characters.encode()).replace(b" ", "▁".encode())
+        return self.processor.normalize(characters).encode()
+
     @cached_property
     def separable(self) -> np.ndarray:
         """For two adjacent bytes as a little-endian number, whether no piece can span them."""
@@ -185,6 +195,12 @@ def _left_length(piece: str, ranks: dict[str, int]) -> int | None:
     return length
 
 
+def _settings(serialized: bytes, section: int) -> dict[int, int | bytes]:
+    """The fields of one section of a model file, which may be stored in several parts."""
+    parts = (part for number, part in _fields(serialized) if number == section)
+    return dict(_fields(b"".join(parts)))
+
+
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The numbered fields of a protocol buffer message."""
     at = 0

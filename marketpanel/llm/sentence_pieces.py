@@ -51,8 +51,7 @@ class _Words:
 
     @classmethod
     def of(cls, texts: list[bytes], model: PieceModel) -> "_Words":
-        normalize = model.processor.normalize
-        texts = [normalize(text.decode(errors="replace")).encode() for text in texts]
+        texts = [model.normalize(text) for text in texts]
         data, bounds = b"".join(texts), bounds_of([len(text) for text in texts])
         cut = model.separable.take(np.ndarray(len(data) + 1, "<u2", b" %b " % data, strides=(1,)))
         cut[bounds] = True

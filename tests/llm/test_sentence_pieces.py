@@ -1,9 +1,13 @@
 import random
 import struct
+from pathlib import Path
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from marketpanel.llm.piece_lattice import model_for
 from marketpanel.llm.sentence_pieces import decode_pieces, encode_pieces
 from tests.llm.corpus import WORDS, prose, table, tuples, with_clashing_columns
 
@@ -56,6 +60,16 @@ def test_unigram_ids_equal_the_library(spark, tmp_path):
     assert_like_the_library(spark, str(tmp_path / "unigram.model"), texts)
 
 
+@pytest.mark.parametrize(
+    "setting", ["", "1a02 2001", "1a02 1800"], ids=["as_stored", "trims_spaces", "no_first_space"]
+)
+@given(parts=st.lists(st.binary(max_size=3) | st.text(max_size=3).map(str.encode) | st.just(b" ")))
+def test_normalisation_equals_the_library(path, setting, parts):
+    model, text = model_for(Path(path).read_bytes() + bytes.fromhex(setting)), b"".join(parts)
+    expected = model.processor.normalize(text.decode(errors="replace"))
+    assert model.normalize(text).decode() == expected
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark, path):
     rows = [(1, "one rare"), (1, "one rare"), (1, "another"), (None, "nobody's")]
     encoded = encode_pieces(with_clashing_columns(table(spark, rows)), path, broadcast_words=0)
