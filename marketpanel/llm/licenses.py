@@ -174,7 +174,9 @@ def drop_by_license(
         raise ValueError(f"unknown categories {sorted(unknown)}; choose among {CATEGORIES}")
     rows = docs.select(F.struct("*").alias("original"), F.col(text_col).alias("text"))
     scanned = _scanned(rows, "original", sentences, rules, legal_words)
-    return scanned.where(~F.col("category").isin(list(refused))).select("original.*")
+    # A filter would be pushed below the scan, and lower-case the text again for each legal word.
+    allowed = F.array_except(F.array("category"), F.lit(list(refused)).cast("array<string>"))
+    return scanned.select("original", F.explode(allowed)).select("original.*")
 
 
 def _scanned(

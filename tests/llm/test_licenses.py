@@ -96,3 +96,10 @@ def test_refused_categories_are_dropped_and_other_rows_stay_as_they_are(spark):
     assert tuples(drop_by_license(docs, ["none", "copyleft"]).select("doc_id")) == [(1,)]
     with pytest.raises(ValueError, match="unknown categories"):
         drop_by_license(docs, ["viral"])
+
+
+def test_the_filter_lower_cases_a_text_once_and_shuffles_nothing(spark):
+    kept = drop_by_license(spark.range(3).selectExpr("string(id) AS text"), refused=[])
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("lower(") == 1 and not re.search("Python|Arrow|Exchange", plan)
+    assert kept.count() == 3
