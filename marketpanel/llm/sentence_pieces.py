@@ -21,6 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketpanel.functions.sql import identifier
 from marketpanel.llm.arrays import bounds_of, hash_spans, list_array, ranges
 from marketpanel.llm.piece_lattice import PieceModel, model_for, segment_words
 from marketpanel.llm.tasks import (
@@ -120,10 +121,11 @@ def encode_pieces(
         .groupBy(*_ROW_KEY)
         .agg(F.expr("sort_array(collect_set(struct(position, ids))).ids AS rare"))
     )
+    others = (f"original.{identifier(name)}" for name in docs.drop(text_col).columns)
     # Texts cross the shuffle compressed, which about halves it.
     packed = rows.select(
         *_ROW_KEY,
-        F.struct(*(f"original.`{name}`" for name in docs.drop(text_col).columns)).alias("others"),
+        F.struct(*others).alias("others"),
         batch_column(_compress, "binary", "text").alias("packed"),
     )
     assemble = partial(_assemble, model, frequent, verify)

@@ -72,9 +72,10 @@ def test_normalisation_equals_the_library(path, setting, parts):
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark, path):
     rows = [(1, "one rare"), (1, "one rare"), (1, "another"), (None, "nobody's")]
-    encoded = encode_pieces(with_clashing_columns(table(spark, rows)), path, broadcast_words=0)
-    decoded = decode_pieces(encoded, path).select("doc_id", "text", "word", "`a.b`")
-    assert tuples(decoded) == sorted([(*row, "mine", "mine") for row in rows], key=repr)
+    docs = with_clashing_columns(table(spark, rows)).selectExpr("*", "'mine' AS `a``b`")
+    encoded = encode_pieces(docs, path, broadcast_words=0)
+    decoded = decode_pieces(encoded, path).select("doc_id", "text", "word", "`a.b`", "`a``b`")
+    assert tuples(decoded) == sorted([(*row, "mine", "mine", "mine") for row in rows], key=repr)
 
 
 def test_verification_notices_a_text_that_cannot_come_back(spark, path):
