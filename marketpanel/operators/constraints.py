@@ -1,17 +1,25 @@
 """Constraints as queries, since Parquet enforces none. Each check returns its violations."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from marketpanel.functions.sql import literal
-from marketpanel.operators.joins import stack, unlisted
+from marketpanel.operators.joins import stack, union_all, unlisted
 from marketpanel.schema import Rule
 
 EXAMPLES_IN_MESSAGE = 10
 EXAMPLE_WIDTH = 500
 
+# A task counts the keys of about this many rows, however large the table is.
+ROWS_PER_TASK = 1_000_000
+
+# So many rows per task are drawn to spot frequent keys: those that would fill a quarter of a task.
+DRAWS_PER_TASK = 100
+FREQUENT_DRAWS = 25
+
 
 class MissingColumns(ValueError):
     """A source lacks columns that a job cannot do without."""
@@ -53,13 +61,31 @@ def check_primary_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
     incomplete = " OR ".join(f"{name} IS NULL" for name in key)
     problem = f"CASE WHEN {incomplete} THEN 'null_key' WHEN count > 1 THEN 'repeated' END"
     return (
-        df.groupBy(*key)
-        .count()
+        _key_counts(df.select(*key))
         .selectExpr(*key, f"{problem} AS problem", "count AS row_count")
         .where("problem IS NOT NULL")
     )
 
 
+def _key_counts(keys: DataFrame) -> DataFrame:
+    """The exact ``count`` of each distinct row, for rows that are mostly unique.
+
+    A plain aggregate first gathers all keys of an input split in memory, which for a compressed
+    file are tens of millions, and saves nothing by it. So the rows are dealt into tasks of a fixed
+    size and counted there. Only frequent keys are combined before the shuffle. A sample chooses
+    each key's route and has no bearing on its count.
+    """
+    key, rows = keys.columns, keys.count()
+    if rows <= ROWS_PER_TASK:
+        return keys.groupBy(*key).count()
+    digest = F.xxhash64(*key)
+    drawn = keys.sample(DRAWS_PER_TASK / ROWS_PER_TASK, seed=0).groupBy(digest).count()
+    frequent = digest.isin([row[0] for row in drawn.where(f"count > {FREQUENT_DRAWS}").collect()])
+    tasks = max(math.ceil(rows / ROWS_PER_TASK), keys.sparkSession.sparkContext.defaultParallelism)
+    routes = keys.where(frequent), keys.where(~frequent).repartition(tasks, *key)
+    return union_all(route.groupBy(*key).count() for route in routes)
+
+
 def check_foreign_key(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """The fact rows whose non-null key is missing from the dimension."""
     return unlisted(fact.where(f"{key} IS NOT NULL"), dimension, key)

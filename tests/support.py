@@ -101,3 +101,20 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def shuffled_rows(df: DataFrame) -> int:
+    """Compute the table, and count the rows that all its shuffles write."""
+
+    def below(node) -> int:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    execution = df.select("*")._jdf.queryExecution()
+    execution.toRdd().count()
+    return below(execution.executedPlan())
