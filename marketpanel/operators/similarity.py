@@ -11,10 +11,10 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketpanel.functions.text import jaccard, trigrams, words
+from marketpanel.functions.sql import exprs
+from marketpanel.functions.text import trigrams, words
 from marketpanel.operators.joins import lookup_join, spread, stack
 from marketpanel.runtime.scratch import materialize
-from marketpanel.runtime.threads import run_together
 
 MAX_EDITS = 2
 
@@ -29,8 +29,9 @@ BANDS = 64
 HASHES_PER_BAND = 4
 BANDS_PER_ROW = 8
 
-# A band that more labels than this share is owed to stock words, and is split by rare trigrams.
-CROWDED_BAND = 2
+# A band that more keys than this search is owed to stock words, and is split by rare trigrams. In
+# any other band, comparing a label with them all is cheaper than shuffling it once per trigram.
+CROWDED_BAND = 512
 
 # The labels that have one word are dealt into blocks of about this many.
 LABELS_PER_BLOCK = 1024
@@ -92,56 +93,70 @@ def similar_trigrams(keys: DataFrame, others: DataFrame, threshold: float = 0.5)
 
     The candidates are tuned for thresholds of 0.5 and above.
     """
+    return trigram_candidates(keys, others, threshold).distinct()
+
+
+def trigram_candidates(keys: DataFrame, others: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """The similar pairs among the keys that share a MinHash band, as often as they meet.
+
+    Chance meetings grow with the square of the input, so a pair is judged in the task where it
+    meets and only a similar one is shuffled. Most are ruled out by their sketches: each bit in
+    which these differ stands for a trigram that only one key has (Sandes et al., 2020).
+    """
+    signatures = _trigram_signatures(keys, others, threshold)
+    carried = ("key", "size", "low", "high")
+    own = signatures.where("side = 'own'").select("signature", *carried)
+    other = signatures.where("side = 'other'").selectExpr(
+        "signature", *(f"{name} AS other_{name}" for name in carried)
+    )
+    differing = "bit_count(low ^ other_low) + bit_count(high ^ other_high)"
+    allowed = f"(size + other_size) * {(1 - threshold) / (1 + threshold)}D + 1e-9"
+    shared = F.size(F.array_intersect(trigrams("key"), trigrams("other_key")))
+    similarity = shared / (F.expr("size + other_size") - shared)
     return (
-        trigram_candidates(keys, others, threshold)
-        .distinct()
-        .join(_hashed_trigrams(keys), "id")
-        .join(_hashed_trigrams(others).toDF("other_id", "other_key", "other_grams"), "other_id")
-        .withColumn("similarity", jaccard("grams", "other_grams"))
+        own.join(other.hint("merge"), "signature")
+        .withColumn("similarity", F.when(F.expr(f"{differing} <= {allowed}"), similarity))
         .where(f"similarity >= {threshold}")
         .select("key", "other_key", "similarity")
     )
 
 
-def trigram_candidates(keys: DataFrame, others: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """``id`` and ``other_id`` for each MinHash band that two keys share.
+def _trigram_signatures(keys: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
+    """The keys of each ``side`` with their sketches, once for every ``signature``.
 
-    In a crowded band they must also share one of their rarest trigrams. That loses no similar
+    In a crowded band two keys must also share one of their rarest trigrams. That loses no similar
     pair: its shorter key has a trigram in common among its first ``(1 - t) / (1 + t)``, and the
     longer among its first ``1 - t`` (Xiao et al., 2008). It also spreads the band over many tasks.
     """
-    sides = _hashed_trigrams(keys), _hashed_trigrams(others)
-    uses = materialize(stack({"own": sides[0], "other": sides[1]}, "side"))
-    bands, rarest = run_together(
-        keys.sparkSession,
-        lambda: materialize(_minhash_bands(uses)),
-        lambda: materialize(_by_rarity(uses)),
-    )
-    crowded = bands.where("side = 'other'").groupBy("signature").count()
-    crowded = materialize(crowded.where(f"count > {CROWDED_BAND}"))
+    sides = {"own": keys.select("match_key"), "other": others.select("match_key")}
+    sketched = materialize(_minhash_bands(stack(sides, "side").toDF("side", "key")))
+    bands = sketched.selectExpr("* EXCEPT (signatures)", "explode_outer(signatures) AS signature")
+    crowded = bands.where("side = 'own'").groupBy("signature").count()
+    crowded = materialize(crowded.where(f"count > {CROWDED_BAND}").select("signature"))
+    if crowded.isEmpty():
+        return bands
 
     def prefix(lacking: float) -> str:
         return f"slice(grams, 1, int(size(grams) * {lacking}D + 1e-9) + 1)"
 
     short, long = prefix((1 - threshold) / (1 + threshold)), prefix(1 - threshold)
+    members = materialize(bands.join(crowded, "signature", "left_semi"))
     split = (
-        bands.join(crowded, "signature", "left_semi")
-        .join(rarest, ["side", "id"])
+        members.join(_by_rarity(members.select("side", "key").distinct()), ["side", "key"])
         .selectExpr("*", "explode(array('own', 'other')) AS shorter")
         .selectExpr("*", f"explode(if(side = shorter, {short}, {long})) AS gram")
-        .selectExpr("side", "id", "xxhash64(signature, shorter, gram) AS signature")
+        .withColumn("signature", F.xxhash64("signature", "shorter", "gram"))
+        .select(*bands.columns)
     )
-    signatures = bands.join(crowded, "signature", "left_anti").unionByName(split)
-    own, other = (signatures.where(f"side = '{side}'") for side in ("own", "other"))
-    return _sharing_a_signature(own, other.select("id", "signature"))
+    return bands.join(crowded, "signature", "left_anti").unionByName(split)
 
 
-def _by_rarity(grams: DataFrame) -> DataFrame:
+def _by_rarity(keys: DataFrame) -> DataFrame:
     """Each key's ``grams`` from the rarest to the commonest."""
-    uses = grams.selectExpr("side", "id", "explode(grams) AS gram")
+    uses = _hashed_trigrams(keys).selectExpr("side", "key", "explode_outer(grams) AS gram")
     return (
-        lookup_join(uses, uses.groupBy("gram").count(), "gram")
-        .groupBy("side", "id")
+        lookup_join(uses, uses.groupBy("gram").count(), "gram", "left")
+        .groupBy("side", "key")
         .agg(F.expr("sort_array(collect_list(struct(count, gram))).gram AS grams"))
     )
 
@@ -149,27 +164,35 @@ def _by_rarity(grams: DataFrame) -> DataFrame:
 def _hashed_trigrams(keys: DataFrame) -> DataFrame:
     """Trigrams as numbers, which compare faster. No two trigrams of match keys share a hash."""
     return (
-        _with_id(keys)
-        .where("length(key) >= 3")
+        spread(keys.where("length(key) >= 3"), "key")
         .withColumn("grams", trigrams("key"))
-        .selectExpr("id", "key", "transform(grams, gram -> xxhash64(gram)) AS grams")
+        .selectExpr("side", "key", "transform(grams, gram -> xxhash64(gram)) AS grams")
     )
 
 
-def _minhash_bands(grams: DataFrame) -> DataFrame:
-    """The bands' signatures, worked out a few at a time to stay within generated code."""
+def _minhash_bands(keys: DataFrame) -> DataFrame:
+    """The bands' ``signatures``, worked out a few at a time to stay within generated code.
+
+    With them comes the key's sketch: the ``size`` of its trigram set, and the 128 bits of ``low``
+    and ``high``, of which each trigram flips one.
+    """
     bands = ", ".join(
         f"xxhash64({', '.join(f'min(hash(salted, {band}, {n}))' for n in range(HASHES_PER_BAND))})"
         for band in range(BANDS_PER_ROW)
     )
+    bit = "shiftleft(1L, int(gram & 63))"
+    sketch = (
+        "count(*) AS size",
+        f"bit_xor(if(gram < 0, {bit}, 0L)) AS low",
+        f"bit_xor(if(gram < 0, 0L, {bit})) AS high",
+    )
     return (
-        spread(grams, "id")
+        _hashed_trigrams(keys)
         .selectExpr("*", f"explode(sequence(1, {BANDS // BANDS_PER_ROW})) AS salt")
-        .selectExpr("side", "id", "salt", "explode_outer(grams) AS gram")
-        .selectExpr("side", "id", "salt", "xxhash64(salt, gram) AS salted")
-        .groupBy("side", "id", "salt")
-        .agg(F.expr(f"array({bands}) AS signatures"))
-        .selectExpr("side", "id", "explode_outer(signatures) AS signature")
+        .selectExpr("side", "key", "salt", "explode_outer(grams) AS gram")
+        .selectExpr("*", "xxhash64(salt, gram) AS salted")
+        .groupBy("side", "key", "salt")
+        .agg(*exprs(*sketch, f"array({bands}) AS signatures"))
     )
 
 
