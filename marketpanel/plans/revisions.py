@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from marketpanel import model
 from marketpanel.functions.sql import exprs
-from marketpanel.operators.joins import stack, union_all, unlisted
+from marketpanel.operators.joins import allowlist, stack, union_all, unlisted
 from marketpanel.operators.reshape import dedupe_last, filter_attributes
 from marketpanel.operators.resolution import attach_key, crosswalk, resolve_entities
 from marketpanel.plans import load, marts, star
@@ -124,7 +124,8 @@ def _add_missing_population(release: Release, lines: DataFrame) -> DataFrame:
     """Load the population of every resolved key that has none stored, and return those keys."""
     release.create(model.FACT_POPULATION)
     stored = release.read_with_rejects(model.FACT_POPULATION)
-    lacking = unlisted(release.read(model.NAMES), stored, "iso3")
+    lacking = materialize(unlisted(release.read(model.NAMES), stored, "iso3"))
+    lines = allowlist(lines, lacking, "iso3")
     added = materialize(star.population_candidates(lines, lacking, release.read(model.DIM_COUNTRY)))
     release.append(model.FACT_POPULATION, added)
     return added.select("iso3")
@@ -215,14 +216,13 @@ def _refresh_marts(release: Release, keys: DataFrame) -> None:
     def per_person_marts() -> None:
         named = coffee.join(release.read(model.DIM_COUNTRY), "iso3")
         population = rows_of(model.FACT_POPULATION)
-        per_person = materialize(marts.consumption_per_capita(named, population))
-        standings = materialize(marts.latest_standings(per_person))
+        upsert_years(model.CONSUMPTION_PER_CAPITA, marts.consumption_per_capita(named, population))
+        standings = materialize(marts.latest_standings(rows_of(model.CONSUMPTION_PER_CAPITA)))
         others = rows_of(model.MARKET_SCORECARD, "left_anti").drop(*marts.SCORECARD_SCORES)
         scorecard = marts.market_scorecard(others.unionByName(standings.select(*others.columns)))
         growth = marts.per_capita_growth(standings)
         run_together(
             release.spark,
-            lambda: upsert_years(model.CONSUMPTION_PER_CAPITA, per_person),
             lambda: release.upsert(model.PER_CAPITA_GROWTH, growth, replacing=countries),
             lambda: release.replace(model.MARKET_SCORECARD, scorecard),
         )

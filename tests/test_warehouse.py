@@ -11,7 +11,7 @@ from marketpanel.runtime.scratch import CHECKPOINT_SETTING, materialize, scratch
 from marketpanel.runtime.threads import run_together
 from marketpanel.schema import Table
 from marketpanel.sources.warehouse import ConcurrentRelease, TableNotFound
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, rows_of, shuffled_rows
 
 SALES = Table(
     "core.sales",
@@ -134,6 +134,50 @@ def test_audit_finds_what_a_database_would_refuse(spark, warehouse):
     ]
 
 
+def test_audit_finds_each_fault_when_it_is_the_only_one_of_its_country(spark, warehouse):
+    rows = {
+        model.DIM_COUNTRY: [(code, "Alba") for code in "ABCDEE"],
+        model.FACT_COFFEE: [("A", 1960), ("A", 2024), ("B", 1983), ("B", 1983), (None, 2020)],
+        model.FACT_POPULATION: [("A", 1960), ("C", None, 1), ("D", -5, 1)],
+    }
+    with warehouse.draft() as release:
+        for table, contents in rows.items():
+            release.replace(table, frame(spark, table.rejects.ddl, contents))
+    with pytest.raises(CheckFailed) as stop:
+        load.audit_core(release)
+    assert rows_of(stop.value.violations) == [
+        ("core.dim_country", "E", "repeated"),
+        ("core.fact_coffee", "B", "repeated"),
+        ("core.fact_coffee", None, "null_key"),
+        ("core.fact_population", "C", "null_key"),
+        ("core.fact_population", "D", "year_range"),
+    ]
+
+
+def test_audit_of_sound_tables_shuffles_a_few_rows_per_country(spark, warehouse, monkeypatch):
+    countries = spark.range(0, 100, 1, 2).selectExpr(
+        "string(id) AS iso3", "'Alba' AS country_name", "string(NULL) AS reason"
+    )
+    years = countries.selectExpr("*", "explode(sequence(1960, 2025)) AS year")
+    with warehouse.draft() as release:
+        release.replace(model.DIM_COUNTRY, countries)
+        release.replace(model.FACT_COFFEE, years.withColumnRenamed("year", "market_year"))
+        release.replace(model.FACT_POPULATION, years)
+    shuffled = []
+
+    def counting(action):
+        def counted(*arguments):
+            shuffled.append(shuffled_rows(arguments[-1]))
+            return action(*arguments)
+
+        return counted
+
+    monkeypatch.setattr(load, "materialize", counting(materialize))
+    monkeypatch.setattr(load.constraints, "enforce", counting(load.constraints.enforce))
+    load.audit_core(release)
+    assert 0 < sum(shuffled) < 20 * 100
+
+
 def test_the_dimension_is_not_replaced_from_under_stored_facts(
     spark, odd_dir, empty_dir, warehouse
 ):
