@@ -91,7 +91,8 @@ def load_core(
     def load_fact(fact: Table) -> None:
         names, countries = release.read(model.NAMES), release.read(model.DIM_COUNTRY)
         if fact is model.FACT_COFFEE:
-            candidates = star.coffee_candidates(release.read(model.REPORTED), names, countries)
+            reported = release.read(model.REPORTED)
+            candidates = star.staged_coffee_candidates(reported, names, countries)
         else:
             candidates = star.population_candidates(sources.population, names, countries)
         release.replace(fact, candidates)

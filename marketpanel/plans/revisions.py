@@ -200,23 +200,31 @@ def _refresh_marts(release: Release, keys: DataFrame) -> None:
     """
     if not (decades := partitions_of(model.FACT_COFFEE, keys)):
         return
+    since = min(decades)
     countries = materialize(keys.select("iso3").distinct())
 
     def rows_of(table: Table, how: str = "left_semi") -> DataFrame:
         return release.read(table).join(countries, "iso3", how)
 
-    def upsert_years(mart: Table, rows: DataFrame) -> None:
-        """A revision can affect later years, but never earlier ones."""
-        since = min(decades)
+    def upsert_growth() -> None:
+        """A revision can affect the growth of later years, but never that of earlier ones."""
+        mart = model.MARKET_GROWTH
+        rows = marts.market_growth(rows_of(model.FACT_COFFEE))
         later = rows.where(f"{mart.partition} >= {since}")
         release.upsert(mart, later, countries, partitions=range(since, model.LAST_YEAR + 1))
 
-    coffee = rows_of(model.FACT_COFFEE)
+    def upsert_per_person() -> None:
+        """Consumption per person changes only in the revised years themselves."""
+        mart = model.CONSUMPTION_PER_CAPITA
+        revised = release.read(model.FACT_COFFEE, decades).join(keys, keys.columns, "left_semi")
+        rows = marts.consumption_per_capita(
+            revised.join(release.read(model.DIM_COUNTRY), "iso3"),
+            release.read(model.FACT_POPULATION).where(f"year >= {since}"),
+        )
+        release.upsert(mart, rows, keys.toDF(*mart.key), decades)
 
     def per_person_marts() -> None:
-        named = coffee.join(release.read(model.DIM_COUNTRY), "iso3")
-        population = rows_of(model.FACT_POPULATION)
-        upsert_years(model.CONSUMPTION_PER_CAPITA, marts.consumption_per_capita(named, population))
+        upsert_per_person()
         standings = materialize(marts.latest_standings(rows_of(model.CONSUMPTION_PER_CAPITA)))
         others = rows_of(model.MARKET_SCORECARD, "left_anti").drop(*marts.SCORECARD_SCORES)
         scorecard = marts.market_scorecard(others.unionByName(standings.select(*others.columns)))
@@ -230,7 +238,7 @@ def _refresh_marts(release: Release, keys: DataFrame) -> None:
     run_together(
         release.spark,
         per_person_marts,
-        lambda: upsert_years(model.MARKET_GROWTH, marts.market_growth(coffee)),
+        upsert_growth,
         lambda: refresh_global_trend(release),
     )
 

@@ -94,10 +94,14 @@ def _mark_countries(df: DataFrame, countries: DataFrame) -> DataFrame:
     return df.join(countries.selectExpr("iso3", "true AS is_country"), "iso3", "left")
 
 
+def _judge_marked(quantities: DataFrame) -> DataFrame:
+    reason = first_broken((KNOWN_COUNTRY, *model.FACT_COFFEE.rules))
+    return quantities.withColumn("reason", reason).drop("is_country")
+
+
 def judge_quantities(quantities: DataFrame, countries: DataFrame) -> DataFrame:
     """Add the ``reason``: a key that is not among ``countries``, or else the first broken rule."""
-    reason = first_broken((KNOWN_COUNTRY, *model.FACT_COFFEE.rules))
-    return _mark_countries(quantities, countries).withColumn("reason", reason).drop("is_country")
+    return _judge_marked(_mark_countries(quantities, countries))
 
 
 def country_quantities(reported: DataFrame, resolution: DataFrame) -> DataFrame:
@@ -113,6 +117,24 @@ def coffee_candidates(
     return judge_quantities(country_quantities(reported, resolution), countries)
 
 
+def staged_coffee_candidates(
+    reported: DataFrame, resolution: DataFrame, countries: DataFrame
+) -> DataFrame:
+    """The same from stored tables, where ``reported`` has one row per name and year.
+
+    Its rows are shuffled once, to meet their names. Only those of names that share a key are
+    shuffled again and added together.
+    """
+    names = crosswalk(resolution)
+    keys = names.groupBy("iso3").agg(F.expr("count(*) > 1 AS is_shared"))
+    marked = lookup_join(names, _mark_countries(keys, countries), "iso3")
+    keyed = reported.join(marked, "source_name")
+    cell, measures = (*model.FACT_COFFEE.key, "is_country"), model.MEASURES.values()
+    sums = (f"sum({measure}) AS {measure}" for measure in measures)
+    shared = keyed.where("is_shared").groupBy(*cell).agg(*exprs(*sums))
+    return _judge_marked(shared.union(keyed.where("NOT is_shared").select(*cell, *measures)))
+
+
 def accepted_coffee(sources: Sources, countries: DataFrame, measures: Sequence[str]) -> DataFrame:
     """The fact rows that a load would accept, with ``measures`` and the columns of ``countries``.
 
@@ -144,14 +166,14 @@ def _single_and_repeated(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Only the latter can repeat or contradict each other, so only they are shuffled cell by cell.
     Equal cells make one row that counts its ``copies``.
     """
-    codes = lines.groupBy("iso3").agg(*exprs("count(*) AS lines", "any_value(series) AS series"))
-    repeated = lookup_join(lines, codes.where("lines > 1").select("iso3"), "iso3", "left_semi")
+    codes = lines.groupBy("iso3").agg(F.expr("count(*) AS lines"))
+    single, repeated = (
+        lookup_join(lines, codes.where(often).select("iso3"), "iso3", "left_semi")
+        for often in ("lines = 1", "lines > 1")
+    )
     # Without the rebalance, all cells of a code would be counted in the task that joined it.
     cells = unpivot_years(repeated.hint("rebalance"), "population")
-    return (
-        codes.where("lines = 1").drop("lines"),
-        cells.groupBy(*cells.columns).agg(F.expr("count(*) AS copies")),
-    )
+    return single, cells.groupBy(*cells.columns).agg(F.expr("count(*) AS copies"))
 
 
 def population_candidates(
