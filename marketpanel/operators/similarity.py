@@ -11,8 +11,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketpanel.functions.sql import exprs
-from marketpanel.functions.text import trigrams, words
+from marketpanel.functions.text import jaccard, trigrams, words
 from marketpanel.operators.joins import lookup_join, spread, stack
 from marketpanel.runtime.scratch import materialize
 
@@ -33,6 +32,9 @@ BANDS_PER_ROW = 8
 # any other band, comparing a label with them all is cheaper than shuffling it once per trigram.
 CROWDED_BAND = 512
 
+# A band with more than this share of all rows is not left to one task, however few keys search it.
+HOT_BAND_SHARE = 0.001
+
 # The labels that have one word are dealt into blocks of about this many.
 LABELS_PER_BLOCK = 1024
 
@@ -103,52 +105,106 @@ def trigram_candidates(keys: DataFrame, others: DataFrame, threshold: float = 0.
     meets and only a similar one is shuffled. Most are ruled out by their sketches: each bit in
     which these differ stands for a trigram that only one key has (Sandes et al., 2020).
     """
-    signatures = _trigram_signatures(keys, others, threshold)
-    carried = ("key", "size", "low", "high")
-    own = signatures.where("side = 'own'").select("signature", *carried)
-    other = signatures.where("side = 'other'").selectExpr(
-        "signature", *(f"{name} AS other_{name}" for name in carried)
-    )
+    sides = {"own": keys.select("match_key"), "other": others.select("match_key")}
+    signed = materialize(_minhash_bands(stack(sides, "side").toDF("side", "key")))
+    bands = signed.selectExpr("side", "explode_outer(signatures) AS signature", "key")
+    large = materialize(_large_bands(bands))
+    members = materialize(bands.join(large, "signature"))
+    if not large.where("is_crowded").isEmpty():
+        members = _split_crowded(members, threshold)
+    met = _meet_in_buckets(bands.join(large, "signature", "left_anti"))
     differing = "bit_count(low ^ other_low) + bit_count(high ^ other_high)"
     allowed = f"(size + other_size) * {(1 - threshold) / (1 + threshold)}D + 1e-9"
-    shared = F.size(F.array_intersect(trigrams("key"), trigrams("other_key")))
-    similarity = shared / (F.expr("size + other_size") - shared)
+    # Behind a generator the texts are cut up once, not wherever the similarity names them.
+    sets = F.struct(trigrams("key").alias("grams"), trigrams("other_key").alias("other_grams"))
     return (
-        own.join(other.hint("merge"), "signature")
-        .withColumn("similarity", F.when(F.expr(f"{differing} <= {allowed}"), similarity))
+        met.unionByName(_meet_row_by_row(members))
+        .where(f"{differing} <= {allowed}")
+        .select("key", "other_key", F.inline_outer(F.array(sets)))
+        .select("key", "other_key", jaccard("grams", "other_grams").alias("similarity"))
         .where(f"similarity >= {threshold}")
-        .select("key", "other_key", "similarity")
     )
 
 
-def _trigram_signatures(keys: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
-    """The keys of each ``side`` with their sketches, once for every ``signature``.
+def _large_bands(bands: DataFrame) -> DataFrame:
+    """Each ``signature`` that ``is_crowded``, or that may hold too many rows for one task."""
+    counts = bands.where("side = 'own'").groupBy("signature").count()
+    crowded = counts.where(f"count > {CROWDED_BAND}").selectExpr("signature", "true AS is_crowded")
+    hot = bands.freqItems(["signature"], HOT_BAND_SHARE).toDF("signatures")
+    return (
+        crowded.union(hot.selectExpr("explode(signatures)", "false"))
+        .groupBy("signature")
+        .agg(F.expr("bool_or(is_crowded) AS is_crowded"))
+    )
+
+
+def _meet_in_buckets(bands: DataFrame) -> DataFrame:
+    """The sketched pairs within the small bands, which hold nearly all rows.
 
-    In a crowded band two keys must also share one of their rarest trigrams. That loses no similar
-    pair: its shorter key has a trigram in common among its first ``(1 - t) / (1 + t)``, and the
-    longer among its first ``1 - t`` (Xiao et al., 2008). It also spreads the band over many tasks.
+    Only signatures and keys are shuffled. The sketches are made afterwards, and as a band's own
+    keys form one row, an other key is sketched once for the band, and only if it meets any.
     """
-    sides = {"own": keys.select("match_key"), "other": others.select("match_key")}
-    sketched = materialize(_minhash_bands(stack(sides, "side").toDF("side", "key")))
-    bands = sketched.selectExpr("* EXCEPT (signatures)", "explode_outer(signatures) AS signature")
-    crowded = bands.where("side = 'own'").groupBy("signature").count()
-    crowded = materialize(crowded.where(f"count > {CROWDED_BAND}").select("signature"))
-    if crowded.isEmpty():
-        return bands
-
-    def prefix(lacking: float) -> str:
-        return f"slice(grams, 1, int(size(grams) * {lacking}D + 1e-9) + 1)"
-
-    short, long = prefix((1 - threshold) / (1 + threshold)), prefix(1 - threshold)
-    members = materialize(bands.join(crowded, "signature", "left_semi"))
+    own, other = _sides(bands)
+    buckets = (
+        _sketched(spread(own, "signature"))
+        .groupBy("signature")
+        .agg(F.expr("collect_list(struct(key, size, low, high)) AS bucket"))
+    )
+    met = _sketched(other.join(buckets.hint("merge"), "signature"), "other_")
+    return met.selectExpr("* EXCEPT (bucket)", "inline(bucket)")
+
+
+def _meet_row_by_row(bands: DataFrame) -> DataFrame:
+    """The sketched pairs within the large bands, by a plain join that Spark splits where skewed."""
+    own, other = _sides(bands)
+    return _sketched(own).join(_sketched(other, "other_").hint("merge"), "signature")
+
+
+def _sides(bands: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return (
+        bands.where("side = 'own'").select("signature", "key"),
+        bands.where("side = 'other'").selectExpr("signature", "key AS other_key"),
+    )
+
+
+def _sketched(rows: DataFrame, prefix: str = "") -> DataFrame:
+    """Add the key's sketch, in which each trigram sets one of the 128 bits of ``low`` and ``high``.
+
+    Its ``size`` counts repeated trigrams too, which can only let more pairs on to be verified.
+    """
+    # At four bytes a character, a trigram is found without reading the text before it.
+    grams = "transform(sequence(1, length(text) - 11, 4), at -> hash(substr(text, at, 12)))"
+
+    def bits(half: str) -> str:
+        return f"aggregate(grams, 0L, (bits, gram) -> if({half}, bits | shiftleft(1L, gram), bits))"
+
+    return (
+        rows.selectExpr("*", f"encode({prefix}key, 'UTF-32') AS text")
+        .selectExpr("*", f"{grams} AS grams")
+        .selectExpr(
+            *rows.columns,
+            f"size(grams) AS {prefix}size",
+            f"{bits('gram < 0')} AS {prefix}low",
+            f"{bits('gram >= 0')} AS {prefix}high",
+        )
+    )
+
+
+def _split_crowded(members: DataFrame, threshold: float) -> DataFrame:
+    """Give the keys of a crowded band a ``signature`` for each of their rarest trigrams.
+
+    That loses no similar pair: its keys have a trigram in common among the first ``1 - t`` of each
+    (Xiao et al., 2008). It also spreads the band over many tasks.
+    """
+    crowded = members.where("is_crowded")
+    rarest = f"slice(grams, 1, int(size(grams) * {1 - threshold}D + 1e-9) + 1)"
     split = (
-        members.join(_by_rarity(members.select("side", "key").distinct()), ["side", "key"])
-        .selectExpr("*", "explode(array('own', 'other')) AS shorter")
-        .selectExpr("*", f"explode(if(side = shorter, {short}, {long})) AS gram")
-        .withColumn("signature", F.xxhash64("signature", "shorter", "gram"))
-        .select(*bands.columns)
+        crowded.join(_by_rarity(crowded.select("side", "key").distinct()), ["side", "key"])
+        .selectExpr("*", f"explode({rarest}) AS gram")
+        .withColumn("signature", F.xxhash64("signature", "gram"))
+        .select(*members.columns)
     )
-    return bands.join(crowded, "signature", "left_anti").unionByName(split)
+    return members.where("NOT is_crowded").unionByName(split)
 
 
 def _by_rarity(keys: DataFrame) -> DataFrame:
@@ -171,28 +227,18 @@ def _hashed_trigrams(keys: DataFrame) -> DataFrame:
 
 
 def _minhash_bands(keys: DataFrame) -> DataFrame:
-    """The bands' ``signatures``, worked out a few at a time to stay within generated code.
-
-    With them comes the key's sketch: the ``size`` of its trigram set, and the 128 bits of ``low``
-    and ``high``, of which each trigram flips one.
-    """
+    """The bands' ``signatures``, worked out a few at a time to stay within generated code."""
     bands = ", ".join(
         f"xxhash64({', '.join(f'min(hash(salted, {band}, {n}))' for n in range(HASHES_PER_BAND))})"
         for band in range(BANDS_PER_ROW)
     )
-    bit = "shiftleft(1L, int(gram & 63))"
-    sketch = (
-        "count(*) AS size",
-        f"bit_xor(if(gram < 0, {bit}, 0L)) AS low",
-        f"bit_xor(if(gram < 0, 0L, {bit})) AS high",
-    )
     return (
         _hashed_trigrams(keys)
         .selectExpr("*", f"explode(sequence(1, {BANDS // BANDS_PER_ROW})) AS salt")
         .selectExpr("side", "key", "salt", "explode_outer(grams) AS gram")
         .selectExpr("*", "xxhash64(salt, gram) AS salted")
         .groupBy("side", "key", "salt")
-        .agg(*exprs(*sketch, f"array({bands}) AS signatures"))
+        .agg(F.expr(f"array({bands}) AS signatures"))
     )
 
 

@@ -105,14 +105,22 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 def shuffled_rows(df: DataFrame) -> int:
     """Compute the table, and count the rows that all its shuffles write."""
+    return _shuffled(df, "shuffleRecordsWritten")
 
+
+def shuffled_bytes(df: DataFrame) -> int:
+    """Compute the table, and count the bytes that all its shuffles write, before compression."""
+    return _shuffled(df, "dataSize")
+
+
+def _shuffled(df: DataFrame, metric: str) -> int:
     def below(node) -> int:
         name, children = node.nodeName(), node.children()
         if name == "AdaptiveSparkPlan":
             return below(node.executedPlan())
         if name.endswith("QueryStage"):
             return below(node.plan())
-        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        own = node.metrics().apply(metric).value() if name == "Exchange" else 0
         return own + sum(below(children.apply(n)) for n in range(children.size()))
 
     execution = df.select("*")._jdf.queryExecution()

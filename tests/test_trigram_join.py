@@ -6,7 +6,7 @@ import string
 import pytest
 
 from marketpanel.operators import similarity
-from tests.support import frame, rows_of, shuffled_rows
+from tests.support import frame, rows_of, settings, shuffled_bytes, shuffled_rows
 
 
 def titled_keys(count: int) -> tuple[list[str], list[str]]:
@@ -17,6 +17,12 @@ def titled_keys(count: int) -> tuple[list[str], list[str]]:
     return [label + "x" for label in labels[::4]], labels
 
 
+def unrelated_keys(count: int) -> list[str]:
+    """Keys of 16 letters, and so of 14 trigrams, made up for the test."""
+    rng = random.Random(count)
+    return ["".join(rng.choices(string.ascii_lowercase, k=16)) for _ in range(count)]
+
+
 def similar(spark, sides):
     return similarity.similar_trigrams(*(frame(spark, "match_key string", zip(s)) for s in sides))
 
@@ -44,3 +50,43 @@ def test_neither_sketches_nor_split_bands_change_the_pairs(spark, monkeypatch):
     assert rows_of(similar(spark, (names, labels))) == expected
     monkeypatch.setattr(similarity, "CROWDED_BAND", 0)
     assert rows_of(similar(spark, (names, labels))) == expected
+
+
+def test_a_small_band_shuffles_only_signatures_and_keys(spark):
+    keys = unrelated_keys(2_500)
+    # Such a row takes 40 bytes, and each further column would add 8.
+    sides = keys[:500], keys[490:]
+    assert shuffled_bytes(similar(spark, sides)) < 44 * similarity.BANDS * sum(map(len, sides))
+
+
+def test_a_crowded_band_shuffles_a_key_once_for_each_rare_trigram(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "CROWDED_BAND", 0)
+    keys = unrelated_keys(200)
+    # Eight trigrams of a key are rare, and finding them takes under two more rows for each band.
+    assert shuffled_rows(similar(spark, (keys, keys))) < 10 * similarity.BANDS * 2 * len(keys)
+
+
+def test_a_band_of_many_labels_and_one_name_is_split_over_tasks(spark):
+    title = "most serene and perpetual league of the free towns and united cantons of"
+    sides = [title], [f"{title} {number}" for number in range(2_000)]
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "200",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    }
+    with settings(spark, scaled_down):
+        pairs = similar(spark, sides)
+        assert len(pairs.collect()) == 2_000
+    assert "skew=true" in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("hot_share", [0.0001, 1.0])
+def test_repeated_and_wide_characters_in_small_and_large_bands(spark, monkeypatch, hot_share):
+    monkeypatch.setattr(similarity, "HOT_BAND_SHARE", hot_share)
+    sides = ["abc", "ab" * 300, "𝔅𝔬𝔯ea"], ["abcd", "abab", "𝔅𝔬𝔯ex"]
+    assert rows_of(similar(spark, sides)) == [
+        ("ab" * 300, "abab", 1.0),
+        ("abc", "abcd", 0.5),
+        ("𝔅𝔬𝔯ea", "𝔅𝔬𝔯ex", 0.5),
+    ]
