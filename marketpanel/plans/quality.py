run_assertion_suite: count checked units without gathering them

Symptom: Counting the checked units kept every source key in hash tables and sorted every population cell, so tasks grew with the input and had to spill on large tables.
Fix: Count rows and subtract the spare copies that the key and overlap rules already list. Population cells are counted per code before the join, and the would-be coffee facts are stored once for counts and rules.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2132 -> 1736 s, shuffle 9.50 -> 6.13 GB, spill 0.83 -> 0.00 GB, read 4.21 -> 4.05 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 638 -> 352 MB; at 6 GB of input CPU 9457 -> 5342 s, shuffle 67.05 -> 43.98 GB, spill 7.09 -> 0.00 GB, read 25.25 -> 24.24 GB, longest task 77 -> 10 s, peak JVM execution memory of a task 1346 -> 705 MB; with hot keys, at 1 GB of input CPU 2607 -> 1506 s, shuffle 9.17 -> 6.11 GB, spill 0.72 -> 0.00 GB, read 4.60 -> 4.31 GB, longest task 30 -> 8 s, peak JVM execution memory of a task 638 -> 352 MB.

@@ -61,11 +61,20 @@ def unjudged_coffee(observations: DataFrame, resolution: DataFrame) -> DataFrame
     return quantities.selectExpr("*", "market_year AS year")
 
 
-def orphaned_facts(sources: Sources, resolution: DataFrame, countries: DataFrame) -> DataFrame:
-    """Per fact table, the resolved keys whose rows have no row in the dimension to refer to."""
+def orphaned_facts(
+    sources: Sources, resolution: DataFrame, countries: DataFrame, coffee: DataFrame | None = None
+) -> DataFrame:
+    """Per fact table, the resolved keys whose rows have no row in the dimension to refer to.
+
+    ``coffee`` is given only by a caller who has already stored the :func:`unjudged_coffee`.
+    """
     orphans = materialize(check_foreign_key(resolution, countries, "iso3"))
+    if coffee is None:
+        orphaned_coffee = unjudged_coffee(sources.observations, orphans)
+    else:
+        orphaned_coffee = allowlist(coffee, orphans, "iso3")
     facts = {
-        "fact_coffee": unjudged_coffee(sources.observations, orphans),
+        "fact_coffee": orphaned_coffee,
         "fact_population": unpivot_years(allowlist(sources.population, orphans, "iso3"), "people"),
     }
     return (
@@ -75,17 +84,26 @@ def orphaned_facts(sources: Sources, resolution: DataFrame, countries: DataFrame
     )
 
 
-def facts_out_of_range(sources: Sources, resolution: DataFrame) -> DataFrame:
-    """Each range rule that a would-be fact row breaks, with the least offending value."""
+def facts_out_of_range(
+    sources: Sources, resolution: DataFrame, coffee: DataFrame | None = None
+) -> DataFrame:
+    """Each range rule that a would-be fact row breaks, with the least offending value.
+
+    ``coffee`` is given only by a caller who has already stored the :func:`unjudged_coffee`.
+    """
 
     def broken(rows: DataFrame, table: Table) -> DataFrame:
         findings = check_rules(rows, table.rules, model.QUANTITY)
         return findings.groupBy("iso3", "year", "rule").agg(F.expr("min(found) AS found"))
 
-    coffee = broken(unjudged_coffee(sources.observations, resolution), model.FACT_COFFEE)
+    if coffee is None:
+        coffee = unjudged_coffee(sources.observations, resolution)
     cells = broken(unpivot_years(sources.population, "population"), model.FACT_POPULATION)
-    population = allowlist(cells, crosswalk(resolution), "iso3")
-    return stack({"fact_coffee": coffee, "fact_population": population}, "table_name")
+    facts = {
+        "fact_coffee": broken(coffee, model.FACT_COFFEE),
+        "fact_population": allowlist(cells, crosswalk(resolution), "iso3"),
+    }
+    return stack(facts, "table_name")
 
 
 def _sum_of(attributes: Sequence[str]) -> str:
