@@ -88,35 +88,33 @@ def merge_revisions(
     incoming = revisions.where(NAMES_A_CELL).selectExpr("*", "country_name AS source_name")
     known = release.read_with_rejects(model.NAMES)
     unseen = incoming.select("source_name").distinct().join(known, "source_name", "left_anti")
+    resolved = load.with_gate_reason(resolve_entities(unseen, register, rules))
     decades, new_names = run_together(
         release.spark,
         lambda: _record_revisions(release, incoming),
-        lambda: materialize(load.with_gate_reason(resolve_entities(unseen, register, rules))),
+        lambda: release.append_and_read(model.NAMES, resolved),
     )
 
-    names = union_all([known, new_names])
+    names = release.read(model.NAMES)
     newcomers = new_names.join(crosswalk(known), "iso3", "left_anti")
     loaded = filter_attributes(incoming, "attribute_description", model.MEASURES)
     revised_keys = attach_key(loaded.select(*model.REPORTED.key).distinct(), names)
-    keys, *_ = run_together(
+    changed = revised_keys.select(*model.FACT_COFFEE.key).distinct()
+    keys, _ = run_together(
         release.spark,
-        lambda: materialize(revised_keys.select(*model.FACT_COFFEE.key).distinct()),
-        lambda: release.append(model.NAMES, new_names),
+        lambda: release.append_and_read(model.PENDING_KEYS, changed),
         lambda: release.append(model.DIM_COUNTRY, star.country_candidates(register, newcomers)),
     )
 
     def set_unresolved_aside() -> None:
-        held = names.where("reason IS NOT NULL").select("source_name", "reason")
+        held = release.read(model.NAMES.rejects).select("source_name", "reason")
         unresolved = incoming.join(held, "source_name").dropDuplicates(["revision_id"])
         release.create(model.UNRESOLVED_REVISIONS)
         stored = release.read(model.UNRESOLVED_REVISIONS)
         release.append(model.UNRESOLVED_REVISIONS, unresolved.join(stored, "revision_id", "anti"))
 
     run_together(
-        release.spark,
-        lambda: _recompute_facts(release, keys, decades, names),
-        lambda: release.append(model.PENDING_KEYS, keys),
-        set_unresolved_aside,
+        release.spark, lambda: _recompute_facts(release, keys, decades, names), set_unresolved_aside
     )
 
 
@@ -132,12 +130,16 @@ def _add_missing_population(release: Release, lines: DataFrame) -> DataFrame:
 
 
 def _record_revisions(release: Release, incoming: DataFrame) -> set[int]:
-    """Update each cell's revision in force, and return the decades concerned."""
-    decades = partitions_of(model.APPLIED_REVISIONS, incoming)
+    """Update each cell's revision in force, and return the decades concerned.
+
+    The files that hold a revised cell are rewritten by one aggregate, which leaves their other
+    cells as they are.
+    """
+    table = model.APPLIED_REVISIONS
+    decades = partitions_of(table, incoming)
     cells = incoming.select(*model.CELL).distinct()
-    stored = release.read(model.APPLIED_REVISIONS, decades).join(cells, cells.columns, "left_semi")
-    current = current_revisions(union_all([stored, incoming]))
-    release.upsert(model.APPLIED_REVISIONS, current, cells, decades)
+    affected = release.withdraw(table, release.locate(table, cells, decades))
+    release.append(table, current_revisions(union_all([affected, incoming])))
     return decades
 
 
@@ -154,21 +156,32 @@ def _recompute_facts(
     revised = apply_revisions(
         feeding(model.REPORTED, "source_name"), feeding(model.APPLIED_REVISIONS, "country_name")
     )
-    new = materialize(star.coffee_candidates(revised, names, release.read(model.DIM_COUNTRY)))
-    old = release.read(model.FACT_COFFEE, decades).join(keys, keys.columns, "left_semi")
+    candidates = star.coffee_candidates(revised, names, release.read(model.DIM_COUNTRY))
+    _upsert_and_tally(release, candidates, keys, decades)
 
-    release.create(model.YEAR_TALLIES)
-    if release.folders(model.YEAR_TALLIES):
-        before = release.read(model.YEAR_TALLIES)
+
+def _upsert_and_tally(
+    release: Release, candidates: DataFrame, keys: DataFrame, decades: set[int]
+) -> None:
+    """Replace the facts of ``keys``. The first merge tallies all facts, later ones the changes."""
+    facts, tallies = model.FACT_COFFEE, model.YEAR_TALLIES
+    release.create(tallies)
+    if release.folders(tallies):
+        # One search finds both the files to rewrite and the figures to take off the tallies.
+        needed = ("_file", "reason", "market_year", "domestic_consumption_kg", "production_kg")
+        new, old = run_together(
+            release.spark,
+            lambda: materialize(candidates),
+            lambda: materialize(release.locate(facts, keys, decades).select(*needed)),
+        )
+        release.upsert(facts, new, keys, located=old)
+        changes = _as_tallies(star.accepted(new), "+"), _as_tallies(star.accepted(old), "-")
+        entries = union_all([release.read(tallies), *changes])
     else:
-        before = _as_tallies(release.read(model.FACT_COFFEE), "+")
-    entries = union_all([before, _as_tallies(star.accepted(new), "+"), _as_tallies(old, "-")])
+        release.upsert(facts, candidates, keys, decades)
+        entries = _as_tallies(release.read(facts), "+")
     sums = (f"sum({name}) AS {name}" for name in entries.drop("year").columns)
-    run_together(
-        release.spark,
-        lambda: release.replace(model.YEAR_TALLIES, entries.groupBy("year").agg(*exprs(*sums))),
-        lambda: release.upsert(model.FACT_COFFEE, new, keys, decades),
-    )
+    release.replace(tallies, entries.groupBy("year").agg(*exprs(*sums)))
 
 
 def _as_tallies(facts: DataFrame, sign: str) -> DataFrame:

@@ -194,34 +194,61 @@ class Release(Edition):
             self._store(target, self._stored(target.name) + added)
         log.info("staged %s", table.name)
 
+    def append_and_read(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Append the rows and read just those back, which spares a scratch copy of them."""
+        targets = list(_targets(table).values())
+        earlier = {entry for target in targets for entry in self._stored(target.name)}
+        self.append(table, rows)
+        added = (e for target in targets for e in self._stored(target.name) if e not in earlier)
+        return _scan(self.spark, targets[-1], [self._root.path(entry) for entry in added])
+
+    def locate(
+        self, table: Table, matching: DataFrame, partitions: Collection[int] | None = None
+    ) -> DataFrame:
+        """The stored rows, rejects included, that equal a ``matching`` one, with their ``_file``.
+
+        Only the ``partitions`` concerned are searched; they are looked up if the caller doesn't
+        know them.
+        """
+        if partitions is None:
+            partitions = partitions_of(table, matching)
+        stored = self.read_with_rejects(table, partitions)
+        file = _OWN_PATH if stored.inputFiles() else "string(NULL)"
+        located = stored.selectExpr("*", f"{file} AS _file")
+        return located.join(matching, matching.columns, "left_semi")
+
+    def withdraw(self, table: Table, located: DataFrame) -> DataFrame:
+        """Take the files of the ``located`` rows out of the table, and return all their rows."""
+        files = set()
+        if located.inputFiles():
+            files = set(located.selectExpr("collect_set(_file)").first()[0])
+        targets = list(_targets(table).values())
+        for target in targets:
+            self._store(target, self._without(self._stored(target.name), files))
+        return _scan(self.spark, targets[-1], [self._root.path(file) for file in files])
+
     def upsert(
         self,
         table: Table,
         rows: DataFrame,
         replacing: DataFrame | None = None,
         partitions: Collection[int] | None = None,
+        located: DataFrame | None = None,
     ) -> None:
         """Insert the rows in place of the stored ones with the same key.
 
         With ``replacing``, the stored rows that match it on all its columns go instead, which can
-        also delete. Only the ``partitions`` concerned are searched; they are looked up if the
-        caller doesn't know them. Only the files that hold a replaced row are rewritten.
+        also delete. They are searched for in ``partitions``, unless the caller has already
+        ``located`` them. Only the files that hold a replaced row are rewritten.
         """
         self.create(table)
         if replacing is None:
             replacing = rows.select(*table.key)
-        if partitions is None:
-            partitions = partitions_of(table, replacing)
-        stored = self.read_with_rejects(table, partitions)
-        if stored.inputFiles():
-            replaced = stored.selectExpr("*", f"{_OWN_PATH} AS _file")
-            replaced = replaced.join(replacing, replacing.columns, "left_semi")
-            files = set(replaced.selectExpr("collect_set(_file)").first()[0])
-            *_, widest = _targets(table).values()
-            affected = _scan(self.spark, widest, [self._root.path(file) for file in files])
+        if located is None:
+            located = self.locate(table, replacing, partitions)
+        affected = self.withdraw(table, located)
+        if affected.inputFiles():
             rows = union_all([affected.join(replacing, replacing.columns, "left_anti"), rows])
-            for target in _targets(table).values():
-                self._store(target, self._without(self._stored(target.name), files))
         self.append(table, rows)
 
     def compact(self, *tables: Table) -> None:

@@ -103,6 +103,25 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def scanned_paths(spark: SparkSession) -> Iterator[list[str]]:
+    """Gives a list that, after the block, has the location of every file scan that it ran."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions() -> list[int]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = store.executionsList(max(0, store.executionsCount() - 200), 200)
+        return [latest.apply(n).executionId() for n in range(latest.size())]
+
+    earlier, paths = max(executions(), default=-1), []
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield paths
+    for execution in (number for number in executions() if number > earlier):
+        nodes = store.planGraph(execution).allNodes()
+        described = (nodes.apply(n).desc() for n in range(nodes.size()))
+        paths += [text.partition("Location:")[2] for text in described if "FileScan" in text]
+
+
 def shuffled_rows(df: DataFrame) -> int:
     """Compute the table, and count the rows that all its shuffles write."""
     return _shuffled(df, "shuffleRecordsWritten")
