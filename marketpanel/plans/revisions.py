@@ -8,9 +8,9 @@ that it touches. Merges may repeat revisions and come in any order.
 from pyspark.sql import DataFrame
 
 from marketpanel import model
-from marketpanel.functions.sql import exprs
+from marketpanel.functions.sql import exprs, literals
 from marketpanel.operators.joins import allowlist, stack, union_all, unlisted
-from marketpanel.operators.reshape import dedupe_last, filter_attributes
+from marketpanel.operators.reshape import dedupe_last
 from marketpanel.operators.resolution import attach_key, crosswalk, resolve_entities
 from marketpanel.plans import load, marts, star
 from marketpanel.runtime.scratch import materialize
@@ -68,9 +68,7 @@ def revise(
         merge_revisions(release, revisions, register, rules)
         populated = _add_missing_population(release, population)
         if release.notes.get(load.MARTS_FOLLOW_LOAD):
-            facts = release.read(model.FACT_COFFEE).join(populated, "iso3", "left_semi")
-            pending = release.read(model.PENDING_KEYS)
-            _refresh_marts(release, materialize(pending.union(facts.select(*pending.columns))))
+            _refresh_marts(release, _stale_keys(release, populated))
             release.truncate(model.PENDING_KEYS)
         else:
             load.build_marts(release)
@@ -86,23 +84,23 @@ def merge_revisions(
     keys stay pending until :func:`revise` has brought the marts up to date.
     """
     incoming = revisions.where(NAMES_A_CELL).selectExpr("*", "country_name AS source_name")
+    touched = materialize(_touched_years(incoming))
+    decades = partitions_of(model.APPLIED_REVISIONS, touched)
     known = release.read_with_rejects(model.NAMES)
-    unseen = incoming.select("source_name").distinct().join(known, "source_name", "left_anti")
+    unseen = touched.select("source_name").distinct().join(known, "source_name", "left_anti")
     resolved = load.with_gate_reason(resolve_entities(unseen, register, rules))
-    decades, new_names = run_together(
+    new_names, _ = run_together(
         release.spark,
-        lambda: _record_revisions(release, incoming),
         lambda: release.append_and_read(model.NAMES, resolved),
+        lambda: _record_revisions(release, incoming, decades),
     )
 
     names = release.read(model.NAMES)
     newcomers = new_names.join(crosswalk(known), "iso3", "left_anti")
-    loaded = filter_attributes(incoming, "attribute_description", model.MEASURES)
-    revised_keys = attach_key(loaded.select(*model.REPORTED.key).distinct(), names)
-    changed = revised_keys.select(*model.FACT_COFFEE.key).distinct()
+    changed = attach_key(touched.where("is_loaded"), names).select(*model.FACT_COFFEE.key)
     keys, _ = run_together(
         release.spark,
-        lambda: release.append_and_read(model.PENDING_KEYS, changed),
+        lambda: release.append_and_read(model.PENDING_KEYS, changed.distinct()),
         lambda: release.append(model.DIM_COUNTRY, star.country_candidates(register, newcomers)),
     )
 
@@ -118,6 +116,24 @@ def merge_revisions(
     )
 
 
+def _touched_years(incoming: DataFrame) -> DataFrame:
+    """Each revised name and year once, and whether any of its revisions ``is_loaded``."""
+    is_loaded = f"any(attribute_description IN ({literals(model.MEASURES)})) AS is_loaded"
+    return incoming.groupBy(*model.REPORTED.key).agg(*exprs(is_loaded))
+
+
+def _stale_keys(release: Release, populated: DataFrame) -> DataFrame:
+    """The country-years whose mart rows are out of date: revised, or just given a population.
+
+    All facts of a country that the scorecard lacks are pending, so only the others are looked up.
+    """
+    pending = release.read(model.PENDING_KEYS)
+    if release.read(model.MARKET_SCORECARD).join(populated, "iso3", "left_semi").isEmpty():
+        return pending
+    facts = release.read(model.FACT_COFFEE).join(populated, "iso3", "left_semi")
+    return materialize(pending.union(facts.select(*pending.columns)))
+
+
 def _add_missing_population(release: Release, lines: DataFrame) -> DataFrame:
     """Load the population of every resolved key that has none stored, and return those keys."""
     release.create(model.FACT_POPULATION)
@@ -129,18 +145,16 @@ def _add_missing_population(release: Release, lines: DataFrame) -> DataFrame:
     return added.select("iso3")
 
 
-def _record_revisions(release: Release, incoming: DataFrame) -> set[int]:
-    """Update each cell's revision in force, and return the decades concerned.
+def _record_revisions(release: Release, incoming: DataFrame, decades: set[int]) -> None:
+    """Update each cell's revision in force.
 
     The files that hold a revised cell are rewritten by one aggregate, which leaves their other
     cells as they are.
     """
     table = model.APPLIED_REVISIONS
-    decades = partitions_of(table, incoming)
     cells = incoming.select(*model.CELL).distinct()
     affected = release.withdraw(table, release.locate(table, cells, decades))
     release.append(table, current_revisions(union_all([affected, incoming])))
-    return decades
 
 
 def _recompute_facts(

@@ -1,5 +1,6 @@
 """A merge reads each stored table no more often than it must, whatever rows the feed has."""
 
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 
@@ -79,3 +80,30 @@ def test_totals_follow_repeated_late_blank_and_incomplete_revisions(loaded, sour
         loaded.read(model.APPLIED_REVISIONS).select("revision_id"), [(4,), (6,), (9,), (10,), (11,)]
     )
     assert_rows(loaded.read(model.UNRESOLVED_REVISIONS).select("revision_id"), [(4,)])
+
+
+def revise(warehouse, sources, feed):
+    revisions.revise(warehouse, feed, sources.register, sources.rules, sources.population)
+    return warehouse.read(model.CONSUMPTION_PER_CAPITA).select("iso3", "year", "kg_per_capita")
+
+
+def test_a_refresh_does_not_reread_feed_or_facts_for_its_keys(spark, warehouse, sources, tmp_path):
+    path = str(tmp_path / "feed")
+    feed = feed_of(spark, (1, "Alba", 2020, 8), (2, "Cora", 2020, 1), (3, "Dora", 2020, 1))
+    feed.write.parquet(path)
+    load.rebuild(warehouse, sources)
+    with scanned_paths(spark) as paths:
+        per_person = revise(warehouse, sources, spark.read.parquet(path))
+    assert_rows(per_person, [("A", 2020, 600.0), ("A", 2021, None), ("C", 2020, 600.0)])
+    # For the revised years, the revisions in force, and those of unresolved names.
+    assert sum(path in scanned for scanned in paths) == 3
+    # To search, rewrite and tally them, and for two marts.
+    assert sum("core/fact_coffee" in scanned for scanned in paths) == 5
+
+
+def test_a_late_population_reaches_years_that_no_revision_touches(spark, warehouse, sources):
+    load.rebuild(warehouse, replace(sources, population=sources.population.where("iso3 <> 'A'")))
+    feed = feed_of(spark, (1, None, 2020, 9), (2, "Alba", None, 9), *[(3, "Brea", 2020, None)] * 2)
+    expected = [("A", 2020, 180.0), ("A", 2021, None), ("B", 2020, 0.0)]
+    assert_rows(revise(warehouse, sources, feed), expected)
+    assert_rows(revise(warehouse, sources, feed.limit(0)), expected)
